@@ -1,0 +1,84 @@
+"""Which data files a job has to read or rewrite, decided from their recorded ranges and sizes."""
+
+from __future__ import annotations
+
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
+
+from buslane.lake.commits import DataFile, PartitionValue
+
+
+class Extent(NamedTuple):
+    """A range of the cluster column in which a change has rows for one partition."""
+
+    partition: PartitionValue
+    low: int
+    high: int
+    rows: int
+    offered: int
+
+
+def per_partition(items: Iterable, figure: str = "rows") -> Counter:
+    """Sum one figure of files or extents by partition."""
+    totals: Counter = Counter()
+    for item in items:
+        totals[item.partition] += getattr(item, figure)
+    return totals
+
+
+def overlapping(
+    files: Iterable[DataFile], extents: Iterable[Extent], same_partition: bool, margin: int = 0
+) -> list[DataFile]:
+    """The files whose range comes within ``margin`` of an extent."""
+    lows, reach = defaultdict(list), defaultdict(list)
+    for extent in sorted(extents, key=lambda extent: extent.low):
+        scope = extent.partition if same_partition else None
+        lows[scope].append(extent.low - margin)
+        reach[scope].append(max([extent.high + margin, *reach[scope][-1:]]))
+
+    def is_reached(file: DataFile) -> bool:
+        scope = file.partition if same_partition else None
+        first = bisect_left(reach[scope], file.low)
+        return first < len(lows[scope]) and lows[scope][first] <= file.high
+
+    return [file for file in files if is_reached(file)]
+
+
+def worth_absorbing(
+    files: Iterable[DataFile], writing: Mapping[PartitionValue, int], rows_per_file: int
+) -> list[DataFile]:
+    """Small files to fold into a write that is about to add rows to their partition.
+
+    A file is taken if it is no larger than what is being written. A row is therefore rewritten
+    only when its file doubles, and a steady stream leaves a logarithmic number of small files.
+    """
+    size = Counter(writing)
+    taken = []
+    for file in sorted(files, key=lambda file: file.rows):
+        if file.rows <= min(size[file.partition], rows_per_file - size[file.partition]):
+            size[file.partition] += file.rows
+            taken.append(file)
+    return taken
+
+
+def compaction_groups(files: Iterable[DataFile], rows_per_file: int) -> list[list[DataFile]]:
+    """Neighbouring files under half the target size, packed into groups that each make one file.
+
+    Only a partition's last group can end up under half the target, so a second pass finds nothing.
+    """
+    small = defaultdict(list)
+    for file in sorted(files, key=lambda file: file.low):
+        if 2 * file.rows < rows_per_file:
+            small[file.partition].append(file)
+    groups: list[list[DataFile]] = []
+    for members in small.values():
+        room = 0
+        for file in members:
+            if file.rows > room:
+                groups.append([])
+                room = rows_per_file
+            groups[-1].append(file)
+            room -= file.rows
+    return [group for group in groups if len(group) > 1]
