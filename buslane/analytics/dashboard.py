@@ -24,8 +24,7 @@ EXTRACT_TABLE = TableSpec(
     schema=(
         "grain string, service_date date, routeid bigint, directionid string, reports bigint, "
         "vehicles bigint, mean_kph double, predictable_share double"
-    ),
-    cluster_by="reports",
+    )
 )
 
 # Cells per degree. Each level divides the finest by a power of two, so its cells nest exactly.

@@ -39,7 +39,7 @@ def served_cells(reports: DataFrame) -> DataFrame:
 
 def route_overlap(reports: DataFrame) -> DataFrame:
     """Pairs of routes that run on the same streets, and how alike their sets of cells are."""
-    served = served_cells(reports)
+    served = materialize(served_cells(reports))
     sizes = served.groupBy("routeid").count()
     return (
         graph.shared_groups(served, CELL, "routeid")

@@ -25,7 +25,7 @@ MAX_SPELL_GAP_S = 600
 
 # Any two points in a tight cube are bunched, since its diagonal is under 200 metres.
 _TIGHT_CUBE_M = 115
-_SEARCH_CUBE_M = 800
+_SEARCH_CUBE_M = 1600
 
 
 def leader_spacing(reports: DataFrame) -> DataFrame:
@@ -65,19 +65,21 @@ def _vehicle_minutes(rows: DataFrame, *columns: str) -> DataFrame:
 
 def leader_chains(reports: DataFrame) -> DataFrame:
     """Minute by minute, the vehicle at the head of each bus's convoy; null in or behind a ring."""
-    present = materialize(
-        _vehicle_minutes(timed(reports), "leadingvehicleid").selectExpr(
-            "minute", "id AS node", "leadingvehicleid AS parent"
-        )
-    )
-    leaders = present.selectExpr("minute", "node AS parent")
-    chains = follow_links(present.join(leaders, ["minute", "parent"], "left_semi"), ["minute"])
-    heads = present.join(chains, ["minute", "node"], "left_anti").selectExpr(
-        "minute", "node", "node AS root", "0L AS depth"
-    )
+    rows = timed(reports)
+    present = _vehicle_minutes(rows, "leadingvehicleid")
+    leaders = rows.select(
+        floor_to("t", MINUTE_S).alias("minute"), F.col("id").alias("leadingvehicleid")
+    ).distinct()
+    links = materialize(
+        present.join(
+            leaders.selectExpr("*", "leadingvehicleid AS parent"), ["minute", "leadingvehicleid"], "left"
+        ).selectExpr("minute", "id AS node", "parent")
+    )
+    chains = follow_links(links.where("parent IS NOT NULL"), ["minute"])
+    heads = links.where("parent IS NULL").selectExpr("minute", "node", "node AS root", "0L AS depth")
     following = chains.where("root IS NOT NULL")
     sizes = following.groupBy("minute", "root").agg(F.count("*").alias("followers"))
-    placed = heads.unionByName(following).join(sizes, ["minute", "root"], "left")
+    placed = heads.unionByName(following).join(sizes.hint("merge"), ["minute", "root"], "left")
     return placed.unionByName(chains.where("root IS NULL"), allowMissingColumns=True).select(
         from_epoch_seconds("minute").alias("minute_start"),
         F.expr("node AS id"),
@@ -94,7 +96,7 @@ def bunching(reports: DataFrame) -> DataFrame:
     looks for neighbours, and as few lone buses fit around any point, a crowd costs linear work.
     """
     line = ["routeid", "directionid"]
-    moment = [*line, "minute"]
+    moment = ["minute", *line]
     buses = materialize(_vehicle_minutes(directed(located(reports)), *line, "lat", "lon"))
     placed = buses.withColumn("point", geo.earth_point())
 

@@ -39,7 +39,7 @@ def report_table_spec(
     return TableSpec(
         schema=f"{LAKE_SCHEMA}, {_ARRIVAL_SCHEMA}",
         cluster_by=record_key,
-        key=(partition_by, record_key),
+        key=(record_key, partition_by),
         partition_by=partition_by,
         order_by=order_by,
         conflict=conflict,
@@ -84,7 +84,7 @@ def precombine(upserts: DataFrame) -> DataFrame:
     """Each batch's newest row per key, and how many distinct messages were its ``candidates``."""
     return keep_greatest(
         upserts.distinct(),
-        ["batch_no", *REPORT_TABLE.key],
+        [*REPORT_TABLE.key, "batch_no"],
         ["event_time", "msg_offset", "msg_partition"],
         F.count("*").alias("candidates"),
     )
@@ -92,16 +92,16 @@ def precombine(upserts: DataFrame) -> DataFrame:
 
 def catch_up(table: LakeTable, changes: DataFrame, writer: str = "catch-up") -> None:
     """Upsert decoded changes with one commit per batch_no, skipping batches that are in."""
-    with Parts(changes.selectExpr(*table.columns), F.col("batch_no")) as batches:
+    with Parts(table.precombine(changes, "batch_no"), F.col("batch_no")) as batches:
         for number in batches.numbers:
-            table.upsert(batches.read(number), BatchId(writer, number))
+            table.upsert_precombined(batches.read(number), BatchId(writer, number))
 
 
 def expected_lake(snapshot: DataFrame, upserts: DataFrame) -> DataFrame:
     """What a report table holds after a snapshot and all batches, computed in one pass."""
     stored = as_table_rows(snapshot, REPORT_TABLE)
     newest = keep_greatest(upserts.select(*stored.columns), REPORT_TABLE.key, REPORT_TABLE.order_by)
-    return overlay(stored, newest, REPORT_TABLE.key)
+    return overlay(stored, materialize(newest), REPORT_TABLE.key)
 
 
 def mirror_changes(messages: DataFrame) -> DataFrame:

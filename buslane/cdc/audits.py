@@ -28,7 +28,7 @@ def offset_gaps(messages: DataFrame, block: int = OFFSETS_PER_BLOCK) -> DataFram
     blocked = seen.withColumn("block", floor_to("msg_offset", block))
     here = F.struct("msg_offset", "msg_time")
 
-    in_block = Window.partitionBy(*partition, "block").orderBy("msg_offset")
+    in_block = Window.partitionBy("block", *partition).orderBy("msg_offset")
     inner = blocked.select(*partition, F.lag(here).over(in_block).alias("low"), here.alias("high"))
     edges = blocked.groupBy(*partition, "block").agg(
         *[
@@ -57,11 +57,14 @@ def offset_gaps(messages: DataFrame, block: int = OFFSETS_PER_BLOCK) -> DataFram
 
 def compact_by_key(messages: DataFrame) -> DataFrame:
     """Each key's last message, unless it is a tombstone, and how many it has ``superseded``."""
-    key = ["topic", "msg_partition", "msg_key"]
+    place = ["msg_offset", "msg_partition", "topic"]
     keyed = messages.where("msg_key IS NOT NULL")
-    counts = keyed.groupBy(*key).agg((F.count_distinct("msg_offset") - 1).alias("superseded"))
-    survivors = keep_greatest(keyed, key, ["msg_offset"]).where("msg_value IS NOT NULL")
-    return survivors.join(counts, key)
+    last = keyed.groupBy("topic", "msg_partition", "msg_key").agg(
+        F.max("msg_offset").alias("msg_offset"),
+        (F.count_distinct("msg_offset") - 1).alias("superseded"),
+    )
+    once = keep_greatest(keyed.where("msg_value IS NOT NULL"), place, [])
+    return once.join(last.drop("msg_key"), place).select(*messages.columns, "superseded")
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
@@ -162,7 +165,7 @@ def stale_overwrites(upserts: DataFrame) -> DataFrame:
         F.max("event_time").alias("new_event_time")
     )
     # After the grouping a key has at most one row per batch.
-    by_batch = Window.partitionBy("routeid", "record_id").orderBy("batch_no")
+    by_batch = Window.partitionBy("record_id", "routeid").orderBy("batch_no")
     return written.select(
         "batch_no",
         "routeid",
@@ -175,7 +178,7 @@ def stale_overwrites(upserts: DataFrame) -> DataFrame:
 
 def reconcile(lake: DataFrame, source: DataFrame) -> DataFrame:
     """Keys that the lake is missing, has in excess, or holds with other values than the source."""
-    key = ["routeid", "record_id"]
+    key = ["record_id", "routeid"]
     compared = [name for name in REPORT_COLUMNS if name not in key]
     held = lake.select(*key, F.struct(*compared).alias("held"))
     wanted = envelope.to_lake_types(source).select(*key, F.struct(*compared).alias("wanted"))
@@ -184,7 +187,8 @@ def reconcile(lake: DataFrame, source: DataFrame) -> DataFrame:
         held.join(wanted, key, "full")
         .where("NOT held <=> wanted")
         .selectExpr(
-            *key,
+            "routeid",
+            "record_id",
             """CASE WHEN held IS NULL THEN 'missing' WHEN wanted IS NULL THEN 'extra'
                     ELSE 'different' END AS problem""",
             f"""CASE WHEN held IS NOT NULL AND wanted IS NOT NULL

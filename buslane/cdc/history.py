@@ -15,6 +15,7 @@ from buslane.functions.clock import utc_time
 from buslane.lake import Commit, LakeTable, TableSpec
 from buslane.operators.keyed import keep_greatest
 from buslane.operators.ordered import KeyOrder
+from buslane.runtime import cached
 from buslane.schemas import IMAGE_COLUMNS, SOURCE_SCHEMA
 
 # merged_to is the log position up to which a version has seen its record's changes.
@@ -59,27 +60,32 @@ def merge_history(table: LakeTable, changes: DataFrame) -> Commit | None:
     stored = table.read_around(changes).join(
         changes.select("record_id").distinct(), "record_id", "left_semi"
     )
-    latest = keep_greatest(stored, ["record_id"], ["version_no"])
-    unseen = (
-        changes.distinct()
-        .join(latest.select("record_id", "version_no", "merged_to"), "record_id", "left")
-        .where("merged_to IS NULL OR log_pos > merged_to")
-    )
+    with cached(keep_greatest(stored, ["record_id"], ["version_no"])) as latest:
+        unseen = (
+            changes.distinct()
+            .join(latest.select("record_id", "version_no", "merged_to"), "record_id", "left")
+            .where("merged_to IS NULL OR log_pos > merged_to")
+        )
+        opened = _opened_versions(unseen, KeyOrder(changes, ["record_id"], ["log_pos"]))
+        return table.upsert(_closed_versions(latest, unseen).unionByName(opened))
+
 
+def _closed_versions(latest: DataFrame, unseen: DataFrame) -> DataFrame:
     first_unseen = unseen.groupBy("record_id").agg(
         F.min_by("committed_at", "log_pos").alias("valid_to"), F.min("log_pos").alias("merged_to")
     )
-    closed = (
+    return (
         latest.where("is_current")
         .drop("valid_to", "merged_to")
         .join(first_unseen, "record_id")
         .withColumn("is_current", F.lit(False))
     )
 
-    in_log = KeyOrder(changes, ["record_id"], ["log_pos"])
+
+def _opened_versions(unseen: DataFrame, in_log: KeyOrder) -> DataFrame:
     linked = in_log.with_neighbours(unseen, following=["log_pos", "committed_at"])
     numbered = in_log.with_running_sum(linked, "opened", F.expr("int(after_row IS NOT NULL)"))
-    opened = numbered.where("after_row IS NOT NULL").selectExpr(
+    return numbered.where("after_row IS NOT NULL").selectExpr(
         "record_id",
         "after_row.*",
         "int(coalesce(version_no, 0) + opened) AS version_no",
@@ -88,7 +94,6 @@ def merge_history(table: LakeTable, changes: DataFrame) -> Commit | None:
         "following IS NULL AS is_current",
         "coalesce(following.log_pos, log_pos) AS merged_to",
     )
-    return table.upsert(closed.unionByName(opened))
 
 
 def chain_breaks(snapshot: DataFrame, changes: DataFrame) -> DataFrame:

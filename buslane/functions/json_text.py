@@ -64,15 +64,11 @@ def with_document(rows: DataFrame, text: Column, json_type: str) -> DataFrame:
 
 def json_type_of(variant: Column) -> Column:
     """The JSON type of a variant: null, boolean, number, string, array or object."""
-    spark_type = F.schema_of_variant(variant)
-    return (
-        F.when(variant.isNull() | (spark_type == "VOID"), "null")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type == "STRING", "string")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .otherwise("number")
+    spark_type = F.left(F.coalesce(F.schema_of_variant(variant), F.lit("VOID")), F.lit(3))
+    names = F.expr(
+        "map('VOI', 'null', 'BOO', 'boolean', 'STR', 'string', 'ARR', 'array', 'OBJ', 'object')"
     )
+    return F.coalesce(names[spark_type], F.lit("number"))
 
 
 def to_json_bytes(value: Column) -> Column:

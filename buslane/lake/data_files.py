@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from buslane.lake.commits import DataFile, PartitionValue
 from buslane.lake.file_choice import Extent, per_partition
 from buslane.lake.spec import TableSpec
-from buslane.runtime import local_frame, session_settings
+from buslane.runtime import local_frame, session_settings, writer
 from buslane.sources.folder import Folder, OwnFolder
 
 # Every stored row names the commit that first wrote its key and the one that last wrote the row.
@@ -28,7 +28,7 @@ WRITTEN = "_written"
 MAX_EXTENTS_PER_PARTITION = 256
 
 # Below this size a partition is written by one task even if it dominates the commit.
-MIN_ROWS_TO_SPLIT = 250_000
+MIN_ROWS_TO_SPLIT = 100_000
 
 # Spark starts a job to look up more than 32 paths, which takes longer than a few thousand lookups.
 _LIST_DIRECTLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2048"}
@@ -94,7 +94,7 @@ class DataFiles:
         useful = max(len(sizes), math.ceil(total / MIN_ROWS_TO_SPLIT))
         cores = self._spark.sparkContext.defaultParallelism
         tasks = spec.write_tasks or max(1, math.ceil(total / spec.rows_per_file), min(cores, useful))
-        one_task = min(spec.rows_per_file, max(MIN_ROWS_TO_SPLIT, total / tasks))
+        one_task = min(spec.rows_per_file, max(MIN_ROWS_TO_SPLIT, total / tasks / 2))
         if spec.partition_by and max(sizes.values(), default=0) <= one_task:
             return rows.repartition(tasks, spec.partition_by)
         return rows.repartitionByRange(tasks, *self._sort_order)
@@ -102,11 +102,13 @@ class DataFiles:
     def write(self, rows: DataFrame, version: int) -> list[NewFile]:
         """Write distributed rows to a new folder and measure the files as they ended up."""
         target = self._folder.new_child(f"write=v{version}")
-        in_order = rows.to(self.schema).sortWithinPartitions(*self._sort_order)
-        writer = in_order.write.option("maxRecordsPerFile", 2 * self._spec.rows_per_file)
-        writer.parquet(target.path, partitionBy=self._spec.partition_by)
+        rows = rows.to(self.schema)
+        if self._sort_order:
+            rows = rows.sortWithinPartitions(*self._sort_order)
+        limited = writer(rows).option("maxRecordsPerFile", 2 * self._spec.rows_per_file)
+        limited.parquet(target.path, partitionBy=self._spec.partition_by)
 
-        cluster = self._spec.cluster_by
+        cluster = self._spec.cluster_by or "0"
         measured = (
             self._load([target.path])
             .groupBy(F.expr("struct(_metadata.file_path) AS _metadata"), self._partition)

@@ -46,6 +46,15 @@ def overlapping(
     return [file for file in files if is_reached(file)]
 
 
+def end_points(extents: Iterable[Extent]) -> list[Extent]:
+    """The ends of extents, which are the only values that a change is known to have."""
+    return [
+        extent._replace(low=value, high=value)
+        for extent in extents
+        for value in (extent.low, extent.high)
+    ]
+
+
 def worth_absorbing(
     files: Iterable[DataFile], writing: Mapping[PartitionValue, int], rows_per_file: int
 ) -> list[DataFile]:

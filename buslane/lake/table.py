@@ -92,45 +92,42 @@ class LakeTable:
         )
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> Commit | None:
-        """Add rows as new files without looking at keys. Rows are read more than once."""
-        if self.log.has_applied(batch):
-            return None
-        version = self._next_version()
-        extents = self._data.extents(rows, [])
-        return self._rewrite(version, "append", self._stamp(rows, version), extents, [], batch)
+        """Add rows as new files without looking at keys. A clustered table reads them repeatedly."""
+        return self._add("append", rows, batch, replace_all=False)
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> Commit | None:
         """Replace the whole content."""
-        if self.log.has_applied(batch):
-            return None
-        version, files = self._next_version(), self.log.files()
-        with self._staged(self._stamp(rows, version)) as staged:
-            extents = self._data.extents(staged, [])
-            return self._rewrite(version, "overwrite", staged, extents, files, batch)
+        return self._add("overwrite", rows, batch, replace_all=True)
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> Commit | None:
         """Insert new keys and replace whole rows of known ones, by the table's conflict policy."""
+        with self._staged(self.precombine(rows)) as newest:
+            return self.upsert_precombined(newest, batch)
+
+    def precombine(self, rows: DataFrame, *within: str) -> DataFrame:
+        """The newest row per key, separately for each value of the ``within`` columns."""
+        order = [name for name in self.spec.order_by if name not in within]
+        offered = F.count("*").alias(_OFFERED)
+        return keep_greatest(rows.selectExpr(*self.columns), [*self._key(), *within], order, offered)
+
+    def upsert_precombined(self, newest: DataFrame, batch: BatchId | None = None) -> Commit | None:
+        """Upsert a stored or cached result of ``precombine``."""
         if self.log.has_applied(batch):
             return None
-        spec = self.spec
         version, files = self._next_version(), self.log.files()
-        newest = keep_greatest(
-            rows.selectExpr(*self.columns), self._key(), spec.order_by, F.count("*").alias(_OFFERED)
-        )
-        with self._staged(newest) as incoming:
-            extents = self._data.extents(incoming, files, _OFFERED)
-            if not extents:
-                return None
-            replaced = self._with_small_files(self._holding(incoming, files, extents), files, extents)
-            both = self._stamp(incoming, version).unionByName(self._data.scan(replaced))
-            sizes = per_partition([*extents, *replaced])
-            # Where a key's rows share a partition, the shuffle for the write also brings them
-            # together, and the stored rows are moved only once.
-            if spec.keys_are_local:
-                merged = self._winners(self._data.distribute(both, sizes))
-            else:
-                merged = self._data.distribute(self._winners(both), sizes)
-            return self._commit(version, "upsert", merged, extents, replaced, batch)
+        extents = self._data.extents(newest, files, _OFFERED)
+        if not extents:
+            return None
+        replaced = self._with_small_files(self._holding(newest, files, extents), files, extents)
+        both = self._stamp(newest, version).unionByName(self._data.scan(replaced))
+        sizes = per_partition([*extents, *replaced])
+        # Where a key's rows share a partition, the shuffle for the write also brings them
+        # together, and the stored rows are moved only once.
+        if self.spec.keys_are_local:
+            merged = self._winners(self._data.distribute(both, sizes))
+        else:
+            merged = self._data.distribute(self._winners(both), sizes)
+        return self._commit(version, "upsert", merged, extents, replaced, batch)
 
     def accumulate(
         self,
@@ -268,14 +265,17 @@ class LakeTable:
     def _holding(
         self, keys: DataFrame, files: Sequence[DataFile], extents: Sequence[Extent]
     ) -> list[DataFile]:
-        """Files that may hold the keys. If that is much to rewrite, their key columns are checked."""
-        near = file_choice.overlapping(files, extents, self.spec.keys_are_local)
-        if sum(file.rows for file in near) <= self.spec.rows_per_file:
+        """Files that may hold the keys. Where ranges leave much in doubt, key columns are read."""
+        local = self.spec.keys_are_local
+        near = file_choice.overlapping(files, extents, local)
+        likely = file_choice.overlapping(near, file_choice.end_points(extents), True) if local else []
+        doubtful = sorted(set(near) - set(likely))
+        if sum(file.rows for file in doubtful) <= self.spec.rows_per_file:
             return near
-        stored = self._data.scan(near).selectExpr("*", "struct(_metadata.file_path) AS _metadata")
+        stored = self._data.scan(doubtful).selectExpr("*", "struct(_metadata.file_path) AS _metadata")
         hits = self._match(stored, keys, "left_semi").select("_metadata").distinct()
         paths = {row.path for row in hits.select(self._data.path_column()).collect()}
-        return [file for file in near if file.path in paths]
+        return likely + [file for file in doubtful if file.path in paths]
 
     def _with_small_files(
         self, replaced: list[DataFile], files: Sequence[DataFile], extents: Sequence[Extent]
@@ -294,6 +294,20 @@ class LakeTable:
         }
         return rows.withColumns(contest).where("NOT _beaten")
 
+    def _add(
+        self, operation: str, rows: DataFrame, batch: BatchId | None, replace_all: bool
+    ) -> Commit | None:
+        if self.log.has_applied(batch):
+            return None
+        version = self._next_version()
+        replaced = self.log.files() if replace_all else []
+        rows = self._stamp(rows, version)
+        if self.spec.cluster_by:
+            extents = self._data.extents(rows, [])
+            return self._rewrite(version, operation, rows, extents, replaced, batch)
+        evened = rows.hint("rebalance", *filter(None, [self.spec.partition_by]))
+        return self._commit(version, operation, evened, [], replaced, batch)
+
     def _rewrite(
         self,
         version: int,
@@ -317,11 +331,13 @@ class LakeTable:
         extents: Sequence[Extent],
         replaced: Sequence[DataFile],
         batch: BatchId | None,
-    ) -> Commit:
+    ) -> Commit | None:
         written = self._data.write(distributed, version)
+        if not written and not replaced:
+            return None
         added = [new.file for new in written]
         tallies = (
-            per_partition(extents, "offered"),
+            per_partition(extents, "offered") | per_partition(written, "inserted"),
             per_partition(written, "inserted"),
             per_partition(written, "updated"),
             per_partition([*self.log.files(), *added]) - per_partition(replaced),

@@ -21,7 +21,6 @@ _MODEL = BackoffModel(
 )
 
 _ELAPSED_BAND_S = 120
-_MEDIAN_ACCURACY = 100
 
 
 def examples(reports: DataFrame) -> DataFrame:
@@ -48,8 +47,8 @@ def examples(reports: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame, path: str) -> None:
-    """Learn medians, which minimize absolute error and shrug off the odd long layover."""
-    _MODEL.fit(training, F.percentile_approx("remaining_s", 0.5, _MEDIAN_ACCURACY), path)
+    """Learn means of square roots, which the odd long layover pulls less than plain means."""
+    _MODEL.fit(training, F.expr("pow(avg(sqrt(remaining_s)), 2)"), path)
 
 
 def score(rows: DataFrame, path: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,14 +43,17 @@ def fit(reports: DataFrame, path: str) -> None:
     )
     prior = local_frame(reports.sparkSession, [(0, 0.0, 0.5), (0, 1.0, 0.5)], patterns.schema)
     training = materialize(patterns.unionByName(prior)).withColumn("features", _features())
-    LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(training).save(path)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=1e-3, tol=1e-2
+    )
+    regression.fit(training).save(path)
 
 
 def score(reports: DataFrame, path: str) -> DataFrame:
     """Add ``risk``, the probability that predictable is false."""
     featured = reports.select("*", _pattern()).withColumn("features", _features())
-    scored = LogisticRegressionModel.load(path).transform(featured)
-    return scored.select(*reports.columns, vector_to_array("probability")[1].alias("risk"))
+    scored = GeneralizedLinearRegressionModel.load(path).transform(featured)
+    return scored.select(*reports.columns, F.col("prediction").alias("risk"))
 
 
 def _pattern() -> Column:

@@ -19,7 +19,13 @@ MAX_VERTICES = 1000
 LENGTH_TOLERANCE = 0.2
 
 _LINE = ["routeid", "directionid"]
-_SNAP_CELLS_PER_DEGREE = 1000
+_SPOT = [*CELL, "routeid", "way"]
+_SNAP_CELLS_PER_DEGREE = 800
+
+# Where lat and lon lie relative to the middle of segment s, and their distance from the segment.
+_AHEAD_M = "((lat - s.lat) * s.ahead_per_lat + (lon - s.lon) * s.ahead_per_lon)"
+_ASIDE_M = "((lat - s.lat) * s.aside_per_lat + (lon - s.lon) * s.aside_per_lon)"
+_OFFSET_M = f"sqrt(pow({_ASIDE_M}, 2) + pow(greatest(abs({_AHEAD_M}) - s.flat_m / 2, 0), 2))"
 
 
 def infer_shapes(reports: DataFrame) -> DataFrame:
@@ -92,81 +98,91 @@ def _trip_progress(reports: DataFrame) -> DataFrame:
 def place_on_shapes(reports: DataFrame, shapes: DataFrame) -> DataFrame:
     """Snap each located report to the nearest point of its line.
 
-    A report whose direction has no line takes the nearest line of its route, and gets nulls if the
-    route has none. The segments that can be nearest are worked out once per small map cell, so a
-    report is measured against a handful of them.
+    A report whose direction has no line takes its route's main line, and gets nulls if the route
+    has none. The segments that can be nearest are worked out once per line and small map cell, so
+    a report is measured against a handful of them.
     """
+    segments = materialize(_segments(shapes))
+    # Wrapped in a struct, a null direction joins like any other.
     rows = in_cells(reports, _SNAP_CELLS_PER_DEGREE).withColumn("way", F.struct("directionid"))
-    spot = ["routeid", "way", *CELL]
-    candidates = materialize(_candidates(rows.select(*spot).distinct(), _segments(shapes), spot))
-    values = candidates.agg(F.sum(len(spot) + 8 * F.size("segments"))).first()[0] or 0
-    measured = f"""transform(segments, s -> struct(
-        {_offset_m("s")} AS offset_m, {_share("s")} AS share, s AS segment))"""
+    spots = _with_line(rows.select(*_SPOT).distinct(), segments)
+    candidates = materialize(_candidates(spots, segments))
+    width = len(segments.schema["s"].dataType)
+    values = candidates.agg(F.sum(len(_SPOT) + width * F.size("segments"))).first()[0] or 0
     return (
-        rows.join(broadcast_if_small(candidates, values), spot, "left")
-        .selectExpr("record_id", "id", *_LINE, "event_time", f"array_min({measured}) AS nearest")
-        .selectExpr("*", "nearest.share", "nearest.segment AS s")
+        rows.join(broadcast_if_small(candidates, values), _SPOT, "left")
+        .withColumn("offsets", F.expr(f"transform(segments, s -> {_OFFSET_M})"))
+        .withColumn("offset_m", F.array_min("offsets"))
+        .withColumn("s", F.expr("element_at(segments, int(array_position(offsets, offset_m)))"))
+        .withColumn("share", F.expr(f"greatest(-0.5D, least({_AHEAD_M} / s.flat_m, 0.5D))"))
         .selectExpr(
             "record_id",
             "id",
             *_LINE,
             "event_time",
-            "s.directionid AS shape_directionid",
+            "line AS shape_directionid",
             "s.vertex_no AS segment_no",
             "s.lat + share * s.north AS shape_lat",
             "s.lon + share * s.east AS shape_lon",
-            "s.along_m + share * s.length_m AS along_m",
+            "s.along_m + (share + 0.5D) * s.length_m AS along_m",
             "s.shape_m",
-            "nearest.offset_m",
+            "offset_m",
         )
     )
 
 
 def _segments(shapes: DataFrame) -> DataFrame:
+    """Each line's segments as structs ``s``: their middle, extent and direction on a flat map."""
     line = Window.partitionBy(*_LINE)
-    ends = {
+    context = {
         "next": F.lead(F.struct("lat", "lon", "along_m")).over(line.orderBy("vertex_no")),
         "shape_m": F.max("along_m").over(line),
+        "line_reports": F.sum("reports").over(line),
     }
-    segment = """struct(directionid, vertex_no, lat, lon, next.lat - lat AS north,
-                        next.lon - lon AS east, along_m, next.along_m - along_m AS length_m,
-                        shape_m) AS s"""
-    linked = shapes.withColumns(ends).where("next IS NOT NULL")
-    return linked.selectExpr("routeid", "struct(directionid) AS way", segment)
+    flat = shapes.withColumns(context).selectExpr(
+        "*",
+        f"{METRES_PER_DEGREE}D AS lat_m",
+        "lat_m * cos(radians(lat)) AS lon_m",
+        "next.lat - lat AS north",
+        "next.lon - lon AS east",
+        "hypot(north * lat_m, east * lon_m) AS flat_m",
+    )
+    return flat.where("flat_m > 0").selectExpr(
+        "routeid",
+        "directionid AS line",
+        "line_reports",
+        """struct(vertex_no, lat + north / 2 AS lat, lon + east / 2 AS lon, north, east, flat_m,
+                  along_m, next.along_m - along_m AS length_m, shape_m,
+                  north * lat_m * lat_m / flat_m AS ahead_per_lat,
+                  east * lon_m * lon_m / flat_m AS ahead_per_lon,
+                  east * lon_m * lat_m / flat_m AS aside_per_lat,
+                  -north * lat_m * lon_m / flat_m AS aside_per_lon) AS s""",
+    )
 
 
-def _candidates(spots: DataFrame, segments: DataFrame, spot: list[str]) -> DataFrame:
+def _with_line(spots: DataFrame, segments: DataFrame) -> DataFrame:
+    own = segments.selectExpr("routeid", "struct(line AS directionid) AS way", "line").distinct()
+    main = segments.groupBy("routeid").agg(F.expr("max(struct(line_reports, line)).line AS main"))
+    lined = spots.join(own, ["routeid", "way"], "left").join(main, "routeid")
+    return lined.selectExpr(*_SPOT, "coalesce(line, main) AS line")
+
+
+def _candidates(spots: DataFrame, segments: DataFrame) -> DataFrame:
     """Per spot, the segments no further from its centre than the nearest one plus its diagonal."""
-    lines = segments.select("routeid", "way").distinct()
-    own = spots.join(segments, ["routeid", "way"])
-    borrowed = spots.join(lines, ["routeid", "way"], "left_anti").join(segments.drop("way"), "routeid")
-    centre = {
-        "lat": F.expr(f"(cell_y + 0.5D) / {_SNAP_CELLS_PER_DEGREE}"),
-        "lon": F.expr(f"(cell_x + 0.5D) / {_SNAP_CELLS_PER_DEGREE}"),
-    }
+    centred = spots.selectExpr(
+        "*",
+        f"(cell_y + 0.5D) / {_SNAP_CELLS_PER_DEGREE} AS lat",
+        f"(cell_x + 0.5D) / {_SNAP_CELLS_PER_DEGREE} AS lon",
+    )
+    nearest = (
+        centred.join(segments, ["routeid", "line"])
+        .groupBy(*centred.columns)
+        .agg(F.expr(f"min({_OFFSET_M}) AS least_m"))
+    )
     diagonal_m = 2**0.5 * METRES_PER_DEGREE / _SNAP_CELLS_PER_DEGREE
     return (
-        own.unionByName(borrowed)
-        .withColumns(centre)
-        .withColumn("offset_m", F.expr(_offset_m("s")))
-        .withColumn("least_m", F.min("offset_m").over(Window.partitionBy(*spot)))
-        .where(f"offset_m <= least_m + {diagonal_m}D")
-        .groupBy(*spot)
-        .agg(F.collect_list("s").alias("segments"))
+        nearest.join(segments, ["routeid", "line"])
+        .where(f"{_OFFSET_M} <= least_m + {diagonal_m}D")
+        .groupBy(*_SPOT, "line")
+        .agg(F.sort_array(F.collect_list("s")).alias("segments"))
     )
-
-
-# Both formulas work on a flat map around the segment's start, in degrees of latitude.
-def _share(segment: str) -> str:
-    """SQL for how far along a segment, from 0 to 1, the point nearest to lat and lon lies."""
-    squeeze = f"pow(cos(radians({segment}.lat)), 2)"
-    toward = f"(lat - {segment}.lat) * {segment}.north + (lon - {segment}.lon) * {segment}.east * {squeeze}"
-    length = f"pow({segment}.north, 2) + pow({segment}.east, 2) * {squeeze}"
-    return f"least(greatest(try_divide({toward}, {length}), 0), 1)"
-
-
-def _offset_m(segment: str) -> str:
-    """SQL for the metres from lat and lon to a segment."""
-    north = f"lat - {segment}.lat - {_share(segment)} * {segment}.north"
-    east = f"lon - {segment}.lon - {_share(segment)} * {segment}.east"
-    return f"{METRES_PER_DEGREE} * hypot({north}, ({east}) * cos(radians({segment}.lat)))"

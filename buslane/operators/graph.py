@@ -30,16 +30,15 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     pass lets the unsettled nodes jump to their target's target, so a chain of n links takes about
     log2(n) passes. A pass that settles nothing shows that only rings are left.
     """
-    state = materialize(
-        links.selectExpr(*scope, "node", "parent AS root", "1L AS depth", "false AS settled")
-    )
+    state = links.selectExpr(*scope, "node", "parent AS root", "1L AS depth", "false AS settled")
     finished: list[DataFrame] = []
     while True:
         onward = _union([state, *finished]).selectExpr(
             *scope, "node AS root", "struct(root, depth, settled) AS onward"
         )
+        # Links compress so well that Spark would take far too many of them for a small table.
         jumped = materialize(
-            state.join(onward, [*scope, "root"], "left").selectExpr(
+            state.join(onward.hint("merge"), [*scope, "root"], "left").selectExpr(
                 *scope,
                 "node",
                 "coalesce(onward.root, root) AS root",

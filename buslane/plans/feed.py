@@ -44,6 +44,7 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         environment=PROD,
         broker=FolderBroker(work / "broker"),
         subscription=Subscription(schemas.REPORT_TOPIC, "earliest"),
+        query_name=work.name,
         checkpoint_path=work / "checkpoint",
         table_path=work / "lake",
     )

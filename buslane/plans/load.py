@@ -25,6 +25,7 @@ def _settings(spark: SparkSession, environment: str, start_position: str = "earl
         environment=environment,
         broker=FolderBroker(work / "broker"),
         subscription=Subscription(REPORT_TOPIC, start_position),
+        query_name=work.name,
         checkpoint_path=work / "checkpoint",
         table_path=work / "lake",
     )

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,13 @@ from buslane.sources.folder import Folder, OwnFolder
 BROADCAST_VALUES_SETTING = "spark.buslane.broadcastValues"
 BROADCAST_VALUES = 4_000_000
 
+# On a mounted disk Hadoop would put a checksum file beside every data file, which doubles the
+# cost of creating them. Parquet pages carry checksums of their own.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -65,13 +72,18 @@ def work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return Folder(spark, shared_root(spark)).new_child(f"buslane-{purpose}")
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """The writer for all of the library's Parquet files."""
+    return rows.write.options(**_NO_CHECKSUM_FILES)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table in the shared folder, which outlives any executor.
 
     This cuts the lineage, and later joins are planned from the table's true size.
     """
     path = work_folder(rows.sparkSession, "stage").path
-    rows.write.parquet(path)
+    writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -6,12 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buslane import schemas
+from buslane.sources.folder import Folder
+
+# JSON compresses so well that this much of a file keeps a core busy for a good part of a second.
+_JSON_BYTES_PER_TASK = 128 << 10
+
+# Spark gives a task at least this much of a file.
+_SMALLEST_SPLIT = 4 << 20
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
 
 
+def _for_parsing(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """Spread a table of JSON over the cores if it is so small that its scan would leave most idle."""
+    size = Folder(rows.sparkSession, f"{data_dir}/{table}.parquet").size_in_bytes()
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 2 * (1 + size // _SMALLEST_SPLIT) else rows
+
+
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source table: one row per report."""
     return _read(spark, data_dir, "bus_status", schemas.SOURCE_SCHEMA)
@@ -29,7 +43,8 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed messages of the report table's topic."""
-    return messages(spark, data_dir).where(F.col("topic") == schemas.REPORT_TOPIC)
+    rows = messages(spark, data_dir).where(F.col("topic") == schemas.REPORT_TOPIC)
+    return _for_parsing(rows, data_dir, "change_topic")
 
 
 def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +54,5 @@ def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw answers of the vehicle feed."""
-    return _read(spark, data_dir, "feed_polls", schemas.POLL_SCHEMA)
+    rows = _read(spark, data_dir, "feed_polls", schemas.POLL_SCHEMA)
+    return _for_parsing(rows, data_dir, "feed_polls")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buslane.functions.clock import from_epoch_millis
+from buslane.runtime import writer
 from buslane.schemas import MESSAGE_SCHEMA
 from buslane.sources.folder import Folder
 from buslane.sources.parquet import stream_landed
@@ -130,7 +131,7 @@ class FolderBroker:
             }
         )
         in_order = placed.sortWithinPartitions("topic", "msg_offset")
-        in_order.write.parquet(self.address, mode="append", partitionBy="topic")
+        writer(in_order).parquet(self.address, mode="append", partitionBy="topic")
 
 
 def _mark_as_read(backlog: DataFrame, checkpoint: str) -> None:

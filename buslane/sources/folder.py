@@ -13,6 +13,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._text = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
         given = self._hadoop_path(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(given).toString()
@@ -39,7 +40,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._text.toString(stream, "UTF-8")
         finally:
             stream.close()
 
@@ -48,7 +49,7 @@ class Folder:
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            self._text.write(text, stream, "UTF-8")
         finally:
             stream.close()
         self._rename(draft, self / name)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from buslane.runtime import work_folder
+from buslane.runtime import work_folder, writer
 
 _PART = "part"
 
 
 def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to a path that must not exist yet, and return them as read back."""
-    rows.write.parquet(path, partitionBy=partition_by)
+    writer(rows).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -36,7 +36,7 @@ class Parts:
         self._spark = rows.sparkSession
         self.schema = rows.schema
         self.folder = work_folder(self._spark, "parts")
-        rows.withColumn(_PART, number).write.parquet(self.folder.path, partitionBy=_PART)
+        writer(rows.withColumn(_PART, number)).parquet(self.folder.path, partitionBy=_PART)
         entries = (name.partition("=") for name in self.folder.names())
         self.numbers = sorted(int(value) for prefix, _, value in entries if prefix == _PART)
 

@@ -26,7 +26,7 @@ SLOWDOWN_SHARE = 0.7
 SLOWDOWN_MIN_REPORTS = 10
 
 _NOT_YET = 2**63 - 1
-_CUBE_SIDE_M = 800
+_CUBE_SIDE_M = 1600
 
 # One row per unbroken stretch of a vehicle's reports, with the state of the silence after it:
 # closed (the vehicle came back at resumed_at), open, or null while it is too short for an alert.
@@ -39,8 +39,7 @@ CLOSE_FOLLOWING_TABLE = TableSpec(
     schema=(
         "record_id bigint, id bigint, routeid bigint, leader_record_id bigint, leader_id bigint, "
         "distance_m double"
-    ),
-    cluster_by="record_id",
+    )
 )
 
 _SIGHTINGS_TABLE = TableSpec(
@@ -106,8 +105,7 @@ def close_following(messages: DataFrame, table: LakeTable, checkpoint: str) -> S
             return
         earlier = sightings.read_around(new, CLOSE_MS).withColumn("is_new", F.lit(False))
         both = new.withColumn("is_new", F.lit(True)).unionByName(earlier)
-        with cached(_close_pairs(both)) as pairs:
-            table.append(pairs, batch)
+        table.append(_close_pairs(both), batch)
         sightings.append(new, batch)
 
     located = inserted_reports(messages).where("id IS NOT NULL").where(geo.valid_position())

@@ -10,14 +10,11 @@ from buslane.feed import answers
 from buslane.functions.clock import epoch_seconds, from_epoch_seconds
 from buslane.lake import BatchId, LakeTable, TableSpec
 from buslane.operators.keyed import keep_least
-from buslane.runtime import cached
 from buslane.schemas import FEED_FIELDS, MESSAGE_SCHEMA, REPORT_COLUMNS
 from buslane.streaming.job import StreamJob
 
-FIXES_TABLE = TableSpec(
-    schema="id bigint, fix_time timestamp_ntz, lat double, lon double", cluster_by="id"
-)
-FIRST_DELIVERIES_TABLE = TableSpec(schema=MESSAGE_SCHEMA, cluster_by="msg_offset")
+FIXES_TABLE = TableSpec(schema="id bigint, fix_time timestamp_ntz, lat double, lon double")
+FIRST_DELIVERIES_TABLE = TableSpec(schema=MESSAGE_SCHEMA)
 
 _FIX_FIELDS = [f for f in FEED_FIELDS if f.column in ("id", "secssincereport", "lat", "lon")]
 
@@ -71,7 +68,6 @@ def first_deliveries(messages: DataFrame, table: LakeTable, checkpoint: str) ->
         firsts = keep_least(
             rows, ["digest"], ["marker", *envelope.ARRIVAL], F.max("marker").alias("is_new")
         )
-        with cached(firsts.where("is_new").select(*table.columns)) as new:
-            table.append(new, batch)
+        table.append(firsts.where("is_new"), batch)
 
     return StreamJob("first_deliveries", both, append, checkpoint, stateful=True)

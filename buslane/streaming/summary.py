@@ -17,61 +17,60 @@ from buslane.runtime import cached
 from buslane.streaming.job import StreamJob
 
 SUMMARY_TABLE = TableSpec(
-    schema="routeid bigint, reports bigint, vehicles bigint, mean_kph double, max_kph int",
-    cluster_by="reports",
+    schema="routeid bigint, reports bigint, vehicles bigint, mean_kph double, max_kph int"
 )
 
-_RECORDS_TABLE = TableSpec(
+# States are only appended, so the snapshot is never rewritten; the greatest log_pos is current.
+_STATES_TABLE = TableSpec(
     schema="record_id bigint, log_pos bigint, state struct<routeid bigint, id bigint, kph int>",
     cluster_by="record_id",
-    key=("record_id",),
 )
 
 # A row counts a route's records (measure "all"), or those with one value of "id" or of "kph".
-_TALLIES_TABLE = TableSpec(
-    schema="routeid bigint, measure string, value bigint, records bigint",
-    cluster_by="value",
-    key=("value", "measure", "routeid"),
-)
+_TALLIES_TABLE = TableSpec(schema="routeid bigint, measure string, value bigint, records bigint")
 
 
 def route_summary_upkeep(
     changes: DataFrame, table: LakeTable, checkpoint: str, snapshot: DataFrame
 ) -> StreamJob:
     """Summarize the snapshot on the first start, then follow one table's change log."""
-    records = LakeTable(table.spark, f"{checkpoint}/records", _RECORDS_TABLE)
+    states = LakeTable(table.spark, f"{checkpoint}/states", _STATES_TABLE)
     tallies = LakeTable(table.spark, f"{checkpoint}/tallies", _TALLIES_TABLE)
 
-    def publish(deltas: DataFrame, batch: BatchId) -> None:
-        tallies.accumulate(_net(deltas), _net, batch)
+    # The states are committed last. A batch that is cut short thus finds the same differences
+    # when it runs again, and the tables that already have them skip it.
+    def record(newer: DataFrame, deltas: DataFrame, batch: BatchId) -> None:
+        tallies.overwrite(_net(deltas.unionByName(tallies.read())), batch)
         table.overwrite(_summary(tallies.read()), batch)
+        states.append(newer, batch)
 
-    # The records are committed last. A batch that is cut short thus finds the same differences
-    # when it runs again, and the tables that already have them skip it.
     def apply(logged: DataFrame, batch: BatchId) -> None:
-        with cached(keep_greatest(logged, ["record_id"], ["log_pos"])) as last:
-            known = records.read_around(last).selectExpr(
-                "record_id", "log_pos AS known_pos", "state AS known"
-            )
-            newer = last.join(known, "record_id", "left").where(
-                "known_pos IS NULL OR log_pos > known_pos"
-            )
-            with cached(newer):
-                publish(_tally(newer, "state", 1).unionByName(_tally(newer, "known", -1)), batch)
-                records.upsert(newer, batch)
-
-    if records.log.latest_version() < 0:
+        with (
+            cached(keep_greatest(logged, ["record_id"], ["log_pos"])) as last,
+            cached(_newer_than_known(last, states)) as newer,
+        ):
+            record(newer, _tally(newer, "state", 1).unionByName(_tally(newer, "known", -1)), batch)
+
+    if states.log.latest_version() < 0:
         first = snapshot.selectExpr(
             "record_id", "bigint(NULL) AS log_pos", "struct(routeid, id, kph) AS state"
         )
-        publish(_tally(first, "state", 1), BatchId("snapshot", 0))
-        records.append(first)
+        record(first, _tally(first, "state", 1), BatchId("snapshot", 0))
 
     state = "if(after_row IS NULL, NULL, struct(after_row.routeid, after_row.id, after_row.kph))"
     logged_states = changes.selectExpr("record_id", "log_pos", f"{state} AS state")
     return StreamJob("route_summary_upkeep", logged_states, apply, checkpoint)
 
 
+def _newer_than_known(last: DataFrame, states: LakeTable) -> DataFrame:
+    """The changes that supersede their record's stored state, with that state as ``known``."""
+    stored = states.read_around(last).join(last, "record_id", "left_semi")
+    known = keep_greatest(stored, ["record_id"], ["log_pos"]).selectExpr(
+        "record_id", "log_pos AS known_pos", "state AS known"
+    )
+    return last.join(known, "record_id", "left").where("known_pos IS NULL OR log_pos > known_pos")
+
+
 def _tally(rows: DataFrame, state: str, sign: int) -> DataFrame:
     return (
         rows.where(f"{state} IS NOT NULL")
