@@ -80,7 +80,8 @@ def _route_evidence(reports: DataFrame, overlaps: DataFrame) -> DataFrame:
         "jaccard AS overlap",
     )
     twins = keep_greatest(both_ways, ["routeid"], ["overlap"])
-    slowest = dashboard.bottlenecks(reports, top=1).selectExpr(
+    # With standing buses included, the slowest place would always be a terminal.
+    slowest = dashboard.bottlenecks(reports.where("kph > 0"), top=1).selectExpr(
         "routeid",
         "cell_y AS bottleneck_y",
         "cell_x AS bottleneck_x",

@@ -18,6 +18,9 @@ MAX_VERTICES = 1000
 # A trip shapes a line if its length is within this share of the line's usual length.
 LENGTH_TOLERANCE = 0.2
 
+# A standing bus wanders by up to this much between fixes, which is not progress.
+_JITTER_M = 25
+
 _LINE = ["routeid", "directionid"]
 _SPOT = [*CELL, "routeid", "way"]
 _SNAP_CELLS_PER_DEGREE = 800
@@ -49,7 +52,7 @@ def infer_shapes(reports: DataFrame) -> DataFrame:
     stages = f"least(ceil(usual_m / {VERTEX_SPACING_M}), {MAX_VERTICES - 1})"
     vertices = (
         progress.join(broadcast_if_small(lengths), _LINE)
-        .where(f"abs(trip_m - usual_m) <= {LENGTH_TOLERANCE} * usual_m")
+        .where(f"NOT shaky AND abs(trip_m - usual_m) <= {LENGTH_TOLERANCE} * usual_m")
         .groupBy(*_LINE, F.expr(f"int(rint(driven_m / trip_m * {stages})) AS stage"))
         .agg(
             F.percentile_approx("lat", 0.5, 200).alias("lat"),
@@ -58,7 +61,8 @@ def infer_shapes(reports: DataFrame) -> DataFrame:
         )
     )
     along = Window.partitionBy(*_LINE).orderBy("stage")
-    return vertices.withColumn("previous", F.lag(F.struct("lat", "lon")).over(along)).select(
+    linked = _with_corners(vertices).withColumn("previous", F.lag(F.struct("lat", "lon")).over(along))
+    return linked.select(
         *_LINE,
         F.row_number().over(along).alias("vertex_no"),
         "lat",
@@ -68,27 +72,64 @@ def infer_shapes(reports: DataFrame) -> DataFrame:
     )
 
 
+def _with_corners(vertices: DataFrame) -> DataFrame:
+    """Add the street corners that fall between two vertices and would otherwise be cut.
+
+    A corner is where the segment before the two and the segment after them meet when extended,
+    provided that this is close by and the line turns there.
+    """
+    along = Window.partitionBy(*_LINE).orderBy("stage")
+    point = F.struct("lat", "lon")
+    around = {
+        "a": F.lag(point).over(along),
+        "b": F.lead(point).over(along),
+        "c": F.lead(point, 2).over(along),
+    }
+    crossed = vertices.withColumns(around).selectExpr(
+        "*",
+        "(lat - a.lat) * (c.lon - b.lon) - (lon - a.lon) * (c.lat - b.lat) AS turn",
+        "try_divide((b.lat - lat) * (c.lon - b.lon) - (b.lon - lon) * (c.lat - b.lat), turn) AS onward",
+        "try_divide((lat - a.lat) * (b.lon - lon) - (lon - a.lon) * (b.lat - lat), turn) AS backward",
+        "struct(lat + onward * (lat - a.lat) AS lat, lon + onward * (lon - a.lon) AS lon) AS corner",
+    )
+    chord = "hypot(b.lat - lat, b.lon - lon)"
+    detour = "hypot(corner.lat - lat, corner.lon - lon) + hypot(b.lat - corner.lat, b.lon - corner.lon)"
+    is_corner = f"onward > 0 AND backward > 0 AND {detour} BETWEEN 1.05 * {chord} AND 1.6 * {chord}"
+    both = crossed.selectExpr(
+        *_LINE,
+        f"""stack(2, 2 * stage, lat, lon, reports, true,
+                     2 * stage + 1, corner.lat, corner.lon, 0L, {is_corner})
+            AS (stage, lat, lon, reports, kept)""",
+    )
+    return both.where("kept").drop("kept")
+
+
 def _trip_progress(reports: DataFrame) -> DataFrame:
-    """Per report of a trip that moves: the metres driven so far and those of the whole trip."""
+    """Per report of a trip that moves: the metres driven so far and those of the whole trip.
+
+    A report is ``shaky`` if a position jump leads to it or away from it.
+    """
     rows = trips.directed(located(reports))
     order = vehicle_order(rows)
-    marked = trips.with_trip_ends(rows, order, "lat", "lon")
-    believable = {side: implied_kph(side) <= TOP_SPEED_KPH for side in ("previous", "following")}
-    # A standing bus wanders by a few metres between fixes, which is not progress.
-    moved = ~F.col("opens") & believable["previous"] & (geo.distance_m("previous") > 25)
-    steps = marked.where(F.expr("opens OR closes") | believable["previous"] | believable["following"])
-    steps = order.with_running_sum(
-        steps, "odometer", F.when(moved, geo.distance_m("previous")).otherwise(0).cast("bigint")
-    )
-    steps = order.with_filled(steps, "start", F.expr("if(opens, struct(odometer, after_turn), NULL)"))
-    steps = order.with_filled(
-        steps, "finish", F.expr("if(closes, struct(odometer, before_turn), NULL)"), backwards=True
+    jumps = {
+        f"jump_{side}": F.coalesce(implied_kph(side) > TOP_SPEED_KPH, F.lit(False))
+        for side in ("previous", "following")
+    }
+    steps = trips.with_trip_ends(rows, order, "lat", "lon").withColumns(
+        {**jumps, "step_m": geo.distance_m("previous")}
     )
+    driven = F.expr(f"if(opens OR jump_previous OR step_m <= {_JITTER_M}, 0L, bigint(step_m))")
+    start = F.expr("if(opens, struct(odometer, after_turn), NULL)")
+    finish = F.expr("if(closes, struct(odometer, before_turn), NULL)")
+    steps = order.with_running_sum(steps, "odometer", driven)
+    steps = order.with_filled(steps, "start", start)
+    steps = order.with_filled(steps, "finish", finish, backwards=True)
     return steps.selectExpr(
         *_LINE,
         "lat",
         "lon",
         "closes",
+        "jump_previous OR jump_following AS shaky",
         "odometer - start.odometer AS driven_m",
         "finish.odometer - start.odometer AS trip_m",
         "start.after_turn AND finish.before_turn AS whole",

@@ -1,6 +1,7 @@
 WITH polls AS (
     SELECT *, json_array_length(listing)::BIGINT AS size,
-           epoch_ms(polled_at) - lag(epoch_ms(polled_at)) OVER (
+           epoch_ms(date_trunc('millisecond', polled_at)) AS at_ms,
+           at_ms - lag(at_ms) OVER (
                PARTITION BY url, listing IS NULL ORDER BY polled_at, poll_id) AS gap_ms
     FROM (${answers})
 )
