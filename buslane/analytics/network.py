@@ -190,7 +190,7 @@ def hub_travel_times(reports: DataFrame, tile_bits: int = TILE_BITS) -> DataFram
 
 
 def _cell_moves(rows: DataFrame) -> DataFrame:
-    """Per ordered pair of touching cells, the mean seconds from entering one to entering the next."""
+    """Per pair of touching cells, the mean seconds from entering one to entering the other."""
     order = vehicle_order(rows)
     entries = (
         order.with_neighbours(rows, previous=["t", *CELL])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buslane.analytics import dashboard, network, spacing, trips
@@ -104,18 +104,19 @@ def share_out_vehicles(routes: DataFrame) -> DataFrame:
     pool = Window.partitionBy("network_id", "movable")
     by_remainder = pool.orderBy(F.expr("quota - floor(quota)").desc(), "routeid")
 
-    def pooled(figure: str):
+    def pooled(figure: str) -> Column:
         return F.sum(F.expr(figure)).over(pool)
 
     ideal = pooled("vehicles_now") * F.try_divide("pull", pooled("pull"))
     quota = pooled("vehicles_now - 1") * F.try_divide("claim", pooled("claim"))
     left_over = pooled("vehicles_now - 1 - floor(quota)")
     whole = 1 + F.floor("quota") + (F.row_number().over(by_remainder) <= left_over).cast("int")
+    proposed = F.when(F.col("movable"), whole).otherwise(F.col("vehicles_now"))
     return (
         routes.withColumn("pull", F.expr("sqrt(demand * cycle_s)"))
         .withColumn("movable", F.expr("(pull > 0) IS TRUE"))
         .withColumn("claim", F.greatest(ideal - 1, F.lit(0)))
         .withColumn("quota", F.coalesce(quota, F.lit(0)))
-        .withColumn("vehicles_proposed", F.when(F.col("movable"), whole).otherwise(F.col("vehicles_now")))
+        .withColumn("vehicles_proposed", proposed)
         .drop("pull", "movable", "claim", "quota")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,11 @@ from buslane.operators.ordered import KeyOrder
 # A longer track is thinned in pieces whose ends are kept, which bounds a task's memory.
 MAX_PIECE_POINTS = 100_000
 
+# On a zigzag the algorithm settles one point per pass. What is still open after many passes is cut
+# into stretches, which bounds the time at the price of one more point per stretch.
+_STALLED_AFTER_PASSES = 64
+_STALLED_STRETCH = 200
+
 
 def simplify_tracks(
     reports: DataFrame, tolerance_m: float = 50, max_piece_points: int = MAX_PIECE_POINTS
@@ -46,7 +52,12 @@ def _thinning(tolerance_m: float) -> Callable[[Iterator[pa.RecordBatch]], Iterat
         opens = points["opens"].to_numpy()
         keep = opens | np.append(opens[1:], True)
         undecided = np.flatnonzero(~keep)
-        while len(undecided):
+        for passes in count(1):
+            if passes == _STALLED_AFTER_PASSES:
+                keep[undecided[_STALLED_STRETCH::_STALLED_STRETCH]] = True
+            undecided = undecided[~keep[undecided]]
+            if not len(undecided):
+                break
             anchors = np.flatnonzero(keep)
             segment = np.searchsorted(anchors, undecided)
             start = place[anchors[segment - 1]]
@@ -60,7 +71,7 @@ def _thinning(tolerance_m: float) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             too_far = greatest > tolerance_m
             peaks = np.flatnonzero(too_far & (distance == greatest))
             keep[undecided[peaks[np.diff(segment[peaks], prepend=-1) != 0]]] = True
-            undecided = undecided[too_far & ~keep[undecided]]
+            undecided = undecided[too_far]
         return points.filter(keep).to_batches()
 
     def thin_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

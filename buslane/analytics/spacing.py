@@ -59,24 +59,27 @@ def leader_spacing(reports: DataFrame) -> DataFrame:
 
 def _vehicle_minutes(rows: DataFrame, *columns: str) -> DataFrame:
     """Each vehicle's last report of each minute."""
-    per_minute = rows.select("id", floor_to("t", MINUTE_S).alias("minute"), "t", "record_id", *columns)
-    return keep_greatest(per_minute, ["id", "minute"], ["t", "record_id"]).drop("t", "record_id")
+    clocked = rows.withColumn("minute", floor_to("t", MINUTE_S))
+    narrow = clocked.select("id", "minute", "t", "record_id", *columns)
+    return keep_greatest(narrow, ["id", "minute"], ["t", "record_id"]).drop("t", "record_id")
 
 
 def leader_chains(reports: DataFrame) -> DataFrame:
     """Minute by minute, the vehicle at the head of each bus's convoy; null in or behind a ring."""
     rows = timed(reports)
-    present = _vehicle_minutes(rows, "leadingvehicleid")
-    leaders = rows.select(
+    reporting = rows.select(
         floor_to("t", MINUTE_S).alias("minute"), F.col("id").alias("leadingvehicleid")
-    ).distinct()
+    )
+    leaders = reporting.distinct().withColumn("parent", F.col("leadingvehicleid"))
     links = materialize(
-        present.join(
-            leaders.selectExpr("*", "leadingvehicleid AS parent"), ["minute", "leadingvehicleid"], "left"
-        ).selectExpr("minute", "id AS node", "parent")
+        _vehicle_minutes(rows, "leadingvehicleid")
+        .join(leaders, ["minute", "leadingvehicleid"], "left")
+        .selectExpr("minute", "id AS node", "parent")
     )
     chains = follow_links(links.where("parent IS NOT NULL"), ["minute"])
-    heads = links.where("parent IS NULL").selectExpr("minute", "node", "node AS root", "0L AS depth")
+    heads = links.where("parent IS NULL").selectExpr(
+        "minute", "node", "node AS root", "0L AS depth"
+    )
     following = chains.where("root IS NOT NULL")
     sizes = following.groupBy("minute", "root").agg(F.count("*").alias("followers"))
     placed = heads.unionByName(following).join(sizes.hint("merge"), ["minute", "root"], "left")
@@ -135,7 +138,7 @@ def bunching(reports: DataFrame) -> DataFrame:
 
 
 def arrivals(rows: DataFrame, place: Sequence[str]) -> DataFrame:
-    """The timed reports with which a vehicle turns up at a place, as opposed to still being there."""
+    """The timed reports with which a vehicle turns up at a place, rather than stays there."""
     linked = vehicle_order(rows).with_neighbours(rows, previous=["t", *place])
     same_place = " AND ".join(f"previous.{name} = {name}" for name in place)
     stays = f"t - previous.t <= {MAX_STAY_GAP_S} AND {same_place}"

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,23 +45,30 @@ def report_table_spec(
     )
 
 
-REPORT_TABLE = report_table_spec()
+def mirror_table_spec(**upkeep: int | None) -> TableSpec:
+    """An exact mirror of the source table: one row per record, ranked by commit time.
+
+    A deleted record stays as a marker row without a route, so that a resent older insert loses.
+    """
+    return TableSpec(
+        schema=f"{LAKE_SCHEMA}, {_ARRIVAL_SCHEMA}, ts_ms bigint, deleted boolean",
+        cluster_by="record_id",
+        key=("record_id",),
+        partition_by="routeid",
+        order_by=("ts_ms", *ARRIVAL),
+        conflict=Conflict.NEWEST_WINS,
+        **upkeep,
+    )
+
 
-# One row per record across routes, ranked by commit time. A deleted record stays as a marker row
-# without a route, so that a resent older insert loses against it.
-MIRROR_TABLE = replace(
-    REPORT_TABLE,
-    schema=f"{REPORT_TABLE.schema}, ts_ms bigint, deleted boolean",
-    key=("record_id",),
-    order_by=("ts_ms", *ARRIVAL),
-    conflict=Conflict.NEWEST_WINS,
-)
+REPORT_TABLE = report_table_spec()
+MIRROR_TABLE = mirror_table_spec()
 
 
 def read_reports(table: LakeTable, version: int | None = None) -> DataFrame:
     """The twelve report fields of a report table or of a mirror's live rows."""
     rows = table.read(version)
-    if "deleted" in table.columns:
+    if _is_mirror(table):
         rows = rows.where("routeid IS NOT NULL AND deleted IS NOT TRUE")
     return rows.selectExpr(*REPORT_COLUMNS)
 
@@ -104,11 +109,12 @@ def expected_lake(snapshot: DataFrame, upserts: DataFrame) -> DataFrame:
     return overlay(stored, materialize(newest), REPORT_TABLE.key)
 
 
-def mirror_changes(messages: DataFrame) -> DataFrame:
-    """Upserts and deletes as rows of the mirror table."""
+def changes_for(table: LakeTable, decoded: DataFrame) -> DataFrame:
+    """The rows that decoded messages write to a table: upserts, and for a mirror also deletes."""
+    if not _is_mirror(table):
+        return envelope.upserts_among(decoded)
     return (
-        envelope.decode(messages)
-        .where(F.col("kind").isin(envelope.UPSERT, envelope.DELETE))
+        decoded.where(F.col("kind").isin(envelope.UPSERT, envelope.DELETE))
         .withColumn("after", F.expr("if(op = 'd', NULL, after)"))
         .selectExpr(
             "coalesce(after.record_id, before.record_id) AS record_id",
@@ -120,30 +126,5 @@ def mirror_changes(messages: DataFrame) -> DataFrame:
     )
 
 
-def stale_route_copies(lake: DataFrame, upserts: DataFrame) -> DataFrame:
-    """Lake rows of records whose last committed change put them on another route."""
-    true_routes = keep_greatest(
-        upserts.selectExpr("record_id", "routeid AS kept_routeid", "ts_ms", *ARRIVAL),
-        ["record_id"],
-        ["ts_ms", *ARRIVAL],
-    )
-    moved = (
-        lake.groupBy("record_id")
-        .agg(F.count("*").alias("copies"))
-        .where("copies > 1")
-        .join(true_routes, "record_id")
-    )
-    stale = lake.join(moved, "record_id").where("routeid <> kept_routeid")
-    return stale.select("routeid", "record_id", "kept_routeid", "copies")
-
-
-def remove_stale_route_copies(table: LakeTable, upserts: DataFrame) -> DataFrame:
-    """Delete the stale copies in one commit, check that each record is left once, and list them."""
-    stale = materialize(stale_route_copies(table.read().select(*table.spec.key), upserts))
-    table.delete(stale)
-    repeated = table.read().groupBy("record_id").count().where("count > 1").first()
-    if repeated:
-        raise RuntimeError(
-            f"record {repeated.record_id} is still on several routes; no upsert says which is right"
-        )
-    return stale
+def _is_mirror(table: LakeTable) -> bool:
+    return "deleted" in table.columns

@@ -1,4 +1,4 @@
-"""Checks on a change topic and on what loading it did to the lake."""
+"""Checks on a change topic: what it lost, how it drifts, and how late it is."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from buslane.functions.clock import HOUR_S, SECOND_MS, epoch_millis, floor_to, f
 from buslane.operators.keyed import keep_greatest
 from buslane.operators.percentiles import exact_percentiles
 from buslane.runtime import broadcast_if_small, materialize
-from buslane.schemas import REPORT_COLUMNS, REPORT_FIELDS
+from buslane.schemas import REPORT_FIELDS
 
 LATENESS_LIMITS_S = (0, 60, 600, 3600, 86400)
 
@@ -146,7 +146,7 @@ def lateness_profile(upserts: DataFrame, limits_s: Sequence[int] = LATENESS_LIMI
     late = [
         F.struct(
             F.lit(limit).alias("limit_s"),
-            F.expr(f"sum(if(event_time < high_mark - {limit * SECOND_MS}, count, 0))").alias("late"),
+            F.expr(f"sum(if(event_time < high_mark - {limit * SECOND_MS}, count, 0)) AS late"),
         )
         for limit in limits_s
     ]
@@ -174,24 +174,3 @@ def stale_overwrites(upserts: DataFrame) -> DataFrame:
         F.lag("new_event_time").over(by_batch).alias("old_event_time"),
         "new_event_time",
     ).where("new_event_time < old_event_time")
-
-
-def reconcile(lake: DataFrame, source: DataFrame) -> DataFrame:
-    """Keys that the lake is missing, has in excess, or holds with other values than the source."""
-    key = ["record_id", "routeid"]
-    compared = [name for name in REPORT_COLUMNS if name not in key]
-    held = lake.select(*key, F.struct(*compared).alias("held"))
-    wanted = envelope.to_lake_types(source).select(*key, F.struct(*compared).alias("wanted"))
-    names = ", ".join(f"if(held.{name} <=> wanted.{name}, NULL, '{name}')" for name in compared)
-    return (
-        held.join(wanted, key, "full")
-        .where("NOT held <=> wanted")
-        .selectExpr(
-            "routeid",
-            "record_id",
-            """CASE WHEN held IS NULL THEN 'missing' WHEN wanted IS NULL THEN 'extra'
-                    ELSE 'different' END AS problem""",
-            f"""CASE WHEN held IS NOT NULL AND wanted IS NOT NULL
-                     THEN concat_ws(',', {names}) END AS differing_columns""",
-        )
-    )

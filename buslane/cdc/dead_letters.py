@@ -85,11 +85,12 @@ def _member_name(field: ReportField) -> Column:
 
 
 def _mended_member(field: ReportField) -> Column:
-    """The JSON text ``"name":value`` of a field, null if it is absent."""
+    """The JSON text ``"name":value`` of a field, or null. What is no number stays quoted."""
     spelling = F.expr(f"spelled.after[name_of_{field.column}]")
-    value = F.expr(f"to_json(typed.after[name_of_{field.column}])")
+    value = F.to_json(spelling.cast("variant"))
     if field.source_type == "boolean":
-        value = F.when(value == "true", "1").when(value == "false", "0").otherwise(value)
+        exact = F.expr(f"to_json(typed.after[name_of_{field.column}])")
+        value = F.when(exact == "true", "1").when(exact == "false", "0").otherwise(value)
     if field.lake_type != "string":
         value = F.when(spelling.rlike(_JSON_NUMBER), spelling).otherwise(value)
     return F.concat(F.lit(f'"{field.json_name}":'), value)

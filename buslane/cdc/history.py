@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buslane.cdc.capture import as_images
@@ -15,7 +15,6 @@ from buslane.functions.clock import utc_time
 from buslane.lake import Commit, LakeTable, TableSpec
 from buslane.operators.keyed import keep_greatest
 from buslane.operators.ordered import KeyOrder
-from buslane.runtime import cached
 from buslane.schemas import IMAGE_COLUMNS, SOURCE_SCHEMA
 
 # merged_to is the log position up to which a version has seen its record's changes.
@@ -28,11 +27,14 @@ HISTORY_TABLE = TableSpec(
     key=("record_id", "version_no"),
 )
 
+_BEFORE_THE_LOG = -(2**63)
+
 
 def table_as_of(snapshot: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
     """The table after all changes committed at or before a UTC moment."""
     due = changes.where(F.col("committed_at") <= utc_time(moment))
-    last = keep_greatest(due.select("record_id", "log_pos", "after_row"), ["record_id"], ["log_pos"])
+    images = due.select("record_id", "log_pos", "after_row")
+    last = keep_greatest(images, ["record_id"], ["log_pos"])
     changed = last.where("after_row IS NOT NULL").select("record_id", "after_row.*")
     return snapshot.join(last, "record_id", "left_anti").unionByName(changed)
 
@@ -60,40 +62,34 @@ def merge_history(table: LakeTable, changes: DataFrame) -> Commit | None:
     stored = table.read_around(changes).join(
         changes.select("record_id").distinct(), "record_id", "left_semi"
     )
-    with cached(keep_greatest(stored, ["record_id"], ["version_no"])) as latest:
-        unseen = (
-            changes.distinct()
-            .join(latest.select("record_id", "version_no", "merged_to"), "record_id", "left")
-            .where("merged_to IS NULL OR log_pos > merged_to")
-        )
-        opened = _opened_versions(unseen, KeyOrder(changes, ["record_id"], ["log_pos"]))
-        return table.upsert(_closed_versions(latest, unseen).unionByName(opened))
-
-
-def _closed_versions(latest: DataFrame, unseen: DataFrame) -> DataFrame:
-    first_unseen = unseen.groupBy("record_id").agg(
-        F.min_by("committed_at", "log_pos").alias("valid_to"), F.min("log_pos").alias("merged_to")
-    )
-    return (
-        latest.where("is_current")
-        .drop("valid_to", "merged_to")
-        .join(first_unseen, "record_id")
-        .withColumn("is_current", F.lit(False))
+    # A record's latest version goes in front of its changes, as if it were the earliest of them.
+    latest = keep_greatest(stored, ["record_id"], ["version_no"]).selectExpr(
+        "record_id",
+        f"{_BEFORE_THE_LOG}L AS log_pos",
+        "valid_from AS committed_at",
+        f"if(is_current, struct({', '.join(IMAGE_COLUMNS)}), NULL) AS after_row",
+        "version_no",
+        "merged_to",
     )
+    entries = latest.unionByName(changes.distinct(), allowMissingColumns=True)
+    is_stored = F.col("version_no").isNotNull()
+    has_row = F.col("after_row").isNotNull()
 
-
-def _opened_versions(unseen: DataFrame, in_log: KeyOrder) -> DataFrame:
+    in_log = KeyOrder(changes, ["record_id"], ["log_pos"])
+    entries = in_log.with_first(entries, "known", F.struct("version_no", "merged_to"))
+    unseen = entries.where(is_stored | F.expr("(log_pos <= known.merged_to) IS NOT TRUE"))
     linked = in_log.with_neighbours(unseen, following=["log_pos", "committed_at"])
-    numbered = in_log.with_running_sum(linked, "opened", F.expr("int(after_row IS NOT NULL)"))
-    return numbered.where("after_row IS NOT NULL").selectExpr(
+    numbered = in_log.with_running_sum(linked, "opened", (has_row & ~is_stored).cast("int"))
+    versions = numbered.where(has_row & ~(is_stored & F.col("following").isNull())).selectExpr(
         "record_id",
         "after_row.*",
-        "int(coalesce(version_no, 0) + opened) AS version_no",
+        "int(coalesce(known.version_no, 0) + opened) AS version_no",
         "committed_at AS valid_from",
         "following.committed_at AS valid_to",
         "following IS NULL AS is_current",
         "coalesce(following.log_pos, log_pos) AS merged_to",
     )
+    return table.upsert(versions)
 
 
 def chain_breaks(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -127,16 +123,18 @@ def chain_breaks(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 def changed_columns(log: DataFrame) -> DataFrame:
     """Per table and column, how many updates change it, set it to null or fill it."""
     updates = log.where("op = 'u' AND before_row IS NOT NULL AND after_row IS NOT NULL").distinct()
-    tallies = [
-        f"""named_struct(
-            'column_name', '{name}',
-            'updates', count(*),
-            'changed', count_if(NOT before_row.{name} <=> after_row.{name}),
-            'set_to_null', count_if(before_row.{name} IS NOT NULL AND after_row.{name} IS NULL),
-            'set_from_null', count_if(before_row.{name} IS NULL AND after_row.{name} IS NOT NULL))"""
-        for name in IMAGE_COLUMNS
-    ]
     per_table = updates.groupBy("db_name", "table_name").agg(
-        F.expr(f"array({', '.join(tallies)}) AS tallies")
+        F.array(*map(_column_tally, IMAGE_COLUMNS)).alias("tallies")
     )
     return per_table.selectExpr("db_name", "table_name", "inline(tallies)")
+
+
+def _column_tally(name: str) -> Column:
+    old, new = f"before_row.{name}", f"after_row.{name}"
+    return F.expr(
+        f"""struct('{name}' AS column_name,
+                   count(*) AS updates,
+                   count_if(NOT {old} <=> {new}) AS changed,
+                   count_if({old} IS NOT NULL AND {new} IS NULL) AS set_to_null,
+                   count_if({old} IS NULL AND {new} IS NOT NULL) AS set_from_null)"""
+    )

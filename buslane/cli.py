@@ -13,26 +13,50 @@ from buslane.cdc import apply, capture
 from buslane.feed import answers, intake
 from buslane.lake import LakeTable
 from buslane.plans import catalog
+from buslane.runtime import temporary_stages
 from buslane.settings import Settings, SettingsError, load_settings
+from buslane.sources.parquet import stream_landed
 from buslane.sources.relational import DatabaseSourceTable, SourceTable
+from buslane.streaming import alerts, live, once, upstream
+from buslane.streaming.job import StreamJob
 from buslane.streaming.load import topic_job
 
 Options = argparse.Namespace
 
+# The live tables that need nothing but the topic, each with its job and its table.
+LIVE_TABLES = {
+    "positions": (live.live_positions, live.POSITIONS_TABLE),
+    "speed-windows": (live.speed_windows, live.SPEED_WINDOWS_TABLE),
+    "sessions": (live.vehicle_sessions, live.SESSIONS_TABLE),
+    "silences": (alerts.silences, alerts.SILENCES_TABLE),
+    "close-following": (alerts.close_following, alerts.CLOSE_FOLLOWING_TABLE),
+    "first-deliveries": (once.first_deliveries, once.FIRST_DELIVERIES_TABLE),
+}
 
-def follow_topic(spark: SparkSession, settings: Settings, options: Options) -> None:
+
+def follow_topic(spark: SparkSession, settings: Settings, options: Options) -> StreamJob:
     """Follow the change topic: load it into the lake in prod, print it in dev."""
-    topic_job(spark, settings).start(options.until_caught_up).awaitTermination()
+    return topic_job(spark, settings)
+
+
+def keep_live_table(spark: SparkSession, settings: Settings, options: Options) -> StreamJob:
+    """Keep one of the live tables current from the change topic."""
+    build, spec = LIVE_TABLES[options.name]
+    messages = settings.broker.subscribe(spark, settings.subscription, options.checkpoint)
+    return build(messages, LakeTable(spark, options.table, spec), options.checkpoint)
 
 
-def take_in_polls(spark: SparkSession, settings: Settings, options: Options) -> None:
+def take_in_polls(spark: SparkSession, settings: Settings, options: Options) -> StreamJob | None:
     """Append the reports of landed feed answers to the source table."""
     if options.raw:
-        polls = answers.polls_from_files(spark, options.polls)
+        polls = answers.polls_from_files(spark, options.landing, bool(options.checkpoint))
     else:
-        polls = spark.read.schema(schemas.POLL_SCHEMA).parquet(options.polls)
+        polls = _landed(spark, options, schemas.POLL_SCHEMA)
+    source = _source_table(spark, settings)
     quarantine = LakeTable(spark, settings.path("quarantine"), intake.QUARANTINE_TABLE)
-    intake.run_intake(polls, _source_table(spark, settings), quarantine)
+    if options.checkpoint:
+        return upstream.continuous_intake(polls, source, quarantine, options.checkpoint)
+    return intake.run_intake(polls, source, quarantine)
 
 
 def publish_snapshot(spark: SparkSession, settings: Settings, options: Options) -> None:
@@ -41,10 +65,13 @@ def publish_snapshot(spark: SparkSession, settings: Settings, options: Options)
     settings.broker.publish(capture.snapshot_messages(source, settings.server))
 
 
-def publish_changes(spark: SparkSession, settings: Settings, options: Options) -> None:
-    """Publish a stretch of the source server's change log."""
-    log = spark.read.schema(schemas.CHANGE_LOG_SCHEMA).parquet(options.log)
-    settings.broker.publish(capture.change_messages(log, settings.server, settings.databases))
+def publish_changes(spark: SparkSession, settings: Settings, options: Options) -> StreamJob | None:
+    """Publish the landed rows of the source server's change log."""
+    log = _landed(spark, options, schemas.CHANGE_LOG_SCHEMA)
+    if options.checkpoint:
+        return upstream.continuous_capture(log, settings, options.checkpoint)
+    messages = capture.change_messages(log, settings.server, settings.databases)
+    return settings.broker.publish(messages)
 
 
 def bootstrap_lake(spark: SparkSession, settings: Settings, options: Options) -> None:
@@ -83,6 +110,12 @@ def run_sql(spark: SparkSession, settings: Settings, options: Options) -> DataFr
     return spark.sql(options.statement)
 
 
+def _landed(spark: SparkSession, options: Options, schema: str) -> DataFrame:
+    if options.checkpoint:
+        return stream_landed(spark, options.landing, schema)
+    return spark.read.schema(schema).parquet(options.landing)
+
+
 def _lake(spark: SparkSession, settings: Settings) -> LakeTable:
     return LakeTable(spark, settings.path("table"))
 
@@ -95,31 +128,37 @@ def _source_table(spark: SparkSession, settings: Settings) -> SourceTable:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="buslane", description=__doc__)
+    parser.set_defaults(output=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    result = argparse.ArgumentParser(add_help=False)
+    result, stream, landing = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     result.add_argument("--output", help="write the result as Parquet to this new folder")
-    deployment = argparse.ArgumentParser(add_help=False, parents=[result])
-    deployment.add_argument("--settings", required=True, help="a TOML settings file")
-    deployment.add_argument("--environment", help="overrides the one in the settings file")
-
-    def add(name: str, job: Callable) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, parents=[deployment], help=job.__doc__)
+    stream.add_argument("--until-caught-up", action="store_true", help="stop after the backlog")
+    landing.add_argument("landing", help="the folder in which the input lands as Parquet")
+    landing.add_argument("--checkpoint", help="keep following the folder, saving progress here")
+
+    def add(name: str, job: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=parents, help=job.__doc__)
+        command.add_argument("--settings", required=True, help="a TOML settings file")
+        command.add_argument("--environment", help="overrides the one in the settings file")
         command.set_defaults(job=job)
         return command
 
-    add("stream", follow_topic).add_argument("--until-caught-up", action="store_true")
-    polls = add("intake", take_in_polls)
-    polls.add_argument("polls", help="a Parquet table of polls")
+    polls = add("intake", take_in_polls, landing, stream)
     polls.add_argument("--raw", action="store_true", help="read one saved answer per file instead")
     add("snapshot", publish_snapshot)
-    add("capture", publish_changes).add_argument("log", help="a Parquet table of row changes")
+    add("capture", publish_changes, landing, stream)
     add("bootstrap", bootstrap_lake)
-    add("compact", compact_lake)
-    add("clean", clean_lake).add_argument("--retain", type=int, default=2)
+    add("stream", follow_topic, stream)
+    table = add("live", keep_live_table, stream)
+    table.add_argument("name", choices=LIVE_TABLES)
+    table.add_argument("table", help="where the table is kept")
+    table.add_argument("--checkpoint", required=True, help="where progress and state are kept")
+    add("compact", compact_lake, result)
+    add("clean", clean_lake, result).add_argument("--retain", type=int, default=2)
     add("undo", undo_commit)
-    add("history", show_history)
-    add("sql", run_sql).add_argument("statement")
+    add("history", show_history, result)
+    add("sql", run_sql, result).add_argument("statement")
 
     commands.add_parser("list", help="List the ready-made jobs.")
     run = commands.add_parser("run", parents=[result], help="Run a ready-made job on an archive.")
@@ -135,21 +174,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, plan in catalog.plans().items():
             print(f"{name:28} {inspect.getdoc(plan)}")
         return
+    try:
+        with temporary_stages():
+            _finish(_begin(options), options)
+    except SettingsError as error:
+        parser.error(str(error))
 
-    if options.command == "run":
-        result = catalog.plans()[options.name](_session(options.name), options.archive)
-    else:
-        try:
-            settings = load_settings(options.settings, options.environment)
-            result = options.job(_session(options.command), settings, options)
-        except SettingsError as error:
-            parser.error(str(error))
-
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(truncate=False)
 
-
-def _session(name: str) -> SparkSession:
-    return SparkSession.builder.appName(f"buslane {name}").getOrCreate()
+def _begin(options: Options) -> DataFrame | StreamJob | None:
+    session = SparkSession.builder.appName(f"buslane {options.command}")
+    if options.command == "run":
+        return catalog.plans()[options.name](session.getOrCreate(), options.archive)
+    settings = load_settings(options.settings, options.environment)
+    return options.job(session.getOrCreate(), settings, options)
+
+
+def _finish(outcome: DataFrame | StreamJob | None, options: Options) -> None:
+    if isinstance(outcome, StreamJob):
+        outcome.start(options.until_caught_up).awaitTermination()
+    elif options.output:
+        outcome.write.parquet(options.output)
+    elif outcome is not None:
+        outcome.show(truncate=False)

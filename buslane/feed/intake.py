@@ -41,7 +41,7 @@ def screen(polls: DataFrame) -> DataFrame:
                      WHEN elements IS NULL THEN 'malformed_body' END AS unreadable""",
             "coalesce(elements, array(body)) AS items",
         )
-        .selectExpr("poll_id", "polled_at", "unreadable", "posexplode_outer(items) AS (pos, content)")
+        .selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (pos, content)")
         .where("pos IS NOT NULL")
     )
     return (

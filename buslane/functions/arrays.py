@@ -12,7 +12,8 @@ def with_insertion_point(
     """Add how many elements of a sorted array are less than a value; 0 for a null array.
 
     This is a binary search with one projection per step. Unlike ``filter`` or ``aggregate`` it
-    stays in generated code and does not visit every element.
+    stays in generated code and does not visit every element. Do not filter on the result directly:
+    Catalyst would unfold all steps into the filter, tripling its size with each.
     """
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(max_size.bit_length())):

@@ -7,9 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from buslane.lake.commits import NumberedFiles
 from buslane.lake.table import LakeTable
-from buslane.sources.folder import Folder
+from buslane.sources.folder import Bookmark, Folder
 
 
 class Consumer:
@@ -20,21 +19,15 @@ class Consumer:
 
     def __init__(self, table: LakeTable, path: str) -> None:
         self._table = table
-        self._positions = NumberedFiles(Folder(table.spark, path), "position")
-
-    @property
-    def position(self) -> int:
-        """The last commit read, -1 if none."""
-        saved = len(self._positions)
-        return int(self._positions.read(saved - 1)) if saved else -1
+        self._bookmark = Bookmark(Folder(table.spark, path), start=-1)
 
     def seek(self, version: int) -> None:
-        if version != self.position:
-            self._positions.create(len(self._positions), str(version))
+        """Count all commits up to a version as read."""
+        self._bookmark.move_to(version)
 
     @contextmanager
     def pull(self) -> Iterator[DataFrame]:
         """Give the rows written since the last pull; the position moves if the block succeeds."""
         until = self._table.log.latest_version()
-        yield self._table.changes(self.position, until if until >= 0 else None)
+        yield self._table.changes(self._bookmark.position, until if until >= 0 else None)
         self.seek(until)

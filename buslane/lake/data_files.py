@@ -7,6 +7,7 @@ changed in place, so readers of an earlier commit are never disturbed.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
@@ -47,14 +48,22 @@ class NewFile(NamedTuple):
 
 
 class DataFiles:
+    """A table's data folder. Which of its files are current is up to the commit log."""
+
     def __init__(self, folder: Folder, spec: TableSpec) -> None:
         self._spark = folder.spark
         self._folder = folder
-        self._spec = spec
+        self.spec = spec
         self._sort_order = [name for name in (spec.partition_by, spec.cluster_by) if name]
         self._partition = F.expr(f"{spec.partition_by or 'CAST(NULL AS INT)'} AS partition")
         self._own: dict[OwnFolder, set[str]] = {}
         self.schema = StructType.fromDDL(f"{spec.schema}, {CREATED} bigint, {WRITTEN} bigint")
+        self.columns = self.schema.names[:-2]
+
+    def partition_column(self) -> tuple[str, str]:
+        """The name and type under which listings show a partition."""
+        name = self.spec.partition_by
+        return (name, self.schema[name].dataType.simpleString()) if name else ("partition", "int")
 
     def scan(self, files: Sequence[DataFile]) -> DataFrame:
         """The rows of some files. A filter on the partition column prunes whole folders."""
@@ -62,21 +71,20 @@ class DataFiles:
             return local_frame(self._spark, [], self.schema)
         return self._load([self._folder / file.path for file in files])
 
-    def path_column(self) -> Column:
-        """For scanned rows, the ``path`` under which their file is recorded."""
-        depth = 3 if self._spec.partition_by else 2
-        tail = f"substring_index(_metadata.file_path, '/', -{depth})"
-        return F.expr(f"url_decode(replace({tail}, '+', '%2B')) AS path")
+    def paths_of(self, scanned: DataFrame) -> set[str]:
+        """The files that scanned rows came from."""
+        files = scanned.selectExpr("_metadata.file_path").distinct()
+        return {row.path for row in files.select(self._path("file_path")).collect()}
 
     def extents(
         self, rows: DataFrame, files: Sequence[DataFile], offered: str = "1"
     ) -> list[Extent]:
         """Where rows fall, about as finely as is needed to tell the given files apart."""
-        cluster = self._spec.cluster_by
+        cluster = self.spec.cluster_by
         stripe = "0"
         if files:
             largest = max(per_partition(files).values())
-            stripes = min(MAX_EXTENTS_PER_PARTITION, 4 * (1 + largest // self._spec.rows_per_file))
+            stripes = min(MAX_EXTENTS_PER_PARTITION, 4 * (1 + largest // self.spec.rows_per_file))
             low, high = min(file.low for file in files), max(file.high for file in files)
             stripe = f"width_bucket({cluster}, {low}D, {high + 1}D, {stripes})"
         figures = f"struct(min({cluster}), max({cluster}), count(*), sum({offered})) AS figures"
@@ -89,15 +97,32 @@ class DataFiles:
         Small partitions are hashed to one file each. Once one is large, rows are split by ranges
         of the cluster column, which spreads it over many tasks and keeps file ranges narrow.
         """
-        spec = self._spec
+        spec = self.spec
+        if not spec.cluster_by:
+            return rows.hint("rebalance", *self._sort_order)
         total = sum(sizes.values())
-        useful = max(len(sizes), math.ceil(total / MIN_ROWS_TO_SPLIT))
-        cores = self._spark.sparkContext.defaultParallelism
-        tasks = spec.write_tasks or max(1, math.ceil(total / spec.rows_per_file), min(cores, useful))
+        tasks = spec.write_tasks or self._tasks(total, len(sizes))
         one_task = min(spec.rows_per_file, max(MIN_ROWS_TO_SPLIT, total / tasks / 2))
         if spec.partition_by and max(sizes.values(), default=0) <= one_task:
             return rows.repartition(tasks, spec.partition_by)
-        return rows.repartitionByRange(tasks, *self._sort_order)
+        # Rows that share a cluster value, however many, are told apart by their key or content.
+        rest = [name for name in spec.key if name not in self._sort_order]
+        tiebreak = rest if spec.key else [F.xxhash64(*self.schema.names)]
+        return rows.repartitionByRange(tasks, *self._sort_order, *tiebreak)
+
+    def regroup(self, groups: Sequence[Sequence[DataFile]]) -> DataFrame:
+        """The rows of groups of files, distributed so that each group is written as one file."""
+        files = [file for group in groups for file in group]
+        # A task writes one file per partition, so a partition's groups need different tasks.
+        most = max(Counter(group[0].partition for group in groups).values())
+        tasks = max(most, self._tasks(sum(file.rows for file in files), len(groups)))
+        routing = [(file.path, no % tasks) for no, group in enumerate(groups) for file in group]
+        return (
+            self.scan(files)
+            .withColumn("_path", self._path("_metadata.file_path"))
+            .join(local_frame(self._spark, routing, "_path string, _task int"), "_path")
+            .repartitionById(tasks, "_task")
+        )
 
     def write(self, rows: DataFrame, version: int) -> list[NewFile]:
         """Write distributed rows to a new folder and measure the files as they ended up."""
@@ -105,19 +130,19 @@ class DataFiles:
         rows = rows.to(self.schema)
         if self._sort_order:
             rows = rows.sortWithinPartitions(*self._sort_order)
-        limited = writer(rows).option("maxRecordsPerFile", 2 * self._spec.rows_per_file)
-        limited.parquet(target.path, partitionBy=self._spec.partition_by)
+        limited = writer(rows).option("maxRecordsPerFile", 2 * self.spec.rows_per_file)
+        limited.parquet(target.path, partitionBy=self.spec.partition_by)
 
-        cluster = self._spec.cluster_by or "0"
+        cluster = self.spec.cluster_by or "0"
         measured = (
             self._load([target.path])
-            .groupBy(F.expr("struct(_metadata.file_path) AS _metadata"), self._partition)
+            .groupBy("_metadata.file_path", self._partition)
             .agg(
                 F.expr(f"struct(count(*), min({cluster}), max({cluster}), max({WRITTEN})) AS size"),
                 F.expr(f"count_if({CREATED} = {version}) AS inserted"),
                 F.expr(f"count_if({CREATED} < {version} AND {WRITTEN} = {version}) AS updated"),
             )
-            .select(self.path_column(), "partition", "size", "inserted", "updated")
+            .select(self._path("file_path"), "partition", "size", "inserted", "updated")
         )
         written = [
             NewFile(DataFile(row.path, row.partition, *row.size), row.inserted, row.updated)
@@ -151,11 +176,22 @@ class DataFiles:
             F.col("path").alias("location"),
             F.col("length").alias("bytes"),
             F.col("modificationTime").alias("modified_at"),
-            self.path_column(),
+            self._path("_metadata.file_path"),
         )
         wanted = local_frame(self._spark, [(path,) for path in needed], "path string")
         return stored.join(wanted, "path", "left_anti").drop("path")
 
+    def _tasks(self, rows: int, files: int) -> int:
+        """Enough tasks for files of the target size, and more while there are idle cores."""
+        useful = max(files, math.ceil(rows / MIN_ROWS_TO_SPLIT))
+        cores = self._spark.sparkContext.defaultParallelism
+        return max(1, math.ceil(rows / self.spec.rows_per_file), min(cores, useful))
+
+    def _path(self, uri: str) -> Column:
+        """The ``path`` under which the file with a URI is recorded."""
+        tail = f"substring_index({uri}, '/', -{3 if self.spec.partition_by else 2})"
+        return F.expr(f"url_decode(replace({tail}, '+', '%2B')) AS path")
+
     def _load(self, paths: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(self.schema).option("basePath", self._folder.path)
         with session_settings(self._spark, _LIST_DIRECTLY):

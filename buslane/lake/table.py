@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import json
-import math
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
 
@@ -13,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buslane.lake import file_choice
-from buslane.lake.commits import BatchId, Commit, CommitLog, DataFile, PartitionFigures
+from buslane.lake.change import Change, match_keys
+from buslane.lake.commits import BatchId, Commit, CommitLog, PartitionFigures
 from buslane.lake.data_files import CREATED, WRITTEN, DataFiles
-from buslane.lake.file_choice import Extent, per_partition
 from buslane.lake.spec import Conflict, TableSpec
 from buslane.operators.keyed import keep_greatest
 from buslane.runtime import cached, local_frame, session_settings
 from buslane.sources.folder import Folder
 
+Transform = Callable[[DataFrame], DataFrame]
+
 _SPEC_FILE = "table.json"
 _OFFERED = "_offered"
 
@@ -45,7 +46,7 @@ class LakeTable:
         self.spec = _agreed_spec(folder, spec)
         self.log = CommitLog(Folder(spark, folder / "commits"))
         self._data = DataFiles(Folder(spark, folder / "data"), self.spec)
-        self.columns = [name for name in self._data.schema.names if name not in (CREATED, WRITTEN)]
+        self.columns = self._data.columns
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a commit, by default the current one."""
@@ -67,8 +68,8 @@ class LakeTable:
     def partitions(self) -> DataFrame:
         """The current number of files and rows of each partition."""
         files = self.log.files()
-        counts, rows = Counter(file.partition for file in files), per_partition(files)
-        name, kind = self._partition_column()
+        counts, rows = Counter(file.partition for file in files), file_choice.per_partition(files)
+        name, kind = self._data.partition_column()
         sizes = [(partition, count, rows[partition]) for partition, count in counts.items()]
         return local_frame(self.spark, sizes, f"{name} {kind}, files bigint, rows bigint")
 
@@ -76,7 +77,7 @@ class LakeTable:
         """Per commit and partition: rows offered, inserted and updated, and the size after."""
         entries = self.log.folder
         entries.make()
-        name, kind = self._partition_column()
+        name, kind = self._data.partition_column()
         counts = enumerate(PartitionFigures._fields[1:], start=1)
         schema = "version bigint, operation string, batch_no bigint, figures array<array<string>>"
         return (
@@ -92,131 +93,113 @@ class LakeTable:
         )
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> Commit | None:
-        """Add rows as new files without looking at keys. A clustered table reads them repeatedly."""
-        return self._add("append", rows, batch, replace_all=False)
+        """Add rows as new files without looking at keys. Clustering reads them more than once."""
+        if self.log.has_applied(batch):
+            return None
+        return self._add(self._begin("append", batch), rows)
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> Commit | None:
         """Replace the whole content."""
-        return self._add("overwrite", rows, batch, replace_all=True)
+        if self.log.has_applied(batch):
+            return None
+        change = self._begin("overwrite", batch)
+        change.replaced = change.files
+        return self._add(change, rows)
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> Commit | None:
         """Insert new keys and replace whole rows of known ones, by the table's conflict policy."""
-        with self._staged(self.precombine(rows)) as newest:
+        with _staged(self.precombine(rows)) as newest:
             return self.upsert_precombined(newest, batch)
 
     def precombine(self, rows: DataFrame, *within: str) -> DataFrame:
         """The newest row per key, separately for each value of the ``within`` columns."""
-        order = [name for name in self.spec.order_by if name not in within]
-        offered = F.count("*").alias(_OFFERED)
-        return keep_greatest(rows.selectExpr(*self.columns), [*self._key(), *within], order, offered)
+        return keep_greatest(
+            rows.selectExpr(*self.columns),
+            [*self._key(), *within],
+            [name for name in self.spec.order_by if name not in within],
+            F.count("*").alias(_OFFERED),
+        )
 
     def upsert_precombined(self, newest: DataFrame, batch: BatchId | None = None) -> Commit | None:
         """Upsert a stored or cached result of ``precombine``."""
-        if self.log.has_applied(batch):
-            return None
-        version, files = self._next_version(), self.log.files()
-        extents = self._data.extents(newest, files, _OFFERED)
-        if not extents:
+        change = self._begin("upsert", batch)
+        if self.log.has_applied(batch) or not change.expect(newest, _OFFERED):
             return None
-        replaced = self._with_small_files(self._holding(newest, files, extents), files, extents)
-        both = self._stamp(newest, version).unionByName(self._data.scan(replaced))
-        sizes = per_partition([*extents, *replaced])
+        change.replace_files_holding(newest)
+        change.absorb_small_files()
+        both = change.stamp(newest).unionByName(change.stored_rows())
         # Where a key's rows share a partition, the shuffle for the write also brings them
         # together, and the stored rows are moved only once.
         if self.spec.keys_are_local:
-            merged = self._winners(self._data.distribute(both, sizes))
-        else:
-            merged = self._data.distribute(self._winners(both), sizes)
-        return self._commit(version, "upsert", merged, extents, replaced, batch)
+            return self._finish(change, self._winners(change.distribute(both)))
+        return self._finish(change, change.distribute(self._winners(both)))
 
     def accumulate(
-        self,
-        rows: DataFrame,
-        reduce: Callable[[DataFrame], DataFrame],
-        batch: BatchId | None = None,
+        self, rows: DataFrame, reduce: Transform, batch: BatchId | None = None
     ) -> Commit | None:
         """Fold partial results into the stored ones.
 
-        ``reduce`` gets new and stored rows together and returns at most one row per key.
+        ``reduce`` gets new and stored rows together and returns at most one row per key. All that
+        it returns counts as newly inserted.
         """
-        if self.log.has_applied(batch):
-            return None
-        version, files = self._next_version(), self.log.files()
-        with self._staged(rows.selectExpr(*self.columns)) as incoming:
-            extents = self._data.extents(incoming, files)
-            replaced = self._with_small_files(self._holding(incoming, files, extents), files, extents)
-            stored = self._data.scan(replaced).drop(CREATED, WRITTEN)
-            merged = self._stamp(reduce(incoming.unionByName(stored)), version)
-            return self._rewrite(version, "accumulate", merged, extents, replaced, batch)
+        change = self._begin("accumulate", batch)
+        with _staged(rows.selectExpr(*self.columns)) as incoming:
+            if self.log.has_applied(batch) or not change.expect(incoming):
+                return None
+            change.replace_files_holding(incoming)
+            change.absorb_small_files()
+            both = incoming.unionByName(change.stored_rows().drop(CREATED, WRITTEN))
+            return self._finish(change, change.distribute(change.stamp(reduce(both))))
 
     def revise_from(
-        self,
-        low: int,
-        revise: Callable[[DataFrame], DataFrame],
-        batch: BatchId | None = None,
+        self, low: int, revise: Transform, batch: BatchId | None = None
     ) -> Commit | None:
-        """Replace the rows with a cluster value of ``low`` or more by what ``revise`` makes of them."""
+        """Replace the rows from cluster value ``low`` on by what ``revise`` makes of them."""
         if self.log.has_applied(batch):
             return None
-        version = self._next_version()
-        replaced = [file for file in self.log.files() if file.high >= low]
-        stored = self._data.scan(replaced)
-        recent = F.col(self.spec.cluster_by) >= low
-        revised = self._stamp(revise(stored.where(recent).drop(CREATED, WRITTEN)), version)
-        with self._staged(revised) as staged:
-            merged = staged.unionByName(stored.where(~recent))
-            extents = self._data.extents(staged, [])
-            return self._rewrite(version, "revise", merged, extents, replaced, batch)
-
-    def delete(self, keys: DataFrame, batch: BatchId | None = None) -> Commit | None:
+        change = self._begin("revise", batch)
+        change.replaced = [file for file in change.files if file.high >= low]
+        stored, recent = change.stored_rows(), F.col(self.spec.cluster_by) >= low
+        with _staged(change.stamp(revise(stored.where(recent).drop(CREATED, WRITTEN)))) as revised:
+            change.expect(revised)
+            both = revised.unionByName(stored.where(~recent))
+            return self._finish(change, change.distribute(both))
+
+    def delete(self, keys: DataFrame) -> Commit | None:
         """Remove the rows with the given keys."""
-        if self.log.has_applied(batch):
-            return None
-        version, files = self._next_version(), self.log.files()
-        with self._staged(keys.select(*self._key()).distinct().to(self._data.schema)) as doomed:
-            replaced = self._holding(doomed, files, self._data.extents(doomed, files))
-            kept = self._match(self._data.scan(replaced), doomed, "left_anti")
-            return self._rewrite(version, "delete", kept, [], replaced, batch)
+        change = self._begin("delete")
+        with _staged(keys.select(*self._key()).distinct().to(self._data.schema)) as doomed:
+            change.expect(doomed)
+            change.replace_files_holding(doomed)
+            if not change.replaced:
+                return None
+            kept = match_keys(change.stored_rows(), doomed, self.spec.key, "left_anti")
+            return self._finish(change, change.distribute(kept))
 
     def compact(self) -> Commit | None:
         """Merge each partition's small files into files near the target size; no row changes."""
-        version = self._next_version()
-        groups = file_choice.compaction_groups(self.log.files(), self.spec.rows_per_file)
-        if not groups:
-            return None
-        replaced = [file for group in groups for file in group]
-        # A task writes one file per partition, so a partition's groups need different tasks.
-        tasks = max(
-            *Counter(group[0].partition for group in groups).values(),
-            math.ceil(sum(file.rows for file in replaced) / self.spec.rows_per_file),
-            min(len(groups), self.spark.sparkContext.defaultParallelism),
-        )
-        routing = [(file.path, no % tasks) for no, group in enumerate(groups) for file in group]
-        merged = (
-            self._data.scan(replaced)
-            .withColumn("_path", self._data.path_column())
-            .join(local_frame(self.spark, routing, "_path string, _task int"), "_path")
-            .repartitionById(tasks, "_task")
-        )
-        return self._commit(version, "compact", merged, [], replaced, None)
+        change = self._begin("compact")
+        groups = file_choice.compaction_groups(change.files, self.spec.rows_per_file)
+        change.replaced = [file for group in groups for file in group]
+        return self._finish(change, self._data.regroup(groups)) if groups else None
 
     def restore(self, version: int) -> Commit:
         """Make an earlier commit current again without copying data; -1 is the empty table.
 
         Batches that are undone this way stay on record and are not applied a second time.
         """
-        following, current = self._next_version(), set(self.log.files())
+        following, current = self.log.latest_version() + 1, set(self.log.files())
         wanted = set(self.log.files(version)) if version != -1 else set()
         return self.log.publish(following, "restore", list(wanted - current), current - wanted)
 
     def undo_last_commit(self) -> Commit | None:
         """Restore the previous commit, after reading it to make sure that it is still whole."""
-        previous = self.log.latest_version() - 1
-        if previous >= 0:
-            recorded = sum(file.rows for file in self.log.files(previous))
-            if self.read(previous).count() != recorded:
-                raise RuntimeError(f"commit {previous} of {self.path} is damaged")
-        return self.restore(previous) if previous >= -1 else None
+        latest = self.log.latest_version()
+        if latest > 0:
+            recorded = sum(file.rows for file in self.log.files(latest - 1))
+            if self.read(latest - 1).count() != recorded:
+                raise RuntimeError(f"commit {latest - 1} of {self.path} is damaged")
+        return self.restore(latest - 1) if latest >= 0 else None
 
     def clean(self, retained: int) -> int:
         """Expire all but the last commits and remove the data only older ones need.
@@ -225,65 +208,17 @@ class LakeTable:
         runs left behind is listed by ``unneeded_files``.
         """
         self.log.expire(retained)
-        return self._data.remove_own_except(self._needed_paths())
+        return self._data.remove_own_except(self.log.needed_paths())
 
     def unneeded_files(self) -> DataFrame:
         """Stored files that no readable commit uses, including those of a write in progress."""
-        return self._data.stored_except(self._needed_paths())
-
-    def _needed_paths(self) -> set[str]:
-        readable = self.log.readable_versions()
-        oldest = self.log.files(readable.start) if readable else []
-        later = [file for version in readable[1:] for file in self.log.commit(version).files]
-        return {file.path for file in (*oldest, *later)}
-
-    def _next_version(self) -> int:
-        return self.log.latest_version() + 1
-
-    def _partition_column(self) -> tuple[str, str]:
-        name = self.spec.partition_by
-        return (name, self._data.schema[name].dataType.simpleString()) if name else ("partition", "int")
+        return self._data.stored_except(self.log.needed_paths())
 
     def _key(self) -> tuple[str, ...]:
         if not self.spec.key:
             raise ValueError(f"{self.path} has no key")
         return self.spec.key
 
-    @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[DataFrame]:
-        with session_settings(rows.sparkSession, _SIZE_CACHE_TO_FIT), cached(rows):
-            yield rows
-
-    def _stamp(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.selectExpr(*self.columns, f"{version}L AS {CREATED}", f"{version}L AS {WRITTEN}")
-
-    def _match(self, stored: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
-        keys = wanted.selectExpr(*[f"{name} AS _key_{name}" for name in self._key()])
-        same = " AND ".join(f"{name} <=> _key_{name}" for name in self._key())
-        return stored.join(keys, F.expr(same), how)
-
-    def _holding(
-        self, keys: DataFrame, files: Sequence[DataFile], extents: Sequence[Extent]
-    ) -> list[DataFile]:
-        """Files that may hold the keys. Where ranges leave much in doubt, key columns are read."""
-        local = self.spec.keys_are_local
-        near = file_choice.overlapping(files, extents, local)
-        likely = file_choice.overlapping(near, file_choice.end_points(extents), True) if local else []
-        doubtful = sorted(set(near) - set(likely))
-        if sum(file.rows for file in doubtful) <= self.spec.rows_per_file:
-            return near
-        stored = self._data.scan(doubtful).selectExpr("*", "struct(_metadata.file_path) AS _metadata")
-        hits = self._match(stored, keys, "left_semi").select("_metadata").distinct()
-        paths = {row.path for row in hits.select(self._data.path_column()).collect()}
-        return likely + [file for file in doubtful if file.path in paths]
-
-    def _with_small_files(
-        self, replaced: list[DataFile], files: Sequence[DataFile], extents: Sequence[Extent]
-    ) -> list[DataFile]:
-        writing = per_partition([*extents, *replaced])
-        others = sorted(set(files) - set(replaced))
-        return replaced + file_choice.worth_absorbing(others, writing, self.spec.rows_per_file)
-
     def _winners(self, rows: DataFrame) -> DataFrame:
         """Settle keys that have both a stored and an incoming row."""
         by_age = self.spec.order_by if self.spec.conflict is Conflict.NEWEST_WINS else ()
@@ -294,64 +229,27 @@ class LakeTable:
         }
         return rows.withColumns(contest).where("NOT _beaten")
 
-    def _add(
-        self, operation: str, rows: DataFrame, batch: BatchId | None, replace_all: bool
-    ) -> Commit | None:
-        if self.log.has_applied(batch):
-            return None
-        version = self._next_version()
-        replaced = self.log.files() if replace_all else []
-        rows = self._stamp(rows, version)
-        if self.spec.cluster_by:
-            extents = self._data.extents(rows, [])
-            return self._rewrite(version, operation, rows, extents, replaced, batch)
-        evened = rows.hint("rebalance", *filter(None, [self.spec.partition_by]))
-        return self._commit(version, operation, evened, [], replaced, batch)
-
-    def _rewrite(
-        self,
-        version: int,
-        operation: str,
-        rows: DataFrame,
-        extents: Sequence[Extent],
-        replaced: Sequence[DataFile],
-        batch: BatchId | None,
-    ) -> Commit | None:
-        sizes = per_partition([*extents, *replaced])
-        if not sizes:
-            return None
-        distributed = self._data.distribute(rows, sizes)
-        return self._commit(version, operation, distributed, extents, replaced, batch)
-
-    def _commit(
-        self,
-        version: int,
-        operation: str,
-        distributed: DataFrame,
-        extents: Sequence[Extent],
-        replaced: Sequence[DataFile],
-        batch: BatchId | None,
-    ) -> Commit | None:
-        written = self._data.write(distributed, version)
-        if not written and not replaced:
+    def _begin(self, operation: str, batch: BatchId | None = None) -> Change:
+        return Change(self.log, self._data, operation, batch)
+
+    def _add(self, change: Change, rows: DataFrame) -> Commit | None:
+        if self.spec.cluster_by and not change.expect(rows) and not change.replaced:
             return None
-        added = [new.file for new in written]
-        tallies = (
-            per_partition(extents, "offered") | per_partition(written, "inserted"),
-            per_partition(written, "inserted"),
-            per_partition(written, "updated"),
-            per_partition([*self.log.files(), *added]) - per_partition(replaced),
-        )
-        figures = [
-            PartitionFigures(partition, *(tally[partition] for tally in tallies))
-            for partition in per_partition([*added, *replaced])
-        ]
-        commit = self.log.publish(version, operation, added, replaced, figures, batch)
+        return self._finish(change, change.distribute(change.stamp(rows)))
+
+    def _finish(self, change: Change, distributed: DataFrame) -> Commit | None:
+        commit = change.publish(distributed)
         if self.spec.retained_commits:
             self.clean(self.spec.retained_commits)
         return commit
 
 
+@contextmanager
+def _staged(rows: DataFrame) -> Iterator[DataFrame]:
+    with session_settings(rows.sparkSession, _SIZE_CACHE_TO_FIT), cached(rows):
+        yield rows
+
+
 def _agreed_spec(folder: Folder, spec: TableSpec | None) -> TableSpec:
     if not folder.exists(_SPEC_FILE):
         if spec is None:

@@ -30,7 +30,8 @@ def examples(reports: DataFrame) -> DataFrame:
     """
     rows = trips.directed(reports)
     order = vehicle_order(rows)
-    begun = order.with_filled(trips.with_trip_ends(rows, order), "began", F.expr("if(opens, t, NULL)"))
+    marked = trips.with_trip_ends(rows, order)
+    begun = order.with_filled(marked, "began", F.expr("if(opens, t, NULL)"))
     last = F.expr("if(closes, struct(t, event_time, before_turn), NULL)")
     ended = order.with_filled(begun, "last", last, backwards=True).where("last.before_turn")
     return ended.select(

@@ -36,13 +36,14 @@ class BackoffModel:
         features = dict.fromkeys(column for level in self.levels for column in level)
         shape = rows.selectExpr(*features, "0L AS support", "0D AS value", "'' AS grain").schema
         model = spark.read.schema(shape).parquet(path)
-        sizes = model.groupBy("grain").agg(F.count("*").alias("groups"), F.max("value").alias("top"))
-        stored = {row.grain: row for row in sizes.collect()}
+        figures = F.count("*").alias("groups"), F.avg("value").alias("mean")
+        stored = {row.grain: row for row in model.groupBy("grain").agg(*figures).collect()}
         if not stored:
             return rows.withColumn(name, F.lit(0.0))
 
-        scored = rows.withColumn(name, F.lit(stored[self._grain(())].top))
-        pulled = f"{name} + coalesce((value - {name}) * support / (support + {self.prior_rows}D), 0)"
+        scored = rows.withColumn(name, F.lit(stored[self._grain(())].mean))
+        pull = f"(value - {name}) * support / (support + {self.prior_rows}D)"
+        pulled = f"{name} + coalesce({pull}, 0)"
         for columns in self.levels:
             grain = self._grain(columns)
             groups = model.where(F.col("grain") == grain).selectExpr(

@@ -61,7 +61,8 @@ def infer_shapes(reports: DataFrame) -> DataFrame:
         )
     )
     along = Window.partitionBy(*_LINE).orderBy("stage")
-    linked = _with_corners(vertices).withColumn("previous", F.lag(F.struct("lat", "lon")).over(along))
+    previous = F.lag(F.struct("lat", "lon")).over(along)
+    linked = _with_corners(vertices).withColumn("previous", previous)
     return linked.select(
         *_LINE,
         F.row_number().over(along).alias("vertex_no"),
@@ -80,21 +81,27 @@ def _with_corners(vertices: DataFrame) -> DataFrame:
     """
     along = Window.partitionBy(*_LINE).orderBy("stage")
     point = F.struct("lat", "lon")
-    around = {
-        "a": F.lag(point).over(along),
-        "b": F.lead(point).over(along),
-        "c": F.lead(point, 2).over(along),
-    }
+    # The corner is sought between b and c, on the way from a to d.
+    around = {name: F.lead(point, place - 1).over(along) for place, name in enumerate("abcd")}
+
+    def cross(p: str, q: str, r: str, s: str) -> str:
+        """The cross product of the step from p to q and the step from r to s."""
+        return (
+            f"({q}.lat - {p}.lat) * ({s}.lon - {r}.lon) - ({q}.lon - {p}.lon) * ({s}.lat - {r}.lat)"
+        )
+
+    def length(p: str, q: str) -> str:
+        return f"hypot({q}.lat - {p}.lat, {q}.lon - {p}.lon)"
+
     crossed = vertices.withColumns(around).selectExpr(
         "*",
-        "(lat - a.lat) * (c.lon - b.lon) - (lon - a.lon) * (c.lat - b.lat) AS turn",
-        "try_divide((b.lat - lat) * (c.lon - b.lon) - (b.lon - lon) * (c.lat - b.lat), turn) AS onward",
-        "try_divide((lat - a.lat) * (b.lon - lon) - (lon - a.lon) * (b.lat - lat), turn) AS backward",
-        "struct(lat + onward * (lat - a.lat) AS lat, lon + onward * (lon - a.lon) AS lon) AS corner",
+        f"try_divide({cross('b', 'c', 'c', 'd')}, {cross('a', 'b', 'c', 'd')}) AS past_b",
+        f"try_divide({cross('a', 'b', 'b', 'c')}, {cross('a', 'b', 'c', 'd')}) AS before_c",
+        """struct(lat + past_b * (lat - a.lat) AS lat,
+                  lon + past_b * (lon - a.lon) AS lon) AS corner""",
     )
-    chord = "hypot(b.lat - lat, b.lon - lon)"
-    detour = "hypot(corner.lat - lat, corner.lon - lon) + hypot(b.lat - corner.lat, b.lon - corner.lon)"
-    is_corner = f"onward > 0 AND backward > 0 AND {detour} BETWEEN 1.05 * {chord} AND 1.6 * {chord}"
+    detour = f"try_divide({length('b', 'corner')} + {length('corner', 'c')}, {length('b', 'c')})"
+    is_corner = f"past_b > 0 AND before_c > 0 AND {detour} BETWEEN 1.05 AND 1.6"
     both = crossed.selectExpr(
         *_LINE,
         f"""stack(2, 2 * stage, lat, lon, reports, true,
@@ -147,8 +154,9 @@ def place_on_shapes(reports: DataFrame, shapes: DataFrame) -> DataFrame:
     # Wrapped in a struct, a null direction joins like any other.
     rows = in_cells(reports, _SNAP_CELLS_PER_DEGREE).withColumn("way", F.struct("directionid"))
     spots = _with_line(rows.select(*_SPOT).distinct(), segments)
-    candidates = materialize(_candidates(spots, segments))
     width = len(segments.schema["s"].dataType)
+    lookup = broadcast_if_small(segments, segments.count() * width)
+    candidates = materialize(_candidates(spots, lookup))
     values = candidates.agg(F.sum(len(_SPOT) + width * F.size("segments"))).first()[0] or 0
     return (
         rows.join(broadcast_if_small(candidates, values), _SPOT, "left")

@@ -26,7 +26,7 @@ _CENTRES_SCHEMA = "cluster_no int, " + ", ".join(f"{band} double" for band in SP
 
 def speed_mixes(reports: DataFrame) -> DataFrame:
     """Per well-travelled map cell, the share of its reports in each speed band."""
-    shares = [F.expr(f"count_if({rule}) / count(*) AS {band}") for band, rule in SPEED_BANDS.items()]
+    shares = [F.expr(f"avg(int({rule})) AS {band}") for band, rule in SPEED_BANDS.items()]
     cells = in_cells(with_plausible_speed(reports)).groupBy(*CELL)
     return cells.agg(F.count("*").alias("reports"), *shares).where(f"reports >= {MIN_CELL_REPORTS}")
 

@@ -54,7 +54,7 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to rows with a ``node`` its ``component``, the least node that edges (a, b) connect it to.
+    """Add to each ``node`` its ``component``, the least node that edges (a, b) connect it to.
 
     Each pass hooks every node onto its least neighbour and contracts the trees that this forms.
     The nodes that still have edges at least halve with every two passes.
@@ -66,7 +66,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
         if edges.isEmpty():
             return labelled
-        roots = follow_links(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent")))
+        hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
+        roots = follow_links(hooks)
         labelled = _renamed(labelled, "component", roots)
         edges = _renamed(_renamed(edges, "a", roots), "b", roots)
 
@@ -93,7 +94,7 @@ def shared_groups(members: DataFrame, group: Sequence[str], member: str) -> Data
 
 
 def hop_counts(edges: DataFrame) -> DataFrame:
-    """The least number of undirected edges (a, b) from each ``origin`` to every ``node`` it reaches.
+    """The fewest undirected edges (a, b) from each ``origin`` to every ``node`` that it reaches.
 
     This is a breadth-first search from all nodes at once. Where the graph is thin, the frontier
     advances by several hops per pass along paths already known, so a long line needs few passes.
@@ -136,7 +137,7 @@ def _layers_between(layers: Sequence[tuple[range, DataFrame]], low: int, high: i
 
 
 def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each reachable ``node`` the least ``cost`` from any origin, and the least such ``origin``.
+    """Each reachable ``node`` with its least ``cost`` and the least ``origin`` at that cost.
 
     origins has node and region; edges has node, region, target, target_region and a positive cost,
     all bigint. The caller draws regions small enough for one task, such as map tiles. A pass runs

@@ -1,7 +1,7 @@
 """Window functions over the ordered rows of each key, also when one key is too big for a task.
 
 ``Window.partitionBy(key)`` sorts a whole key in one task. ``KeyOrder`` first looks at a sample. If
-no key holds more than a task's fair share, the plan is that plain window. Otherwise the heavy keys
+no key holds more than half a task's share, the plan is that plain window. Otherwise the heavy keys
 are cut into consecutive slices at sampled quantiles of the order. Each slice gets its own window,
 and what a slice needs from the others (a neighbouring row, a subtotal) reaches it through a table
 with one row per slice. The sample only decides where work is done, never what the result is.
@@ -9,7 +9,6 @@ with one row per slice. The sample only decides where work is done, never what t
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -21,14 +20,16 @@ from buslane.functions.arrays import with_insertion_point
 from buslane.runtime import local_frame
 
 # A key with fewer rows than this is never worth cutting.
-MIN_SLICE_ROWS_SETTING = "spark.buslane.minSliceRows"
-MIN_SLICE_ROWS = 20_000
+HEAVY_KEY_ROWS_SETTING = "spark.buslane.heavyKeyRows"
+HEAVY_KEY_ROWS = 20_000
 
 # These bound the sample and the two broadcast tables whatever the size of the input.
-MAX_SLICES = 8192
-SAMPLES_PER_SLICE = 32
+MAX_SLICES = 32_768
+SAMPLES_PER_SLICE = 8
 
-_PROBES_PER_SMALLEST_SLICE = 200
+# A heavy key gets at least this many slices, so that they spread evenly over the tasks.
+_MIN_SLICES_PER_KEY = 8
+_PROBES_PER_HEAVY_KEY = 200
 _SEED = 7
 
 
@@ -52,6 +53,7 @@ class KeyOrder:
         self._keys = list(keys)
         self._order = list(order)
         self._slice = "_".join(["_slice", *keys])
+        self._heavy = "_".join(["_heavy", *keys])
         self._cuts = _find_cuts(rows.select(*keys, *order), self._keys)
         self._group = [*keys, self._slice] if self._cuts else self._keys
 
@@ -80,6 +82,16 @@ class KeyOrder:
         )
         return self._apply(rows, {name: step})
 
+    def with_total(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the sum of a non-null value over all rows of the key."""
+        step = _Step(
+            F.sum(value).over(Window.partitionBy(*self._group)),
+            F.sum(value),
+            lambda summary: F.sum(summary).over(Window.partitionBy(*self._keys)),
+            lambda within, overall: F.coalesce(overall, within),
+        )
+        return self._apply(rows, {name: step})
+
     def with_first(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the non-null value of the key's first row."""
         step = _Step(
@@ -108,7 +120,7 @@ class KeyOrder:
         A piece lies whole in one partition and has at most ``max_rows`` rows.
         """
         opens_piece = (F.row_number().over(self._rows()) - 1) % max_rows == 0
-        flagged = self._sliced(rows).withColumn(name, opens_piece)
+        flagged = self._shuffled(rows).withColumn(name, opens_piece)
         return flagged.sortWithinPartitions(*self._group, *self._order)
 
     def _rows(self, backwards: bool = False) -> WindowSpec:
@@ -127,13 +139,14 @@ class KeyOrder:
         )
 
     def _apply(self, rows: DataFrame, steps: dict[str, _Step]) -> DataFrame:
-        rows = self._sliced(rows)
-        windowed = rows.withColumns({name: step.within for name, step in steps.items()})
+        within = {name: step.within for name, step in steps.items()}
+        windowed = self._shuffled(rows).withColumns(within)
         if not self._cuts:
             return windowed
         carry = {name: f"_carry_{name}" for name in steps}
         per_slice = (
-            rows.where(F.col(self._slice).isNotNull())
+            self._sliced(rows)
+            .where(self._heavy)
             .groupBy(*self._group)
             .agg(*[step.summary.alias(carry[name]) for name, step in steps.items()])
             .withColumns({carry[name]: step.across(carry[name]) for name, step in steps.items()})
@@ -144,6 +157,11 @@ class KeyOrder:
         joined = windowed.join(F.broadcast(per_slice), self._group, "left")
         return joined.withColumns(whole).drop(*carry.values())
 
+    def _shuffled(self, rows: DataFrame) -> DataFrame:
+        """Send slices to their tasks. Unasked, Spark would leave rows partitioned by key as is."""
+        sliced = self._sliced(rows)
+        return rows if sliced is rows else sliced.repartition(*self._group)
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Number the slices of heavy keys. The column stays, so later steps reuse the shuffle."""
         if not self._cuts or self._slice in rows.columns:
@@ -155,9 +173,8 @@ class KeyOrder:
         most = max(map(len, self._cuts.values()))
         return (
             with_insertion_point(joined, self._slice, "_cuts", place, most)
-            .withColumn(self._slice, F.expr(f"if(_cuts IS NULL, NULL, {self._slice})"))
+            .withColumn(self._heavy, F.col("_cuts").isNotNull())
             .drop("_cuts")
-            .repartition(*self._group)
         )
 
 
@@ -166,25 +183,30 @@ def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
 
 
 def _find_cuts(rows: DataFrame, keys: list[str]) -> dict[tuple, list[tuple]]:
-    """For each heavy key, the ascending places in its order at which a new slice starts."""
+    """For each heavy key, the ascending places in its order after which a new slice starts."""
     conf = rows.sparkSession.conf
-    smallest = int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    slices = min(MAX_SLICES, 4 * int(conf.get("spark.sql.shuffle.partitions")))
+    least = int(conf.get(HEAVY_KEY_ROWS_SETTING, str(HEAVY_KEY_ROWS)))
+    tasks = int(conf.get("spark.sql.shuffle.partitions"))
 
     # The two greatest counts of a rollup are those of all rows and of the heaviest key.
-    probed = min(1.0, _PROBES_PER_SMALLEST_SLICE / smallest)
+    probed = min(1.0, _PROBES_PER_HEAVY_KEY / least)
     probe = rows.select(F.struct(*keys).alias("key")).sample(probed, _SEED)
     greatest = probe.rollup("key").count().orderBy(F.desc("count")).take(2)
     if len(greatest) < 2:
         return {}
     total, heaviest = (row["count"] / probed for row in greatest)
-    slice_rows = max(smallest, total / slices)
-    if heaviest <= slice_rows:
+    heavy = max(least, total / tasks / 2)
+    if heaviest <= heavy:
         return {}
 
+    slice_rows = max(heavy / _MIN_SLICES_PER_KEY, total / MAX_SLICES)
     sampled = min(1.0, SAMPLES_PER_SLICE / slice_rows)
-    stride = math.ceil(slice_rows * sampled)
+    stride = max(1, round(slice_rows * sampled))
     places = defaultdict(list)
     for row in rows.sample(sampled, _SEED).collect():
         places[row[: len(keys)]].append(row[len(keys) :])
-    return {key: sorted(seen)[stride::stride] for key, seen in places.items() if len(seen) > stride}
+    return {
+        key: sorted(seen)[stride::stride]
+        for key, seen in places.items()
+        if len(seen) > max(stride, heavy * sampled)
+    }

@@ -25,12 +25,11 @@ def exact_percentiles(
     ``figures`` are further aggregates over that histogram, whose counts are in ``frequency``.
     """
     histogram = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("frequency")))
-    totals = histogram.groupBy(*keys).agg(F.sum("frequency").alias("total"))
-    ranked = KeyOrder(histogram, keys, [value]).with_running_sum(
-        histogram, "at_or_below", F.col("frequency")
-    )
+    order = KeyOrder(histogram, keys, [value])
+    ranked = order.with_running_sum(histogram, "at_or_below", F.col("frequency"))
+    ranked = order.with_total(ranked, "total", F.col("frequency"))
     percentiles = [_interpolated(value, p).alias(name) for name, p in fractions.items()]
-    return ranked.join(totals, list(keys)).groupBy(*keys, "total").agg(*percentiles, *figures)
+    return ranked.groupBy(*keys, "total").agg(*percentiles, *figures)
 
 
 def _interpolated(value: str, fraction: float) -> Column:

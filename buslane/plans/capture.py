@@ -6,16 +6,21 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buslane import schemas
 from buslane.cdc import capture, envelope, history
 from buslane.lake import LakeTable
+from buslane.plans.scratch import scratch_settings
 from buslane.runtime import work_folder
 from buslane.sources import archive, parquet
 from buslane.sources.broker import FolderBroker
+from buslane.streaming.replay import Replay, equal_stretches
+from buslane.streaming.upstream import continuous_capture
 
 DEFAULT_MOMENT = datetime(2024, 3, 6, 12)
 
+_IN_LOG = ("shiftright(position, 1) AS log_pos", "msg_value IS NULL AS tombstone")
 _AS_TEXT = ("topic", "string(msg_key) AS msg_key", "string(msg_value) AS msg_value", "op")
 
 
@@ -39,15 +44,21 @@ def change_capture_publish(
     """Publish the included databases' row changes, one topic per table, and read them back."""
     messages = capture.change_messages(archive.change_log(spark, data_dir), server, databases)
     return _published(messages).selectExpr(
-        "shiftright(position, 1) AS log_pos",
-        "msg_value IS NULL AS tombstone",
-        *_AS_TEXT,
-        "ts_ms",
-        "before.kph AS before_kph",
-        *envelope.AFTER_FIELDS,
+        *_IN_LOG, *_AS_TEXT, "ts_ms", "before.kph AS before_kph", *envelope.AFTER_FIELDS
     )
 
 
+def stream_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run capture continuously on a change log that lands in stretches, and list the messages."""
+    settings = scratch_settings(spark)
+    log = archive.change_log(spark, data_dir)
+    part = equal_stretches(log, F.col("log_pos"))
+    with Replay(log, part, work_folder(spark, "landing").path) as replay:
+        replay.run(continuous_capture(replay.stream(), settings, settings.path("checkpoint")))
+    published = envelope.decode(settings.broker.read(spark))
+    return published.selectExpr(*_IN_LOG, *_AS_TEXT, "ts_ms").drop("msg_value")
+
+
 def initial_snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every source row as a snapshot event, as capture does on its first run."""
     messages = capture.snapshot_messages(archive.reports(spark, data_dir), schemas.SERVER)

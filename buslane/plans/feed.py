@@ -4,30 +4,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buslane import schemas, serving
+from buslane import serving
 from buslane.cdc import capture
 from buslane.feed import health, intake
+from buslane.functions.clock import epoch_seconds
 from buslane.lake import LakeTable
+from buslane.plans.scratch import scratch_settings
 from buslane.runtime import work_folder
-from buslane.settings import PROD, Settings
+from buslane.settings import Settings
 from buslane.sources import archive
-from buslane.sources.broker import FolderBroker, Subscription
 from buslane.sources.relational import SourceTable
 from buslane.streaming.load import topic_job
+from buslane.streaming.replay import Replay, equal_stretches
+from buslane.streaming.upstream import continuous_intake
+
+
+def _quarantine(spark: SparkSession, settings: Settings) -> LakeTable:
+    return LakeTable(spark, settings.path("quarantine"), intake.QUARANTINE_TABLE)
 
 
 def feed_intake_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's acceptable reports to the source table, and list them with their keys."""
-    work = work_folder(spark, "intake")
-    source = SourceTable(spark, work / "source", existing=archive.reports(spark, data_dir))
-    quarantine = LakeTable(spark, work / "quarantine", intake.QUARANTINE_TABLE)
-    intake.run_intake(archive.polls(spark, data_dir), source, quarantine)
+    settings = scratch_settings(spark)
+    source = SourceTable(spark, settings.path("source"), archive.reports(spark, data_dir))
+    intake.run_intake(archive.polls(spark, data_dir), source, _quarantine(spark, settings))
+    return source.journal.read()
+
+
+def stream_feed_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run intake continuously on polls that land in time order; keys count on across batches."""
+    settings = scratch_settings(spark)
+    source = SourceTable(spark, settings.path("source"), archive.reports(spark, data_dir))
+    quarantine, checkpoint = _quarantine(spark, settings), settings.path("checkpoint")
+    polls = archive.polls(spark, data_dir)
+    part = equal_stretches(polls, epoch_seconds("polled_at"))
+    with Replay(polls, part, work_folder(spark, "landing").path) as replay:
+        replay.run(continuous_intake(replay.stream(), source, quarantine, checkpoint))
     return source.journal.read()
 
 
 def feed_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the elements that the source table would refuse, and name the fields at fault."""
-    quarantine = LakeTable(spark, work_folder(spark, "quarantine").path, intake.QUARANTINE_TABLE)
+    quarantine = _quarantine(spark, scratch_settings(spark))
     quarantine.upsert(intake.screen(archive.polls(spark, data_dir)).where("problem IS NOT NULL"))
     return quarantine.read().where("bad_fields IS NOT NULL").select("poll_id", "pos", "bad_fields")
 
@@ -39,18 +57,9 @@ def feed_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow: intake, capture, streaming load, serving table, daily route figures."""
-    work = work_folder(spark, "flow")
-    settings = Settings(
-        environment=PROD,
-        broker=FolderBroker(work / "broker"),
-        subscription=Subscription(schemas.REPORT_TOPIC, "earliest"),
-        query_name=work.name,
-        checkpoint_path=work / "checkpoint",
-        table_path=work / "lake",
-    )
-    source = SourceTable(spark, work / "source")
-    quarantine = LakeTable(spark, work / "quarantine", intake.QUARANTINE_TABLE)
-    intake.run_intake(archive.polls(spark, data_dir), source, quarantine)
+    settings = scratch_settings(spark)
+    source = SourceTable(spark, settings.path("source"))
+    intake.run_intake(archive.polls(spark, data_dir), source, _quarantine(spark, settings))
 
     inserts = capture.insert_log(source.read())
     settings.broker.publish(capture.change_messages(inserts, settings.server, settings.databases))

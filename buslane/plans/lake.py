@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buslane import serving
-from buslane.cdc import apply, envelope
+from buslane.cdc import apply, envelope, repair
 from buslane.cdc.apply import MIRROR_TABLE, REPORT_TABLE, read_reports
 from buslane.functions.clock import DAY_S, SECOND_MS
 from buslane.lake import Consumer, LakeTable, TableSpec
@@ -46,7 +46,8 @@ def lake_mirror_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror the source table exactly: one row per record, with moves and deletes applied."""
     table = _new_table(spark, MIRROR_TABLE)
     apply.bootstrap(table, archive.backup(spark, data_dir))
-    apply.catch_up(table, apply.mirror_changes(archive.report_messages(spark, data_dir)))
+    decoded = envelope.decode(archive.report_messages(spark, data_dir))
+    apply.catch_up(table, apply.changes_for(table, decoded))
     return read_reports(table)
 
 
@@ -140,4 +141,13 @@ def lake_cross_route_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     upserts = materialize(_upserts(spark, data_dir))
     apply.bootstrap(table, archive.backup(spark, data_dir))
     table.upsert(upserts)
-    return apply.remove_stale_route_copies(table, upserts)
+    return repair.remove_stale_route_copies(table, upserts)
+
+
+def lake_repair_from_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the lake, then mend what lost, invalid and late messages and deletes left wrong."""
+    table = _new_table(spark)
+    apply.bootstrap(table, archive.backup(spark, data_dir))
+    table.upsert(_upserts(spark, data_dir))
+    repair.resync(table, archive.reports(spark, data_dir))
+    return read_reports(table)

@@ -16,10 +16,6 @@ from buslane.streaming import alerts, live, once, summary
 from buslane.streaming.job import StreamJob
 from buslane.streaming.replay import Replay, equal_stretches
 
-# Most of these jobs end with the same table however the stream is cut, so a replay takes a few
-# large steps.
-REPLAY_STEPS = 3
-
 JobBuilder = Callable[[DataFrame, LakeTable, str], StreamJob]
 
 
@@ -32,10 +28,12 @@ def _replayed(rows: DataFrame, part: Column, build: JobBuilder, spec: TableSpec)
 
 
 def _in_steps(rows: DataFrame, column: str, build: JobBuilder, spec: TableSpec) -> LakeTable:
-    return _replayed(rows, equal_stretches(rows, column, REPLAY_STEPS), build, spec)
+    return _replayed(rows, equal_stretches(rows, F.col(column)), build, spec)
 
 
-def _from_topic(spark: SparkSession, data_dir: str, build: JobBuilder, spec: TableSpec) -> LakeTable:
+def _from_topic(
+    spark: SparkSession, data_dir: str, build: JobBuilder, spec: TableSpec
+) -> LakeTable:
     return _in_steps(archive.report_messages(spark, data_dir), "batch_no", build, spec)
 
 

@@ -9,28 +9,16 @@ from pyspark.sql import functions as F
 
 from buslane.cdc.apply import read_reports, report_table_spec
 from buslane.lake import BatchId, Conflict, LakeTable
-from buslane.runtime import work_folder
-from buslane.schemas import LAKE_SCHEMA, REPORT_TOPIC
-from buslane.settings import DEV, PROD, Settings
+from buslane.plans.scratch import scratch_settings
+from buslane.runtime import work_folder, writer
+from buslane.schemas import LAKE_SCHEMA
+from buslane.settings import DEV, Settings
 from buslane.sources import archive
-from buslane.sources.broker import FolderBroker, Subscription
 from buslane.streaming.drill import load_through_crashes
 from buslane.streaming.load import topic_job
 from buslane.streaming.replay import Replay
 
 
-def _settings(spark: SparkSession, environment: str, start_position: str = "earliest") -> Settings:
-    work = work_folder(spark, "load")
-    return Settings(
-        environment=environment,
-        broker=FolderBroker(work / "broker"),
-        subscription=Subscription(REPORT_TOPIC, start_position),
-        query_name=work.name,
-        checkpoint_path=work / "checkpoint",
-        table_path=work / "lake",
-    )
-
-
 def _replay(spark: SparkSession, data_dir: str, settings: Settings) -> Replay:
     landing = settings.broker.topic_path(settings.subscription.topic)
     return Replay(archive.report_messages(spark, data_dir), F.col("batch_no"), landing)
@@ -44,25 +32,25 @@ def _loaded(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame
 
 def stream_lake_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production job: stream the topic into the route-partitioned lake table."""
-    return _loaded(spark, data_dir, _settings(spark, PROD))
+    return _loaded(spark, data_dir, scratch_settings(spark))
 
 
 def lake_upsert_newest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same load into a table in which a late row never replaces a newer one."""
     table = report_table_spec(conflict=Conflict.NEWEST_WINS)
-    return _loaded(spark, data_dir, replace(_settings(spark, PROD), table=table))
+    return _loaded(spark, data_dir, replace(scratch_settings(spark), table=table))
 
 
 def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The development job: print each micro-batch. Returns a transcript of all rows it was given."""
-    settings = _settings(spark, DEV)
+    """The development job: print each micro-batch, and return all rows that went by."""
+    settings = scratch_settings(spark, DEV)
     preview = topic_job(spark, settings)
     transcript = work_folder(spark, "transcript")
     transcript.make()
 
     def print_and_record(rows: DataFrame, batch: BatchId) -> None:
         preview.handle(rows, batch)
-        rows.write.parquet(transcript.path, mode="append")
+        writer(rows).parquet(transcript.path, mode="append")
 
     with _replay(spark, data_dir, settings) as replay:
         replay.run(replace(preview, handle=print_and_record))
@@ -71,7 +59,7 @@ def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restart drill: crash the load twice, restart it, and summarize the table per route."""
-    settings = _settings(spark, PROD)
+    settings = scratch_settings(spark)
     with _replay(spark, data_dir, settings) as replay:
         table = load_through_crashes(
             spark, replay, settings.path("table"), settings.path("checkpoint")
@@ -93,7 +81,7 @@ def stream_start_from_latest(
     spark: SparkSession, data_dir: str, first_live_batch: int = 2, last_before_stop: int = 3
 ) -> DataFrame:
     """Start the load at the end of the topic, stop it for a while, and resume without a gap."""
-    settings = _settings(spark, PROD, start_position="latest")
+    settings = scratch_settings(spark, start_position="latest")
     with _replay(spark, data_dir, settings) as replay:
         replay.land(number for number in replay.waiting if number < first_live_batch)
         live = [number for number in replay.waiting if number <= last_before_stop]

@@ -7,7 +7,8 @@ WITH buses AS (
     SELECT routeid, directionid, minute, a.id,
            bool_or(a.id <> b.id AND 200 >= 2 * 6371000 * asin(sqrt(
                pow(sin(radians(b.lat - a.lat) / 2), 2)
-               + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))))
+               + cos(radians(a.lat)) * cos(radians(b.lat))
+                 * pow(sin(radians(b.lon - a.lon) / 2), 2))))
                AS bunched
     FROM buses a JOIN buses b USING (routeid, directionid, minute)
     GROUP BY ALL

@@ -14,8 +14,8 @@ WITH rejected AS (
            ('kph', 'int'), ('heading', 'int'), ('lat', 'double'), ('lon', 'double'),
            ('leadingVehicleId', 'bigint'), ('event_time', 'bigint')
 ), members AS (
-    SELECT *, [key FOR key IN json_keys(image) IF lower(key) = lower(name) AND strlen(key) = strlen(name)]
-               AS alike,
+    SELECT *, [key FOR key IN json_keys(image)
+               IF lower(key) = lower(name) AND strlen(key) = strlen(name)] AS alike,
            CASE WHEN list_contains(alike, name) THEN name WHEN len(alike) = 1 THEN alike[1] END
                AS member
     FROM payloads, fields
@@ -29,7 +29,8 @@ WITH rejected AS (
                WHEN 'double'
                    THEN regexp_full_match(value, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?')
                ELSE regexp_full_match(value, '-?(0|[1-9][0-9]*)')
-                    AND if(type = 'int', try_cast(value AS INT), try_cast(value AS BIGINT)) IS NOT NULL
+                    AND if(type = 'int', try_cast(value AS INT), try_cast(value AS BIGINT))
+                        IS NOT NULL
            END AS fits
     FROM members
 )

@@ -13,5 +13,6 @@ FROM used u
 WHERE routeid IN (SELECT routeid FROM corridor)
   AND NOT EXISTS (
       FROM corridor c
-      WHERE c.routeid = u.routeid AND abs(c.cell_y - u.cell_y) <= 1 AND abs(c.cell_x - u.cell_x) <= 1
+      WHERE c.routeid = u.routeid
+        AND abs(c.cell_y - u.cell_y) <= 1 AND abs(c.cell_x - u.cell_x) <= 1
   )

@@ -4,4 +4,5 @@ FROM (${upserts})
 WHERE id IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY id
-    ORDER BY event_time DESC, record_id DESC, batch_no DESC, msg_offset DESC, msg_partition DESC) = 1
+    ORDER BY event_time DESC, record_id DESC,
+             batch_no DESC, msg_offset DESC, msg_partition DESC) = 1

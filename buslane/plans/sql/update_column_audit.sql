@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT db_name, table_name, column_name,
            to_json(before_row) ->> column_name AS was, to_json(after_row) ->> column_name AS now
-    FROM (SELECT DISTINCT * FROM binlog_rows), unnest(json_keys(to_json(after_row))) AS _(column_name)
+    FROM (SELECT DISTINCT * FROM binlog_rows),
+         unnest(json_keys(to_json(after_row))) AS _(column_name)
     WHERE op = 'u' AND before_row IS NOT NULL AND after_row IS NOT NULL
 )
 SELECT db_name, table_name, column_name, count(*) AS updates,

@@ -1,5 +1,6 @@
 WITH flagged AS (
-    SELECT *, if(kph = 0 AND lag(kph) OVER track = 0 AND t - lag(t) OVER track <= 120, 0, 1) AS opens
+    SELECT *,
+           if(kph = 0 AND lag(kph) OVER track = 0 AND t - lag(t) OVER track <= 120, 0, 1) AS opens
     FROM (${located})
     WHERE t IS NOT NULL
     WINDOW track AS (PARTITION BY id ORDER BY t, record_id)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buslane.cdc import apply, audits, dead_letters, envelope
+from buslane.cdc import apply, audits, dead_letters, envelope, repair
 from buslane.runtime import cached, materialize, work_folder
 from buslane.schemas import REPORT_COLUMNS
 from buslane.sources import archive, parquet
@@ -78,4 +78,4 @@ def stale_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_lake_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the lake that the backup and the topic make disagrees with the source table."""
     lake = apply.expected_lake(archive.backup(spark, data_dir), _upserts(spark, data_dir))
-    return audits.reconcile(lake, archive.reports(spark, data_dir))
+    return repair.reconcile(lake, archive.reports(spark, data_dir))

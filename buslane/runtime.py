@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -25,6 +26,8 @@ _NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+_open_stages: ContextVar[list[OwnFolder]] = ContextVar("open_stages")
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -73,8 +76,9 @@ def work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:
-    """The writer for all of the library's Parquet files."""
-    return rows.write.options(**_NO_CHECKSUM_FILES)
+    """A writer for Parquet files. A cluster that names its own file system class keeps it."""
+    configured = rows.sparkSession._jsc.hadoopConfiguration().get("fs.file.impl")
+    return rows.write if configured else rows.write.options(**_NO_CHECKSUM_FILES)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -82,9 +86,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later joins are planned from the table's true size.
     """
-    path = work_folder(rows.sparkSession, "stage").path
-    writer(rows).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stage = work_folder(rows.sparkSession, "stage")
+    _open_stages.get([]).append(stage)
+    writer(rows).parquet(stage.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(stage.path)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove what ``materialize`` writes during a block. Results must be used up inside it."""
+    stages: list[OwnFolder] = []
+    token = _open_stages.set(stages)
+    try:
+        yield
+    finally:
+        _open_stages.reset(token)
+        for stage in stages:
+            stage.remove()
 
 
 def broadcast_if_small(rows: DataFrame, values: int | None = None) -> DataFrame:

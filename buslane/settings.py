@@ -9,7 +9,7 @@ from pathlib import Path
 from typing import Any
 
 from buslane import schemas
-from buslane.cdc.apply import REPORT_TABLE, report_table_spec
+from buslane.cdc.apply import REPORT_TABLE, mirror_table_spec, report_table_spec
 from buslane.lake import TableSpec
 from buslane.sources.broker import Broker, FolderBroker, KafkaBroker, Subscription
 from buslane.sources.relational import JdbcTable
@@ -69,7 +69,7 @@ def parse_settings(document: Mapping[str, Any], environment: str | None = None)
     builders = {
         "broker": _broker,
         "subscription": lambda options: Subscription(**options),
-        "table": lambda options: report_table_spec(**options),
+        "table": _table,
         "database": lambda options: JdbcTable(**options),
         "databases": tuple,
     }
@@ -80,6 +80,12 @@ def parse_settings(document: Mapping[str, Any], environment: str | None = None)
         raise SettingsError(f"bad settings for {environment}: {error}") from error
 
 
+def _table(options: Mapping[str, Any]) -> TableSpec:
+    options = dict(options)
+    build = mirror_table_spec if options.pop("mirror", False) else report_table_spec
+    return build(**options)
+
+
 def _broker(options: Mapping[str, Any]) -> Broker:
     options = dict(options)
     kind = options.pop("format", "kafka")

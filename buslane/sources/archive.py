@@ -20,7 +20,7 @@ def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFr
 
 
 def _for_parsing(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
-    """Spread a table of JSON over the cores if it is so small that its scan would leave most idle."""
+    """Spread a table of JSON over the cores if it is too small for its scan to use them."""
     size = Folder(rows.sparkSession, f"{data_dir}/{table}.parquet").size_in_bytes()
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 2 * (1 + size // _SMALLEST_SPLIT) else rows

@@ -79,3 +79,48 @@ class OwnFolder(Folder):
         if ".." in name.split("/"):
             raise ValueError(f"{name} does not lie inside {self.path}")
         self._system.delete(self._at(name), True)
+
+
+class NumberedFiles:
+    """Files numbered from 0 without gaps, whose end is found without listing the folder."""
+
+    def __init__(self, folder: Folder, suffix: str) -> None:
+        self._folder = folder
+        self._suffix = suffix
+        self._known = 0
+
+    def __len__(self) -> int:
+        step = 1
+        while step:
+            if self._folder.exists(self._name(self._known + step - 1)):
+                self._known += step
+                step *= 2
+            else:
+                step //= 2
+        return self._known
+
+    def read(self, number: int) -> str:
+        return self._folder.read_text(self._name(number))
+
+    def create(self, number: int, text: str = "") -> None:
+        self._folder.create_text(self._name(number), text)
+
+    def _name(self, number: int) -> str:
+        return f"{number:012d}.{self._suffix}"
+
+
+class Bookmark:
+    """How far a job has got, kept on storage so that a restart can go on from there."""
+
+    def __init__(self, folder: Folder, start: int) -> None:
+        self._saved = NumberedFiles(folder, "position")
+        self._start = start
+
+    @property
+    def position(self) -> int:
+        saves = len(self._saved)
+        return int(self._saved.read(saves - 1)) if saves else self._start
+
+    def move_to(self, position: int) -> None:
+        if position != self.position:
+            self._saved.create(len(self._saved), str(position))

@@ -157,6 +157,7 @@ def slowdowns(
         .groupBy("routeid", F.hour("event_time").alias("hour"))
         .agg(F.avg("kph").alias("usual_kph"))
     )
+    hour = F.hour(from_epoch_millis("start_ms"))
     alert = F.expr(
         f"reports >= {SLOWDOWN_MIN_REPORTS} AND kph_sum / speeds < {SLOWDOWN_SHARE}D * usual_kph"
     )
@@ -165,7 +166,7 @@ def slowdowns(
         return live.add_speed_totals(totals, "usual_kph").withColumn("alert", alert)
 
     def add(reports: DataFrame, batch: BatchId) -> None:
-        hourly = live.speed_totals(reports).withColumn("hour", F.hour(from_epoch_millis("start_ms")))
+        hourly = live.speed_totals(reports).withColumn("hour", hour)
         compared = hourly.join(usual, ["routeid", "hour"], "left").withColumn("alert", alert)
         table.accumulate(compared, judged, batch)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from buslane.lake import BatchId
-from buslane.runtime import cached, session_settings
+from buslane.runtime import cached, session_settings, temporary_stages
 from buslane.sources.folder import Folder
 
 # No report is ever too late, so state is never evicted and has to live on disk rather than on the
@@ -63,12 +63,12 @@ class StreamJob:
         stream = stream.outputMode("update" if self.stateful else "append")
         if until_caught_up:
             stream = stream.trigger(availableNow=True)
-        state = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
+        state = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
         with session_settings(spark, state if self.stateful else {}):
             return stream.start(checkpointLocation=self.checkpoint)
 
     def _handle(self, batch: DataFrame, batch_id: BatchId) -> None:
-        with session_settings(batch.sparkSession, _ADAPTIVE):
+        with session_settings(batch.sparkSession, _ADAPTIVE), temporary_stages():
             self.handle(batch, batch_id)
 
     def _writer_name(self) -> str:

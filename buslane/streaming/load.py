@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buslane.cdc import dead_letters, envelope
+from buslane.cdc.apply import changes_for
 from buslane.lake import BatchId, LakeTable
 from buslane.runtime import cached, work_folder
 from buslane.settings import DEV, Settings
@@ -37,19 +38,20 @@ def lake_load(
     name: str = "lake_load",
     rejects: LakeTable | None = None,
 ) -> StreamJob:
-    """Upsert each micro-batch as one commit; deletes, tombstones and invalid messages stay out.
+    """Upsert each micro-batch as one commit.
 
+    Tombstones and invalid messages stay out, and so do deletes unless the table is a mirror.
     Invalid messages go to ``rejects`` if that table is given.
     """
 
     def load(decoded: DataFrame, batch: BatchId) -> None:
         decoded = decoded.withColumn("batch_no", F.expr(f"coalesce(batch_no, {batch.number})"))
         if rejects is None:
-            table.upsert(envelope.upserts_among(decoded), batch)
+            table.upsert(changes_for(table, decoded), batch)
             return
         with cached(decoded):
             rejects.upsert(dead_letters.invalid_among(decoded), batch)
-            table.upsert(envelope.upserts_among(decoded), batch)
+            table.upsert(changes_for(table, decoded), batch)
 
     return StreamJob(name, envelope.decode(messages), load, checkpoint)
 

@@ -15,6 +15,9 @@ from buslane.streaming.job import StreamJob
 
 BYTES_PER_STATE_PARTITION = 64 << 20
 
+# A job whose result does not depend on how its stream is cut is replayed in a few large steps.
+REPLAY_STEPS = 3
+
 
 class Replay:
     """Lands archived rows in a folder part by part, so that each part is one micro-batch.
@@ -64,8 +67,8 @@ class Replay:
         return str(min(configured, max(needed, self._spark.sparkContext.defaultParallelism)))
 
 
-def equal_stretches(rows: DataFrame, column: str, parts: int) -> Column:
-    """A part number that cuts the range of an integer column into consecutive stretches."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
+def equal_stretches(rows: DataFrame, value: Column, parts: int = REPLAY_STEPS) -> Column:
+    """A part number that cuts the range of an integer value into consecutive stretches."""
+    low, high = rows.agg(F.min(value), F.max(value)).first()
     bounds = [] if low is None else [low + (high + 1 - low) * n // parts for n in range(1, parts)]
-    return sum(((F.col(column) >= bound).cast("int") for bound in bounds), F.lit(0))
+    return sum(((value >= bound).cast("int") for bound in bounds), F.lit(0))

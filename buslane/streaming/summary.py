@@ -76,7 +76,8 @@ def _tally(rows: DataFrame, state: str, sign: int) -> DataFrame:
         rows.where(f"{state} IS NOT NULL")
         .selectExpr(
             f"{state}.routeid",
-            f"stack(3, 'all', 0L, 'id', {state}.id, 'kph', bigint({state}.kph)) AS (measure, value)",
+            f"""stack(3, 'all', 0L, 'id', {state}.id, 'kph', bigint({state}.kph))
+                AS (measure, value)""",
             f"{sign}L AS records",
         )
         .where("value IS NOT NULL")

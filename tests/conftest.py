@@ -8,6 +8,9 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Thousands of tiny jobs finish sooner without the optimizing compiler.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def root_session(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -24,8 +27,7 @@ def root_session(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSess
             ("spark.sql.codegen.cache.maxEntries", "2000"),
             ("spark.sql.artifact.isolation.enabled", "false"),
             ("spark.driver.memory", "6g"),
-            # Thousands of tiny jobs finish sooner without the optimizing compiler.
-            ("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"),
+            ("spark.driver.extraJavaOptions", _JVM_OPTIONS),
         ]
     )
     session = SparkSession.builder.master("local[*]").config(conf=conf).getOrCreate()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pytest
 
 from buslane.cdc import capture
-from buslane.cdc.apply import REPORT_TABLE
+from buslane.cdc.apply import MIRROR_TABLE, REPORT_TABLE
 from buslane.cli import main
 from buslane.lake import Conflict, LakeTable
 from buslane.plans import catalog
@@ -49,9 +50,10 @@ def test_the_example_settings_describe_both_environments():
 
 
 def test_an_environment_overrides_single_shared_options():
-    document = {**MINIMAL, "table": {"write_tasks": 9}, "prod": {"table": {"conflict": "newest_wins"}}}
-    table = parse_settings(document).table
+    prod = {"table": {"conflict": "newest_wins"}}
+    table = parse_settings({**MINIMAL, "table": {"write_tasks": 9}, "prod": prod}).table
     assert (table.write_tasks, table.conflict) == (9, Conflict.NEWEST_WINS)
+    assert parse_settings({**MINIMAL, "table": {"mirror": True}}).table == MIRROR_TABLE
 
 
 @pytest.mark.parametrize(
@@ -74,7 +76,8 @@ def test_kafka_records_convert_both_ways(spark):
     log = frame(spark, "binlog_rows", [change(9, row, None), change(3, None, row)])
     records = KafkaBroker.to_records(capture.change_messages(log, "s", ["demo"]))
     assert records.dtypes == [("topic", "string"), ("key", "binary"), ("value", "binary")]
-    assert [sent.value and b'"op":"c"' in sent.value for sent in records.collect()] == [True, False, None]
+    insert, delete, tombstone = (record.value for record in records.collect())
+    assert b'"op":"c"' in insert and b'"op":"d"' in delete and tombstone is None
 
     delivered = records.selectExpr(
         "*",
@@ -98,8 +101,9 @@ def test_the_commands_carry_a_report_from_the_feed_to_sql(spark, tmp_path, comma
     )
 
     def served(name: str) -> list[tuple]:
-        command("sql", "SELECT record_id, kph FROM bus_status_serving", "--output", f"{tmp_path}/{name}")
-        return rows_of(spark.read.parquet(f"{tmp_path}/{name}"))
+        output = f"{tmp_path}/{name}"
+        command("sql", "SELECT record_id, kph FROM bus_status_serving", "--output", output)
+        return rows_of(spark.read.parquet(output))
 
     command("intake", f"{archive}/feed_polls.parquet")
     command("snapshot")
@@ -120,6 +124,29 @@ def test_the_commands_carry_a_report_from_the_feed_to_sql(spark, tmp_path, comma
     assert "Batch 0" in printed and printed.count("7_0_7") == 4
 
 
+def test_commands_follow_landing_folders_and_keep_live_tables(spark, tmp_path, command):
+    def follow(*arguments: str) -> None:
+        checkpoint = f"{tmp_path}/{arguments[0]}-checkpoint"
+        command(*arguments, "--checkpoint", checkpoint, "--until-caught-up")
+
+    answers = tmp_path / "answers"
+    answers.mkdir()
+    for kph in (11, 22):
+        (answers / f"{kph}.json").write_text(json.dumps([element(kph=kph)]))
+        follow("intake", str(answers), "--raw")
+    command("bootstrap")
+    lake = LakeTable(spark, f"{tmp_path}/table")
+    assert rows_of(lake.read().select("record_id", "kph")) == [(1, 11), (2, 22)]
+
+    log = [change(1, None, report(3, 30)), change(2, None, report(4, 60))]
+    for overlapping_stretch in (log[:1], log):
+        frame(spark, "binlog_rows", overlapping_stretch).write.parquet(f"{tmp_path}/log", "append")
+        follow("capture", f"{tmp_path}/log")
+    assert FolderBroker(f"{tmp_path}/broker").read(spark).count() == 2
+    follow("live", "positions", f"{tmp_path}/positions")
+    assert rows_of(LakeTable(spark, f"{tmp_path}/positions").read().select("record_id")) == [(4,)]
+
+
 def test_an_unknown_environment_ends_the_command(command, capsys):
     with pytest.raises(SystemExit) as stop:
         command("stream", "--environment", "staging")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from buslane.analytics import estimates
 from buslane.analytics.simplify import simplify_tracks
-from buslane.operators.ordered import MIN_SLICE_ROWS_SETTING
+from buslane.operators.ordered import HEAVY_KEY_ROWS_SETTING
 from buslane.sources import archive
 from tests.builders import frame, report
 from tests.comparison import rows_of
@@ -89,7 +89,8 @@ def test_the_sample_is_full_fair_and_repeatable(reports):
         assert len({row["record_id"] for row in drawn[route]}) == min(len(rows), 200)
         assert sum(row["weight"] for row in drawn[route]) == pytest.approx(len(rows))
         for column in ("kph", "record_id") if len(rows) > 200 else ():
-            whole, part = ([row[column] - rows[0][column] for row in r] for r in (rows, drawn[route]))
+            whole = [row[column] - rows[0][column] for row in rows]
+            part = [row[column] - rows[0][column] for row in drawn[route]]
             assert abs(np.mean(part) - np.mean(whole)) <= 0.4 * np.std(whole)
     too_strict = estimates.route_sample(reports.repartition(5), oversampling=0.6)
     assert rows_of(too_strict) == rows_of(sample)
@@ -135,10 +136,15 @@ def test_thinned_tracks_keep_the_tolerance_with_as_few_points_as_the_textbook(re
 
 
 def test_a_track_that_is_thinned_in_pieces_keeps_the_tolerance(spark):
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, 300)
+    spark.conf.set(HEAVY_KEY_ROWS_SETTING, 300)
     random, lat, lon, rows = Random(5), 60.0, 170.0, [report(-1, -1, lat=10.0)]
     for number in range(3000):
         lat, lon = lat + random.gauss(0, 0.0003), lon + random.gauss(0, 0.0003)
         rows.append(report(number, number // 2, lat=lat, lon=lon))
     reports = frame(spark, "bus_status", rows)
     assert check_thinning(reports, simplify_tracks(reports, max_piece_points=200)) < 1.15
+
+
+def test_a_long_zigzag_is_kept_whole(spark):
+    rows = [report(n, n, lat=40 + n % 2 / 100, lon=n / 500) for n in range(40_000)]
+    assert simplify_tracks(frame(spark, "bus_status", rows)).count() == len(rows)

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 
 from buslane import serving
-from buslane.cdc import apply
+from buslane.cdc import apply, capture, envelope, history
 from buslane.lake import BatchId, Conflict, Consumer, ExpiredCommitError, LakeTable, TableSpec
 from buslane.lake.commits import FULL_LISTING_EVERY, CommitLog, DataFile
 from buslane.plans.dashboard import dashboard_rollup_extract
@@ -73,7 +73,8 @@ def test_random_changes_over_many_small_files_match_a_dictionary(new_table, tmp_
     random, model = Random(3), {}
     for step, size in enumerate((200, 3, 40, 1)):
         times = random.sample(range(1000), size)
-        batch = [(random.randrange(-99, 200), random.choice((7, 7, -8, None)), t, step) for t in times]
+        routes = (7, 7, -8, None)
+        batch = [(random.randrange(-99, 200), random.choice(routes), t, step) for t in times]
         upsert(table, *batch)
         for row in sorted(batch, key=lambda row: row[2]):
             if row[2] >= model.get(row[: len(key)], row)[2]:
@@ -197,7 +198,8 @@ def test_compaction_merges_small_files_once_and_changes_no_row(new_table):
 def test_the_compaction_job_keeps_every_route_whole(spark, tmp_path):
     archive = write_archive(spark, tmp_path, bus_status=rough_tables()["bus_status"])
     routes = rows_of(lake_small_file_compaction(spark, archive))
-    expected = """SELECT routeid, count(*), count(DISTINCT id), sum(kph), min(record_id), max(record_id)
+    expected = """SELECT routeid, count(*), count(DISTINCT id), sum(kph),
+                         min(record_id), max(record_id)
                   FROM bus_status GROUP BY ALL"""
     assert [route[:6] for route in routes] == rows_of(run_sql(archive, expected))
     assert all(before > after == 1 for *_, before, after in routes)
@@ -241,8 +243,8 @@ def test_a_query_for_one_route_opens_no_other_routes_files(spark, tmp_path):
     # Route 8 is damaged on purpose, so that reading it would fail.
     for path in tmp_path.rglob("routeid=8/*.parquet"):
         path.write_bytes(b"not parquet")
-    found = spark.sql("SELECT record_id, string(event_time) FROM bus_status_serving WHERE routeid = 7")
-    assert rows_of(found) == [(1, "2024-03-10")]
+    query = "SELECT record_id, string(event_time) FROM bus_status_serving WHERE routeid = 7"
+    assert rows_of(spark.sql(query)) == [(1, "2024-03-10")]
 
 
 def test_the_extract_replaces_its_predecessor(spark, tmp_path):
@@ -250,3 +252,27 @@ def test_the_extract_replaces_its_predecessor(spark, tmp_path):
         archive = write_archive(spark, tmp_path / str(route), bus_status=[report(1, routeid=route)])
         extract = dashboard_rollup_extract(spark, archive, str(tmp_path / "extract"))
     assert rows_of(extract.select("routeid").distinct()) == [(None,), (8,)]
+
+
+def test_applying_a_batch_twice_equals_applying_it_once(spark, tmp_path):
+    table = LakeTable(spark, str(tmp_path), apply.REPORT_TABLE)
+    messages = inserts([report(1)], [report(1, kph=0)])
+    upserts = envelope.upserts(frame(spark, "change_topic", messages))
+    apply.catch_up(table, upserts)
+    once = rows_of(table.read())
+    apply.catch_up(table, upserts)
+    assert table.log.latest_version() == 1
+    table.upsert(upserts.where("batch_no = 1"))
+    assert rows_of(table.read()) == once
+
+
+def test_history_is_the_same_whether_the_log_is_merged_whole_in_parts_or_again(spark, tmp_path):
+    tables = rough_tables()
+    changes = capture.changes_of(frame(spark, "binlog_rows", tables["binlog_rows"]))
+    whole, stepwise = (LakeTable(spark, f"{tmp_path}/{n}", history.HISTORY_TABLE) for n in "ab")
+    for table, ends in ((whole, [9999]), (stepwise, [700, 1500, 9999])):
+        history.start_history(table, frame(spark, "bus_status", tables["bus_status"]))
+        for end in ends:
+            history.merge_history(table, changes.where(f"log_pos < {end}"))
+    assert rows_of(stepwise.read()) == rows_of(whole.read())
+    assert history.merge_history(stepwise, changes) is None

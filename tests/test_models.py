@@ -7,11 +7,10 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from buslane.analytics import planning
 from buslane.models import arrival, reliability, shapes, speed
-from buslane.plans import learning
+from buslane.plans import catalog, learning
 from buslane.runtime import local_frame
 from tests.builders import frame, report
 from tests.comparison import rows_of, run_sql
@@ -22,11 +21,13 @@ _LATER = "event_time >= '2024-03-04'"
 def test_speed_forecast_beats_the_mean(spark, sample_dir):
     usable = "kph BETWEEN 0 AND 120 AND abs(lat) <= 90 AND abs(lon) <= 180 AND (lat, lon) <> (0, 0)"
     figures = f"avg(kph) FILTER (NOT {_LATER}), count(*) FILTER ({_LATER})"
-    ((mean, later),) = rows_of(run_sql(sample_dir, f"SELECT {figures} FROM bus_status WHERE {usable}"))
+    statement = f"SELECT {figures} FROM bus_status WHERE {usable}"
+    ((mean, later),) = rows_of(run_sql(sample_dir, statement))
     scored = learning.speed_forecast(spark, sample_dir).toPandas()
     assert len(scored) == scored.record_id.nunique() == later
     assert scored.predicted_kph.between(0, 120).all()
-    assert np.linalg.norm(scored.kph - scored.predicted_kph) < 0.8 * np.linalg.norm(scored.kph - mean)
+    error = np.linalg.norm(scored.kph - scored.predicted_kph)
+    assert error < 0.8 * np.linalg.norm(scored.kph - mean)
 
 
 def test_speed_forecast_falls_back_for_unseen_places_and_ignores_the_true_speed(spark, tmp_path):
@@ -38,13 +39,22 @@ def test_speed_forecast_falls_back_for_unseen_places_and_ignores_the_true_speed(
         report(2, kph=0, lat=41.0, heading=None, directionid=None),
         report(3, routeid=99, lat=-30.0),
     ]
-    scored = speed.score(frame(spark, "bus_status", later), path).select("record_id", "predicted_kph")
-    assert [kph for _, kph in rows_of(scored)] == pytest.approx([0, 40, 20], abs=1)
+    scored = speed.score(frame(spark, "bus_status", later), path)
+    assert [kph for *_, kph in rows_of(scored)] == pytest.approx([0, 40, 20], abs=1)
 
 
 def test_arrival_model_beats_the_median(spark, sample_dir):
     scored = learning.trip_arrival_model(spark, sample_dir).toPandas()
-    assert len(scored) == scored.record_id.nunique() > 1000
+    labels = f"""
+        WITH reports AS ({catalog.sql_for("shared/trip_reports")}),
+             trips AS ({catalog.sql_for("vehicle_trips")})
+        SELECT record_id, date_diff('second', event_time, trip.end_time)
+        FROM reports JOIN trips trip USING (id, trip_no)
+        JOIN trips next ON next.id = trip.id AND next.trip_no = trip.trip_no + 1
+        WHERE next.routeid = trip.routeid AND trip.end_time >= '2024-03-04'
+          AND next.start_time <= trip.end_time + INTERVAL 600 SECOND"""
+    assert sorted(zip(scored.record_id, scored.remaining_s)) == rows_of(run_sql(sample_dir, labels))
+    assert len(scored) > 1000
     assert (scored.predicted_s >= 0).all()
     best_constant = (scored.remaining_s - scored.remaining_s.median()).abs().mean()
     assert (scored.remaining_s - scored.predicted_s).abs().mean() < 0.55 * best_constant

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from buslane.functions.arrays import with_insertion_point
 from buslane.operators import graph
 from buslane.operators.keyed import keep_greatest
-from buslane.operators.ordered import MIN_SLICE_ROWS_SETTING, KeyOrder
+from buslane.operators.ordered import HEAVY_KEY_ROWS_SETTING, KeyOrder
 from buslane.operators.percentiles import exact_percentiles
 from buslane.operators.spans import condense, merge_spans
-from buslane.runtime import local_frame
+from buslane.runtime import local_frame, session_settings
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -28,9 +28,9 @@ def test_keep_greatest_takes_one_whole_row_with_nulls_lowest(spark):
     assert rows_of(keep_greatest(rows, ["k"], ["t"])) == [(None, None, "c"), (1, 5, None)]
 
 
-@pytest.mark.parametrize(("min_slice_rows", "heavy_keys"), [(5, [(0,)]), (10_000, [])])
-def test_key_order_is_exact_with_and_without_slices(spark, min_slice_rows, heavy_keys):
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, min_slice_rows)
+@pytest.mark.parametrize(("heavy_key_rows", "heavy_keys"), [(5, [(0,)]), (10_000, [])])
+def test_key_order_is_exact_with_and_without_slices(spark, heavy_key_rows, heavy_keys):
+    spark.conf.set(HEAVY_KEY_ROWS_SETTING, heavy_key_rows)
     random = Random(1)
     records = [
         (n % 2 * n // 8, random.randrange(3), n, n if random.random() < 0.02 else None)
@@ -47,12 +47,15 @@ def test_key_order_is_exact_with_and_without_slices(spark, min_slice_rows, heavy
         for place, n in enumerate(numbers):
             before = [value for value in rare[: place + 1] if value is not None] or [None]
             after = [value for value in rare[place:] if value is not None] or [None]
-            expected["linked"].append((n, padded[place], padded[place + 2], sum(numbers[: place + 1])))
+            so_far = sum(numbers[: place + 1])
+            expected["linked"].append((n, padded[place], padded[place + 2], so_far, sum(numbers)))
             expected["filled"].append((n, numbers[0], before[-1], after[0]))
 
-    linked = order.with_running_sum(order.with_neighbours(rows, ["n"], ["n"]), "total", F.col("n"))
+    linked = order.with_running_sum(order.with_neighbours(rows, ["n"], ["n"]), "so_far", F.col("n"))
+    linked = order.with_total(linked, "total", F.col("n"))
     assert_same_rows(
-        rows_of(linked.select("n", "previous.n", "following.n", "total")), expected["linked"]
+        rows_of(linked.select("n", "previous.n", "following.n", "so_far", "total")),
+        expected["linked"],
     )
     filled = order.with_filled(order.with_first(rows, "first", F.col("n")), "before", F.col("rare"))
     filled = order.with_filled(filled, "after", F.col("rare"), backwards=True)
@@ -71,6 +74,16 @@ def test_key_order_spreads_a_key_whose_rows_all_tie_in_time(spark):
     assert max(heavy) < sum(heavy) / 2
 
 
+def test_key_order_plans_thousands_of_slices_for_a_large_cluster(spark):
+    rows = spark.range(60_000).selectExpr("0 * id AS k", "id")
+    spark.conf.set(HEAVY_KEY_ROWS_SETTING, 10)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        order = KeyOrder(rows, ["k"], ["id"])
+    linked = order.with_neighbours(rows, ["id"])
+    summed = order.with_running_sum(linked, "steps", F.expr("coalesce(id - previous.id, 0)"))
+    assert summed.agg(F.count_if(F.expr("steps = id"))).first()[0] == 60_000
+
+
 def test_insertion_points(spark):
     cases = [(list(range(0, 2 * size, 2)), value) for size in range(9) for value in range(-1, 17)]
     rows = local_frame(spark, cases, "sorted array<int>, value int")
@@ -79,7 +92,7 @@ def test_insertion_points(spark):
 
 
 def test_exact_percentiles_match_numpy(spark):
-    spark.conf.set(MIN_SLICE_ROWS_SETTING, 5)
+    spark.conf.set(HEAVY_KEY_ROWS_SETTING, 5)
     random = Random(2)
     groups = {size: [random.randrange(-50, 200) for _ in range(size)] for size in (1, 2, 7, 500)}
     rows = local_frame(spark, [(k, v) for k in groups for v in groups[k]], "k int, v bigint")
@@ -107,7 +120,8 @@ def test_components_of_long_shuffled_paths(spark):
     paths = [nodes[:100], nodes[100:129], nodes[129:]]
     edges = [edge for path in paths for edge in zip(path, path[1:])]
     labelled = graph.connected_components(
-        local_frame(spark, zip(nodes), "node bigint"), local_frame(spark, edges, "a bigint, b bigint")
+        local_frame(spark, zip(nodes), "node bigint"),
+        local_frame(spark, edges, "a bigint, b bigint"),
     )
     assert_same_rows(
         rows_of(labelled.select("node", "component")),
@@ -138,7 +152,8 @@ def shortest(origins, edges) -> dict:
 
 
 def test_hop_counts_on_a_long_line_with_a_ring_and_a_clique(spark):
-    edges = [(n, n + 1) for n in range(70)] + [(10, 31), (200, 201), *combinations(range(70, 76), 2)]
+    edges = [(n, n + 1) for n in range(70)]
+    edges += [(10, 31), (200, 201), *combinations(range(70, 76), 2)]
     steps = [(a, b, 1) for edge in edges for a, b in (edge, edge[::-1])]
     expected = [
         (origin, node, hops)

@@ -8,7 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-from buslane.operators.ordered import MIN_SLICE_ROWS_SETTING
+from buslane.operators.ordered import HEAVY_KEY_ROWS_SETTING
 from buslane.plans import catalog
 from buslane.runtime import BROADCAST_VALUES_SETTING
 from tests.builders import write_archive
@@ -17,7 +17,7 @@ from tests.rough_archive import rough_tables
 
 # The rough archive also takes the ways that are meant for large and lopsided data.
 _AS_IF_LARGE = {
-    MIN_SLICE_ROWS_SETTING: "10",
+    HEAVY_KEY_ROWS_SETTING: "10",
     BROADCAST_VALUES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

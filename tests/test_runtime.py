@@ -25,13 +25,21 @@ def plan_of(spark, capsys):
     return explain
 
 
-def test_scratch_space_is_the_sessions_checkpoint_folder(spark, tmp_path):
+def test_scratch_space_is_the_sessions_checkpoint_folder(spark):
     session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=None)
     assert runtime.shared_root(session) == "hdfs:///shared"
     root = Folder(spark, runtime.shared_root(spark)).path.removeprefix("file:")
     assert all(root in path for path in runtime.materialize(spark.range(3)).inputFiles())
 
 
+def test_stages_are_removed_at_the_end_of_their_block_only(spark):
+    lasting = runtime.materialize(spark.range(3))
+    with runtime.temporary_stages():
+        passing = runtime.materialize(lasting).inputFiles()[0]
+    assert not Folder(spark, passing).exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from buslane.cdc.apply import REPORT_TABLE
+from buslane.cdc.apply import MIRROR_TABLE, REPORT_TABLE, read_reports
 from buslane.lake import BatchId, LakeTable
 from buslane.lake.commits import CommitLog
 from buslane.streaming import alerts, live, once, summary
 from buslane.streaming.drill import Crash, CrashingLog
 from buslane.streaming.load import lake_load
 from buslane.streaming.replay import Replay
-from tests.builders import at, change, frame, inserts, message, report
+from tests.builders import at, change, envelope, frame, image, inserts, message, report
 from tests.comparison import rows_of
 
 
@@ -77,6 +76,20 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(deploy, tmp_path):
     assert record_ids(load.step(0)) == [1, 2]
 
 
+def test_a_streamed_mirror_applies_moves_and_deletes_and_shrugs_off_resent_inserts(deploy):
+    moved, deleted = image(report(1)), image(report(2))
+    messages = [
+        message(0, envelope(moved, ts_ms=1)),
+        message(1, envelope(deleted, ts_ms=1)),
+        message(2, envelope({**moved, "routeId": 8}, "u", moved, ts_ms=2), batch_no=1),
+        message(3, envelope(None, "d", deleted, ts_ms=2), batch_no=1),
+        message(4, envelope(moved, ts_ms=1), batch_no=2),
+        message(5, envelope(deleted, ts_ms=1), batch_no=2),
+    ]
+    mirror = deploy(lake_load, MIRROR_TABLE, messages).step(3)
+    assert rows_of(read_reports(mirror).select("record_id", "routeid")) == [(1, 8)]
+
+
 def test_redeliveries_stay_out_across_crashes(deploy):
     messages = [
         message(5, "a"),
