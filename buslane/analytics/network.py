@@ -96,31 +96,28 @@ def transfer_waits(reports: DataFrame) -> DataFrame:
     search, so arrivals are never paired with each other and a busy cell is spread over time.
     """
     place = ["routeid", *CELL]
-    moments = (
+    moments = materialize(
         arrivals(timed(in_cells(reports)), place)
         .groupBy(*place, "t")
         .agg(F.count("*").alias("buses"))
         .withColumn("slot", floor_to("t", MAX_TRANSFER_WAIT_S))
     )
-    moments = materialize(moments)
     timetables = (
         moments.withColumn("slot", F.expr(f"explode(array(slot, slot - {MAX_TRANSFER_WAIT_S}))"))
         .groupBy(*CELL, "slot", F.col("routeid").alias("to_routeid"))
         .agg(F.sort_array(F.collect_list("t")).alias("times"))
     )
     met = moments.join(timetables, [*CELL, "slot"]).where("routeid <> to_routeid")
-    waits = with_insertion_point(met, "missed", "times", "t", 2 * MAX_TRANSFER_WAIT_S).withColumn(
-        "wait", F.expr("get(times, missed) - t")
-    )
-    connects = f"FILTER (WHERE wait <= {MAX_TRANSFER_WAIT_S})"
     return (
-        waits.groupBy(F.col("routeid").alias("from_routeid"), "to_routeid")
+        with_insertion_point(met, "missed", "times", "t", 2 * MAX_TRANSFER_WAIT_S)
+        .withColumn("wait", F.expr("get(times, missed) - t"))
+        .where(f"wait <= {MAX_TRANSFER_WAIT_S}")
+        .groupBy(F.col("routeid").alias("from_routeid"), "to_routeid")
         .agg(
-            F.expr(f"sum(buses) {connects} AS connections"),
-            F.expr(f"sum(buses * wait) {connects} / sum(buses) {connects} AS mean_wait_s"),
+            F.sum("buses").alias("connections"),
+            F.expr("sum(buses * wait) / sum(buses) AS mean_wait_s"),
             F.expr(f"sum(if(wait <= {QUICK_TRANSFER_S}, buses, 0)) AS quick_connections"),
         )
-        .where("connections > 0")
     )
 
 

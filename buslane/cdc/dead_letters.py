@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from buslane.cdc import envelope
 from buslane.functions import json_text
+from buslane.functions.barrier import with_computed_once
 from buslane.lake import TableSpec
 from buslane.schemas import REPORT_FIELDS, ReportField
 
@@ -61,7 +62,7 @@ def repair(dead_letters: DataFrame) -> DataFrame:
     for name, member_type in (("spelled", "string"), ("typed", "variant")):
         payload = f"payload struct<op string, after map<string, {member_type}>>"
         parsed = json_text.parse(wrapped, payload)["payload"]
-        objects = json_text.with_computed_once(objects, name, parsed)
+        objects = with_computed_once(objects, name, parsed)
 
     members = F.concat_ws(",", *map(_mended_member, REPORT_FIELDS))
     mended = F.when(
@@ -69,7 +70,7 @@ def repair(dead_letters: DataFrame) -> DataFrame:
         F.format_string('{"payload":{"op":"%s","after":{%s}}}', "spelled.op", members),
     )
     named = objects.withColumns({f"name_of_{f.column}": _member_name(f) for f in REPORT_FIELDS})
-    retried = json_text.with_computed_once(named, "mended", mended)
+    retried = with_computed_once(named, "mended", mended)
     retried = retried.select(*dead_letters.columns, "mended")
     return envelope.decode(retried, F.col("mended")).drop("mended")
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buslane.functions import json_text
+from buslane.functions.barrier import with_computed_once
 from buslane.functions.clock import from_epoch_millis
 from buslane.schemas import FEED_FIELDS, ReportField
 
@@ -65,7 +66,7 @@ def with_report_fields(
     unfit for their column. It is empty for an acceptable element. Other members are ignored.
     """
     spelled = json_text.parse("content", ", ".join(f"{f.json_name} string" for f in fields))
-    parsed = json_text.with_computed_once(elements, "spelled", spelled)
+    parsed = with_computed_once(elements, "spelled", spelled)
     values = F.struct(*[_typed(field).alias(field.column) for field in fields])
     typed = parsed.select("*", F.inline_outer(F.array(values)))
     return typed.withColumn("bad_fields", F.concat_ws(",", *map(_fault, fields))).drop("spelled")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buslane.functions.barrier import with_computed_once
+
 
 def with_insertion_point(
     rows: DataFrame, name: str, array: str, value: str, max_size: int
@@ -12,12 +14,12 @@ def with_insertion_point(
     """Add how many elements of a sorted array are less than a value; 0 for a null array.
 
     This is a binary search with one projection per step. Unlike ``filter`` or ``aggregate`` it
-    stays in generated code and does not visit every element. Do not filter on the result directly:
-    Catalyst would unfold all steps into the filter, tripling its size with each.
+    stays in generated code and does not visit every element.
     """
-    rows = rows.withColumn(name, F.lit(0))
+    rows = rows.withColumn("_passed", F.lit(0))
     for bit in reversed(range(max_size.bit_length())):
         step = 1 << bit
-        passes = f"get({array}, {name} + {step - 1}) < {value}"
-        rows = rows.withColumn(name, F.expr(f"if({passes}, {name} + {step}, {name})"))
-    return rows
+        passes = f"get({array}, _passed + {step - 1}) < {value}"
+        rows = rows.withColumn("_passed", F.expr(f"if({passes}, _passed + {step}, _passed)"))
+    # Unfolded into one expression, the search would triple in size with every step.
+    return with_computed_once(rows, name, F.col("_passed")).drop("_passed")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buslane.functions.barrier import with_computed_once
+
 _FAULT = "_fault"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -28,15 +30,6 @@ def fits(text: Column, fields: str) -> Column:
     return parse(text, f"{fields}, {_FAULT} string")[_FAULT].isNull()
 
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is evaluated once per row.
-
-    Catalyst copies a projected expression into every filter that uses it. It moves no filter
-    through a generator, so the value is passed through one of a single element.
-    """
-    return rows.select("*", F.explode_outer(F.array(value)).alias(name))
-
-
 def with_document(rows: DataFrame, text: Column, json_type: str) -> DataFrame:
     """Add ``document``, the parsed text, and ``well_typed``, whether all of it fits the type.
 

@@ -8,8 +8,12 @@ import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Thousands of tiny jobs finish sooner without the optimizing compiler.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Thousands of tiny jobs finish sooner without the optimizing compiler, and with a cheaper way to
+# start the chmod that Hadoop runs for every local file.
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-Djdk.lang.Process.launchMechanism=vfork"
+)
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +23,7 @@ def root_session(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSess
         [
             ("spark.ui.enabled", "false"),
             ("spark.ui.showConsoleProgress", "false"),
-            ("spark.sql.shuffle.partitions", "8"),
+            ("spark.sql.shuffle.partitions", "4"),
             ("spark.sql.warehouse.dir", str(scratch / "warehouse")),
             # Not UTC, so that any dependence on the session's zone shows.
             ("spark.sql.session.timeZone", "America/New_York"),

@@ -63,6 +63,7 @@ def test_key_order_is_exact_with_and_without_slices(spark, heavy_key_rows, heavy
 
 
 def test_key_order_spreads_a_key_whose_rows_all_tie_in_time(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
     total = 600_000
     rows = spark.range(total).selectExpr("if(id % 3 = 0, -1, id % 999) AS k", "0 AS t", "id")
     linked = KeyOrder(rows, ["k"], ["t", "id"]).with_neighbours(rows, ["id"])

@@ -62,7 +62,7 @@ def test_settings_are_restored_after_a_failure(spark):
     changed = {"spark.sql.shuffle.partitions": "3", "spark.buslane.trial": "on"}
     with pytest.raises(KeyError), runtime.session_settings(spark, changed):
         raise KeyError
-    assert [spark.conf.get(name, None) for name in changed] == ["8", None]
+    assert [spark.conf.get(name, None) for name in changed] == ["4", None]
 
 
 def test_only_small_tables_are_broadcast(spark, plan_of):
