@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from buslane.lake.commits import BatchId, Commit, CommitLog, DataFile, Partition
 from buslane.lake.data_files import CREATED, WRITTEN, DataFiles
 from buslane.lake.file_choice import Extent, per_partition
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def match_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join on a table's key, in which null equals null."""
@@ -68,8 +71,9 @@ class Change:
         marks = [f"{self.version}L AS {name}" for name in (CREATED, WRITTEN)]
         return rows.selectExpr(*self._data.columns, *marks)
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        return self._data.distribute(rows, self._sizes())
+    def distribute(self, rows: DataFrame, then: Transform = lambda rows: rows) -> DataFrame:
+        """Shuffle rows for writing. ``then`` can group by a local key without another shuffle."""
+        return reduce(DataFrame.unionByName, map(then, self._data.distribute(rows, self._sizes())))
 
     def publish(self, distributed: DataFrame) -> Commit | None:
         """Write the rows and make them current, unless that would change nothing."""

@@ -31,8 +31,11 @@ MAX_EXTENTS_PER_PARTITION = 256
 # Below this size a partition is written by one task even if it dominates the commit.
 MIN_ROWS_TO_SPLIT = 100_000
 
-# Spark starts a job to look up more than 32 paths, which takes longer than a few thousand lookups.
-_LIST_DIRECTLY = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2048"}
+# With more large partitions than this, the small ones are not worth a shuffle of their own.
+_FEW_LARGE_PARTITIONS = 64
+
+# Spark would start one task per path to look up more than 32 of them.
+_PATHS_TO_LIST_DIRECTLY = 256
 
 
 class NewFile(NamedTuple):
@@ -91,24 +94,34 @@ class DataFiles:
         found = rows.groupBy(self._partition, F.expr(f"{stripe} AS stripe")).agg(F.expr(figures))
         return [Extent(row.partition, *row.figures) for row in found.collect()]
 
-    def distribute(self, rows: DataFrame, sizes: Mapping[PartitionValue, int]) -> DataFrame:
+    def distribute(self, rows: DataFrame, sizes: Mapping[PartitionValue, int]) -> list[DataFrame]:
         """Shuffle rows to the tasks that will write them, given the partitions' expected sizes.
 
-        Small partitions are hashed to one file each. Once one is large, rows are split by ranges
-        of the cluster column, which spreads it over many tasks and keeps file ranges narrow.
+        Small partitions are hashed to one file each. Large ones are split by ranges of the cluster
+        column, which spreads them over many tasks and keeps file ranges narrow. The result is one
+        DataFrame for each of the two kinds that is present.
         """
         spec = self.spec
         if not spec.cluster_by:
-            return rows.hint("rebalance", *self._sort_order)
+            return [rows.hint("rebalance", *self._sort_order)]
         total = sum(sizes.values())
-        tasks = spec.write_tasks or self._tasks(total, len(sizes))
-        one_task = min(spec.rows_per_file, max(MIN_ROWS_TO_SPLIT, total / tasks / 2))
-        if spec.partition_by and max(sizes.values(), default=0) <= one_task:
-            return rows.repartition(tasks, spec.partition_by)
-        # Rows that share a cluster value, however many, are told apart by their key or content.
-        rest = [name for name in spec.key if name not in self._sort_order]
-        tiebreak = rest if spec.key else [F.xxhash64(*self.schema.names)]
-        return rows.repartitionByRange(tasks, *self._sort_order, *tiebreak)
+        fair_share = total / self._tasks(total, len(sizes))
+        limit = min(spec.rows_per_file, max(MIN_ROWS_TO_SPLIT, fair_share / 2))
+        large = {partition: size for partition, size in sizes.items() if size > limit}
+        if not spec.partition_by or len(large) >= min(len(sizes), _FEW_LARGE_PARTITIONS):
+            return [self._by_range(rows, self._tasks(total, len(sizes)))]
+
+        in_large = sum(large.values())
+        hashing_tasks = self._tasks(total - in_large, len(sizes) - len(large))
+        if not large:
+            return [rows.repartition(hashing_tasks, spec.partition_by)]
+        is_large = F.coalesce(F.col(spec.partition_by).isin(*large.keys() - {None}), F.lit(False))
+        if None in large:
+            is_large |= F.col(spec.partition_by).isNull()
+        return [
+            self._by_range(rows.where(is_large), self._tasks(in_large, len(large))),
+            rows.where(~is_large).repartition(hashing_tasks, spec.partition_by),
+        ]
 
     def regroup(self, groups: Sequence[Sequence[DataFile]]) -> DataFrame:
         """The rows of groups of files, distributed so that each group is written as one file."""
@@ -159,8 +172,7 @@ class DataFiles:
             removed += len(unneeded)
             paths -= unneeded
             if paths:
-                for path in unneeded:
-                    folder.remove(path.removeprefix(f"{folder.name}/"))
+                folder.remove_all([path.removeprefix(f"{folder.name}/") for path in unneeded])
             else:
                 folder.remove()
                 del self._own[folder]
@@ -185,7 +197,14 @@ class DataFiles:
         """Enough tasks for files of the target size, and more while there are idle cores."""
         useful = max(files, math.ceil(rows / MIN_ROWS_TO_SPLIT))
         cores = self._spark.sparkContext.defaultParallelism
-        return max(1, math.ceil(rows / self.spec.rows_per_file), min(cores, useful))
+        needed = math.ceil(rows / self.spec.rows_per_file)
+        return self.spec.write_tasks or max(1, needed, min(cores, useful))
+
+    def _by_range(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Rows that share a cluster value, however many, are told apart by key or content."""
+        rest = [name for name in self.spec.key if name not in self._sort_order]
+        tiebreak = rest if self.spec.key else [F.xxhash64(*self.columns)]
+        return rows.repartitionByRange(tasks, *self._sort_order, *tiebreak)
 
     def _path(self, uri: str) -> Column:
         """The ``path`` under which the file with a URI is recorded."""
@@ -194,5 +213,10 @@ class DataFiles:
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(self.schema).option("basePath", self._folder.path)
-        with session_settings(self._spark, _LIST_DIRECTLY):
+        discovery = "spark.sql.sources.parallelPartitionDiscovery"
+        listing = {
+            f"{discovery}.threshold": str(_PATHS_TO_LIST_DIRECTLY),
+            f"{discovery}.parallelism": str(self._spark.sparkContext.defaultParallelism),
+        }
+        with session_settings(self._spark, listing):
             return reader.parquet(*paths).drop("write")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buslane.lake import file_choice
-from buslane.lake.change import Change, match_keys
+from buslane.lake.change import Change, Transform, match_keys
 from buslane.lake.commits import BatchId, Commit, CommitLog, PartitionFigures
 from buslane.lake.data_files import CREATED, WRITTEN, DataFiles
 from buslane.lake.spec import Conflict, TableSpec
@@ -20,8 +20,6 @@ from buslane.operators.keyed import keep_greatest
 from buslane.runtime import cached, local_frame, session_settings
 from buslane.sources.folder import Folder
 
-Transform = Callable[[DataFrame], DataFrame]
-
 _SPEC_FILE = "table.json"
 _OFFERED = "_offered"
 
@@ -131,7 +129,7 @@ class LakeTable:
         # Where a key's rows share a partition, the shuffle for the write also brings them
         # together, and the stored rows are moved only once.
         if self.spec.keys_are_local:
-            return self._finish(change, self._winners(change.distribute(both)))
+            return self._finish(change, change.distribute(both, then=self._winners))
         return self._finish(change, change.distribute(self._winners(both)))
 
     def accumulate(

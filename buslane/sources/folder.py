@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_MAX_PARALLEL_REMOVALS = 16
+
 
 class Folder:
     """A folder in which files can be read and created, but not removed."""
@@ -80,6 +84,11 @@ class OwnFolder(Folder):
             raise ValueError(f"{name} does not lie inside {self.path}")
         self._system.delete(self._at(name), True)
 
+    def remove_all(self, names: Sequence[str]) -> None:
+        """Remove entries several at a time, since each removal mostly waits for the storage."""
+        with ThreadPoolExecutor(min(_MAX_PARALLEL_REMOVALS, 1 + len(names) // 32)) as pool:
+            list(pool.map(self.remove, names))
+
 
 class NumberedFiles:
     """Files numbered from 0 without gaps, whose end is found without listing the folder."""
