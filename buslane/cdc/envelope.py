@@ -81,24 +81,20 @@ def decode(messages: DataFrame, text: Column | None = None) -> DataFrame:
     """
     text = json_text.utf8_text("msg_value") if text is None else text
     payload = f"before struct<{_ROW}>, after struct<{_ROW}>, op string, ts_ms bigint"
-    parsed = json_text.with_document(messages, text, f"struct<payload struct<{payload}>>")
-
-    complete = F.expr(
-        "op IN ('c', 'r', 'u') AND after.record_id IS NOT NULL "
-        "AND after.routeId IS NOT NULL AND after.event_time IS NOT NULL"
-    )
-    # A fault somewhere in the envelope only matters if it lies in the after image.
-    sound = F.when(F.col("well_typed"), True).otherwise(
-        json_text.fits(text, f"payload struct<after struct<{_ROW}>>")
-    )
-    kind = (
-        F.when(F.col("msg_value").isNull(), TOMBSTONE)
-        .when(complete & sound, UPSERT)
-        .when(F.expr("op = 'd' AND before.record_id IS NOT NULL"), DELETE)
-        .otherwise(INVALID)
+    parsed = json_text.with_document(
+        messages.withColumn("valueless", F.col("msg_value").isNull()),
+        text,
+        f"struct<payload struct<{payload}>>",
+        checked_type=f"struct<payload struct<after struct<{_ROW}>>>",
     )
+    kind = f"""CASE WHEN valueless THEN '{TOMBSTONE}'
+                    WHEN op IN ('c', 'r', 'u') AND after.record_id IS NOT NULL
+                         AND after.routeId IS NOT NULL AND after.event_time IS NOT NULL
+                         AND well_typed THEN '{UPSERT}'
+                    WHEN op = 'd' AND before.record_id IS NOT NULL THEN '{DELETE}'
+                    ELSE '{INVALID}' END AS kind"""
     opened = parsed.selectExpr("*", "inline_outer(array(document.payload))")
-    return opened.withColumn("kind", kind).drop("document", "well_typed")
+    return opened.selectExpr("* EXCEPT (valueless, document, well_typed)", kind)
 
 
 def after_images(messages: DataFrame) -> DataFrame:

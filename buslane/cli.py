@@ -5,11 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buslane import schemas, serving
-from buslane.cdc import apply, capture
+from buslane.cdc import apply, capture, envelope
 from buslane.feed import answers, intake
 from buslane.lake import LakeTable
 from buslane.plans import catalog
@@ -23,13 +24,14 @@ from buslane.streaming.load import topic_job
 
 Options = argparse.Namespace
 
-# The live tables that need nothing but the topic, each with its job and its table.
+# The tables that follow the topic, each with its job and its shape.
 LIVE_TABLES = {
     "positions": (live.live_positions, live.POSITIONS_TABLE),
     "speed-windows": (live.speed_windows, live.SPEED_WINDOWS_TABLE),
     "sessions": (live.vehicle_sessions, live.SESSIONS_TABLE),
     "silences": (alerts.silences, alerts.SILENCES_TABLE),
     "close-following": (alerts.close_following, alerts.CLOSE_FOLLOWING_TABLE),
+    "slowdowns": (alerts.slowdowns, alerts.SLOWDOWNS_TABLE),
     "first-deliveries": (once.first_deliveries, once.FIRST_DELIVERIES_TABLE),
 }
 
@@ -42,6 +44,13 @@ def follow_topic(spark: SparkSession, settings: Settings, options: Options) -> S
 def keep_live_table(spark: SparkSession, settings: Settings, options: Options) -> StreamJob:
     """Keep one of the live tables current from the change topic."""
     build, spec = LIVE_TABLES[options.name]
+    if options.lateness:
+        if "lateness" not in inspect.signature(build).parameters:
+            raise SettingsError(f"{options.name} takes no lateness")
+        build = partial(build, lateness=options.lateness)
+    if options.name == "slowdowns":
+        history = envelope.to_source_types(apply.read_reports(_lake(spark, settings)))
+        build = partial(build, history=history)
     messages = settings.broker.subscribe(spark, settings.subscription, options.checkpoint)
     return build(messages, LakeTable(spark, options.table, spec), options.checkpoint)
 
@@ -154,6 +163,7 @@ def build_parser() -> argparse.ArgumentParser:
     table.add_argument("name", choices=LIVE_TABLES)
     table.add_argument("table", help="where the table is kept")
     table.add_argument("--checkpoint", required=True, help="where progress and state are kept")
+    table.add_argument("--lateness", help="bound the state by dropping later reports, as '2 days'")
     add("compact", compact_lake, result)
     add("clean", clean_lake, result).add_argument("--retain", type=int, default=2)
     add("undo", undo_commit)

@@ -25,34 +25,32 @@ def parse(text: Column | str, json_type: str) -> Column:
     return F.from_json(text, json_type, _STRICT)
 
 
-def fits(text: Column, fields: str) -> Column:
-    """Whether every member that ``fields`` declares has the declared type in a JSON object."""
-    return parse(text, f"{fields}, {_FAULT} string")[_FAULT].isNull()
-
-
-def with_document(rows: DataFrame, text: Column, json_type: str) -> DataFrame:
+def with_document(
+    rows: DataFrame, text: Column, json_type: str, checked_type: str | None = None
+) -> DataFrame:
     """Add ``document``, the parsed text, and ``well_typed``, whether all of it fits the type.
 
     The document is null unless the whole text is one valid JSON value. Spark's reader stops at the
     end of the first value, so the text is parsed inside a frame whose closing member is only
     reached when nothing trails. Texts with a fault, which are rare, get a second look to tell a
-    mistyped member from broken syntax.
+    mistyped member from broken syntax. With a ``checked_type``, only its members must fit.
     """
     framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    frame = parse(framed, f"items array<{json_type}>, closed boolean, {_FAULT} string")
     single = F.expr("coalesce(_frame.closed AND size(_frame.items) = 1, false)")
-    faultless = F.expr(f"_frame.{_FAULT} IS NULL")
-    valid = single & F.when(faultless, True).otherwise(F.try_parse_json(framed).isNotNull())
-    return (
-        with_computed_once(rows, "_frame", frame)
-        .withColumns(
-            {
-                "document": F.when(valid, F.expr("get(_frame.items, 0)")),
-                "well_typed": single & faultless,
-            }
-        )
-        .drop("_frame")
-    )
+    faulty = F.col(f"_frame.{_FAULT}")
+    valid = F.when(faulty.isNull(), True).otherwise(F.try_parse_json(faulty).isNotNull())
+    fitting = (_parse_frame(faulty, checked_type)[_FAULT] if checked_type else faulty).isNull()
+    outcome = {
+        "document": F.when(single & valid, F.expr("get(_frame.items, 0)")),
+        "well_typed": single & fitting,
+    }
+    parsed = with_computed_once(rows, "_frame", _parse_frame(framed, json_type))
+    return parsed.withColumns(outcome).drop("_frame")
+
+
+def _parse_frame(framed: Column, json_type: str) -> Column:
+    """The fault member gets the whole text if any part of it could not be read."""
+    return parse(framed, f"items array<{json_type}>, closed boolean, {_FAULT} string")
 
 
 def json_type_of(variant: Column) -> Column:

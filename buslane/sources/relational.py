@@ -25,20 +25,25 @@ class JdbcTable:
     connections: int = 16
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The whole table, scanned in parallel ranges of its key."""
+    def key_range(self, spark: SparkSession) -> tuple[int, int]:
+        """The least and greatest record_id, which the database finds by its index; 0 if empty."""
         query = f"SELECT MIN(record_id) AS low, MAX(record_id) AS high FROM {self.table}"
         low, high = spark.read.load(format="jdbc", query=query, **self._options()).first()
+        return low or 0, high or 0
+
+    def read(self, spark: SparkSession, keys: tuple[int, int] | None = None) -> DataFrame:
+        """The table, or a range of its keys, scanned over several connections."""
+        low, high = keys or self.key_range(spark)
         rows = spark.read.load(
             format="jdbc",
             dbtable=self.table,
             partitionColumn="record_id",
-            lowerBound=low or 0,
-            upperBound=high or 0,
+            lowerBound=low,
+            upperBound=high,
             numPartitions=self.connections,
             **self._options(),
         )
-        return rows.selectExpr(
+        return rows.where(F.col("record_id").between(low, high)).selectExpr(
             *[f"CAST({f.column} AS {f.source_type}) AS {f.column}" for f in REPORT_FIELDS]
         )
 
@@ -47,7 +52,7 @@ class JdbcTable:
         low, high = rows.agg(F.min("record_id"), F.max("record_id")).first()
         if low is None:
             return
-        present = self.read(rows.sparkSession).where(F.col("record_id").between(low, high))
+        present = self.read(rows.sparkSession, (low, high))
         # The check must be over before the first insert, or it would see its own rows.
         missing = materialize(rows.join(present, "record_id", "left_anti").select(*REPORT_COLUMNS))
         missing.write.save(
@@ -78,7 +83,10 @@ class SourceTable:
         return self.journal.read_around(polls)
 
     def last_record_id(self) -> int:
-        return self.read().agg(F.coalesce(F.max("record_id"), F.lit(0))).first()[0]
+        """The greatest key. Keys only rise, so after an append only its rows need a look."""
+        appends = [file.newest_version for file in self.journal.log.files()]
+        newest = self.journal.changes(max(appends) - 1) if appends else self.read()
+        return newest.agg(F.coalesce(F.max("record_id"), F.lit(0))).first()[0]
 
     def append(self, rows: DataFrame) -> None:
         self.journal.append(rows)
@@ -101,7 +109,7 @@ class DatabaseSourceTable(SourceTable):
 
     def last_record_id(self) -> int:
         self._copy_pending()
-        return super().last_record_id()
+        return self._database.key_range(self.journal.spark)[1]
 
     def append(self, rows: DataFrame) -> None:
         super().append(rows)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from buslane.analytics.reports import with_plausible_speed
 from buslane.functions import geo
-from buslane.functions.clock import MINUTE_S, SECOND_MS, floor_to, from_epoch_millis
+from buslane.functions.clock import DAY_S, HOUR_S, MINUTE_S, SECOND_MS, floor_to, from_epoch_millis
 from buslane.lake import BatchId, LakeTable, TableSpec
 from buslane.operators.spans import condense, merge_spans
 from buslane.runtime import cached, materialize
@@ -92,7 +92,9 @@ def read_silence_alerts(table: LakeTable) -> DataFrame:
     )
 
 
-def close_following(messages: DataFrame, table: LakeTable, checkpoint: str) -> StreamJob:
+def close_following(
+    messages: DataFrame, table: LakeTable, checkpoint: str, lateness: str | None = None
+) -> StreamJob:
     """Append each pair of reports that shows a bus right behind its leading vehicle.
 
     A pair is found by the batch that brings the later of its two reports. Earlier reports wait in
@@ -109,7 +111,7 @@ def close_following(messages: DataFrame, table: LakeTable, checkpoint: str) -> S
         sightings.append(new, batch)
 
     located = inserted_reports(messages).where("id IS NOT NULL").where(geo.valid_position())
-    new_reports = first_seen(located).select(*sightings.columns)
+    new_reports = first_seen(located, lateness).select(*sightings.columns)
     return StreamJob("close_following", new_reports, match, checkpoint, stateful=True)
 
 
@@ -145,7 +147,11 @@ def _close_pairs(reports: DataFrame) -> DataFrame:
 
 
 def slowdowns(
-    messages: DataFrame, table: LakeTable, checkpoint: str, history: DataFrame
+    messages: DataFrame,
+    table: LakeTable,
+    checkpoint: str,
+    history: DataFrame,
+    lateness: str | None = None,
 ) -> StreamJob:
     """Flag five-minute windows in which a route is much slower than ``history`` says is usual.
 
@@ -157,7 +163,7 @@ def slowdowns(
         .groupBy("routeid", F.hour("event_time").alias("hour"))
         .agg(F.avg("kph").alias("usual_kph"))
     )
-    hour = F.hour(from_epoch_millis("start_ms"))
+    hour = F.expr(f"pmod(start_ms, {DAY_S * SECOND_MS}) DIV {HOUR_S * SECOND_MS}")
     alert = F.expr(
         f"reports >= {SLOWDOWN_MIN_REPORTS} AND kph_sum / speeds < {SLOWDOWN_SHARE}D * usual_kph"
     )
@@ -170,7 +176,7 @@ def slowdowns(
         compared = hourly.join(usual, ["routeid", "hour"], "left").withColumn("alert", alert)
         table.accumulate(compared, judged, batch)
 
-    new_reports = first_seen(with_plausible_speed(inserted_reports(messages)))
+    new_reports = first_seen(with_plausible_speed(inserted_reports(messages)), lateness)
     speeds = new_reports.select("routeid", "event_time", "kph")
     return StreamJob("slowdowns", speeds, add, checkpoint, stateful=True)
 

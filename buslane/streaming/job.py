@@ -13,8 +13,8 @@ from buslane.lake import BatchId
 from buslane.runtime import cached, session_settings, temporary_stages
 from buslane.sources.folder import Folder
 
-# No report is ever too late, so state is never evicted and has to live on disk rather than on the
-# heap. A session that has made its own choice keeps it.
+# State can grow with the stream, so it has to live on disk rather than on the heap. A session that
+# has made its own choice keeps it.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,8 +1,8 @@
 """Tables behind the real-time dashboard, kept current from the change topic.
 
-None uses a watermark: a report counts however late it comes, and the result does not depend on
-how the stream was cut into micro-batches. Totals that late reports can still change live in lake
-tables clustered by time, so a batch rewrites only the stretch of time that it touches.
+Unless a job is given a ``lateness``, a report counts however late it comes, and the result does
+not depend on how the stream was cut into micro-batches. Totals that late reports can still change
+live in lake tables clustered by time, so a batch rewrites only the stretch of time that it touches.
 """
 
 from __future__ import annotations
@@ -67,7 +67,9 @@ def add_speed_totals(totals: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def speed_windows(messages: DataFrame, table: LakeTable, checkpoint: str) -> StreamJob:
+def speed_windows(
+    messages: DataFrame, table: LakeTable, checkpoint: str, lateness: str | None = None
+) -> StreamJob:
     """Keep each route's speed over fifteen-minute windows that start every five minutes."""
     earliest = f"start_ms - {(STEPS_PER_WINDOW - 1) * WINDOW_STEP_MS}"
     starts = F.expr(f"explode(sequence({earliest}, start_ms, {WINDOW_STEP_MS}))")
@@ -76,8 +78,8 @@ def speed_windows(messages: DataFrame, table: LakeTable, checkpoint: str) -> Str
         sliding = speed_totals(reports).withColumn("start_ms", starts)
         table.accumulate(sliding, add_speed_totals, batch)
 
-    new_reports = first_seen(inserted_reports(messages)).select("routeid", "event_time", "kph")
-    return StreamJob("speed_windows", new_reports, add, checkpoint, stateful=True)
+    speeds = first_seen(inserted_reports(messages), lateness).select("routeid", "event_time", "kph")
+    return StreamJob("speed_windows", speeds, add, checkpoint, stateful=True)
 
 
 def read_speed_windows(table: LakeTable) -> DataFrame:
@@ -90,7 +92,9 @@ def read_speed_windows(table: LakeTable) -> DataFrame:
     )
 
 
-def vehicle_sessions(messages: DataFrame, table: LakeTable, checkpoint: str) -> StreamJob:
+def vehicle_sessions(
+    messages: DataFrame, table: LakeTable, checkpoint: str, lateness: str | None = None
+) -> StreamJob:
     """Keep each vehicle's periods in service, joining periods that a late report connects."""
 
     def extend(reports: DataFrame, batch: BatchId) -> None:
@@ -112,7 +116,7 @@ def vehicle_sessions(messages: DataFrame, table: LakeTable, checkpoint: str) ->
 
         table.revise_from(earliest - SESSION_GAP_MS, with_pieces, batch)
 
-    new_reports = first_seen(inserted_reports(messages).where("id IS NOT NULL"))
+    new_reports = first_seen(inserted_reports(messages).where("id IS NOT NULL"), lateness)
     moments = new_reports.select("id", "routeid", "event_time")
     return StreamJob("vehicle_sessions", moments, extend, checkpoint, stateful=True)
 

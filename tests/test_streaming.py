@@ -118,6 +118,14 @@ def test_windows_count_a_report_once_though_its_batch_runs_twice(deploy):
     ]
 
 
+def test_a_lateness_limit_drops_only_reports_beyond_it(deploy):
+    newest = report(1, 7200)
+    batches = inserts([newest], [newest], [newest, report(2, 0), report(3, 4500)])
+    build = partial(live.vehicle_sessions, lateness="1 hour")
+    sessions = live.read_sessions(deploy(build, live.SESSIONS_TABLE, batches).step(3))
+    assert rows_of(sessions.select("start_time", "reports")) == [(at(4500), 1), (at(7200), 1)]
+
+
 def test_a_late_report_joins_two_sessions(deploy):
     early = [report(0, -9000), report(1, 0), report(2, 3600)]
     batches = inserts(early, [report(3, 1800, routeid=8)])
