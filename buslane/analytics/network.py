@@ -27,8 +27,9 @@ MIN_STOP_VEHICLES = 3
 
 MAX_VISIT_GAP_S = 120
 
-# A search tile is 2^7 cells wide, so it has at most 16,384 cells with eight edges each.
-TILE_BITS = 7
+# A search tile and the margin that it also sees hold at most 160 x 160 cells with eight edges each.
+TILE_CELLS = 128
+TILE_MARGIN = 16
 
 
 def served_cells(reports: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def route_overlap(reports: DataFrame) -> DataFrame:
 
 def transfer_hops(reports: DataFrame) -> DataFrame:
     """The fewest changes of bus from each route to every route that can be reached."""
-    hops = graph.hop_counts(graph.shared_groups(served_cells(reports), CELL, "routeid"))
+    hops = graph.hop_counts(served_cells(reports), CELL, "routeid")
     return hops.selectExpr("origin AS from_routeid", "node AS to_routeid", "hops AS transfers")
 
 
@@ -153,22 +154,20 @@ def discover_stops(reports: DataFrame) -> DataFrame:
     return figures.select(*geo.cell_of_number("component"), *figures.columns[1:])
 
 
-def hub_travel_times(reports: DataFrame, tile_bits: int = TILE_BITS) -> DataFrame:
+def hub_travel_times(reports: DataFrame) -> DataFrame:
     """The shortest observed travel time to each cell from the nearest hub.
 
     A route's hub is its busiest cell. Going from a cell to a neighbouring one costs the mean time
     that buses took for it.
     """
-
-    def tile(cell_y: str, cell_x: str) -> Column:
-        return geo.cell_number(*(f"shiftright({index}, {tile_bits})" for index in (cell_y, cell_x)))
-
+    margins = (-TILE_MARGIN, TILE_MARGIN)
+    seen_from = [_tile(f"from_y + {dy}", f"from_x + {dx}") for dy in margins for dx in margins]
     rows = timed(in_cells(reports))
     edges = _cell_moves(rows).select(
         geo.cell_number("from_y", "from_x").alias("node"),
-        tile("from_y", "from_x").alias("region"),
+        F.explode(F.array_distinct(F.array(*seen_from))).alias("region"),
         geo.cell_number().alias("target"),
-        tile(*CELL).alias("target_region"),
+        _tile(*CELL).alias("target_region"),
         "cost",
     )
     hubs = (
@@ -177,7 +176,7 @@ def hub_travel_times(reports: DataFrame, tile_bits: int = TILE_BITS) -> DataFram
         .groupBy("routeid")
         .agg(F.expr("min(struct(-count, cell_y, cell_x)) AS busiest"))
         .select("busiest.cell_y", "busiest.cell_x")
-        .select(geo.cell_number().alias("node"), tile(*CELL).alias("region"))
+        .select(geo.cell_number().alias("node"), _tile(*CELL).alias("region"))
     )
     return graph.nearest_origins(hubs, edges).select(
         *geo.cell_of_number("node"),
@@ -186,6 +185,10 @@ def hub_travel_times(reports: DataFrame, tile_bits: int = TILE_BITS) -> DataFram
     )
 
 
+def _tile(cell_y: str, cell_x: str) -> Column:
+    return geo.cell_number(*(f"floor(({index}) / {TILE_CELLS})" for index in (cell_y, cell_x)))
+
+
 def _cell_moves(rows: DataFrame) -> DataFrame:
     """Per pair of touching cells, the mean seconds from entering one to entering the other."""
     order = vehicle_order(rows)

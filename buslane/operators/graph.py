@@ -18,11 +18,18 @@ from buslane.runtime import materialize
 # The pairs of a large group are worked out in blocks of about this many members.
 MEMBERS_PER_BLOCK = 256
 
+_PAIRS_PER_MEMBERSHIP_IF_THIN = 2
+
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _on_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that a join will multiply; Spark would merge their tasks for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """For each ``node`` with a ``parent``, the ``root`` that it leads to and the ``depth``.
 
@@ -87,22 +94,25 @@ def shared_groups(members: DataFrame, group: Sequence[str], member: str) -> Data
     sized = members.withColumn("blocks", blocks)
     left = sized.selectExpr(*group, f"{member} AS a", f"pmod(xxhash64({member}), blocks) AS block")
     right = sized.selectExpr(*group, f"{member} AS b", "explode(sequence(0, blocks - 1)) AS block")
-    # A fixed count keeps Spark from merging the tasks because their input is small.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = left.repartition(tasks, *group, "block").join(right, [*group, "block"]).where("a < b")
+    met = _on_all_tasks(left, *group, "block").join(right, [*group, "block"]).where("a < b")
     return met.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
-def hop_counts(edges: DataFrame) -> DataFrame:
-    """The fewest undirected edges (a, b) from each ``origin`` to every ``node`` that it reaches.
+def hop_counts(members: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    """The fewest ``hops`` from each ``origin`` to every ``node``, between members of a group.
 
-    This is a breadth-first search from all nodes at once. Where the graph is thin, the frontier
-    advances by several hops per pass along paths already known, so a long line needs few passes.
+    This is a breadth-first search from all members at once. Where groups are large, the frontier
+    steps through the groups, so each is crossed once per origin and not once per pair in it.
+    Where the graph is thin, the frontier advances by several hops along paths already known, so a
+    long line needs few passes.
     """
+    members = materialize(members)
+    memberships = members.count()
     both_ways = "inline(array(struct(a AS origin, b AS node), struct(b AS origin, a AS node)))"
+    found = shared_groups(members, group, member).selectExpr(both_ways, "1 AS hops")
     layers: list[tuple[range, DataFrame]] = []
     pairs_at: list[int] = []
-    found, depth, stride = edges.selectExpr(both_ways, "1 AS hops"), 0, 1
+    depth, stride = 0, 1
     while True:
         found = materialize(found)
         span = range(depth + 1, depth + stride + 1)
@@ -112,13 +122,19 @@ def hop_counts(edges: DataFrame) -> DataFrame:
         if depth not in counts:
             return _union([layer for _, layer in layers])
         pairs_at += [counts[hops] for hops in span]
-        stride = _affordable_stride(pairs_at)
 
-        frontier = found.where(f"hops = {depth}").selectExpr("origin", "node AS via")
-        steps = _layers_between(layers, 1, stride).withColumnRenamed("origin", "via")
+        frontier = found.where(f"hops = {depth}").selectExpr("origin", f"node AS {member}")
+        frontier = _on_all_tasks(frontier, "origin")
+        if pairs_at[0] > _PAIRS_PER_MEMBERSHIP_IF_THIN * memberships:
+            entered = frontier.join(members, member).select("origin", *group).distinct()
+            reached = entered.join(members, list(group))
+            reached = reached.selectExpr("origin", f"{member} AS node", "1 AS hops")
+        else:
+            stride = _affordable_stride(pairs_at)
+            paths = _layers_between(layers, 1, stride).withColumnRenamed("origin", member)
+            reached = frontier.join(paths, member)
         found = (
-            frontier.join(steps, "via")
-            .where("origin <> node")
+            reached.where("origin <> node")
             .groupBy("origin", "node")
             .agg((F.min("hops") + depth).alias("hops"))
             .join(_layers_between(layers, depth - stride, depth), ["origin", "node"], "left_anti")
@@ -142,7 +158,8 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     origins has node and region; edges has node, region, target, target_region and a positive cost,
     all bigint. The caller draws regions small enough for one task, such as map tiles. A pass runs
     Dijkstra's search inside each region that has news and hands what leaves it to the next pass,
-    so the passes number the regions on a path and not its edges.
+    so the passes number the regions on a path and not its edges. Listing an edge under nearby
+    regions too saves passes where a path weaves along a border.
     """
 
     def search(rows: pa.Table) -> pa.Table:

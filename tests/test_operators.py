@@ -5,7 +5,7 @@ from __future__ import annotations
 import heapq
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import combinations, groupby, permutations
 from random import Random
 
 import numpy as np
@@ -152,17 +152,20 @@ def shortest(origins, edges) -> dict:
     return best
 
 
-def test_hop_counts_on_a_long_line_with_a_ring_and_a_clique(spark):
-    edges = [(n, n + 1) for n in range(70)]
-    edges += [(10, 31), (200, 201), *combinations(range(70, 76), 2)]
-    steps = [(a, b, 1) for edge in edges for a, b in (edge, edge[::-1])]
+@pytest.mark.parametrize(("line", "clique"), [(70, 6), (5, 40)])
+def test_hop_counts_on_a_line_with_a_ring_and_a_clique(spark, line, clique):
+    groups = [(n, n + 1) for n in range(line)]
+    groups += [(10, 31), (200, 201), range(line, line + clique)]
+    steps = [(a, b, 1) for group in groups for a, b in permutations(group, 2)]
     expected = [
         (origin, node, hops)
         for origin in {a for a, _, _ in steps}
         for node, (hops, _) in shortest([origin], steps).items()
         if hops
     ]
-    assert rows_of(graph.hop_counts(local_frame(spark, edges, "a int, b int"))) == sorted(expected)
+    members = [(number, member) for number, group in enumerate(groups) for member in group]
+    found = graph.hop_counts(local_frame(spark, members, "g int, m int"), ["g"], "m")
+    assert rows_of(found) == sorted(expected)
 
 
 def test_nearest_origins_across_many_regions(spark):

@@ -73,9 +73,9 @@ def test_only_small_tables_are_broadcast(spark, plan_of):
         assert ("Broadcast" in plan_of(joined)) == expected
 
 
-def test_decoding_parses_once_without_a_shuffle_or_python(spark, sample_dir, plan_of):
+def test_decoding_reads_the_bytes_once_without_a_shuffle_or_python(spark, sample_dir, plan_of):
     plan = plan_of(envelope.upserts(archive.report_messages(spark, sample_dir)).where("kph > 0"))
-    assert plan.count("from_json(StructField(items") == 1
+    assert plan.count("cast(msg_value") == 1
     assert "EqualTo(topic,dbserver1.demo.bus_status)" in plan
     assert "Exchange" not in plan and "Python" not in plan and "msg_key" not in plan
 
