@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,16 +13,11 @@ from buslane.lake import file_choice
 from buslane.lake.commits import BatchId, Commit, CommitLog, DataFile, PartitionFigures
 from buslane.lake.data_files import CREATED, WRITTEN, DataFiles
 from buslane.lake.file_choice import Extent, per_partition
+from buslane.runtime import broadcast_if_small
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def match_keys(stored: DataFrame, wanted: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """A semi or anti join on a table's key, in which null equals null."""
-    keys = wanted.selectExpr(*[f"{name} AS _key_{name}" for name in key])
-    return stored.join(keys, F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in key)), how)
-
-
 class Change:
     """Builds on the commit that is current when it is made, and fails if another gets in first."""
 
@@ -52,11 +47,19 @@ class Change:
         likely = file_choice.overlapping(near, ends, local)
         doubtful = sorted(set(near) - set(likely))
         if sum(file.rows for file in doubtful) > self._spec.rows_per_file:
-            hits = match_keys(self._data.scan(doubtful), keys, self._spec.key, "left_semi")
+            hits = self.match(self._data.scan(doubtful), keys, "left_semi")
             paths = self._data.paths_of(hits)
             doubtful = [file for file in doubtful if file.path in paths]
         self.replaced = likely + doubtful
 
+    def match(self, stored: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join with the expected rows on the key, in which null equals null."""
+        key = self._spec.key
+        keys = incoming.selectExpr(*[f"{name} AS _key_{name}" for name in key])
+        values = len(key) * sum(extent.rows for extent in self._extents)
+        same = F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in key))
+        return stored.join(broadcast_if_small(keys, values), same, how)
+
     def absorb_small_files(self) -> None:
         others = sorted(set(self.files) - set(self.replaced))
         limit = self._spec.rows_per_file

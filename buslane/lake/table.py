@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buslane.lake import file_choice
-from buslane.lake.change import Change, Transform, match_keys
+from buslane.lake.change import Change, Transform
 from buslane.lake.commits import BatchId, Commit, CommitLog, PartitionFigures
 from buslane.lake.data_files import CREATED, WRITTEN, DataFiles
 from buslane.lake.spec import Conflict, TableSpec
@@ -125,12 +125,16 @@ class LakeTable:
             return None
         change.replace_files_holding(newest)
         change.absorb_small_files()
-        both = change.stamp(newest).unionByName(change.stored_rows())
-        # Where a key's rows share a partition, the shuffle for the write also brings them
-        # together, and the stored rows are moved only once.
+        incoming, stored = change.stamp(newest), change.stored_rows()
+        # Stored rows are shuffled only once, for the write. Where a key's rows share a partition,
+        # that also brings them together; elsewhere the contested rows are settled beforehand.
         if self.spec.keys_are_local:
+            both = incoming.unionByName(stored)
             return self._finish(change, change.distribute(both, then=self._winners))
-        return self._finish(change, change.distribute(self._winners(both)))
+        contested = incoming.unionByName(change.match(stored, newest, "left_semi"))
+        with _staged(self._winners(contested)) as settled:
+            both = settled.unionByName(change.match(stored, newest, "left_anti"))
+            return self._finish(change, change.distribute(both))
 
     def accumulate(
         self, rows: DataFrame, reduce: Transform, batch: BatchId | None = None
@@ -171,7 +175,7 @@ class LakeTable:
             change.replace_files_holding(doomed)
             if not change.replaced:
                 return None
-            kept = match_keys(change.stored_rows(), doomed, self.spec.key, "left_anti")
+            kept = change.match(change.stored_rows(), doomed, "left_anti")
             return self._finish(change, change.distribute(kept))
 
     def compact(self) -> Commit | None:
@@ -225,7 +229,7 @@ class LakeTable:
             "_beaten": F.lead(WRITTEN).over(ranking).isNotNull(),
             CREATED: F.least(CREATED, F.lag(CREATED).over(ranking)),
         }
-        return rows.withColumns(contest).where("NOT _beaten")
+        return rows.withColumns(contest).where("NOT _beaten").drop("_beaten")
 
     def _begin(self, operation: str, batch: BatchId | None = None) -> Change:
         return Change(self.log, self._data, operation, batch)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,13 @@ def keep_least(
     return _keep(F.min, rows, keys, order, figures)
 
 
-def _keep(extreme, rows, keys, order, figures) -> DataFrame:
+def _keep(
+    extreme: Callable[[Column], Column],
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    figures: Sequence[Column],
+) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
     grouped = rows.groupBy(*keys).agg(extreme(F.struct(*order, *others)).alias("_row"), *figures)
     restored = [name if name in keys else f"_row.{name}" for name in rows.columns]

@@ -131,7 +131,7 @@ class KeyOrder:
         direction = F.desc if backwards else F.asc
         return Window.partitionBy(*self._keys).orderBy(direction(self._slice))
 
-    def _neighbour(self, row: Column, shift, at_edge) -> _Step:
+    def _neighbour(self, row: Column, shift: Callable, at_edge: Callable) -> _Step:
         return _Step(
             shift(row).over(self._rows()),
             at_edge(row, F.struct(*self._order)),

@@ -15,9 +15,9 @@ from pyspark.sql.types import StructType
 
 from buslane.sources.folder import Folder, OwnFolder
 
-# Rows times columns up to which a table of numbers and short text is broadcast: some 50 MB.
+# Rows times columns up to which a table of numbers and short text is broadcast: some 100 MB.
 BROADCAST_VALUES_SETTING = "spark.buslane.broadcastValues"
-BROADCAST_VALUES = 4_000_000
+BROADCAST_VALUES = 2_000_000
 
 # On a mounted disk Hadoop would put a checksum file beside every data file, which doubles the
 # cost of creating them. Parquet pages carry checksums of their own.
