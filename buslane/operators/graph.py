@@ -63,7 +63,7 @@ def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``component``, the least node that edges (a, b) connect it to.
 
-    Each pass hooks every node onto its least neighbour and contracts the trees that this forms.
+    Each pass hooks every node onto its least neighbour and collapses the trees that this forms.
     The nodes that still have edges at least halve with every two passes.
     """
     labelled = nodes.withColumn("component", F.col("node"))

@@ -3,7 +3,7 @@ WITH buses AS (
     FROM (${located})
     WHERE t IS NOT NULL AND directionid IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id, minute ORDER BY t DESC, record_id DESC) = 1
-), judged AS (
+), compared AS (
     SELECT routeid, directionid, minute, a.id,
            bool_or(a.id <> b.id AND 200 >= 2 * 6371000 * asin(sqrt(
                pow(sin(radians(b.lat - a.lat) / 2), 2)
@@ -16,5 +16,5 @@ WITH buses AS (
 SELECT routeid, directionid, date_trunc('hour', minute) AS hour_start, count(*) AS vehicle_minutes,
        count(*) FILTER (bunched) AS bunched_minutes,
        count(DISTINCT id) FILTER (bunched) AS bunched_vehicles
-FROM judged
+FROM compared
 GROUP BY ALL

@@ -168,13 +168,13 @@ def slowdowns(
         f"reports >= {SLOWDOWN_MIN_REPORTS} AND kph_sum / speeds < {SLOWDOWN_SHARE}D * usual_kph"
     )
 
-    def judged(totals: DataFrame) -> DataFrame:
+    def with_alert(totals: DataFrame) -> DataFrame:
         return live.add_speed_totals(totals, "usual_kph").withColumn("alert", alert)
 
     def add(reports: DataFrame, batch: BatchId) -> None:
         hourly = live.speed_totals(reports).withColumn("hour", hour)
         compared = hourly.join(usual, ["routeid", "hour"], "left").withColumn("alert", alert)
-        table.accumulate(compared, judged, batch)
+        table.accumulate(compared, with_alert, batch)
 
     new_reports = first_seen(with_plausible_speed(inserted_reports(messages)), lateness)
     speeds = new_reports.select("routeid", "event_time", "kph")

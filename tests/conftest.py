@@ -2,12 +2,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import closing
 from pathlib import Path
 
 import pytest
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from tests.builders import write_archive
+from tests.plan_cases import PlanCases
+from tests.rough_archive import rough_tables
+
 # Thousands of tiny jobs finish sooner without the optimizing compiler, and with a cheaper way to
 # start the chmod that Hadoop runs for every local file.
 _JVM_OPTIONS = (
@@ -51,3 +56,29 @@ def spark(root_session: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+def _plan_case(item: pytest.Item) -> tuple[str, str] | None:
+    parameters = item.callspec.params if hasattr(item, "callspec") else {}
+    return (parameters["archive"], parameters["job"]) if "job" in parameters else None
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Look at the outcomes of the cases that run in the background last."""
+    items.sort(key=lambda item: _plan_case(item) is not None)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def plan_cases(request, tmp_path_factory) -> Iterator[PlanCases | None]:
+    cases = list(filter(None, map(_plan_case, request.session.items)))
+    if not cases:
+        yield None
+        return
+    session = request.getfixturevalue("root_session")
+    folders = {
+        "sample": request.getfixturevalue("sample_dir"),
+        "rough": write_archive(session, tmp_path_factory.mktemp("rough"), **rough_tables()),
+        "empty": write_archive(session, tmp_path_factory.mktemp("empty")),
+    }
+    with closing(PlanCases(session, folders, cases)) as started:
+        yield started

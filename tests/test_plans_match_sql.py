@@ -2,64 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
-from pyspark.sql import SparkSession
 
-from buslane.operators.ordered import HEAVY_KEY_ROWS_SETTING
 from buslane.plans import catalog
-from buslane.runtime import BROADCAST_VALUES_SETTING
-from tests.builders import write_archive
-from tests.comparison import assert_matches_sql
-from tests.rough_archive import rough_tables
-
-# The rough archive also takes the ways that are meant for large and lopsided data.
-_AS_IF_LARGE = {
-    HEAVY_KEY_ROWS_SETTING: "10",
-    BROADCAST_VALUES_SETTING: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
-
-@pytest.fixture(scope="module")
-def outcomes(request, root_session, sample_dir, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
-    """The selected cases, run a few at a time because each mostly waits for tiny Spark jobs."""
-    folders = {
-        "sample": sample_dir,
-        "rough": write_archive(root_session, tmp_path_factory.mktemp("rough"), **rough_tables()),
-        "empty": write_archive(root_session, tmp_path_factory.mktemp("empty")),
-    }
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(5)
-    yield {
-        (case["archive"], case["name"]): pool.submit(
-            _run, root_session, case["archive"], folders[case["archive"]], case["name"]
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-def _run(root_session: SparkSession, archive: str, folder: str, name: str) -> int:
-    spark = root_session.newSession()
-    for setting, value in _AS_IF_LARGE.items() if archive == "rough" else ():
-        spark.conf.set(setting, value)
-    result = catalog.plans()[name](spark, folder)
-    if name in catalog.names_with_sql():
-        return assert_matches_sql(result, folder, catalog.sql_for(name))
-    return result.toArrow().num_rows
 
 
-@pytest.mark.parametrize("name", catalog.plans())
+@pytest.mark.parametrize("job", catalog.plans())
 @pytest.mark.parametrize("archive", ["rough", "empty"])
-def test_job_copes_with_odd_and_missing_rows(outcomes, archive, name):
-    rows = outcomes[archive, name].result()
+def test_job_copes_with_odd_and_missing_rows(plan_cases, archive, job):
+    rows = plan_cases.checked_row_count(archive, job)
     assert (rows == 0) == (archive == "empty")
 
 
-@pytest.mark.parametrize("name", catalog.names_with_sql())
+@pytest.mark.parametrize("job", catalog.names_with_sql())
 @pytest.mark.parametrize("archive", ["sample"])
-def test_job_matches_its_sql(outcomes, archive, name):
-    assert outcomes[archive, name].result() > 0
+def test_job_matches_its_sql(plan_cases, archive, job):
+    assert plan_cases.checked_row_count(archive, job) > 0
