@@ -81,13 +81,15 @@ def writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write if configured else rows.write.options(**_NO_CHECKSUM_FILES)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute rows once into a table in the shared folder, which outlives any executor.
 
-    This cuts the lineage, and later joins are planned from the table's true size.
+    This cuts the lineage, and later joins are planned from the table's true size. A ``lasting``
+    table also outlives the ``temporary_stages`` block in which it is written.
     """
     stage = work_folder(rows.sparkSession, "stage")
-    _open_stages.get([]).append(stage)
+    if not lasting:
+        _open_stages.get([]).append(stage)
     writer(rows).parquet(stage.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(stage.path)
 
