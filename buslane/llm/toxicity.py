@@ -51,6 +51,7 @@ _MASKS = "*@$!"
 _LETTER, _MASK = 1, 2
 
 _STEM_LENGTHS = range(4, 10)
+_ROOT_LENGTH = 5
 _MAX_TERM_LENGTH = 40
 
 # A term of at least this many characters may be one edit off, and two.
@@ -296,7 +297,8 @@ def _choose(examples: DataFrame, candidates: dict[str, int], training: Training)
     """Cover the toxic examples greedily, so that words which merely accompany abuse are left out.
 
     An entry gains for each example that still lacks terms, and more for a short one, in which a
-    word is less likely to turn up by chance.
+    word is less likely to turn up by chance. Candidates that begin like a chosen entry and are in
+    no clean example are its other forms, and are added even if they cover nothing new.
     """
     reader = _Reader()
 
@@ -335,7 +337,9 @@ def _choose(examples: DataFrame, candidates: dict[str, int], training: Training)
         chosen.append(entry)
         for example, words in holders[entry].items():
             covered[example] |= words
-    return chosen
+    roots = {entry[:_ROOT_LENGTH] for entry in chosen}
+    forms = {entry for entry in holders if entry[:_ROOT_LENGTH] in roots and not candidates[entry]}
+    return [*chosen, *sorted(form for form in forms - set(chosen) if not form.endswith("-"))]
 
 
 def _with_innocent_words(
