@@ -85,7 +85,8 @@ def _shortened(docs: DataFrame, max_edits: int, min_near_length: int) -> DataFra
 
 
 def _has_content(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\v\f\r")) != ""
+    """The first character nearly always tells, which spares the slow trimming."""
+    return (F.ascii(line) > 32) | (F.btrim(line, F.lit(" \t\v\f\r")) != "")
 
 
 def _verdicts(docs: DataFrame, max_edits: int, min_near_length: int) -> DataFrame:
