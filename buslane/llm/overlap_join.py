@@ -20,8 +20,9 @@ from buslane.llm.tasks import flat
 
 OVERLAP = 2
 
-# Listing and shuffling a subset costs about as much as scanning this many entries of a list.
-_SUBSET_COST = 8
+# A subset is a row that is shuffled twice, which takes microseconds, and an entry of a list is an
+# array element that takes nanoseconds. One subset costs about as much as this many entries.
+_SUBSET_COST = 1000
 
 
 def cheapest_boundary(sizes: np.ndarray, sets: np.ndarray, scans: np.ndarray) -> int:
