@@ -1,75 +1,124 @@
-"""Thinning tracks for drawing, with the algorithm of Douglas and Peucker (1973)."""
+"""Thinning tracks for drawing, with the algorithm of Douglas and Peucker (1973).
+
+A segment is split at the point farthest from it until none is beyond the tolerance. Segments that
+fit a task are finished there. Longer ones are split by the same rule through an aggregation, so no
+point is ever kept because of where the work was divided.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import count
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buslane.analytics.reports import located, service_date, timed
 from buslane.functions.clock import from_epoch_seconds
 from buslane.functions.geo import METRES_PER_DEGREE
 from buslane.operators.ordered import KeyOrder
+from buslane.runtime import broadcast_if_small, materialize
+
+POINTS_PER_TASK = 100_000
 
-# A longer track is thinned in pieces whose ends are kept, which bounds a task's memory.
-MAX_PIECE_POINTS = 100_000
+# Of points that are about equally far, one midway in time is preferred by up to this share. A
+# zigzag is then halved, instead of losing one point per pass.
+_MIDWAY_BONUS = 0.02
 
-# On a zigzag the algorithm settles one point per pass. What is still open after many passes is cut
-# into stretches, which bounds the time at the price of one more point per stretch.
-_STALLED_AFTER_PASSES = 64
-_STALLED_STRETCH = 200
+_TRACK = ["id", "service_date"]
+_SEGMENT = [*_TRACK, "segment"]
 
 
 def simplify_tracks(
-    reports: DataFrame, tolerance_m: float = 50, max_piece_points: int = MAX_PIECE_POINTS
+    reports: DataFrame, tolerance_m: float = 50, points_per_task: int = POINTS_PER_TASK
 ) -> DataFrame:
     """The reports needed to draw each vehicle's daily track to within the tolerance."""
     track = timed(located(reports)).select("record_id", "id", service_date(), "t", "lat", "lon")
-    order = KeyOrder(track, ["id", "service_date"], ["t", "record_id"])
-    plane = {
-        "x": F.expr(f"{METRES_PER_DEGREE} * lon * cos(radians(first_lat))"),
-        "y": F.expr(f"{METRES_PER_DEGREE} * lat"),
-    }
-    projected = order.with_first(track, "first_lat", F.col("lat")).withColumns(plane)
-    points = order.in_pieces(projected, "opens", max_piece_points)
-    points = points.select(*track.columns, "x", "y", "opens")
-    kept = points.mapInArrow(_thinning(tolerance_m), points.schema)
+    order = KeyOrder(track, _TRACK, ["t", "record_id"])
+    points = order.with_first(track, "first_lat", F.col("lat")).selectExpr(
+        *track.columns,
+        f"{METRES_PER_DEGREE} * lon * cos(radians(first_lat)) AS x",
+        f"{METRES_PER_DEGREE} * lat AS y",
+        "false AS is_copy",
+    )
+    group = _TRACK
+    if order.heavy_keys:
+        points, group = _in_short_segments(points, tolerance_m, points_per_task), _SEGMENT
+    opens = F.row_number().over(Window.partitionBy(*group).orderBy("t", "record_id")) == 1
+    points = points.withColumn("opens", opens).sortWithinPartitions(*group, "t", "record_id")
+    kept = points.mapInArrow(_thinning(tolerance_m), points.schema).where("NOT is_copy")
     return kept.select(
         "record_id", "id", "service_date", from_epoch_seconds("t").alias("event_time"), "lat", "lon"
     )
 
 
+def _in_short_segments(points: DataFrame, tolerance_m: float, limit: int) -> DataFrame:
+    """Split until each ``segment`` fits a task. It begins with a copy of the last one's end."""
+    place, point = "struct(t, record_id)", "struct(t, record_id, x, y)"
+    ends = f"min({point}) AS a", f"max({point}) AS b", "count(*) AS size"
+    points, short = points.withColumn("segment", F.lit(-(2**63))), []
+    while True:
+        sized = points.groupBy(*_SEGMENT).agg(*map(F.expr, ends))
+        long = materialize(sized.where(f"size > {max(limit, 2)}"))
+        if long.isEmpty():
+            return reduce(DataFrame.unionByName, [points, *short])
+        long, columns = broadcast_if_small(long), points.columns
+        short.append(points.join(long, _SEGMENT, "left_anti"))
+        measured = points.join(long, _SEGMENT).selectExpr(
+            "*",
+            "b.x - a.x AS dx",
+            "b.y - a.y AS dy",
+            "((x - a.x) * dx + (y - a.y) * dy) / greatest(dx * dx + dy * dy, 1e-18) AS ahead",
+            "greatest(0D, least(ahead, 1D)) AS along",
+            "hypot(x - a.x - along * dx, y - a.y - along * dy) AS distance",
+            "(t - a.t) / greatest(b.t - a.t, 1) AS elapsed",
+            f"distance * (1 + {4 * _MIDWAY_BONUS}D * elapsed * (1 - elapsed)) AS claim",
+        )
+        beyond = measured.where(F.col("distance") > tolerance_m).groupBy(*_SEGMENT)
+        splits = materialize(beyond.agg(F.expr(f"min_by({place}, struct(-claim, {place})) AS far")))
+        sides = f"""CASE WHEN {place} = far THEN array(false, true)
+                         ELSE array(({place} > far) IS TRUE) END"""
+        moved = {
+            "segment": F.expr("if(onward, far.record_id, segment)"),
+            "is_copy": F.expr("is_copy OR onward AND record_id = far.record_id"),
+        }
+        points = materialize(
+            measured.join(broadcast_if_small(splits), _SEGMENT, "left")
+            .where("far IS NOT NULL OR record_id IN (a.record_id, b.record_id)")
+            .withColumn("onward", F.explode(F.expr(sides)))
+            .withColumns(moved)
+            .select(*columns)
+        )
+
+
 def _thinning(tolerance_m: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task function. It is a closure so that executors need not have this package."""
 
     def thin(points: pa.Table) -> list[pa.RecordBatch]:
-        """Thin many pieces at once: each pass splits every unfinished segment at its far point."""
+        """Thin many tracks at once: each pass splits every unfinished segment at its far point."""
         place = points["x"].to_numpy() + 1j * points["y"].to_numpy()
-        opens = points["opens"].to_numpy()
+        opens, times = points["opens"].to_numpy(), points["t"].to_numpy()
         keep = opens | np.append(opens[1:], True)
         undecided = np.flatnonzero(~keep)
-        for passes in count(1):
-            if passes == _STALLED_AFTER_PASSES:
-                keep[undecided[_STALLED_STRETCH::_STALLED_STRETCH]] = True
-            undecided = undecided[~keep[undecided]]
-            if not len(undecided):
-                break
+        while len(undecided := undecided[~keep[undecided]]):
             anchors = np.flatnonzero(keep)
             segment = np.searchsorted(anchors, undecided)
             start = place[anchors[segment - 1]]
             chord, offset = place[anchors[segment]] - start, place[undecided] - start
             along = (offset * chord.conj()).real / np.maximum(np.abs(chord) ** 2, 1e-18)
             distance = np.abs(offset - np.clip(along, 0, 1) * chord)
+            began, ended = times[anchors[segment - 1]], times[anchors[segment]]
+            elapsed = (times[undecided] - began) / np.maximum(ended - began, 1)
+            bonus = 1 + 4 * _MIDWAY_BONUS * elapsed * (1 - elapsed)
+            claim = np.where(distance > tolerance_m, distance * bonus, 0)
 
             is_first = np.diff(segment, prepend=-1) != 0
-            greatest = np.maximum.reduceat(distance, np.flatnonzero(is_first))
+            greatest = np.maximum.reduceat(claim, np.flatnonzero(is_first))
             greatest = greatest[np.cumsum(is_first) - 1]
-            too_far = greatest > tolerance_m
-            peaks = np.flatnonzero(too_far & (distance == greatest))
+            too_far = greatest > 0
+            peaks = np.flatnonzero(too_far & (claim == greatest))
             keep[undecided[peaks[np.diff(segment[peaks], prepend=-1) != 0]]] = True
             undecided = undecided[too_far]
         return points.filter(keep).to_batches()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buslane.analytics import trips
@@ -13,7 +13,10 @@ from buslane.functions.geo import CELL, METRES_PER_DEGREE
 from buslane.runtime import broadcast_if_small, materialize
 
 VERTEX_SPACING_M = 150
-MAX_VERTICES = 1000
+
+# A direction gets a line if it has this share of the trips of its route's busiest direction, and
+# likewise of the trips seen from end to end.
+MIN_TRIP_SHARE = 0.25
 
 # A trip shapes a line if its length is within this share of the line's usual length.
 LENGTH_TOLERANCE = 0.2
@@ -24,6 +27,10 @@ _JITTER_M = 25
 _LINE = ["routeid", "directionid"]
 _SPOT = [*CELL, "routeid", "way"]
 _SNAP_CELLS_PER_DEGREE = 800
+_AREAS_PER_DEGREE = 100
+
+# For a report without a line of its own, a segment that runs against its heading is this far off.
+_WRONG_WAY_M = 100
 
 # Where lat and lon lie relative to the middle of segment s, and their distance from the segment.
 _AHEAD_M = "((lat - s.lat) * s.ahead_per_lat + (lon - s.lon) * s.ahead_per_lon)"
@@ -36,9 +43,11 @@ def infer_shapes(reports: DataFrame) -> DataFrame:
 
     Trips are laid over one another by the share of their length that they have covered, and each
     vertex is the median position of the reports at one stage. Medians ignore detours and stray
-    fixes. Trips that were cut short are left out as long as the line has whole ones.
+    fixes. Trips that were cut short are left out as long as the line has whole ones. Spellings of
+    a direction that differ in case, quotes or spaces are one, and a rare direction gets no line.
     """
     progress = materialize(_trip_progress(reports))
+    route = Window.partitionBy("routeid")
     lengths = materialize(
         progress.where("closes")
         .groupBy(*_LINE)
@@ -46,10 +55,17 @@ def infer_shapes(reports: DataFrame) -> DataFrame:
             F.expr(
                 """coalesce(percentile_approx(if(whole, trip_m, NULL), 0.5),
                             percentile_approx(trip_m, 0.9)) AS usual_m"""
-            )
+            ),
+            F.count_if("whole").alias("whole"),
+            F.count("*").alias("trips"),
         )
+        .withColumn("most_trips", F.max("trips").over(route))
+        .where(f"trips >= {MIN_TRIP_SHARE} * most_trips")
+        .withColumn("most_whole", F.max("whole").over(route))
+        .where(f"whole >= {MIN_TRIP_SHARE} * most_whole")
+        .select(*_LINE, "usual_m")
     )
-    stages = f"least(ceil(usual_m / {VERTEX_SPACING_M}), {MAX_VERTICES - 1})"
+    stages = f"ceil(usual_m / {VERTEX_SPACING_M})"
     vertices = (
         progress.join(broadcast_if_small(lengths), _LINE)
         .where(f"NOT shaky AND abs(trip_m - usual_m) <= {LENGTH_TOLERANCE} * usual_m")
@@ -73,6 +89,10 @@ def infer_shapes(reports: DataFrame) -> DataFrame:
     )
 
 
+def _direction() -> Column:
+    return F.nullif(F.upper(F.regexp_replace("directionid", r"[\s\"']", "")), F.lit(""))
+
+
 def _with_corners(vertices: DataFrame) -> DataFrame:
     """Add the street corners that fall between two vertices and would otherwise be cut.
 
@@ -116,7 +136,7 @@ def _trip_progress(reports: DataFrame) -> DataFrame:
 
     A report is ``shaky`` if a position jump leads to it or away from it.
     """
-    rows = trips.directed(located(reports))
+    rows = trips.directed(located(reports).withColumn("directionid", _direction()))
     order = vehicle_order(rows)
     jumps = {
         f"jump_{side}": F.coalesce(implied_kph(side) > TOP_SPEED_KPH, F.lit(False))
@@ -146,36 +166,40 @@ def _trip_progress(reports: DataFrame) -> DataFrame:
 def place_on_shapes(reports: DataFrame, shapes: DataFrame) -> DataFrame:
     """Snap each located report to the nearest point of its line.
 
-    A report whose direction has no line takes its route's main line, and gets nulls if the route
-    has none. The segments that can be nearest are worked out once per line and small map cell, so
-    a report is measured against a handful of them.
+    A report whose direction has no line takes the line of its route that best fits its position
+    and heading, and gets nulls if the route has none. The segments that can be nearest are worked
+    out once per line and small map cell, so a report is measured against a handful of them.
     """
     segments = materialize(_segments(shapes))
     # Wrapped in a struct, a null direction joins like any other.
-    rows = in_cells(reports, _SNAP_CELLS_PER_DEGREE).withColumn("way", F.struct("directionid"))
-    spots = _with_line(rows.select(*_SPOT).distinct(), segments)
+    way = F.struct(_direction().alias("directionid"))
+    rows = in_cells(reports, _SNAP_CELLS_PER_DEGREE).withColumn("way", way)
+    spots = materialize(_with_lines(rows.select(*_SPOT).distinct(), segments))
     width = len(segments.schema["s"].dataType)
     lookup = broadcast_if_small(segments, segments.count() * width)
     candidates = materialize(_candidates(spots, lookup))
     values = candidates.agg(F.sum(len(_SPOT) + width * F.size("segments"))).first()[0] or 0
+    against = """NOT way.directionid <=> s.line AND heading BETWEEN 0 AND 359 AND
+        s.north * cos(radians(heading)) + s.east * cos(radians(lat)) * sin(radians(heading)) < 0"""
+    misfit = f"{_OFFSET_M} + if({against}, {_WRONG_WAY_M}, 0)"
     return (
         rows.join(broadcast_if_small(candidates, values), _SPOT, "left")
-        .withColumn("offsets", F.expr(f"transform(segments, s -> {_OFFSET_M})"))
-        .withColumn("offset_m", F.array_min("offsets"))
-        .withColumn("s", F.expr("element_at(segments, int(array_position(offsets, offset_m)))"))
+        .withColumn("misfits", F.expr(f"transform(segments, s -> {misfit})"))
+        .withColumn("best", F.expr("int(array_position(misfits, array_min(misfits)))"))
+        .withColumn("s", F.expr("element_at(segments, best)"))
         .withColumn("share", F.expr(f"greatest(-0.5D, least({_AHEAD_M} / s.flat_m, 0.5D))"))
         .selectExpr(
             "record_id",
             "id",
             *_LINE,
             "event_time",
-            "line AS shape_directionid",
+            "s.line AS shape_directionid",
             "s.vertex_no AS segment_no",
             "s.lat + share * s.north AS shape_lat",
             "s.lon + share * s.east AS shape_lon",
             "s.along_m + (share + 0.5D) * s.length_m AS along_m",
             "s.shape_m",
-            "offset_m",
+            f"{_OFFSET_M} AS offset_m",
         )
     )
 
@@ -186,7 +210,6 @@ def _segments(shapes: DataFrame) -> DataFrame:
     context = {
         "next": F.lead(F.struct("lat", "lon", "along_m")).over(line.orderBy("vertex_no")),
         "shape_m": F.max("along_m").over(line),
-        "line_reports": F.sum("reports").over(line),
     }
     flat = shapes.withColumns(context).selectExpr(
         "*",
@@ -199,9 +222,9 @@ def _segments(shapes: DataFrame) -> DataFrame:
     return flat.where("flat_m > 0").selectExpr(
         "routeid",
         "directionid AS line",
-        "line_reports",
+        f"max(flat_m) OVER (PARTITION BY {', '.join(_LINE)}) AS longest_m",
         """struct(vertex_no, lat + north / 2 AS lat, lon + east / 2 AS lon, north, east, flat_m,
-                  along_m, next.along_m - along_m AS length_m, shape_m,
+                  directionid AS line, along_m, next.along_m - along_m AS length_m, shape_m,
                   north * lat_m * lat_m / flat_m AS ahead_per_lat,
                   east * lon_m * lon_m / flat_m AS ahead_per_lon,
                   east * lon_m * lat_m / flat_m AS aside_per_lat,
@@ -209,29 +232,40 @@ def _segments(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _with_line(spots: DataFrame, segments: DataFrame) -> DataFrame:
-    own = segments.selectExpr("routeid", "struct(line AS directionid) AS way", "line").distinct()
-    main = segments.groupBy("routeid").agg(F.expr("max(struct(line_reports, line)).line AS main"))
-    lined = spots.join(own, ["routeid", "way"], "left").join(main, "routeid")
-    return lined.selectExpr(*_SPOT, "coalesce(line, main) AS line")
+def _with_lines(spots: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each spot with its own ``line``, or else once with each line of its route."""
+    routes = segments.groupBy("routeid").agg(F.collect_set("line").alias("lines"))
+    lines = "if(array_contains(lines, way.directionid), array(way.directionid), lines)"
+    return spots.join(routes, "routeid").selectExpr(*_SPOT, f"explode({lines}) AS line")
 
 
 def _candidates(spots: DataFrame, segments: DataFrame) -> DataFrame:
-    """Per spot, the segments no further from its centre than the nearest one plus its diagonal."""
+    """Per spot, the segments no further from its centre than a line's nearest plus its diagonal.
+
+    A spot meets the segments whose middle lies in its own map area or the next. Only a stray spot,
+    for which a nearer one might lie outside those, is measured against the whole line.
+    """
     centred = spots.selectExpr(
         "*",
         f"(cell_y + 0.5D) / {_SNAP_CELLS_PER_DEGREE} AS lat",
         f"(cell_x + 0.5D) / {_SNAP_CELLS_PER_DEGREE} AS lon",
     )
-    nearest = (
-        centred.join(segments, ["routeid", "line"])
-        .groupBy(*centred.columns)
-        .agg(F.expr(f"min({_OFFSET_M}) AS least_m"))
-    )
     diagonal_m = 2**0.5 * METRES_PER_DEGREE / _SNAP_CELLS_PER_DEGREE
-    return (
-        nearest.join(segments, ["routeid", "line"])
-        .where(f"{_OFFSET_M} <= least_m + {diagonal_m}D")
-        .groupBy(*_SPOT, "line")
-        .agg(F.sort_array(F.collect_list("s")).alias("segments"))
-    )
+    line, spot = ["routeid", "line"], [*_SPOT, "line"]
+
+    def area(place: str, north: int = 0, east: int = 0) -> Column:
+        y, x = (f"floor({place}{axis} * {_AREAS_PER_DEGREE})" for axis in ("lat", "lon"))
+        return geo.cell_number(f"{y} + {north}", f"{x} + {east}")
+
+    def nearest(met: DataFrame) -> DataFrame:
+        reach = F.min(F.expr(_OFFSET_M)).over(Window.partitionBy(*spot)) + diagonal_m
+        return met.withColumn("reach_m", reach).where(f"{_OFFSET_M} <= reach_m")
+
+    around = F.array(*(area("s.", north, east) for north in (-1, 0, 1) for east in (-1, 0, 1)))
+    filed = segments.withColumn("area", F.explode(around))
+    side_m = f"{METRES_PER_DEGREE / _AREAS_PER_DEGREE}D * cos(radians(lat))"
+    local = nearest(centred.withColumn("area", area("")).join(filed, [*line, "area"]))
+    settled = materialize(local.where(f"reach_m + longest_m / 2 < {side_m}").select(*spot, "s"))
+    strays = nearest(centred.join(settled, spot, "left_anti").join(segments, line))
+    both = settled.unionByName(strays.select(*spot, "s"))
+    return both.groupBy(*_SPOT).agg(F.sort_array(F.collect_list("s")).alias("segments"))

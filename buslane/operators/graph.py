@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -156,29 +155,38 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its least ``cost`` and the least ``origin`` at that cost.
 
     origins has node and region; edges has node, region, target, target_region and a positive cost,
-    all bigint. The caller draws regions small enough for one task, such as map tiles. A pass runs
-    Dijkstra's search inside each region that has news and hands what leaves it to the next pass,
-    so the passes number the regions on a path and not its edges. Listing an edge under nearby
-    regions too saves passes where a path weaves along a border.
+    all bigint. The caller draws regions small enough for one task, such as map tiles. A pass
+    relaxes whole frontiers inside each region that has news and hands what leaves it to the next
+    pass, so the passes number the regions on a path and not its edges. Listing an edge under
+    nearby regions too saves passes where a path weaves along a border.
     """
 
     def search(rows: pa.Table) -> pa.Table:
-        leaving, queue, reached = defaultdict(list), [], {}
-        region = rows["region"][0].as_py()
-        for row in rows.to_pylist():
-            if row["target"] is None:
-                heapq.heappush(queue, (row["cost"], row["origin"], row["node"], region))
-            else:
-                leaving[row["node"]].append((row["cost"], row["target"], row["target_region"]))
-        while queue:
-            cost, origin, node, home = heapq.heappop(queue)
-            if node not in reached:
-                reached[node] = dict(
-                    node=node, region=home, cost=cost, origin=origin, pending=home != region
-                )
-                for step, target, target_region in leaving[node]:
-                    heapq.heappush(queue, (cost + step, origin, target, target_region))
-        return pa.Table.from_pylist(list(reached.values()))
+        region, is_seed = rows["region"][0].as_py(), rows["target"].is_null()
+        seeds, links = rows.filter(is_seed), rows.filter(rows["target"].is_valid()).sort_by("node")
+        ends = [part.to_numpy() for part in (seeds["node"], links["node"], links["target"])]
+        nodes = np.unique(np.concatenate(ends))
+        offered, sources, targets = (np.searchsorted(nodes, part) for part in ends)
+        first_link = np.searchsorted(sources, np.arange(len(nodes) + 1))
+        steps, homes = links["cost"].to_numpy(), np.full(len(nodes), region)
+        homes[targets] = links["target_region"].to_numpy()
+
+        unreached = np.iinfo(np.int64).max
+        costs, origins = np.full((2, len(nodes)), unreached)
+        cost, origin = seeds["cost"].to_numpy(), seeds["origin"].to_numpy()
+        while len(offered):
+            ranked = np.lexsort((origin, cost, offered))
+            node, firsts = np.unique(offered[ranked], return_index=True)
+            cost, origin = cost[ranked[firsts]], origin[ranked[firsts]]
+            better = (cost < costs[node]) | (cost == costs[node]) & (origin < origins[node])
+            node = node[better]
+            costs[node], origins[node] = cost[better], origin[better]
+            fan = first_link[node + 1] - first_link[node]
+            out = np.repeat(first_link[node + 1] - fan.cumsum(), fan) + np.arange(fan.sum())
+            offered, origin = targets[out], origins[sources[out]]
+            cost = costs[sources[out]] + steps[out]
+        found = {"node": nodes, "region": homes, "cost": costs, "origin": origins}
+        return pa.table({**found, "pending": homes != region}).filter(costs < unreached)
 
     edges = materialize(edges)
     best = materialize(

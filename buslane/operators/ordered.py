@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from buslane.functions.arrays import with_insertion_point
-from buslane.runtime import local_frame
+from buslane.runtime import local_frame, materialize
 
 # A key with fewer rows than this is never worth cutting.
 HEAVY_KEY_ROWS_SETTING = "spark.buslane.heavyKeyRows"
@@ -114,15 +114,6 @@ class KeyOrder:
         )
         return self._apply(rows, {name: step})
 
-    def in_pieces(self, rows: DataFrame, name: str, max_rows: int) -> DataFrame:
-        """Lay rows out as consecutive pieces of a key, in order, and flag the first of each.
-
-        A piece lies whole in one partition and has at most ``max_rows`` rows.
-        """
-        opens_piece = (F.row_number().over(self._rows()) - 1) % max_rows == 0
-        flagged = self._shuffled(rows).withColumn(name, opens_piece)
-        return flagged.sortWithinPartitions(*self._group, *self._order)
-
     def _rows(self, backwards: bool = False) -> WindowSpec:
         direction = F.desc if backwards else F.asc
         return Window.partitionBy(*self._group).orderBy(*map(direction, self._order))
@@ -140,13 +131,13 @@ class KeyOrder:
 
     def _apply(self, rows: DataFrame, steps: dict[str, _Step]) -> DataFrame:
         within = {name: step.within for name, step in steps.items()}
-        windowed = self._shuffled(rows).withColumns(within)
         if not self._cuts:
-            return windowed
+            return rows.withColumns(within)
+        # Both branches below need the rows. Unless stored, each step would double the plan.
+        sliced = materialize(self._sliced(rows))
         carry = {name: f"_carry_{name}" for name in steps}
         per_slice = (
-            self._sliced(rows)
-            .where(self._heavy)
+            sliced.where(self._heavy)
             .groupBy(*self._group)
             .agg(*[step.summary.alias(carry[name]) for name, step in steps.items()])
             .withColumns({carry[name]: step.across(carry[name]) for name, step in steps.items()})
@@ -154,16 +145,11 @@ class KeyOrder:
         whole = {
             name: step.combine(F.col(name), F.col(carry[name])) for name, step in steps.items()
         }
-        joined = windowed.join(F.broadcast(per_slice), self._group, "left")
+        joined = sliced.withColumns(within).join(F.broadcast(per_slice), self._group, "left")
         return joined.withColumns(whole).drop(*carry.values())
 
-    def _shuffled(self, rows: DataFrame) -> DataFrame:
-        """Send slices to their tasks. Unasked, Spark would leave rows partitioned by key as is."""
-        sliced = self._sliced(rows)
-        return rows if sliced is rows else sliced.repartition(*self._group)
-
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Number the slices of heavy keys. The column stays, so later steps reuse the shuffle."""
+        """Number the slices of heavy keys. The column stays, so later steps need not search again."""
         if not self._cuts or self._slice in rows.columns:
             return rows
         place = f"struct({', '.join(self._order)})"

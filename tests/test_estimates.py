@@ -142,7 +142,22 @@ def test_a_track_that_is_thinned_in_pieces_keeps_the_tolerance(spark):
         lat, lon = lat + random.gauss(0, 0.0003), lon + random.gauss(0, 0.0003)
         rows.append(report(number, number // 2, lat=lat, lon=lon))
     reports = frame(spark, "bus_status", rows)
-    assert check_thinning(reports, simplify_tracks(reports, max_piece_points=200)) < 1.15
+    in_pieces = simplify_tracks(reports, points_per_task=700)
+    assert check_thinning(reports, in_pieces) == pytest.approx(1, abs=0.05)
+    assert rows_of(in_pieces) == rows_of(simplify_tracks(reports))
+
+
+@pytest.mark.parametrize("partitions", [2, 16])
+def test_a_long_straight_track_keeps_only_its_ends(spark, partitions):
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    track = spark.range(250_000).selectExpr(
+        "id AS record_id",
+        "1L AS id",
+        "TIMESTAMP_NTZ '2024-03-10' + make_dt_interval(0, 0, 0, record_id DIV 3) AS event_time",
+        "40 + record_id / 1e6 AS lat",
+        "-44D AS lon",
+    )
+    assert rows_of(simplify_tracks(track).select("record_id")) == [(0,), (249_999,)]
 
 
 def test_a_long_zigzag_is_kept_whole(spark):

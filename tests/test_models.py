@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from random import Random
 
 import numpy as np
@@ -145,6 +146,15 @@ def test_a_line_is_recovered_from_noisy_trips_and_reports_are_placed_on_it(spark
     assert by_record[-2].along_m is None
 
 
+def test_the_samples_lines_are_few_and_of_like_length_and_hold_its_reports(spark, sample_dir):
+    placed = learning.route_shape_inference(spark, sample_dir).where("shape_m IS NOT NULL").cache()
+    lines = rows_of(placed.select("routeid", "shape_directionid", "shape_m").distinct())
+    for route, direction, length in lines:
+        assert re.fullmatch(rf"{route}_[01]_{route}[A-Z]?", direction)
+        assert length < 2 * min(other for same, _, other in lines if same == route)
+    assert placed.where("offset_m <= 50").count() >= 0.95 * placed.count()
+
+
 def test_vehicles_follow_the_square_root_rule_within_each_network(spark):
     routes = [
         (1, 1, 6, 100, 3600.0),
