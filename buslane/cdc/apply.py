@@ -102,6 +102,20 @@ def catch_up(table: LakeTable, changes: DataFrame, writer: str = "catch-up") ->
             table.upsert_precombined(batches.read(number), BatchId(writer, number))
 
 
+def adopt_field(table: LakeTable, name: str, kind: str, archived: DataFrame) -> Commit | None:
+    """Give the table a column for a new source field, and fill it in from archived messages.
+
+    A stored row takes the value of the very message that it came from. The backfill is one commit,
+    which rewrites only files with rows that gain a value. A load started afterwards stores it too.
+    """
+    table.add_column(name, kind)
+    origin = [*table.spec.key, "msg_partition", "msg_offset"]
+    carried = envelope.upserts_among(envelope.decode(archived, new_fields={name: kind}))
+    values = materialize(carried.where(F.col(name).isNotNull()).select(*origin, name).distinct())
+    lacking = table.read_around(values).where(F.col(name).isNull()).drop(name)
+    return table.upsert(lacking.join(values, origin))
+
+
 def expected_lake(snapshot: DataFrame, upserts: DataFrame) -> DataFrame:
     """What a report table holds after a snapshot and all batches, computed in one pass."""
     stored = as_table_rows(snapshot, REPORT_TABLE)

@@ -63,8 +63,8 @@ def compact_by_key(messages: DataFrame) -> DataFrame:
         F.max("msg_offset").alias("msg_offset"),
         (F.count_distinct("msg_offset") - 1).alias("superseded"),
     )
-    once = keep_greatest(keyed.where("msg_value IS NOT NULL"), place, [])
-    return once.join(last.drop("msg_key"), place).select(*messages.columns, "superseded")
+    survivors = keyed.where("msg_value IS NOT NULL").join(last.drop("msg_key"), place)
+    return keep_greatest(survivors, place, []).select(*messages.columns, "superseded")
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:

@@ -60,14 +60,15 @@ def repair(dead_letters: DataFrame) -> DataFrame:
     )
     # Members are read twice: as text, which keeps their spelling, and as variants for their type.
     for name, member_type in (("spelled", "string"), ("typed", "variant")):
-        payload = f"payload struct<op string, after map<string, {member_type}>>"
+        payload = f"payload struct<op string, ts_ms bigint, after map<string, {member_type}>>"
         parsed = json_text.parse(wrapped, payload)["payload"]
         objects = with_computed_once(objects, name, parsed)
 
     members = F.concat_ws(",", *map(_mended_member, REPORT_FIELDS))
+    layout = '{"payload":{"op":"%s","ts_ms":%s,"after":{%s}}}'
     mended = F.when(
         F.expr("spelled.op IN ('c', 'r', 'u')"),
-        F.format_string('{"payload":{"op":"%s","after":{%s}}}', "spelled.op", members),
+        F.format_string(layout, "spelled.op", "spelled.ts_ms", members),
     )
     named = objects.withColumns({f"name_of_{f.column}": _member_name(f) for f in REPORT_FIELDS})
     retried = with_computed_once(named, "mended", mended)

@@ -8,6 +8,8 @@ tombstone, which follows a delete so that a compacting broker can forget the key
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,15 +74,19 @@ def _encode_image(image: str) -> Column:
     return F.when(F.col(image).isNotNull(), F.struct(*members))
 
 
-def decode(messages: DataFrame, text: Column | None = None) -> DataFrame:
+def decode(
+    messages: DataFrame, text: Column | None = None, new_fields: Mapping[str, str] | None = None
+) -> DataFrame:
     """Add op, ts_ms, the before and after images, and the message's ``kind``. Nothing is dropped.
 
     A field that is absent or mistyped is null, and so is everything in a value that is not UTF-8
     JSON. An upsert needs its key, route and time and no mistyped field in its after image; a
     delete needs the key in its before image. ``text`` replaces msg_value as what is parsed.
+    ``new_fields`` gives the types of more members of the after image; they never reject a message.
     """
     text = json_text.utf8_text("msg_value") if text is None else text
-    payload = f"before struct<{_ROW}>, after struct<{_ROW}>, op string, ts_ms bigint"
+    after = ", ".join([_ROW, *map(" ".join, (new_fields or {}).items())])
+    payload = f"before struct<{_ROW}>, after struct<{after}>, op string, ts_ms bigint"
     parsed = json_text.with_document(
         messages.withColumn("valueless", F.col("msg_value").isNull()),
         text,
@@ -104,7 +110,9 @@ def after_images(messages: DataFrame) -> DataFrame:
 
 def upserts_among(decoded: DataFrame) -> DataFrame:
     """The flat rows of decoded upserts, with their op, commit time and place in the stream."""
-    return decoded.where(F.col("kind") == UPSERT).selectExpr(*AFTER_FIELDS, "op", "ts_ms", *ARRIVAL)
+    new_fields = decoded.schema["after"].dataType.names[len(AFTER_FIELDS) :]
+    fields = [*AFTER_FIELDS, *(f"after.{name}" for name in new_fields)]
+    return decoded.where(F.col("kind") == UPSERT).selectExpr(*fields, "op", "ts_ms", *ARRIVAL)
 
 
 def upserts(messages: DataFrame) -> DataFrame:

@@ -32,8 +32,18 @@ _BEFORE_THE_LOG = -(2**63)
 
 def table_as_of(snapshot: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
     """The table after all changes committed at or before a UTC moment."""
+    return table_after(snapshot, changes.where(F.col("committed_at") <= utc_time(moment)))
+
+
+def position_at(changes: DataFrame, moment: datetime) -> int:
+    """The place in the log of the last change committed by a UTC moment, or one before all."""
     due = changes.where(F.col("committed_at") <= utc_time(moment))
-    images = due.select("record_id", "log_pos", "after_row")
+    return due.agg(F.coalesce(F.max("log_pos"), F.lit(_BEFORE_THE_LOG))).first()[0]
+
+
+def table_after(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """The table after all the given changes."""
+    images = changes.select("record_id", "log_pos", "after_row")
     last = keep_greatest(images, ["record_id"], ["log_pos"])
     changed = last.where("after_row IS NOT NULL").select("record_id", "after_row.*")
     return snapshot.join(last, "record_id", "left_anti").unionByName(changed)

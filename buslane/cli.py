@@ -44,10 +44,6 @@ def follow_topic(spark: SparkSession, settings: Settings, options: Options) -> S
 def keep_live_table(spark: SparkSession, settings: Settings, options: Options) -> StreamJob:
     """Keep one of the live tables current from the change topic."""
     build, spec = LIVE_TABLES[options.name]
-    if options.lateness:
-        if "lateness" not in inspect.signature(build).parameters:
-            raise SettingsError(f"{options.name} takes no lateness")
-        build = partial(build, lateness=options.lateness)
     if options.name == "slowdowns":
         history = envelope.to_source_types(apply.read_reports(_lake(spark, settings)))
         build = partial(build, history=history)
@@ -71,7 +67,12 @@ def take_in_polls(spark: SparkSession, settings: Settings, options: Options) ->
 def publish_snapshot(spark: SparkSession, settings: Settings, options: Options) -> None:
     """Publish every row of the source table as a snapshot event."""
     source = _source_table(spark, settings).read()
-    settings.broker.publish(capture.snapshot_messages(source, settings.server))
+    if not options.checkpoint:
+        settings.broker.publish(capture.snapshot_messages(source, settings.server))
+    elif options.log_position is None:
+        raise SettingsError("--checkpoint needs --log-position")
+    else:
+        upstream.snapshot_once(source, options.log_position, settings, options.checkpoint)
 
 
 def publish_changes(spark: SparkSession, settings: Settings, options: Options) -> StreamJob | None:
@@ -89,6 +90,18 @@ def bootstrap_lake(spark: SparkSession, settings: Settings, options: Options) ->
     apply.bootstrap(table, _source_table(spark, settings).read())
 
 
+def refresh_dashboard(spark: SparkSession, settings: Settings, options: Options) -> None:
+    """Write the route summary, the latest positions and the speeds over time from the lake."""
+    serving.refresh_dashboard(_lake(spark, settings), options.folder)
+
+
+def add_field(spark: SparkSession, settings: Settings, options: Options) -> None:
+    """Give the lake a column for a new source field and backfill it. Stop the load meanwhile."""
+    messages = spark.read.schema(schemas.MESSAGE_SCHEMA).parquet(options.messages)
+    own = messages.where(messages.topic == settings.subscription.topic)
+    apply.adopt_field(_lake(spark, settings), options.field, options.type, own)
+
+
 def compact_lake(spark: SparkSession, settings: Settings, options: Options) -> DataFrame:
     """Merge the lake table's small files."""
     table = _lake(spark, settings)
@@ -155,7 +168,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     polls = add("intake", take_in_polls, landing, stream)
     polls.add_argument("--raw", action="store_true", help="read one saved answer per file instead")
-    add("snapshot", publish_snapshot)
+    snapshot = add("snapshot", publish_snapshot)
+    snapshot.add_argument("--checkpoint", help="that of the capture job which is to take over")
+    snapshot.add_argument("--log-position", type=int, help="the last change that the table holds")
     add("capture", publish_changes, landing, stream)
     add("bootstrap", bootstrap_lake)
     add("stream", follow_topic, stream)
@@ -163,7 +178,11 @@ def build_parser() -> argparse.ArgumentParser:
     table.add_argument("name", choices=LIVE_TABLES)
     table.add_argument("table", help="where the table is kept")
     table.add_argument("--checkpoint", required=True, help="where progress and state are kept")
-    table.add_argument("--lateness", help="bound the state by dropping later reports, as '2 days'")
+    add("dashboard", refresh_dashboard).add_argument("folder", help="a new folder for the tables")
+    field = add("add-field", add_field)
+    field.add_argument("field", help="its name in the change messages")
+    field.add_argument("type", help="its Spark SQL type, such as int")
+    field.add_argument("messages", help="a Parquet folder with the topic's earlier messages")
     add("compact", compact_lake, result)
     add("clean", clean_lake, result).add_argument("--retain", type=int, default=2)
     add("undo", undo_commit)

@@ -28,11 +28,13 @@ _SPELLING = {
 def polls_from_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Polls from a folder into which a poller saves each successful answer as its own file.
 
-    The file's path identifies the poll and its modification time dates it.
+    The file's modification time dates the poll. Its id is that second followed by a hash of the
+    path, so that ids rise with time and a new poll is looked up among the latest ones only.
     """
     files = (spark.readStream if streaming else spark.read).text(path, wholetext=True)
+    second = F.shiftleft(F.unix_seconds("_metadata.file_modification_time"), 31)
     return files.select(
-        F.xxhash64("_metadata.file_path").alias("poll_id"),
+        (second + F.pmod(F.xxhash64("_metadata.file_path"), F.lit(1 << 31))).alias("poll_id"),
         from_epoch_millis(F.unix_millis("_metadata.file_modification_time")).alias("polled_at"),
         F.lit(path).alias("url"),
         F.lit(HTTP_OK).alias("http_status"),

@@ -32,10 +32,14 @@ def with_document(
 
     The document is null unless the whole text is one valid JSON value. Spark's reader stops at the
     end of the first value, so the text is parsed inside a frame whose closing member is only
-    reached when nothing trails. Texts with a fault, which are rare, get a second look to tell a
+    reached when nothing trails. A text with a square bracket could close that frame itself, so it
+    must also fit one of braces. Texts with a fault, which are rare, get a second look to tell a
     mistyped member from broken syntax. With a ``checked_type``, only its members must fit.
     """
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    rows, text = with_computed_once(rows, "_text", text), F.col("_text")
+    in_braces = parse(F.concat(F.lit('{"item":'), text, F.lit(',"closed":true}')), "closed boolean")
+    contained = F.when(text.contains("]"), in_braces["closed"]).otherwise(True)
+    framed = F.when(contained, F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')))
     single = F.expr("coalesce(_frame.closed AND size(_frame.items) = 1, false)")
     faulty = F.col(f"_frame.{_FAULT}")
     valid = F.when(faulty.isNull(), True).otherwise(F.try_parse_json(faulty).isNotNull())
@@ -45,7 +49,7 @@ def with_document(
         "well_typed": single & fitting,
     }
     parsed = with_computed_once(rows, "_frame", _parse_frame(framed, json_type))
-    return parsed.withColumns(outcome).drop("_frame")
+    return parsed.withColumns(outcome).drop("_text", "_frame")
 
 
 def _parse_frame(framed: Column, json_type: str) -> Column:

@@ -1,4 +1,4 @@
-"""One commit in the making: which files it replaces, what it writes, and publishing it."""
+"""One commit in the making: which files it replaces, and writing the files that follow them."""
 
 from __future__ import annotations
 
@@ -9,61 +9,63 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buslane.lake import file_choice
-from buslane.lake.commits import BatchId, Commit, CommitLog, DataFile, PartitionFigures
+from buslane.lake.commits import BatchId, Commit, PartitionFigures
 from buslane.lake.data_files import CREATED, WRITTEN, DataFiles
-from buslane.lake.file_choice import Extent, per_partition
+from buslane.lake.listings import DataFile, Listings, fetch, has_path_in, in_few_tasks, is_among
 from buslane.runtime import broadcast_if_small
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 class Change:
-    """Builds on the commit that is current when it is made, and fails if another gets in first."""
+    """Builds on one commit. Its own can only be published while that one is still current."""
 
     def __init__(
-        self, log: CommitLog, data: DataFiles, operation: str, batch: BatchId | None = None
+        self, base: Commit, data: DataFiles, lists: Listings, operation: str, batch: BatchId | None
     ) -> None:
-        self._log = log
+        self._base = base
         self._data = data
+        self._lists = lists
         self._spec = data.spec
         self._operation = operation
         self._batch = batch
-        self._extents: list[Extent] = []
-        self.version = log.latest_version() + 1
-        self.files = log.files()
+        self._version = base.version + 1
+        self._incoming: Counter = Counter()
+        self._offered: Counter = Counter()
         self.replaced: list[DataFile] = []
 
     def expect(self, rows: DataFrame, offered: str = "1") -> bool:
-        """Note in which partitions and ranges incoming rows fall; false if there are none."""
-        self._extents = self._data.extents(rows, self.files, offered)
-        return bool(self._extents)
+        """Count the incoming rows of each partition; false if there are none."""
+        counted = rows.groupBy(self._data.partition).agg(F.count("*"), F.expr(f"sum({offered})"))
+        for partition, incoming, offers in counted.collect():
+            self._incoming[partition], self._offered[partition] = incoming, offers
+        return bool(self._incoming)
 
     def replace_files_holding(self, keys: DataFrame) -> None:
-        """Pick the files by their ranges. Where those leave much in doubt, key columns are read."""
-        local = self._spec.keys_are_local
-        near = file_choice.overlapping(self.files, self._extents, local)
-        ends = file_choice.end_points(self._extents) if local else []
-        likely = file_choice.overlapping(near, ends, local)
-        doubtful = sorted(set(near) - set(likely))
+        """Pick files by their ranges, and small ones. Where much is in doubt, keys are read."""
+        if not self._base.files:
+            return
+        keys = in_few_tasks(keys, self._incoming.total())
+        reached = self._lists.with_reach(self._base, keys)
+        doubtful = []
+        for *file, near, sure in self._lists.near_or_small(reached, keys).collect():
+            (doubtful if near and not sure else self.replaced).append(DataFile(*file))
         if sum(file.rows for file in doubtful) > self._spec.rows_per_file:
-            hits = self.match(self._data.scan(doubtful), keys, "left_semi")
-            paths = self._data.paths_of(hits)
+            paths = self._data.paths_of(self.match(self._data.scan(doubtful), keys, "left_semi"))
             doubtful = [file for file in doubtful if file.path in paths]
-        self.replaced = likely + doubtful
+        self.replaced += doubtful
+
+    def absorb_small_files(self, rows: DataFrame) -> None:
+        entries = self._lists.of(self._base).withColumn("near", F.lit(False))
+        rows = in_few_tasks(rows, self._incoming.total())
+        self.replaced = fetch(self._lists.near_or_small(entries, rows))
 
     def match(self, stored: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
         """A semi or anti join with the expected rows on the key, in which null equals null."""
         key = self._spec.key
         keys = incoming.selectExpr(*[f"{name} AS _key_{name}" for name in key])
-        values = len(key) * sum(extent.rows for extent in self._extents)
         same = F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in key))
-        return stored.join(broadcast_if_small(keys, values), same, how)
-
-    def absorb_small_files(self) -> None:
-        others = sorted(set(self.files) - set(self.replaced))
-        limit = self._spec.rows_per_file
-        self.replaced += file_choice.worth_absorbing(others, self._sizes(), limit)
+        return stored.join(broadcast_if_small(keys, len(key) * self._incoming.total()), same, how)
 
     def stored_rows(self) -> DataFrame:
         """The rows of the replaced files. Those that are not written again are gone."""
@@ -71,29 +73,41 @@ class Change:
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Mark rows as first written by this commit."""
-        marks = [f"{self.version}L AS {name}" for name in (CREATED, WRITTEN)]
+        marks = [f"{self._version}L AS {name}" for name in (CREATED, WRITTEN)]
         return rows.selectExpr(*self._data.columns, *marks)
 
     def distribute(self, rows: DataFrame, then: Transform = lambda rows: rows) -> DataFrame:
         """Shuffle rows for writing. ``then`` can group by a local key without another shuffle."""
-        return reduce(DataFrame.unionByName, map(then, self._data.distribute(rows, self._sizes())))
-
-    def publish(self, distributed: DataFrame) -> Commit | None:
-        """Write the rows and make them current, unless that would change nothing."""
-        written = self._data.write(distributed, self.version)
-        if not written and not self.replaced:
-            return None
-        added = [new.file for new in written]
-        inserted, updated = per_partition(written, "inserted"), per_partition(written, "updated")
-        offered = per_partition(self._extents, "offered") if self._extents else inserted
-        sizes = per_partition([*self.files, *added]) - per_partition(self.replaced)
-        figures = [
-            PartitionFigures(value, offered[value], inserted[value], updated[value], sizes[value])
-            for value in per_partition([*added, *self.replaced])
-        ]
-        return self._log.publish(
-            self.version, self._operation, added, self.replaced, figures, self._batch
+        sizes = self._incoming.copy()
+        for file in self.replaced:
+            sizes[file.partition] += file.rows
+        return reduce(DataFrame.unionByName, map(then, self._data.distribute(rows, sizes)))
+
+    def write(self, distributed: DataFrame) -> Commit | None:
+        """Write the rows and the new file list. There is no commit if nothing would change."""
+        base, version = self._base, self._version
+        entries = self._data.write(distributed, version)
+        if len(self.replaced) < base.files:
+            gone = has_path_in([file.path for file in self.replaced])
+            entries = entries.unionByName(self._lists.read(base.listing).where(~gone))
+        listing = self._lists.write(entries, base.files)
+
+        figures = {file.partition: PartitionFigures(file.partition) for file in self.replaced}
+        of_new = [f"sum(if(added_in = {version}, {n}, 0)) AS {n}" for n in ("inserted", "updated")]
+        totals = ["sum(rows)", f"count_if(added_in = {version}) AS added", "min(low)", "max(high)"]
+        filled = self._incoming.keys() if self._operation in ("append", "upsert") else set()
+        touched = (
+            in_few_tasks(self._lists.read(listing), base.files)
+            .groupBy("partition")
+            .agg(*map(F.expr, [*of_new, *totals]))
+            .where((F.col("added") > 0) | is_among("partition", figures.keys() - filled))
         )
-
-    def _sizes(self) -> Counter:
-        return per_partition([*self._extents, *self.replaced])
+        files, bounds = base.files - len(self.replaced), base.bounds
+        for partition, inserted, updated, rows, added, low, high in touched.collect():
+            offered = self._offered[partition] if self._offered else inserted
+            figures[partition] = PartitionFigures(partition, offered, inserted, updated, rows)
+            files, bounds = files + added, [min([low, *bounds]), max([high, *bounds])]
+        if not figures:
+            return None
+        state = {"listing": listing, "files": files, "bounds": bounds}
+        return base.then(self._operation, self._batch, figures=list(figures.values()), **state)

@@ -7,16 +7,15 @@ changed in place, so readers of an earlier commit are never disturbed.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from buslane.lake.commits import DataFile, PartitionValue
-from buslane.lake.file_choice import Extent, per_partition
+from buslane.lake.commits import PartitionValue
+from buslane.lake.listings import DataFile, is_among
 from buslane.lake.spec import TableSpec
 from buslane.runtime import local_frame, session_settings, writer
 from buslane.sources.folder import Folder, OwnFolder
@@ -25,9 +24,6 @@ from buslane.sources.folder import Folder, OwnFolder
 CREATED = "_created"
 WRITTEN = "_written"
 
-# A change is described by at most this many ranges per partition.
-MAX_EXTENTS_PER_PARTITION = 256
-
 # Below this size a partition is written by one task even if it dominates the commit.
 MIN_ROWS_TO_SPLIT = 100_000
 
@@ -38,29 +34,22 @@ _FEW_LARGE_PARTITIONS = 64
 _PATHS_TO_LIST_DIRECTLY = 256
 
 
-class NewFile(NamedTuple):
-    """A file just written, and how many of its rows the commit inserted and replaced."""
-
-    file: DataFile
-    inserted: int
-    updated: int
-
-    @property
-    def partition(self) -> PartitionValue:
-        return self.file.partition
-
-
 class DataFiles:
-    """A table's data folder. Which of its files are current is up to the commit log."""
+    """A table's data folder. Which of its files are current is up to the commits."""
 
-    def __init__(self, folder: Folder, spec: TableSpec) -> None:
+    def __init__(self, folder: Folder, spec: TableSpec, added_columns: Mapping[str, str]) -> None:
         self._spark = folder.spark
         self._folder = folder
         self.spec = spec
+        self.partition = F.expr(f"{spec.partition_by or 'CAST(NULL AS INT)'} AS partition")
         self._sort_order = [name for name in (spec.partition_by, spec.cluster_by) if name]
-        self._partition = F.expr(f"{spec.partition_by or 'CAST(NULL AS INT)'} AS partition")
-        self._own: dict[OwnFolder, set[str]] = {}
-        self.schema = StructType.fromDDL(f"{spec.schema}, {CREATED} bigint, {WRITTEN} bigint")
+        self._own: dict[str, OwnFolder] = {}
+        self._dropped: dict[int, set[str]] = {}
+        self.set_columns(added_columns)
+
+    def set_columns(self, added: Mapping[str, str]) -> None:
+        fields = [*map(" ".join, added.items()), f"{CREATED} bigint", f"{WRITTEN} bigint"]
+        self.schema = StructType.fromDDL(", ".join([self.spec.schema, *fields]))
         self.columns = self.schema.names[:-2]
 
     def partition_column(self) -> tuple[str, str]:
@@ -79,21 +68,6 @@ class DataFiles:
         files = scanned.selectExpr("_metadata.file_path").distinct()
         return {row.path for row in files.select(self._path("file_path")).collect()}
 
-    def extents(
-        self, rows: DataFrame, files: Sequence[DataFile], offered: str = "1"
-    ) -> list[Extent]:
-        """Where rows fall, about as finely as is needed to tell the given files apart."""
-        cluster = self.spec.cluster_by
-        stripe = "0"
-        if files:
-            largest = max(per_partition(files).values())
-            stripes = min(MAX_EXTENTS_PER_PARTITION, 4 * (1 + largest // self.spec.rows_per_file))
-            low, high = min(file.low for file in files), max(file.high for file in files)
-            stripe = f"width_bucket({cluster}, {low}D, {high + 1}D, {stripes})"
-        figures = f"struct(min({cluster}), max({cluster}), count(*), sum({offered})) AS figures"
-        found = rows.groupBy(self._partition, F.expr(f"{stripe} AS stripe")).agg(F.expr(figures))
-        return [Extent(row.partition, *row.figures) for row in found.collect()]
-
     def distribute(self, rows: DataFrame, sizes: Mapping[PartitionValue, int]) -> list[DataFrame]:
         """Shuffle rows to the tasks that will write them, given the partitions' expected sizes.
 
@@ -115,14 +89,24 @@ class DataFiles:
         hashing_tasks = self._tasks(total - in_large, len(sizes) - len(large))
         if not large:
             return [rows.repartition(hashing_tasks, spec.partition_by)]
-        is_large = F.coalesce(F.col(spec.partition_by).isin(*large.keys() - {None}), F.lit(False))
-        if None in large:
-            is_large |= F.col(spec.partition_by).isNull()
+        is_large = is_among(spec.partition_by, large)
         return [
             self._by_range(rows.where(is_large), self._tasks(in_large, len(large))),
             rows.where(~is_large).repartition(hashing_tasks, spec.partition_by),
         ]
 
+    def groups(self, small: Sequence[DataFile]) -> list[list[DataFile]]:
+        """Neighbouring files of a partition, in groups that each make one of the target size."""
+        groups: list[list[DataFile]] = []
+        room, partition = 0, None
+        for file in sorted(small, key=lambda file: (repr(file.partition), file.low)):
+            if file.rows > room or file.partition != partition:
+                groups.append([])
+                room, partition = self.spec.rows_per_file, file.partition
+            groups[-1].append(file)
+            room -= file.rows
+        return [group for group in groups if len(group) > 1]
+
     def regroup(self, groups: Sequence[Sequence[DataFile]]) -> DataFrame:
         """The rows of groups of files, distributed so that each group is written as one file."""
         files = [file for group in groups for file in group]
@@ -137,48 +121,52 @@ class DataFiles:
             .repartitionById(tasks, "_task")
         )
 
-    def write(self, rows: DataFrame, version: int) -> list[NewFile]:
-        """Write distributed rows to a new folder and measure the files as they ended up."""
+    def write(self, rows: DataFrame, version: int) -> DataFrame:
+        """Write distributed rows to a new folder, and list the files as they ended up."""
         target = self._folder.new_child(f"write=v{version}")
+        self._own[target.name] = target
         rows = rows.to(self.schema)
         if self._sort_order:
             rows = rows.sortWithinPartitions(*self._sort_order)
         limited = writer(rows).option("maxRecordsPerFile", 2 * self.spec.rows_per_file)
         limited.parquet(target.path, partitionBy=self.spec.partition_by)
 
-        cluster = self.spec.cluster_by or "0"
-        measured = (
-            self._load([target.path])
-            .groupBy("_metadata.file_path", self._partition)
-            .agg(
-                F.expr(f"struct(count(*), min({cluster}), max({cluster}), max({WRITTEN})) AS size"),
-                F.expr(f"count_if({CREATED} = {version}) AS inserted"),
-                F.expr(f"count_if({CREATED} < {version} AND {WRITTEN} = {version}) AS updated"),
-            )
-            .select(self._path("file_path"), "partition", "size", "inserted", "updated")
+        cluster = self.spec.cluster_value
+        figures = (
+            "count(*) AS rows",
+            f"min({cluster}) AS low",
+            f"max({cluster}) AS high",
+            f"max({WRITTEN}) AS newest_version",
+            f"count_if({CREATED} = {version}) AS inserted",
+            f"count_if({CREATED} < {version} AND {WRITTEN} = {version}) AS updated",
         )
-        written = [
-            NewFile(DataFile(row.path, row.partition, *row.size), row.inserted, row.updated)
-            for row in measured.collect()
-        ]
-        self._own[target] = {new.file.path for new in written}
-        return written
-
-    def remove_own_except(self, needed: Collection[str]) -> int:
-        """Remove the files written through this object that are not needed; returns how many."""
-        removed = 0
-        for folder, paths in list(self._own.items()):
-            unneeded = {path for path in paths if path not in needed}
-            removed += len(unneeded)
-            paths -= unneeded
-            if paths:
-                folder.remove_all([path.removeprefix(f"{folder.name}/") for path in unneeded])
+        files = self._load([target.path]).groupBy("_metadata.file_path", self.partition)
+        measured = files.agg(*map(F.expr, figures)).withColumn("added_in", F.expr(f"{version}L"))
+        return measured.select(self._path("file_path"), "*").drop("file_path")
+
+    def note_dropped(self, version: int, files: Sequence[DataFile]) -> None:
+        """Remember which of the files written through this object a commit no longer uses."""
+        if own := {file.path for file in files if file.path.partition("/")[0] in self._own}:
+            self._dropped[version] = own
+
+    def dropped_until(self, version: int) -> tuple[int, set[str]]:
+        """Hand over the noted files that were dropped by then, and when the first of them was."""
+        due = [dropped_in for dropped_in in self._dropped if dropped_in <= version]
+        return min(due, default=version), set().union(*map(self._dropped.pop, due))
+
+    def remove_own(self, paths: Collection[str]) -> None:
+        """Remove files written through this object, and the folders that this empties."""
+        by_folder = defaultdict(list)
+        for name, _, inside in (path.partition("/") for path in paths):
+            by_folder[name].append(inside)
+        for name, files in by_folder.items():
+            pattern = "*/*.parquet" if self.spec.partition_by else "*.parquet"
+            if self._own[name].count(pattern) > len(files):
+                self._own[name].remove_all(files)
             else:
-                folder.remove()
-                del self._own[folder]
-        return removed
+                self._own.pop(name).remove()
 
-    def stored_except(self, needed: Collection[str]) -> DataFrame:
+    def stored_except(self, needed: DataFrame) -> DataFrame:
         """Location, bytes and age of the files on storage that are not needed."""
         self._folder.make()
         listing = self._spark.read.load(
@@ -190,8 +178,7 @@ class DataFiles:
             F.col("modificationTime").alias("modified_at"),
             self._path("_metadata.file_path"),
         )
-        wanted = local_frame(self._spark, [(path,) for path in needed], "path string")
-        return stored.join(wanted, "path", "left_anti").drop("path")
+        return stored.join(needed, "path", "left_anti").drop("path")
 
     def _tasks(self, rows: int, files: int) -> int:
         """Enough tasks for files of the target size, and more while there are idle cores."""

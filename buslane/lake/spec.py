@@ -19,7 +19,7 @@ class TableSpec:
 
     Attributes:
         schema: The columns, as DDL.
-        cluster_by: A non-null integer column. Files hold narrow ranges of it, so that a change
+        cluster_by: An integer column. Files hold narrow ranges of it, so that a change
             only rewrites the files whose range it falls in. A table that is only appended to or
             overwritten can do without, and is then written in a single pass.
         key: The columns that identify a row. If they include ``partition_by``, the same record
@@ -54,6 +54,11 @@ class TableSpec:
             if getattr(self, name) is not None and getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 
+    @property
+    def cluster_value(self) -> str:
+        """The SQL for a row's place in the ranges of files. Null comes before all numbers."""
+        return f"coalesce(bigint({self.cluster_by or 0}), {1 - 2**63}L)"
+
     @property
     def keys_are_local(self) -> bool:
         """Whether a key can only be found in one known partition."""

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from buslane.lake import file_choice
 from buslane.lake.change import Change, Transform
-from buslane.lake.commits import BatchId, Commit, CommitLog, PartitionFigures
+from buslane.lake.commits import BatchId, Commit, CommitLog, PartitionFigures, PartitionValue
 from buslane.lake.data_files import CREATED, WRITTEN, DataFiles
+from buslane.lake.listings import DataFile, Listings, fetch, has_path_in, is_among
 from buslane.lake.spec import Conflict, TableSpec
 from buslane.operators.keyed import keep_greatest
 from buslane.runtime import cached, local_frame, session_settings
@@ -32,7 +31,8 @@ class LakeTable:
 
     Readers see a commit whole or not at all, so a job can fail at any point and run again. A
     change that carries a ``BatchId`` is skipped if that batch is already in. Changes return their
-    commit, or None if there was nothing to do.
+    commit, or None if there was nothing to do. The functions in ``followers`` are called with each
+    commit that this object publishes, before any older data is removed.
 
     With a spec, the table is created if it is new. Without one, it must exist.
     """
@@ -43,33 +43,56 @@ class LakeTable:
         self.path = folder.path
         self.spec = _agreed_spec(folder, spec)
         self.log = CommitLog(Folder(spark, folder / "commits"))
-        self._data = DataFiles(Folder(spark, folder / "data"), self.spec)
-        self.columns = self._data.columns
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a commit, by default the current one."""
-        return self._data.scan(self.log.files(version)).selectExpr(*self.columns)
+        self.followers: list[Callable[[Commit], object]] = []
+        self._data = DataFiles(Folder(spark, folder / "data"), self.spec, self.added_columns)
+        _, partition_type = self._data.partition_column()
+        self._lists = Listings(Folder(spark, folder / "listings"), self.spec, partition_type)
+
+    @property
+    def columns(self) -> list[str]:
+        return self._data.columns
+
+    @property
+    def added_columns(self) -> dict[str, str]:
+        """The types of the columns that the table gained after it was created."""
+        return self.log.readable().added_columns
+
+    def files(self, version: int | None = None) -> DataFrame:
+        """The list of a commit's data files, by default the current one's."""
+        return self._lists.of(self.log.readable(version))
+
+    def read(
+        self, version: int | None = None, partitions: Collection[PartitionValue] | None = None
+    ) -> DataFrame:
+        """The table as of a commit. Files outside the given partitions are not even looked up."""
+        files = self.files(version)
+        if partitions is not None:
+            files = files.where(is_among("partition", partitions))
+        return self._rows_of(files)
 
     def read_around(self, rows: DataFrame, margin: int = 0) -> DataFrame:
         """The files that can hold a cluster value within ``margin`` of one in the given rows."""
-        files = self.log.files()
-        extents = self._data.extents(rows, files) if files else []
-        near = file_choice.overlapping(files, extents, self.spec.keys_are_local, margin)
-        return self._data.scan(near).selectExpr(*self.columns)
+        current = self.log.readable()
+        if not current.files:
+            return self.read(-1)
+        return self._rows_of(self._lists.with_reach(current, rows, margin).where("near"))
+
+    def read_from(self, low: int) -> DataFrame:
+        """The rows from a cluster value on."""
+        recent = self._rows_of(self.files().where(F.col("high") >= low))
+        return recent.where(F.col(self.spec.cluster_by) >= low)
 
     def changes(self, since: int, until: int | None = None) -> DataFrame:
         """Rows written after commit ``since``, with ``is_new`` if their key is that young too."""
-        files = [file for file in self.log.files(until) if file.newest_version > since]
+        files = fetch(self.files(until).where(f"newest_version > {since}"))
         written = self._data.scan(files).where(f"{WRITTEN} > {since}")
         return written.selectExpr(*self.columns, f"{CREATED} > {since} AS is_new")
 
     def partitions(self) -> DataFrame:
         """The current number of files and rows of each partition."""
-        files = self.log.files()
-        counts, rows = Counter(file.partition for file in files), file_choice.per_partition(files)
-        name, kind = self._data.partition_column()
-        sizes = [(partition, count, rows[partition]) for partition, count in counts.items()]
-        return local_frame(self.spark, sizes, f"{name} {kind}, files bigint, rows bigint")
+        name, _ = self._data.partition_column()
+        by_partition = self.files().groupBy(F.col("partition").alias(name))
+        return by_partition.agg(F.count("*").alias("files"), F.sum("rows").alias("rows"))
 
     def history(self) -> DataFrame:
         """Per commit and partition: rows offered, inserted and updated, and the size after."""
@@ -80,6 +103,7 @@ class LakeTable:
         schema = "version bigint, operation string, batch_no bigint, figures array<array<string>>"
         return (
             self.spark.read.json(entries.path, schema, pathGlobFilter="*.json")
+            .where(F.col("version") <= self.log.latest_version())
             .withColumn("figures", F.explode("figures"))
             .selectExpr(
                 "version",
@@ -90,18 +114,28 @@ class LakeTable:
             )
         )
 
-    def append(self, rows: DataFrame, batch: BatchId | None = None) -> Commit | None:
-        """Add rows as new files without looking at keys. Clustering reads them more than once."""
+    def append(
+        self, rows: DataFrame, batch: BatchId | None = None, tidy: bool = True
+    ) -> Commit | None:
+        """Add rows without looking at keys. If ``tidy``, the new files take in small older ones."""
         if self.log.has_applied(batch):
             return None
-        return self._add(self._begin("append", batch), rows)
+        change = self._begin("append", batch)
+        if not tidy or not self.log.readable().files:
+            return self._add(change, rows)
+        with nullcontext() if rows.is_cached else _staged(rows):
+            if not change.expect(rows):
+                return None
+            change.absorb_small_files(rows)
+            both = change.stamp(rows).unionByName(change.stored_rows())
+            return self._finish(change, change.distribute(both))
 
     def overwrite(self, rows: DataFrame, batch: BatchId | None = None) -> Commit | None:
         """Replace the whole content."""
         if self.log.has_applied(batch):
             return None
         change = self._begin("overwrite", batch)
-        change.replaced = change.files
+        change.replaced = fetch(self.files())
         return self._add(change, rows)
 
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> Commit | None:
@@ -124,7 +158,6 @@ class LakeTable:
         if self.log.has_applied(batch) or not change.expect(newest, _OFFERED):
             return None
         change.replace_files_holding(newest)
-        change.absorb_small_files()
         incoming, stored = change.stamp(newest), change.stored_rows()
         # Stored rows are shuffled only once, for the write. Where a key's rows share a partition,
         # that also brings them together; elsewhere the contested rows are settled beforehand.
@@ -149,22 +182,27 @@ class LakeTable:
             if self.log.has_applied(batch) or not change.expect(incoming):
                 return None
             change.replace_files_holding(incoming)
-            change.absorb_small_files()
             both = incoming.unionByName(change.stored_rows().drop(CREATED, WRITTEN))
             return self._finish(change, change.distribute(change.stamp(reduce(both))))
 
-    def revise_from(
-        self, low: int, revise: Transform, batch: BatchId | None = None
+    def revise(
+        self, before: DataFrame, after: DataFrame, batch: BatchId | None = None
     ) -> Commit | None:
-        """Replace the rows from cluster value ``low`` on by what ``revise`` makes of them."""
+        """Exchange some stored rows for others. Rows that are on both sides cause no rewrite."""
         if self.log.has_applied(batch):
             return None
         change = self._begin("revise", batch)
-        change.replaced = [file for file in change.files if file.high >= low]
-        stored, recent = change.stored_rows(), F.col(self.spec.cluster_by) >= low
-        with _staged(change.stamp(revise(stored.where(recent).drop(CREATED, WRITTEN)))) as revised:
-            change.expect(revised)
-            both = revised.unionByName(stored.where(~recent))
+        old, new = (
+            rows.selectExpr(*self.columns, f"{sign} AS _sign")
+            for rows, sign in ((before, -1), (after, 1))
+        )
+        net = new.unionByName(old).groupBy(*self.columns).agg(F.sum("_sign").alias("_sign"))
+        with _staged(net.where("_sign <> 0")) as differing:
+            if not change.expect(differing):
+                return None
+            change.replace_files_holding(differing)
+            kept = change.match(change.stored_rows(), differing, "left_anti")
+            both = change.stamp(differing.where("_sign > 0")).unionByName(kept)
             return self._finish(change, change.distribute(both))
 
     def delete(self, keys: DataFrame) -> Commit | None:
@@ -181,27 +219,44 @@ class LakeTable:
     def compact(self) -> Commit | None:
         """Merge each partition's small files into files near the target size; no row changes."""
         change = self._begin("compact")
-        groups = file_choice.compaction_groups(change.files, self.spec.rows_per_file)
+        small = self.files().where(f"2 * rows < {self.spec.rows_per_file}")
+        fellows = F.count("*").over(Window.partitionBy("partition"))
+        groups = self._data.groups(fetch(small.withColumn("n", fellows).where("n > 1")))
         change.replaced = [file for group in groups for file in group]
         return self._finish(change, self._data.regroup(groups)) if groups else None
 
+    def add_column(self, name: str, kind: str) -> Commit | None:
+        """Add a column without rewriting anything. Stored rows read it as null."""
+        current = self.log.readable()
+        if current.added_columns.get(name) == kind:
+            return None
+        if not name.isidentifier() or name.lower() in map(str.lower, self._data.schema.names):
+            raise ValueError(f"{self.path} cannot gain a column named {name!r}")
+        commit = current.then("add_column", added_columns=current.added_columns | {name: kind})
+        self._data.set_columns(commit.added_columns)
+        return self._publish(commit, [])
+
     def restore(self, version: int) -> Commit:
         """Make an earlier commit current again without copying data; -1 is the empty table.
 
         Batches that are undone this way stay on record and are not applied a second time.
         """
-        following, current = self.log.latest_version() + 1, set(self.log.files())
-        wanted = set(self.log.files(version)) if version != -1 else set()
-        return self.log.publish(following, "restore", list(wanted - current), current - wanted)
+        wanted = vars(self.log.readable(version))
+        state = {name: wanted[name] for name in ("undo_to", "listing", "files", "bounds")}
+        dropped = fetch(self.files().join(self.files(version), "path", "left_anti"))
+        return self._publish(self.log.readable().then("restore", **state), dropped)
 
     def undo_last_commit(self) -> Commit | None:
-        """Restore the previous commit, after reading it to make sure that it is still whole."""
-        latest = self.log.latest_version()
-        if latest > 0:
-            recorded = sum(file.rows for file in self.log.files(latest - 1))
-            if self.read(latest - 1).count() != recorded:
-                raise RuntimeError(f"commit {latest - 1} of {self.path} is damaged")
-        return self.restore(latest - 1) if latest >= 0 else None
+        """Step back one change, after reading what it replaced to make sure that it is whole.
+
+        Each further undo steps further back, and fails once that commit has expired.
+        """
+        version = self.log.readable().undo_to
+        if version is None:
+            return None
+        if self.read(version).count() != (self.files(version).agg(F.sum("rows")).first()[0] or 0):
+            raise RuntimeError(f"commit {version} of {self.path} is damaged")
+        return self.restore(version)
 
     def clean(self, retained: int) -> int:
         """Expire all but the last commits and remove the data only older ones need.
@@ -210,11 +265,26 @@ class LakeTable:
         runs left behind is listed by ``unneeded_files``.
         """
         self.log.expire(retained)
-        return self._data.remove_own_except(self.log.needed_paths())
+        readable = self.log.readable_versions()
+        listings = self._readable_listings()
+        first_drop, due = self._data.dropped_until(readable.start)
+        later = map(self.log.commit, range(first_drop + 1, readable.stop))
+        if due and any(commit.operation == "restore" for commit in later):
+            restored = self._lists.read(*listings).where(has_path_in(due))
+            due -= {file.path for file in fetch(restored)}
+        self._data.remove_own(due)
+        self._lists.remove_own_except(listings)
+        return len(due)
 
     def unneeded_files(self) -> DataFrame:
-        """Stored files that no readable commit uses, including those of a write in progress."""
-        return self._data.stored_except(self.log.needed_paths())
+        """Stored data files that no readable commit uses, with those of a write in progress."""
+        return self._data.stored_except(self._lists.read(*self._readable_listings()))
+
+    def _readable_listings(self) -> set[str | None]:
+        return {self.log.commit(version).listing for version in self.log.readable_versions()}
+
+    def _rows_of(self, files: DataFrame) -> DataFrame:
+        return self._data.scan(fetch(files)).selectExpr(*self.columns)
 
     def _key(self) -> tuple[str, ...]:
         if not self.spec.key:
@@ -232,7 +302,7 @@ class LakeTable:
         return rows.withColumns(contest).where("NOT _beaten").drop("_beaten")
 
     def _begin(self, operation: str, batch: BatchId | None = None) -> Change:
-        return Change(self.log, self._data, operation, batch)
+        return Change(self.log.readable(), self._data, self._lists, operation, batch)
 
     def _add(self, change: Change, rows: DataFrame) -> Commit | None:
         if self.spec.cluster_by and not change.expect(rows) and not change.replaced:
@@ -240,11 +310,20 @@ class LakeTable:
         return self._finish(change, change.distribute(change.stamp(rows)))
 
     def _finish(self, change: Change, distributed: DataFrame) -> Commit | None:
-        commit = change.publish(distributed)
+        commit = change.write(distributed)
+        if commit:
+            self._publish(commit, change.replaced)
         if self.spec.retained_commits:
             self.clean(self.spec.retained_commits)
         return commit
 
+    def _publish(self, commit: Commit, dropped: list[DataFile]) -> Commit:
+        self.log.publish(commit)
+        self._data.note_dropped(commit.version, dropped)
+        for follower in self.followers:
+            follower(commit)
+        return commit
+
 
 @contextmanager
 def _staged(rows: DataFrame) -> Iterator[DataFrame]:
@@ -253,12 +332,13 @@ def _staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _agreed_spec(folder: Folder, spec: TableSpec | None) -> TableSpec:
-    if not folder.exists(_SPEC_FILE):
+    text = folder.read_line(_SPEC_FILE)
+    if text is None:
         if spec is None:
             raise FileNotFoundError(f"{folder.path} is not a lake table")
-        folder.create_text(_SPEC_FILE, json.dumps(asdict(spec), indent=2))
+        folder.create_line(_SPEC_FILE, json.dumps(asdict(spec)))
         return spec
-    stored = TableSpec(**json.loads(folder.read_text(_SPEC_FILE)))
+    stored = TableSpec(**json.loads(text))
     if spec and spec.meaning != stored.meaning:
         raise ValueError(f"{folder.path} was created with other options: {stored}")
     return spec or stored

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from buslane import schemas
 from buslane.cdc import capture, envelope, history
 from buslane.lake import LakeTable
+from buslane.operators.ordered import KeyOrder
 from buslane.plans.scratch import scratch_settings
-from buslane.runtime import work_folder
+from buslane.runtime import materialize, work_folder
 from buslane.sources import archive, parquet
 from buslane.sources.broker import FolderBroker
 from buslane.streaming.replay import Replay, equal_stretches
-from buslane.streaming.upstream import continuous_capture
+from buslane.streaming.upstream import continuous_capture, snapshot_once
 
 DEFAULT_MOMENT = datetime(2024, 3, 6, 12)
 
@@ -65,6 +66,38 @@ def initial_snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published(messages).selectExpr(*_AS_TEXT, *envelope.AFTER_FIELDS)
 
 
+def snapshot_log_handover(
+    spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT
+) -> DataFrame:
+    """Publish a snapshot, follow the log from its position across a restart, and list the topic."""
+    settings, changes = scratch_settings(spark), _report_changes(spark, data_dir)
+    checkpoint, position = settings.path("checkpoint"), history.position_at(changes, moment)
+    included = changes.where(F.col("log_pos") <= position)
+    source = history.table_after(archive.reports(spark, data_dir), included)
+
+    log = archive.change_log(spark, data_dir)
+    part = equal_stretches(log, F.col("log_pos"))
+    with Replay(log, part, work_folder(spark, "landing").path) as replay:
+        for stretches in (replay.waiting[:-1], replay.waiting[-1:]):
+            snapshot_once(source, position, settings, checkpoint)
+            replay.run(continuous_capture(replay.stream(), settings, checkpoint), stretches)
+
+    topic = settings.broker.read(spark).where(F.col("topic") == schemas.REPORT_TOPIC)
+    messages = materialize(
+        envelope.decode(topic).selectExpr(
+            "bigint(get_json_object(string(msg_key), '$.payload.record_id')) AS record_id",
+            "msg_offset",
+            "if(op = 'r', NULL, shiftright(position, 1)) AS log_pos",
+            "op",
+            *envelope.AFTER_FIELDS[1:],
+        )
+    )
+    in_topic = KeyOrder(messages, ["record_id"], ["msg_offset"])
+    return in_topic.with_running_sum(messages, "seq", F.lit(1)).selectExpr(
+        "record_id", "int(seq) AS seq", "log_pos", "op", *schemas.IMAGE_COLUMNS
+    )
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes between the backup and the current source table."""
     diff = capture.diff_snapshots(archive.backup(spark, data_dir), archive.reports(spark, data_dir))

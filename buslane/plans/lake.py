@@ -117,7 +117,7 @@ def lake_small_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.expr(f"coalesce(floor(event_time / {DAY_S * SECOND_MS}), {_NO_DATE})")
     with Parts(apply.as_table_rows(archive.reports(spark, data_dir), table.spec), day) as days:
         for number in days.numbers:
-            table.append(days.read(number))
+            table.append(days.read(number), tidy=False)
     before = table.partitions().selectExpr("routeid", "files AS files_before")
     table.compact()
     after = table.partitions().selectExpr("routeid", "files AS files_after")

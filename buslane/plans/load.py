@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buslane.cdc.apply import read_reports, report_table_spec
+from buslane import serving
+from buslane.cdc.apply import adopt_field, bootstrap, read_reports, report_table_spec
 from buslane.lake import BatchId, Conflict, LakeTable
 from buslane.plans.scratch import scratch_settings
-from buslane.runtime import work_folder, writer
-from buslane.schemas import LAKE_SCHEMA
+from buslane.runtime import cached, work_folder, writer
+from buslane.schemas import LAKE_SCHEMA, REPORT_COLUMNS
 from buslane.settings import DEV, Settings
-from buslane.sources import archive
+from buslane.sources import archive, parquet
 from buslane.streaming.drill import load_through_crashes
-from buslane.streaming.load import topic_job
+from buslane.streaming.load import lake_load, topic_job
 from buslane.streaming.replay import Replay
 
+_LAST_DATES = "SELECT routeid, max(event_time) AS last_date FROM IDENTIFIER(:view) GROUP BY routeid"
+
 
 def _replay(spark: SparkSession, data_dir: str, settings: Settings) -> Replay:
     landing = settings.broker.topic_path(settings.subscription.topic)
@@ -41,16 +45,19 @@ def lake_upsert_newest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir, replace(scratch_settings(spark), table=table))
 
 
-def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_console_preview(
+    spark: SparkSession, data_dir: str, preview_rows: int | None = 20
+) -> DataFrame:
     """The development job: print each micro-batch, and return all rows that went by."""
-    settings = scratch_settings(spark, DEV)
+    settings = replace(scratch_settings(spark, DEV), preview_rows=preview_rows)
     preview = topic_job(spark, settings)
     transcript = work_folder(spark, "transcript")
     transcript.make()
 
     def print_and_record(rows: DataFrame, batch: BatchId) -> None:
-        preview.handle(rows, batch)
-        writer(rows).parquet(transcript.path, mode="append")
+        with cached(rows):
+            writer(rows).parquet(transcript.path, mode="append")
+            preview.handle(rows, batch)
 
     with _replay(spark, data_dir, settings) as replay:
         replay.run(replace(preview, handle=print_and_record))
@@ -86,6 +93,55 @@ def stream_start_from_latest(
         replay.land(number for number in replay.waiting if number < first_live_batch)
         live = [number for number in replay.waiting if number <= last_before_stop]
         replay.run(topic_job(spark, settings), live)
-        replay.land(replay.waiting)
+        replay.land(replay.waiting[:1])
         replay.run(topic_job(spark, settings))
     return read_reports(LakeTable(spark, settings.path("table")))
+
+
+def lake_schema_evolution(
+    spark: SparkSession,
+    data_dir: str,
+    field: str = "occupancy",
+    field_type: str = "int",
+    last_batch_without: int = 4,
+) -> DataFrame:
+    """Pause the load, take a new source field into the lake with a backfill, and resume."""
+    settings = scratch_settings(spark)
+    with _replay(spark, data_dir, settings) as replay:
+        early = [number for number in replay.waiting if number <= last_batch_without]
+        replay.run(topic_job(spark, settings), early)
+        table = LakeTable(spark, settings.path("table"))
+        loaded = archive.report_messages(spark, data_dir).where(F.col("batch_no").isin(early))
+        adopt_field(table, field, field_type, loaded)
+        replay.run(topic_job(spark, settings))
+    return table.read().select(*REPORT_COLUMNS, field)
+
+
+def live_lake_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the lake while it loads; another session refreshes the dashboard after each commit."""
+    settings, extracts = scratch_settings(spark), work_folder(spark, "dashboard")
+    table = LakeTable(spark, settings.path("table"), settings.table)
+    name = serving.follow(table, extracts.name.replace("-", "_"))
+    reader, refreshes = spark.newSession(), []
+
+    def refresh(*_: object) -> None:
+        folder = extracts / f"commit-{len(refreshes)}"
+        written = serving.refresh_dashboard(LakeTable(reader, table.path), folder)
+        last_dates = reader.sql(_LAST_DATES, args={"view": name})
+        live = written["latest_positions"].groupBy("routeid").count()
+        routes = written["route_summary"].join(last_dates, "routeid").join(live, "routeid", "left")
+        figures = routes.selectExpr(
+            f"{len(refreshes)} AS commit_no",
+            "* EXCEPT (count)",
+            "coalesce(count, 0) AS live_vehicles",
+        )
+        stored = parquet.save(figures, f"{folder}/routes")
+        refreshes.append(spark.read.schema(stored.schema).parquet(f"{folder}/routes"))
+
+    bootstrap(table, archive.backup(spark, data_dir))
+    refresh()
+    table.followers.append(refresh)
+    with _replay(spark, data_dir, settings) as replay:
+        checkpoint = settings.path("checkpoint")
+        replay.run(lake_load(replay.stream(), table, checkpoint, settings.query_name))
+    return reduce(DataFrame.unionByName, refreshes)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buslane.analytics import dashboard
 from buslane.cdc.apply import read_reports
+from buslane.cdc.envelope import to_source_types
 from buslane.functions.clock import DAY_S, SECOND_MS
 from buslane.lake import LakeTable
+from buslane.sources import parquet
 
 # The serving table's columns, in order.
 SERVING_COLUMNS = (
@@ -42,11 +45,36 @@ def serving_rows(lake_rows: DataFrame) -> DataFrame:
 
 
 def publish(table: LakeTable, view: str = SERVING_VIEW) -> DataFrame:
-    """Register the current commit under a SQL name. Publish again to move on to a later commit."""
+    """Register the current commit under a SQL name in the table's own session."""
     serving_rows(read_reports(table)).createOrReplaceTempView(view)
     return table.spark.table(view)
 
 
+def follow(table: LakeTable, view: str = SERVING_VIEW) -> str:
+    """Serve a table that is being loaded to all sessions of the application, and return the name.
+
+    The name moves on with each commit that ``table`` makes, before older data is cleaned away.
+    """
+
+    def repoint(*_: object) -> None:
+        serving_rows(read_reports(table)).createOrReplaceGlobalTempView(view)
+
+    repoint()
+    table.followers.append(repoint)
+    return f"{table.spark.conf.get('spark.sql.globalTempDatabase')}.{view}"
+
+
+def refresh_dashboard(table: LakeTable, path: str) -> dict[str, DataFrame]:
+    """Write the dashboard's three tables from one commit of the lake into a new folder."""
+    reports = to_source_types(read_reports(table))
+    figures = {
+        "route_summary": dashboard.route_summary(reports),
+        "latest_positions": dashboard.latest_positions(reports.where("id IS NOT NULL")),
+        "speed_over_time": dashboard.speed_over_time(reports),
+    }
+    return {name: parquet.save(rows, f"{path}/{name}") for name, rows in figures.items()}
+
+
 def daily_route_figures(spark: SparkSession, view: str = SERVING_VIEW) -> DataFrame:
     """The dashboard's reports, vehicles and speeds per route and day, from the serving table."""
     return spark.sql(_DAILY_ROUTE_FIGURES, args={"view": view})

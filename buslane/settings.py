@@ -37,6 +37,8 @@ class Settings:
     server: str = schemas.SERVER
     databases: tuple[str, ...] = (schemas.DATABASE,)
     database: JdbcTable | None = None
+    preview_rows: int | None = None
+    serving_name: str | None = None
     checkpoint_path: str | None = None
     table_path: str | None = None
     dead_letter_path: str | None = None

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from buslane.functions.clock import from_epoch_millis
 from buslane.runtime import writer
 from buslane.schemas import MESSAGE_SCHEMA
-from buslane.sources.folder import Folder
+from buslane.sources.folder import Bookmark, Folder
 from buslane.sources.parquet import stream_landed
 
 START_POSITIONS = ("earliest", "latest")
@@ -108,10 +108,10 @@ class FolderBroker:
         path = self.topic_path(subscription.topic)
         Folder(spark, path).make()
         progress = Folder(spark, checkpoint)
-        if not progress.exists("subscribed"):
+        if progress.read_line("subscribed") is None:
             if subscription.start_position == "latest":
                 _mark_as_read(stream_landed(spark, path, MESSAGE_SCHEMA), checkpoint)
-            progress.create_text("subscribed", subscription.start_position)
+            progress.create_line("subscribed", subscription.start_position)
         landed = stream_landed(spark, path, MESSAGE_SCHEMA, subscription.max_per_batch)
         return landed.withColumn("topic", F.lit(subscription.topic))
 
@@ -121,12 +121,17 @@ class FolderBroker:
         return spark.read.schema(f"{MESSAGE_SCHEMA}, position bigint").parquet(self.address)
 
     def publish(self, messages: DataFrame) -> None:
-        published = self.read(messages.sparkSession)
-        end = published.agg(F.max("msg_offset")).first()[0] if published.inputFiles() else None
+        """Reserve the next offsets, then write. No earlier message is read."""
+        low, high = messages.agg(F.min("position"), F.max("position")).first()
+        if low is None:
+            return
+        free = Bookmark(Folder(messages.sparkSession, f"{self.address}/_offsets"), start=0)
+        shift = free.position - low
+        free.move_to(high + shift + 1)
         placed = messages.withColumns(
             {
                 "msg_partition": F.pmod(F.hash("msg_key"), F.lit(self.partitions)),
-                "msg_offset": F.col("position") + (0 if end is None else end + 1),
+                "msg_offset": F.col("position") + shift,
                 "msg_time_type": F.lit(0),
             }
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -41,31 +42,38 @@ class Folder:
         """The entries directly inside the folder."""
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at("")))
 
-    def read_text(self, name: str) -> str:
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        return len(self._system.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or ())
+
+    def read_line(self, name: str) -> str | None:
+        """The line that ``create_line`` wrote. A file without its line end counts as absent."""
+        if not self.exists(name):
+            return None
         stream = self._system.open(self._at(name))
         try:
-            return self._text.toString(stream, "UTF-8")
+            text = self._text.toString(stream, "UTF-8")
         finally:
             stream.close()
+        return text[:-1] if text.endswith("\n") else None
+
+    def create_line(self, name: str, line: str) -> None:
+        """Write a file of one line, which counts only once it is whole and is then never replaced.
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a file appear whole or not at all. An existing file is never replaced."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._system.create(self._at(draft), False)
+        This needs no rename, which object stores cannot do atomically.
+        """
+        if self.read_line(name) is not None:
+            raise FileExistsError(f"cannot create {self / name}: another writer was there first")
+        stream = self._system.create(self._at(name), self.exists(name))
         try:
-            self._text.write(text, stream, "UTF-8")
+            self._text.write(f"{line}\n", stream, "UTF-8")
         finally:
             stream.close()
-        self._rename(draft, self / name)
 
     def new_child(self, prefix: str) -> OwnFolder:
         return OwnFolder(self, prefix)
 
-    def _rename(self, name: str, target: str) -> None:
-        destination = self._hadoop_path(target)
-        if self._system.exists(destination) or not self._system.rename(self._at(name), destination):
-            raise FileExistsError(f"cannot create {target}: another writer was there first")
-
 
 class OwnFolder(Folder):
     """A folder that this run created under a fresh name, the only kind it may remove from."""
@@ -76,7 +84,9 @@ class OwnFolder(Folder):
 
     def hand_over(self, name: str, target: str) -> None:
         """Publish an entry under its final path in one atomic step."""
-        self._rename(name, target)
+        destination = self._hadoop_path(target)
+        if self._system.exists(destination) or not self._system.rename(self._at(name), destination):
+            raise FileExistsError(f"cannot create {target}: another writer was there first")
 
     def remove(self, name: str = "") -> None:
         """Remove an entry, or by default the folder itself."""
@@ -99,20 +109,22 @@ class NumberedFiles:
         self._known = 0
 
     def __len__(self) -> int:
-        step = 1
+        whole, step = self._known, 1
         while step:
             if self._folder.exists(self._name(self._known + step - 1)):
                 self._known += step
                 step *= 2
             else:
                 step //= 2
+        if self._known > whole and self.read(self._known - 1) is None:
+            self._known -= 1
         return self._known
 
-    def read(self, number: int) -> str:
-        return self._folder.read_text(self._name(number))
+    def read(self, number: int) -> str | None:
+        return self._folder.read_line(self._name(number))
 
     def create(self, number: int, text: str = "") -> None:
-        self._folder.create_text(self._name(number), text)
+        self._folder.create_line(self._name(number), text)
 
     def _name(self, number: int) -> str:
         return f"{number:012d}.{self._suffix}"

@@ -84,8 +84,8 @@ class SourceTable:
 
     def last_record_id(self) -> int:
         """The greatest key. Keys only rise, so after an append only its rows need a look."""
-        appends = [file.newest_version for file in self.journal.log.files()]
-        newest = self.journal.changes(max(appends) - 1) if appends else self.read()
+        last_append = self.journal.files().agg(F.max("newest_version")).first()[0]
+        newest = self.read() if last_append is None else self.journal.changes(last_append - 1)
         return newest.agg(F.coalesce(F.max("record_id"), F.lit(0))).first()[0]
 
     def append(self, rows: DataFrame) -> None:

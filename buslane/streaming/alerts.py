@@ -33,6 +33,7 @@ _CUBE_SIDE_M = 1600
 SILENCES_TABLE = TableSpec(
     schema="id bigint, first_at bigint, last_at bigint, resumed_at bigint, alert string",
     cluster_by="resumed_at",
+    key=("resumed_at", "id"),
 )
 
 CLOSE_FOLLOWING_TABLE = TableSpec(
@@ -59,15 +60,19 @@ SLOWDOWNS_TABLE = replace(
 def silences(messages: DataFrame, table: LakeTable, checkpoint: str) -> StreamJob:
     """Open an alert when a vehicle falls silent and close it when the vehicle is back.
 
-    A late report that fills a silence splits or withdraws its alert. Only silences that had not
-    ended before a batch's earliest report can change, and only those are read.
+    A late report that fills a silence splits or withdraws its alert. A batch looks again at the
+    silences of its own vehicles and at those that still last, and rewrites those that change.
     """
 
     def update(reports: DataFrame, batch: BatchId) -> None:
         with cached(condense(reports, ["id"], "event_time", SILENCE_MS)) as pieces:
             earliest = pieces.agg(F.min("first_at")).first()[0]
-            if earliest is not None:
-                table.revise_from(earliest, lambda known: _with_silences(pieces, known), batch)
+            if earliest is None:
+                return
+            starts = pieces.groupBy("id").agg(F.min("first_at").alias("since"))
+            recent = table.read_from(earliest).join(starts, "id", "left")
+            known = recent.where(f"resumed_at >= coalesce(since, {_NOT_YET})")
+            table.revise(known, _with_silences(pieces, known), batch)
 
     moments = inserted_reports(messages).where("id IS NOT NULL").select("id", "event_time")
     return StreamJob("silences", moments, update, checkpoint)
@@ -92,9 +97,7 @@ def read_silence_alerts(table: LakeTable) -> DataFrame:
     )
 
 
-def close_following(
-    messages: DataFrame, table: LakeTable, checkpoint: str, lateness: str | None = None
-) -> StreamJob:
+def close_following(messages: DataFrame, table: LakeTable, checkpoint: str) -> StreamJob:
     """Append each pair of reports that shows a bus right behind its leading vehicle.
 
     A pair is found by the batch that brings the later of its two reports. Earlier reports wait in
@@ -111,7 +114,7 @@ def close_following(
         sightings.append(new, batch)
 
     located = inserted_reports(messages).where("id IS NOT NULL").where(geo.valid_position())
-    new_reports = first_seen(located, lateness).select(*sightings.columns)
+    new_reports = first_seen(located).select(*sightings.columns)
     return StreamJob("close_following", new_reports, match, checkpoint, stateful=True)
 
 
@@ -147,11 +150,7 @@ def _close_pairs(reports: DataFrame) -> DataFrame:
 
 
 def slowdowns(
-    messages: DataFrame,
-    table: LakeTable,
-    checkpoint: str,
-    history: DataFrame,
-    lateness: str | None = None,
+    messages: DataFrame, table: LakeTable, checkpoint: str, history: DataFrame
 ) -> StreamJob:
     """Flag five-minute windows in which a route is much slower than ``history`` says is usual.
 
@@ -176,7 +175,7 @@ def slowdowns(
         compared = hourly.join(usual, ["routeid", "hour"], "left").withColumn("alert", alert)
         table.accumulate(compared, with_alert, batch)
 
-    new_reports = first_seen(with_plausible_speed(inserted_reports(messages)), lateness)
+    new_reports = first_seen(with_plausible_speed(inserted_reports(messages)))
     speeds = new_reports.select("routeid", "event_time", "kph")
     return StreamJob("slowdowns", speeds, add, checkpoint, stateful=True)
 

@@ -39,11 +39,10 @@ class CrashingLog(CommitLog):
         self._planned = planned
         self.crashed = False
 
-    def publish(self, version: int, *change) -> Commit:
-        self._crash_if_planned(version, Crash.BEFORE_COMMIT)
-        commit = super().publish(version, *change)
-        self._crash_if_planned(version, Crash.AFTER_COMMIT)
-        return commit
+    def publish(self, commit: Commit) -> None:
+        self._crash_if_planned(commit.version, Crash.BEFORE_COMMIT)
+        super().publish(commit)
+        self._crash_if_planned(commit.version, Crash.AFTER_COMMIT)
 
     def _crash_if_planned(self, version: int, moment: Crash) -> None:
         if (version, moment) in self._planned:

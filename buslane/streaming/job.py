@@ -74,6 +74,6 @@ class StreamJob:
     def _writer_name(self) -> str:
         """Batch numbers restart with every new checkpoint, so each gets a name of its own."""
         folder = Folder(self.rows.sparkSession, self.checkpoint)
-        if not folder.exists(_WRITER_FILE):
-            folder.create_text(_WRITER_FILE, f"{self.name}-{uuid.uuid4().hex}")
-        return folder.read_text(_WRITER_FILE)
+        if folder.read_line(_WRITER_FILE) is None:
+            folder.create_line(_WRITER_FILE, f"{self.name}-{uuid.uuid4().hex}")
+        return folder.read_line(_WRITER_FILE)

@@ -1,8 +1,8 @@
 """Tables behind the real-time dashboard, kept current from the change topic.
 
-Unless a job is given a ``lateness``, a report counts however late it comes, and the result does
-not depend on how the stream was cut into micro-batches. Totals that late reports can still change
-live in lake tables clustered by time, so a batch rewrites only the stretch of time that it touches.
+A report counts however late it comes, and the result does not depend on how the stream was cut
+into micro-batches. Totals that late reports can still change live in lake tables clustered by
+time, so a batch rewrites only the files that hold rows which it changes.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ SPEED_WINDOWS_TABLE = TableSpec(
 SESSIONS_TABLE = TableSpec(
     schema="id bigint, first_at bigint, last_at bigint, reports bigint, route_ids array<bigint>",
     cluster_by="last_at",
+    key=("last_at", "id"),
 )
 
 
@@ -67,9 +68,7 @@ def add_speed_totals(totals: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def speed_windows(
-    messages: DataFrame, table: LakeTable, checkpoint: str, lateness: str | None = None
-) -> StreamJob:
+def speed_windows(messages: DataFrame, table: LakeTable, checkpoint: str) -> StreamJob:
     """Keep each route's speed over fifteen-minute windows that start every five minutes."""
     earliest = f"start_ms - {(STEPS_PER_WINDOW - 1) * WINDOW_STEP_MS}"
     starts = F.expr(f"explode(sequence({earliest}, start_ms, {WINDOW_STEP_MS}))")
@@ -78,7 +77,7 @@ def speed_windows(
         sliding = speed_totals(reports).withColumn("start_ms", starts)
         table.accumulate(sliding, add_speed_totals, batch)
 
-    speeds = first_seen(inserted_reports(messages), lateness).select("routeid", "event_time", "kph")
+    speeds = first_seen(inserted_reports(messages)).select("routeid", "event_time", "kph")
     return StreamJob("speed_windows", speeds, add, checkpoint, stateful=True)
 
 
@@ -92,9 +91,7 @@ def read_speed_windows(table: LakeTable) -> DataFrame:
     )
 
 
-def vehicle_sessions(
-    messages: DataFrame, table: LakeTable, checkpoint: str, lateness: str | None = None
-) -> StreamJob:
+def vehicle_sessions(messages: DataFrame, table: LakeTable, checkpoint: str) -> StreamJob:
     """Keep each vehicle's periods in service, joining periods that a late report connects."""
 
     def extend(reports: DataFrame, batch: BatchId) -> None:
@@ -104,19 +101,24 @@ def vehicle_sessions(
         pieces = condense(
             reports, ["id", "routeid"], "event_time", SESSION_GAP_MS, F.expr("count(*) AS reports")
         ).selectExpr("id", "first_at", "last_at", "reports", "array(routeid) AS route_ids")
-
-        def with_pieces(sessions: DataFrame) -> DataFrame:
-            return merge_spans(
-                pieces.unionByName(sessions),
-                ["id"],
-                SESSION_GAP_MS,
-                F.expr("sum(reports) AS reports"),
-                F.expr("array_distinct(flatten(collect_set(route_ids))) AS route_ids"),
-            )
-
-        table.revise_from(earliest - SESSION_GAP_MS, with_pieces, batch)
-
-    new_reports = first_seen(inserted_reports(messages).where("id IS NOT NULL"), lateness)
+        reach = pieces.selectExpr(
+            "id AS vehicle",
+            f"first_at - {SESSION_GAP_MS} AS since",
+            f"last_at + {SESSION_GAP_MS} AS till",
+        )
+        touched = table.read_from(earliest - SESSION_GAP_MS).join(
+            reach, F.expr("id = vehicle AND last_at >= since AND first_at <= till"), "left_semi"
+        )
+        joined = merge_spans(
+            pieces.unionByName(touched),
+            ["id"],
+            SESSION_GAP_MS,
+            F.expr("sum(reports) AS reports"),
+            F.expr("sort_array(array_distinct(flatten(collect_set(route_ids)))) AS route_ids"),
+        )
+        table.revise(touched, joined, batch)
+
+    new_reports = first_seen(inserted_reports(messages).where("id IS NOT NULL"))
     moments = new_reports.select("id", "routeid", "event_time")
     return StreamJob("vehicle_sessions", moments, extend, checkpoint, stateful=True)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buslane import serving
 from buslane.cdc import dead_letters, envelope
 from buslane.cdc.apply import changes_for
 from buslane.lake import BatchId, LakeTable
@@ -12,18 +13,18 @@ from buslane.runtime import cached, work_folder
 from buslane.settings import DEV, Settings
 from buslane.streaming.job import StreamJob
 
-PREVIEW_ROWS = 20
-
 
 def topic_job(spark: SparkSession, settings: Settings) -> StreamJob:
     """The job that the settings' environment calls for."""
     if settings.environment == DEV:
         checkpoint = settings.checkpoint_path or work_folder(spark, "preview").path
         messages = settings.broker.subscribe(spark, settings.subscription, checkpoint)
-        return console_preview(messages, checkpoint, settings.query_name)
+        return console_preview(messages, checkpoint, settings.query_name, settings.preview_rows)
 
     checkpoint = settings.path("checkpoint")
     table = LakeTable(spark, settings.path("table"), settings.table)
+    if settings.serving_name:
+        serving.follow(table, settings.serving_name)
     rejects = None
     if settings.dead_letter_path:
         rejects = LakeTable(spark, settings.dead_letter_path, dead_letters.DEAD_LETTER_TABLE)
@@ -45,7 +46,10 @@ def lake_load(
     """
 
     def load(decoded: DataFrame, batch: BatchId) -> None:
-        decoded = decoded.withColumn("batch_no", F.expr(f"coalesce(batch_no, {batch.number})"))
+        # Micro-batch numbers restart with a new checkpoint, so the table numbers the arrivals.
+        current = table.log.readable()
+        arrival = 1 + max([current.version, *current.last_batches.values()])
+        decoded = decoded.withColumn("batch_no", F.expr(f"coalesce(batch_no, {arrival})"))
         if rejects is None:
             table.upsert(changes_for(table, decoded), batch)
             return
@@ -53,18 +57,25 @@ def lake_load(
             rejects.upsert(dead_letters.invalid_among(decoded), batch)
             table.upsert(changes_for(table, decoded), batch)
 
-    return StreamJob(name, envelope.decode(messages), load, checkpoint)
+    rows = envelope.decode(messages, new_fields=table.added_columns)
+    return StreamJob(name, rows, load, checkpoint)
 
 
-def console_preview(messages: DataFrame, checkpoint: str, name: str = "preview") -> StreamJob:
+def console_preview(
+    messages: DataFrame, checkpoint: str, name: str = "preview", limit: int | None = None
+) -> StreamJob:
     """Print the flattened after images of each micro-batch, whatever kind the messages are.
 
-    Spark's console sink gathers a whole batch in one process in order to print its first rows.
-    ``show`` prints the same rows and fetches only those.
+    Spark's console sink gathers a whole batch in one process. Here all rows are fetched a partition
+    at a time, or with a ``limit`` only the first ones. No value is shortened.
     """
 
     def show(rows: DataFrame, batch: BatchId) -> None:
         print(f"Batch {batch.number}")
-        rows.show(PREVIEW_ROWS)
+        if limit is not None:
+            rows.show(limit, truncate=False)
+            return
+        for (line,) in rows.select(F.to_json(F.struct("*"))).toLocalIterator():
+            print(line)
 
     return StreamJob(name, envelope.after_images(messages), show, checkpoint)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buslane.cdc import envelope
 from buslane.feed import answers
-from buslane.functions.clock import epoch_millis, epoch_seconds, from_epoch_seconds
+from buslane.functions.clock import epoch_seconds, from_epoch_seconds
 from buslane.lake import BatchId, LakeTable, TableSpec
 from buslane.operators.keyed import keep_least
 from buslane.schemas import FEED_FIELDS, MESSAGE_SCHEMA, REPORT_COLUMNS
@@ -19,26 +19,19 @@ FIRST_DELIVERIES_TABLE = TableSpec(schema=MESSAGE_SCHEMA)
 _FIX_FIELDS = [f for f in FEED_FIELDS if f.column in ("id", "secssincereport", "lat", "lon")]
 
 
-def first_seen(
-    rows: DataFrame, lateness: str | None = None, time_ms: Column | str = "event_time"
-) -> DataFrame:
+def first_seen(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the first micro-batch that has it; for a stateful job.
 
     ``dropDuplicates`` would send every copy of a row to the one task that owns it. An aggregation
     merges copies before the shuffle. A row is new if its first and last batch are the same one.
-
-    By default every row is remembered for good. A ``lateness`` such as "2 days" bounds the state
-    with a watermark, at the price of dropping rows that trail the newest by more than that.
+    Every row is remembered for good, so none is ever too late.
     """
-    if lateness:
-        rows = rows.withColumn("_time", F.timestamp_millis(time_ms))
-        rows = rows.withWatermark("_time", lateness)
     return (
         rows.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*rows.columns)
         .agg(F.expr("min(_batch_time) = max(_batch_time) AS _new"))
         .where("_new")
-        .drop("_new", "_time")
+        .drop("_new")
     )
 
 
@@ -47,9 +40,7 @@ def inserted_reports(messages: DataFrame) -> DataFrame:
     return envelope.upserts(messages).where("op = 'c'").selectExpr(*REPORT_COLUMNS)
 
 
-def new_fixes(
-    polls: DataFrame, table: LakeTable, checkpoint: str, lateness: str | None = None
-) -> StreamJob:
+def new_fixes(polls: DataFrame, table: LakeTable, checkpoint: str) -> StreamJob:
     """Append each GPS fix once, though every poll repeats it until the vehicle sends the next."""
     taken = from_epoch_seconds(epoch_seconds("polled_at") - F.col("secssincereport"))
     fixes = (
@@ -58,8 +49,7 @@ def new_fixes(
         .withColumn("fix_time", taken)
         .select(*table.columns)
     )
-    new = first_seen(fixes, lateness, epoch_millis("fix_time"))
-    return StreamJob("new_fixes", new, table.append, checkpoint, stateful=True)
+    return StreamJob("new_fixes", first_seen(fixes), table.append, checkpoint, stateful=True)
 
 
 def first_deliveries(messages: DataFrame, table: LakeTable, checkpoint: str) -> StreamJob:

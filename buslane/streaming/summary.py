@@ -17,17 +17,24 @@ from buslane.runtime import cached
 from buslane.streaming.job import StreamJob
 
 SUMMARY_TABLE = TableSpec(
-    schema="routeid bigint, reports bigint, vehicles bigint, mean_kph double, max_kph int"
+    schema="routeid bigint, reports bigint, vehicles bigint, mean_kph double, max_kph int",
+    cluster_by="routeid",
+    key=("routeid",),
 )
 
-# States are only appended, so the snapshot is never rewritten; the greatest log_pos is current.
 _STATES_TABLE = TableSpec(
     schema="record_id bigint, log_pos bigint, state struct<routeid bigint, id bigint, kph int>",
     cluster_by="record_id",
+    key=("record_id",),
+    order_by=("log_pos",),
 )
 
 # A row counts a route's records (measure "all"), or those with one value of "id" or of "kph".
-_TALLIES_TABLE = TableSpec(schema="routeid bigint, measure string, value bigint, records bigint")
+_TALLIES_TABLE = TableSpec(
+    schema="routeid bigint, measure string, value bigint, records bigint",
+    cluster_by="routeid",
+    key=("routeid", "measure", "value"),
+)
 
 
 def route_summary_upkeep(
@@ -40,9 +47,10 @@ def route_summary_upkeep(
     # The states are committed last. A batch that is cut short thus finds the same differences
     # when it runs again, and the tables that already have them skip it.
     def record(newer: DataFrame, deltas: DataFrame, batch: BatchId) -> None:
-        tallies.overwrite(_net(deltas.unionByName(tallies.read())), batch)
-        table.overwrite(_summary(tallies.read()), batch)
-        states.append(newer, batch)
+        with cached(_net(deltas)) as net:
+            tallies.accumulate(net, _net, batch)
+            table.revise(_of_routes(table, net), _summary(_of_routes(tallies, net)), batch)
+        states.upsert(newer, batch)
 
     def apply(logged: DataFrame, batch: BatchId) -> None:
         with (
@@ -62,12 +70,15 @@ def route_summary_upkeep(
     return StreamJob("route_summary_upkeep", logged_states, apply, checkpoint)
 
 
+def _of_routes(table: LakeTable, touched: DataFrame) -> DataFrame:
+    routes = touched.selectExpr("routeid AS touched")
+    return table.read_around(touched).join(routes, F.expr("routeid <=> touched"), "left_semi")
+
+
 def _newer_than_known(last: DataFrame, states: LakeTable) -> DataFrame:
     """The changes that supersede their record's stored state, with that state as ``known``."""
     stored = states.read_around(last).join(last, "record_id", "left_semi")
-    known = keep_greatest(stored, ["record_id"], ["log_pos"]).selectExpr(
-        "record_id", "log_pos AS known_pos", "state AS known"
-    )
+    known = stored.selectExpr("record_id", "log_pos AS known_pos", "state AS known")
     return last.join(known, "record_id", "left").where("known_pos IS NULL OR log_pos > known_pos")
 
 

@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buslane.cdc.capture import change_messages
+from buslane.cdc.capture import change_messages, snapshot_messages
 from buslane.feed.intake import run_intake
-from buslane.lake import BatchId, LakeTable
+from buslane.lake import BatchId, LakeTable, TableSpec
+from buslane.runtime import cached
+from buslane.schemas import DATABASE, TABLE
 from buslane.settings import Settings
-from buslane.sources.folder import Bookmark, Folder
+from buslane.sources.folder import Folder
 from buslane.sources.relational import SourceTable
 from buslane.streaming.job import StreamJob
 
+_SNAPSHOT_FILE = "snapshot_position"
+_PUBLISHED_TABLE = TableSpec(schema="log_pos bigint", cluster_by="log_pos")
+
 
 def continuous_intake(
     polls: DataFrame, source: SourceTable, quarantine: LakeTable, checkpoint: str
@@ -25,19 +30,31 @@ def continuous_intake(
     return StreamJob("intake", polls, take_in, checkpoint)
 
 
+def snapshot_once(source: DataFrame, position: int, settings: Settings, checkpoint: str) -> None:
+    """Publish the report table as it stood at a log position, unless that has been done.
+
+    The position is saved in the checkpoint, from which ``continuous_capture`` takes over.
+    """
+    progress = Folder(source.sparkSession, checkpoint)
+    if progress.read_line(_SNAPSHOT_FILE) is None:
+        settings.broker.publish(snapshot_messages(source, settings.server))
+        progress.create_line(_SNAPSHOT_FILE, str(position))
+
+
 def continuous_capture(log: DataFrame, settings: Settings, checkpoint: str) -> StreamJob:
-    """Publish stretches of the change log, which must land in order but may overlap.
+    """Publish each change once, however the stretches of the log overlap and in whatever order.
 
-    Delivery is at least once: a crash between publishing a stretch and saving the log position
-    sends that stretch again.
+    Changes that the checkpoint's snapshot already holds are skipped. Only a crash between
+    publishing a stretch and noting its positions sends that stretch again.
     """
-    published = Bookmark(Folder(log.sparkSession, f"{checkpoint}/published"), start=-1)
+    published = LakeTable(log.sparkSession, f"{checkpoint}/published", _PUBLISHED_TABLE)
+    if position := Folder(log.sparkSession, checkpoint).read_line(_SNAPSHOT_FILE):
+        of_reports = (F.col("db_name") == DATABASE) & (F.col("table_name") == TABLE)
+        log = log.where(~of_reports | (F.col("log_pos") > int(position)))
 
     def publish(landed: DataFrame, batch: BatchId) -> None:
-        unsent = landed.where(F.col("log_pos") > published.position)
-        last = unsent.agg(F.max("log_pos")).first()[0]
-        if last is not None:
+        with cached(landed.join(published.read_around(landed), "log_pos", "left_anti")) as unsent:
             settings.broker.publish(change_messages(unsent, settings.server, settings.databases))
-            published.move_to(last)
+            published.append(unsent.select("log_pos").distinct(), batch)
 
     return StreamJob("capture", log, publish, checkpoint)

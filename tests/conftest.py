@@ -55,6 +55,8 @@ def spark(root_session: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample archives")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -76,9 +78,11 @@ def plan_cases(request, tmp_path_factory) -> Iterator[PlanCases | None]:
         return
     session = request.getfixturevalue("root_session")
     folders = {
-        "sample": request.getfixturevalue("sample_dir"),
         "rough": write_archive(session, tmp_path_factory.mktemp("rough"), **rough_tables()),
         "empty": write_archive(session, tmp_path_factory.mktemp("empty")),
     }
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = request.getfixturevalue("sample_dir")
+    cases = [case for case in cases if case[0] in folders]
     with closing(PlanCases(session, folders, cases)) as started:
         yield started

@@ -11,12 +11,13 @@ import pytest
 from buslane import serving
 from buslane.cdc import apply, capture, envelope, history
 from buslane.lake import BatchId, Conflict, Consumer, ExpiredCommitError, LakeTable, TableSpec
-from buslane.lake.commits import FULL_LISTING_EVERY, CommitLog, DataFile
+from buslane.lake.commits import CommitLog
 from buslane.plans.dashboard import dashboard_rollup_extract
 from buslane.plans.lake import lake_previous_version, lake_small_file_compaction
 from buslane.runtime import local_frame
 from buslane.sources.folder import Folder
-from tests.builders import frame, inserts, report, write_archive
+from tests.builders import envelope as wrapped
+from tests.builders import frame, image, inserts, message, report, write_archive
 from tests.comparison import rows_of, run_sql
 from tests.rough_archive import rough_tables
 
@@ -43,11 +44,11 @@ def upsert(table: LakeTable, *records: tuple, batch: BatchId | None = None):
 
 
 def stored_paths(folder: Path) -> set[str]:
-    return {str(path.relative_to(folder / "data")) for path in folder.rglob("*.parquet")}
+    return {str(path.relative_to(folder / "data")) for path in folder.glob("data/**/*.parquet")}
 
 
 def paths(table: LakeTable, version: int | None = None) -> set[str]:
-    return {file.path for file in table.log.files(version)}
+    return {file.path for file in table.files(version).collect()}
 
 
 @pytest.mark.parametrize(
@@ -83,7 +84,7 @@ def test_random_changes_over_many_small_files_match_a_dictionary(new_table, tmp_
             doomed = [model.pop(name) for name in random.sample(list(model), 5)]
             table.delete(rows(table, *doomed))
     assert set(rows_of(table.read())) == set(model.values())
-    assert sum(file.rows for file in table.log.files()) == len(model) == table.read().count()
+    assert sum(file.rows for file in table.files().collect()) == len(model) == table.read().count()
     first, last = table.log.readable_versions()
     assert stored_paths(tmp_path) == paths(table, first) | paths(table, last)
 
@@ -93,16 +94,57 @@ def test_a_commit_rewrites_only_the_files_that_hold_its_keys(new_table):
     table.append(rows(table, *[(n, 7 if n % 10 else 8, 0, 0) for n in range(1500)]))
     assert len(paths(table)) >= 15
     commit = upsert(table, (1, 7, 1, 1), (1499, 7, 1, 1), (5000, 7, 1, 1))
-    assert len(commit.dropped) == 2
-    assert all("routeid=7" in path for path in commit.dropped)
+    dropped = paths(table, 0) - paths(table, 1)
+    assert len(dropped) == 2
+    assert all("routeid=7" in path for path in dropped)
     assert commit.figures == [(7, 3, 1, 2, 1351)]
 
 
-def test_a_trickle_of_inserts_leaves_few_files(new_table):
-    table = new_table()
+@pytest.mark.parametrize(
+    ("write", "options"),
+    [(LakeTable.upsert, {}), (LakeTable.append, {"key": (), "cluster_by": None})],
+)
+def test_a_trickle_of_inserts_leaves_few_files(new_table, write, options):
+    table = new_table(**options)
     for record_id in range(7):
-        upsert(table, (record_id, 7, 0, 0))
-    assert sorted(file.rows for file in table.log.files()) == [1, 2, 4]
+        write(table, rows(table, (record_id, 7, 0, 0)))
+    assert rows_of(table.files().select("rows")) == [(1,), (2,), (4,)]
+
+
+def test_one_route_is_read_and_changed_without_fetching_the_other_entries(new_table, monkeypatch):
+    table = new_table()
+    first = upsert(table, (1, 7, 0, 0))
+    # These files are made up and do not exist, so opening any of them would fail.
+    others = table.spark.range(100_000).selectExpr(
+        "string(id) AS path", "8 + id % 500 AS partition", "9L AS rows", "0L AS low", "9L AS high"
+    )
+    table.files().unionByName(others, True).write.parquet(f"{table.path}/listings/large")
+    table.log.publish(first.then("append", listing="large", files=100_001))
+
+    fetched, collect = [], type(others).collect
+
+    def counting(self):
+        fetched.extend(found := collect(self))
+        return found
+
+    with monkeypatch.context() as patch:
+        patch.setattr(
+            type(others),
+            "collect",
+            lambda self: counting(self) if self.sparkSession is table.spark else collect(self),
+        )
+        upsert(table, (1, 7, 0, 5), (2, 7, 0, 5))
+        assert rows_of(table.read(partitions=[7])) == [(1, 7, 0, 5), (2, 7, 0, 5)]
+    assert len(fetched) < 10 and table.files().count() == 100_001
+
+
+def test_a_half_written_commit_is_invisible_and_is_written_again(new_table, tmp_path):
+    table = new_table()
+    upsert(table, (1, 7, 0, 5))
+    (tmp_path / "commits" / f"{1:012d}.json").write_text('{"version": 1, "operation": "ups')
+    assert rows_of(new_table().read()) == [(1, 7, 0, 5)] and table.history().count() == 1
+    assert upsert(table, (1, 7, 0, 6)).version == 1
+    assert rows_of(new_table().read()) == [(1, 7, 0, 6)]
 
 
 def test_empty_and_repeated_batches_make_no_commit(new_table):
@@ -144,8 +186,9 @@ def test_retention_keeps_what_the_last_commits_need(new_table, tmp_path):
 
 
 def test_files_of_an_earlier_run_are_listed_and_not_removed(new_table, tmp_path):
-    (inherited,) = upsert(new_table(), (1, 7, 0, 0)).files
+    upsert(new_table(), (1, 7, 0, 0))
     table = new_table()
+    (inherited,) = table.files().collect()
     for kph in (1, 2):
         upsert(table, (1, 7, 0, kph))
     assert inherited.path in stored_paths(tmp_path)
@@ -164,6 +207,17 @@ def test_undo_restores_the_previous_rows_and_later_commits_build_on_them(new_tab
     assert rows_of(table.read()) == [(1, 7, 0, 5), (3, 9, 2, 6)]
 
 
+def test_each_undo_steps_further_back_until_the_data_has_expired(new_table):
+    table = new_table(retained_commits=3)
+    for kph in range(4):
+        upsert(table, (1, 7, 0, kph))
+    for kph in (2, 1):
+        table.undo_last_commit()
+        assert rows_of(table.read()) == [(1, 7, 0, kph)]
+    with pytest.raises(ExpiredCommitError):
+        table.undo_last_commit()
+
+
 def test_undoing_the_only_commit_empties_the_table(spark, tmp_path):
     archive = write_archive(spark, tmp_path, change_topic=inserts([report(1)]))
     assert lake_previous_version(spark, archive).isEmpty()
@@ -226,14 +280,12 @@ def test_a_table_keeps_the_options_it_was_created_with(new_table, spark, tmp_pat
 
 def test_a_long_log_is_read_back_and_refuses_a_taken_version(spark, tmp_path):
     log = CommitLog(Folder(spark, str(tmp_path)))
-    files = [DataFile(f"file-{n}", 7, 1, n, n, n) for n in range(FULL_LISTING_EVERY + 3)]
-    for version, file in enumerate(files):
-        log.publish(version, "upsert", [file], files[version - 1 : version] if version > 1 else [])
+    for number in range(53):
+        log.publish(log.readable().then("upsert", listing=f"files-{number}"))
     reopened = CommitLog(log.folder)
-    assert set(reopened.files()) == {files[0], files[-1]}
-    assert set(reopened.files(FULL_LISTING_EVERY - 1)) == {files[0], files[FULL_LISTING_EVERY - 1]}
+    assert (reopened.readable().listing, reopened.readable(49).listing) == ("files-52", "files-49")
     with pytest.raises(FileExistsError):
-        reopened.publish(len(files) - 1, "upsert", [], [])
+        reopened.publish(reopened.readable(51).then("upsert"))
 
 
 def test_a_query_for_one_route_opens_no_other_routes_files(spark, tmp_path):
@@ -247,6 +299,34 @@ def test_a_query_for_one_route_opens_no_other_routes_files(spark, tmp_path):
     assert rows_of(spark.sql(query)) == [(1, "2024-03-10")]
 
 
+def test_another_session_sees_every_commit_under_one_name(spark, tmp_path):
+    table = LakeTable(spark, str(tmp_path / "lake"), apply.REPORT_TABLE)
+    name, reader = serving.follow(table, "followed"), spark.newSession()
+    for kph in range(4):
+        table.upsert(envelope.upserts(frame(spark, "change_topic", inserts([report(1, kph=kph)]))))
+        table.clean(1)
+        assert rows_of(reader.sql(f"SELECT kph FROM {name}")) == [(kph,)]
+    written = serving.refresh_dashboard(LakeTable(reader, table.path), str(tmp_path / "dashboard"))
+    assert rows_of(written["route_summary"]) == [(7, 1, 1, 3.0, 3)]
+
+
+def test_a_new_field_is_backfilled_from_winning_messages_only(spark, tmp_path):
+    table = LakeTable(spark, str(tmp_path), replace(apply.REPORT_TABLE, retained_commits=None))
+    sent = [(1, 7, 11), (2, 7, 22), (2, 7, None), (3, 8, "33"), (4, 8, 2**31), (5, 8, [5])]
+    images = [image(report(n, routeid=route), seats=seats) for n, route, seats in sent]
+    messages = [message(offset, wrapped(after)) for offset, after in enumerate(images)]
+    archived = frame(spark, "change_topic", messages)
+    table.upsert(envelope.upserts(archived))
+    before = rows_of(apply.read_reports(table))
+
+    apply.adopt_field(table, "seats", "int", archived)
+    seats = LakeTable(spark, table.path).read().select("record_id", "seats")
+    assert rows_of(seats) == [(1, 11), (2, None), (3, None), (4, None), (5, None)]
+    assert rows_of(apply.read_reports(table)) == rows_of(apply.read_reports(table, 0)) == before
+    assert ["routeid=8" in path for path in paths(table, 0) & paths(table)] == [True]
+    assert apply.adopt_field(table, "seats", "int", archived) is None
+
+
 def test_the_extract_replaces_its_predecessor(spark, tmp_path):
     for route in (7, 8):
         archive = write_archive(spark, tmp_path / str(route), bus_status=[report(1, routeid=route)])

@@ -16,5 +16,6 @@ def test_job_copes_with_odd_and_missing_rows(plan_cases, archive, job):
 
 @pytest.mark.parametrize("job", catalog.names_with_sql())
 @pytest.mark.parametrize("archive", ["sample"])
+@pytest.mark.usefixtures("sample_dir")
 def test_job_matches_its_sql(plan_cases, archive, job):
     assert plan_cases.checked_row_count(archive, job) > 0

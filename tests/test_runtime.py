@@ -48,14 +48,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 def test_only_a_folder_made_by_this_run_can_be_removed_from(spark, tmp_path):
     given = Folder(spark, str(tmp_path))
-    given.create_text("kept", "å")
+    given.create_line("kept", "å")
     own = given.new_child("scratch")
-    own.create_text("draft", "")
+    own.create_line("draft", "")
     with pytest.raises(ValueError):
         own.remove("../kept")
     own.remove()
     assert not hasattr(given, "remove")
-    assert (given.names(), given.read_text("kept")) == (["kept"], "å")
+    assert (given.names(), given.read_line("kept")) == (["kept"], "å")
 
 
 def test_settings_are_restored_after_a_failure(spark):

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from buslane.cdc.apply import MIRROR_TABLE, REPORT_TABLE, read_reports
+from buslane.cdc.apply import MIRROR_TABLE, REPORT_TABLE, read_reports, report_table_spec
 from buslane.lake import BatchId, LakeTable
 from buslane.lake.commits import CommitLog
-from buslane.streaming import alerts, live, once, summary
+from buslane.plans.load import stream_start_from_latest
+from buslane.plans.scratch import scratch_settings
+from buslane.sources.parquet import stream_landed
+from buslane.streaming import alerts, live, once, summary, upstream
 from buslane.streaming.drill import Crash, CrashingLog
 from buslane.streaming.load import lake_load
 from buslane.streaming.replay import Replay
-from tests.builders import at, change, envelope, frame, image, inserts, message, report
+from tests.builders import at, change, envelope, frame, image, inserts, message, millis, report
 from tests.comparison import rows_of
 
 
@@ -118,12 +122,46 @@ def test_windows_count_a_report_once_though_its_batch_runs_twice(deploy):
     ]
 
 
-def test_a_lateness_limit_drops_only_reports_beyond_it(deploy):
-    newest = report(1, 7200)
-    batches = inserts([newest], [newest], [newest, report(2, 0), report(3, 4500)])
-    build = partial(live.vehicle_sessions, lateness="1 hour")
-    sessions = live.read_sessions(deploy(build, live.SESSIONS_TABLE, batches).step(3))
-    assert rows_of(sessions.select("start_time", "reports")) == [(at(4500), 1), (at(7200), 1)]
+@pytest.mark.parametrize(
+    ("build", "spec"),
+    [(live.vehicle_sessions, live.SESSIONS_TABLE), (alerts.silences, alerts.SILENCES_TABLE)],
+)
+def test_a_very_late_report_counts_and_rewrites_only_its_own_stretch(deploy, build, spec):
+    history = [report(n, 7200 * (n // 4), id=n % 4) for n in range(400)]
+    late = report(999, 7260, id=1)
+    table = deploy(build, replace(spec, rows_per_file=40), inserts(history, [late])).step(2)
+    assert rows_of(table.changes(0).select("id", "last_at")) == [(1, millis(at(7260)))]
+    assert table.files(0).count() >= 10
+    assert table.files(0).join(table.files(1), "path", "left_anti").count() <= 2
+
+
+def test_an_update_wins_a_tie_also_after_a_new_checkpoint(deploy, tmp_path):
+    speeds = [image(report(1, kph=kph)) for kph in (1, 2, 3)]
+    messages = [message(n, envelope(after), batch_no=None) for n, after in enumerate(speeds)]
+    load = deploy(lake_load, report_table_spec(conflict="newest_wins"), messages, part="msg_offset")
+    load.step(2)
+    load.checkpoint = str(tmp_path / "another checkpoint")
+    load.replay.land(load.replay.waiting)
+    assert rows_of(load.step(0).read().select("kph")) == [(3,)]
+
+
+def test_capture_starts_after_its_snapshot_and_publishes_late_stretches_once(spark, tmp_path):
+    settings, checkpoint = scratch_settings(spark), str(tmp_path / "checkpoint")
+    for positions in ([1, 5, 6], [2, 3, 4, 5]):
+        log = frame(spark, "binlog_rows", [change(n, None, report(n)) for n in positions])
+        log.write.parquet(f"{tmp_path}/log", "append")
+        landed = stream_landed(spark, f"{tmp_path}/log", log.schema)
+        upstream.snapshot_once(frame(spark, "bus_status", [report(0)]), 2, settings, checkpoint)
+        upstream.continuous_capture(landed, settings, checkpoint).start(True).awaitTermination()
+    published = rows_of(settings.broker.read(spark).selectExpr("msg_offset", "position DIV 2"))
+    assert [position for _, position in published] == [0, 5, 6, 3, 4]
+
+
+def test_batches_that_arrive_during_a_stop_are_committed_one_by_one(spark, tmp_path):
+    batches = inserts(*([report(n, routeid=n)] for n in range(6)))
+    loaded = stream_start_from_latest(spark, write_archive(spark, tmp_path, change_topic=batches))
+    table = LakeTable(spark, loaded.inputFiles()[0].partition("/data/write=")[0])
+    assert rows_of(table.history().select("version", "routeid")) == [(0, 2), (1, 3), (2, 4), (3, 5)]
 
 
 def test_a_late_report_joins_two_sessions(deploy):
