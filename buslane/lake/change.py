@@ -95,12 +95,12 @@ class Change:
         figures = {file.partition: PartitionFigures(file.partition) for file in self.replaced}
         of_new = [f"sum(if(added_in = {version}, {n}, 0)) AS {n}" for n in ("inserted", "updated")]
         totals = ["sum(rows)", f"count_if(added_in = {version}) AS added", "min(low)", "max(high)"]
-        filled = self._incoming.keys() if self._operation in ("append", "upsert") else set()
+        only_grows = self._operation in ("append", "upsert") and self._spec.keys_are_local
         touched = (
             in_few_tasks(self._lists.read(listing), base.files)
             .groupBy("partition")
             .agg(*map(F.expr, [*of_new, *totals]))
-            .where((F.col("added") > 0) | is_among("partition", figures.keys() - filled))
+            .where((F.col("added") > 0) | is_among("partition", () if only_grows else figures))
         )
         files, bounds = base.files - len(self.replaced), base.bounds
         for partition, inserted, updated, rows, added, low, high in touched.collect():

@@ -19,8 +19,8 @@ class TableSpec:
 
     Attributes:
         schema: The columns, as DDL.
-        cluster_by: An integer column. Files hold narrow ranges of it, so that a change
-            only rewrites the files whose range it falls in. A table that is only appended to or
+        cluster_by: An integer column. Files hold narrow ranges of it, so that a change only
+            rewrites the files whose range it falls in. A table that is only appended to or
             overwritten can do without, and is then written in a single pass.
         key: The columns that identify a row. If they include ``partition_by``, the same record
             can live in several partitions; if not, a row that changes partition moves.
