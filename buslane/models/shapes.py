@@ -21,6 +21,10 @@ MIN_TRIP_SHARE = 0.25
 # A trip shapes a line if its length is within this share of the line's usual length.
 LENGTH_TOLERANCE = 0.2
 
+# With fewer whole trips, neighbouring vertices would come from different ones and zigzag between
+# them. Such a line follows the one trip of usual length instead.
+MIN_TRIPS_TO_BLEND = 8
+
 # A standing bus wanders by up to this much between fixes, which is not progress.
 _JITTER_M = 25
 
@@ -63,12 +67,13 @@ def infer_shapes(reports: DataFrame) -> DataFrame:
         .where(f"trips >= {MIN_TRIP_SHARE} * most_trips")
         .withColumn("most_whole", F.max("whole").over(route))
         .where(f"whole >= {MIN_TRIP_SHARE} * most_whole")
-        .select(*_LINE, "usual_m")
+        .selectExpr(*_LINE, "usual_m", f"whole >= {MIN_TRIPS_TO_BLEND} AS blended")
     )
     stages = f"ceil(usual_m / {VERTEX_SPACING_M})"
     vertices = (
         progress.join(broadcast_if_small(lengths), _LINE)
-        .where(f"NOT shaky AND abs(trip_m - usual_m) <= {LENGTH_TOLERANCE} * usual_m")
+        .where("NOT shaky")
+        .where(f"abs(trip_m - usual_m) <= if(blended, {LENGTH_TOLERANCE} * usual_m, 0)")
         .groupBy(*_LINE, F.expr(f"int(rint(driven_m / trip_m * {stages})) AS stage"))
         .agg(
             F.percentile_approx("lat", 0.5, 200).alias("lat"),

@@ -149,7 +149,7 @@ class KeyOrder:
         return joined.withColumns(whole).drop(*carry.values())
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Number the slices of heavy keys. The column stays, so later steps need not search again."""
+        """Number the slices of heavy keys. The column stays, so later steps need no search."""
         if not self._cuts or self._slice in rows.columns:
             return rows
         place = f"struct({', '.join(self._order)})"

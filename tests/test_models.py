@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -147,12 +148,13 @@ def test_a_line_is_recovered_from_noisy_trips_and_reports_are_placed_on_it(spark
 
 
 def test_the_samples_lines_are_few_and_of_like_length_and_hold_its_reports(spark, sample_dir):
-    placed = learning.route_shape_inference(spark, sample_dir).where("shape_m IS NOT NULL").cache()
+    largest = str(Path(sample_dir).with_name("sf0.1"))
+    placed = learning.route_shape_inference(spark, largest).where("shape_m IS NOT NULL").cache()
     lines = rows_of(placed.select("routeid", "shape_directionid", "shape_m").distinct())
     for route, direction, length in lines:
         assert re.fullmatch(rf"{route}_[01]_{route}[A-Z]?", direction)
         assert length < 2 * min(other for same, _, other in lines if same == route)
-    assert placed.where("offset_m <= 50").count() >= 0.95 * placed.count()
+    assert placed.where("offset_m <= 50").count() >= 0.97 * placed.count()
 
 
 def test_vehicles_follow_the_square_root_rule_within_each_network(spark):
