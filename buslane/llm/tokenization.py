@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import chain
@@ -25,12 +26,16 @@ ID_TYPE = np.dtype("<u4")
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 _CHUNK_BYTES = 1 << 20
-_MAX_REMEMBERED_WORDS = 500_000
+_MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2_000
 
 # A tokenizer that gives this text the ids of its words, one after the other, ignores white space.
 _SPACING_PROBE = " One  two's\n3, 45\t(six) \r\nsëven \v8\f. "
 
+# One that spells these words as their lower-case letters and then their marks also ignores form.
+_CLOSING_MARKS = ".,;:!?*#$%&"
+_FORM_PROBE = ["THE", "Être", "Straße", *(f"Ends{mark}{mark}." for mark in _CLOSING_MARKS)]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
@@ -87,6 +92,19 @@ class Encoder:
     def _ignores_spacing(self) -> bool:
         return self._ids(_SPACING_PROBE) == list(chain(*map(self._ids, _SPACING_PROBE.split())))
 
+    @cached_property
+    def _ignores_form(self) -> bool:
+        agrees = all(self._spell_plain(word) == _packed(self._ids(word)) for word in _FORM_PROBE)
+        self._remembered.clear()
+        return agrees
+
+    @cached_property
+    def _model_letters(self) -> dict[int, str]:
+        """How the pre-tokenizer writes each accented letter of Latin-1 for the model."""
+        splitter = self._tokenizer.pre_tokenizer
+        letters = filter(str.isalpha, map(chr, range(128, 256))) if splitter else ()
+        return {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in letters}
+
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
         if not self._ignores_spacing:
@@ -109,7 +127,31 @@ class Encoder:
         """The ids of each of some distinct words."""
         if len(self._remembered) > _MAX_REMEMBERED_WORDS:
             self._remembered.clear()
-        new = [word for word in words if word not in self._remembered]
+        spelled = list(map(self._remembered.get, words))
+        if self._ignores_form:
+            spelled = [ids or self._spell_plain(word) for word, ids in zip(words, spelled)]
+        unusual = [place for place, ids in enumerate(spelled) if ids is None]
+        self._learn([words[place] for place in unusual])
+        for place in unusual:
+            spelled[place] = self._remembered[words[place]]
+        return spelled
+
+    def _spell_plain(self, word: str) -> bytes | None:
+        """Latin-1 letters and closing marks need no normalizing, and go straight to the model."""
+        letters, known = word.rstrip(_CLOSING_MARKS), self._remembered
+        if not letters.isalpha() or not (letters.isascii() or max(letters) <= "ÿ"):
+            return None
+        letters, marks = letters.lower(), word[len(letters) :]
+        if (ids := known.get(letters)) is None:
+            written = letters if letters.isascii() else letters.translate(self._model_letters)
+            tokens = self._tokenizer.model.tokenize(written)
+            ids = known[letters] = _packed([token.id for token in tokens])
+        if marks not in known:
+            known[marks] = _packed(self._ids(marks))
+        ids = known[word] = ids + known[marks]
+        return ids
+
+    def _learn(self, new: list[str]) -> None:
         for start in range(0, len(new), _WORDS_PER_CALL):
             batch = new[start : start + _WORDS_PER_CALL]
             encoded = self._tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
@@ -118,4 +160,7 @@ class Encoder:
             bounds = (offsets_of(sizes) * ID_TYPE.itemsize).tolist()
             stretches = map(slice, bounds, bounds[1:])
             self._remembered.update(zip(batch, map(ids.__getitem__, stretches)))
-        return list(map(self._remembered.__getitem__, words))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
