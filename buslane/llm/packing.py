@@ -20,7 +20,9 @@ from buslane.llm.corpus import stage
 from buslane.llm.packing_plan import Pattern, plan_sequences
 from buslane.runtime import broadcast_if_small, local_frame
 
-PIECES_PER_STRIPE = 200_000
+# A stripe holds this many times the square root of its length's pieces, so that neither a stripe
+# nor a length's list of stripes grows in step with the corpus.
+_STRIPE_FACTOR = 4
 
 # The slots of each length are looked up in this many ranges, which keeps the join's groups small.
 _RANGES = 32
@@ -31,7 +33,7 @@ _SLOTS = (
 )
 
 
-def pack(pieces: DataFrame, capacity: int, stripe: int = PIECES_PER_STRIPE) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, which leave no gaps.
 
     ``pieces`` has a ``doc_id``, a ``piece`` and a ``length`` from 1 to ``capacity``, or else this
@@ -49,7 +51,7 @@ def pack(pieces: DataFrame, capacity: int, stripe: int = PIECES_PER_STRIPE) -> D
     demand = np.zeros(capacity + 1, np.int64)
     demand[list(histogram)] = list(histogram.values())
     slots = _slot_table(pieces.sparkSession, plan_sequences(demand), histogram)
-    ranked = _ranked(stored.select(length, F.struct("*").alias("row")), histogram, stripe)
+    ranked = _ranked(stored.select(length, F.struct("*").alias("row")), histogram)
 
     place = F.col("rank") - F.col("first_rank")
     placed = ranked.join(slots, ["length", "range"]).where("rank >= first_rank AND rank < end_rank")
@@ -80,9 +82,12 @@ def _range_size(pieces: int) -> int:
     return math.ceil(pieces / _RANGES)
 
 
-def _ranked(pieces: DataFrame, histogram: Mapping[int, int], stripe: int) -> DataFrame:
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Add each piece's ``rank`` among those of its length, from 0, and the ``range`` of that."""
-    shares = [(length, math.ceil(n / stripe), _range_size(n)) for length, n in histogram.items()]
+    shares = [
+        (length, math.ceil(math.sqrt(count) / _STRIPE_FACTOR), _range_size(count))
+        for length, count in histogram.items()
+    ]
     lengths = local_frame(pieces.sparkSession, shares, "length long, stripes long, range_size long")
     striped = pieces.join(F.broadcast(lengths), "length").withColumn(
         "stripe", F.pmod(F.xxhash64("row.doc_id", "row.piece"), "stripes")

@@ -60,7 +60,7 @@ def test_an_edit_anywhere_is_found_among_odd_rows_without_python(spark):
     for at in range(61):
         line = prose(at, 30, per_line=30)[:60]
         start, rest = line[:at], line[at:]
-        changes = [f"{start}😀{rest}", f"{start}😀{rest[1:]}", start + rest[1:], f"{start}qq{rest}"]
+        changes = [start + end for end in (f"😀{rest}", f"😀{rest[1:]}", rest[1:], f"qq{rest}")]
         edited += [line + "\nshared footer", changes[at % 4], changes[(at + 1) % 4]]
     texts = numbered([*ODD_TEXTS, *edited, "nineteen characters", "nineteen characters!"])
 

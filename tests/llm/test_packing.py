@@ -50,7 +50,8 @@ def test_lengths_like_those_of_documents_leave_almost_no_room():
 def test_the_encoder_gives_the_tokenizers_own_ids(name):
     definition = tokenization.tokenizer_file(name).read_text(encoding="utf-8")
     plain, encoder = Tokenizer.from_str(definition), tokenization.Encoder(definition)
-    for chunk in ([""], [text or "" for text in ODD_TEXTS[:-1]], ["it's 'S ́x\x1c\x85y one"]):
+    latin = " ".join(f"A{chr(code)} {chr(code)}b. Ab{chr(code)}!!" for code in range(400))
+    for chunk in ([""], [text or latin for text in ODD_TEXTS[:-1]], ["it's 'S ́x\x1c\x85y one"]):
         ids, offsets = encoder.encode([text.encode() for text in chunk])
         expected = [plain.encode(text, add_special_tokens=False).ids for text in chunk]
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
@@ -61,7 +62,7 @@ def test_packed_sequences_give_back_every_document(spark):
     short = [prose(n, n % 40) for n in range(200)]
     texts = numbered([*ODD_TEXTS[:-1], "a " * 63, "a " * 64, *short])
     pieces = tokenization.cut_into_pieces(awkward(spark, texts), path, end_id=0, limit=64)
-    packed = packing.pack(pieces, 64, stripe=50)
+    packed = packing.pack(pieces, 64)
     sequences = {row.sequence_id: row for row in packing.sequences(packed).collect()}
 
     restored, filled = defaultdict(list), Counter()
