@@ -19,7 +19,18 @@ from buslane.streaming import alerts, live, once, summary, upstream
 from buslane.streaming.drill import Crash, CrashingLog
 from buslane.streaming.load import lake_load
 from buslane.streaming.replay import Replay
-from tests.builders import at, change, envelope, frame, image, inserts, message, millis, report
+from tests.builders import (
+    at,
+    change,
+    envelope,
+    frame,
+    image,
+    inserts,
+    message,
+    millis,
+    report,
+    write_archive,
+)
 from tests.comparison import rows_of
 
 
