@@ -12,6 +12,7 @@ from buslane.functions.arrays import with_insertion_point
 from buslane.functions.clock import floor_to
 from buslane.functions.geo import CELL
 from buslane.operators import graph
+from buslane.operators.joins import salted_join
 from buslane.runtime import broadcast_if_small, materialize
 
 MIN_REPORTS_TO_SERVE = 10
@@ -94,7 +95,8 @@ def transfer_waits(reports: DataFrame) -> DataFrame:
 
     Each route's arrivals in a cell become half-hourly timetables of at most 3,600 distinct
     seconds. An arrival meets one timetable per other route and finds its connection by binary
-    search, so arrivals are never paired with each other and a busy cell is spread over time.
+    search, so arrivals are never paired with each other. A busy cell is spread over time, and a
+    busy half hour of it over several tasks.
     """
     place = ["routeid", *CELL]
     moments = materialize(
@@ -108,7 +110,7 @@ def transfer_waits(reports: DataFrame) -> DataFrame:
         .groupBy(*CELL, "slot", F.col("routeid").alias("to_routeid"))
         .agg(F.sort_array(F.collect_list("t")).alias("times"))
     )
-    met = moments.join(timetables, [*CELL, "slot"]).where("routeid <> to_routeid")
+    met = salted_join(moments, timetables, [*CELL, "slot"]).where("routeid <> to_routeid")
     return (
         with_insertion_point(met, "missed", "times", "t", 2 * MAX_TRANSFER_WAIT_S)
         .withColumn("wait", F.expr("get(times, missed) - t"))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buslane.operators.joins import on_all_tasks
 from buslane.operators.keyed import keep_least
 from buslane.runtime import materialize
 
@@ -24,11 +25,6 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _on_all_tasks(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows that a join will multiply; Spark would merge their tasks for being small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def follow_links(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """For each ``node`` with a ``parent``, the ``root`` that it leads to and the ``depth``.
 
@@ -93,7 +89,7 @@ def shared_groups(members: DataFrame, group: Sequence[str], member: str) -> Data
     sized = members.withColumn("blocks", blocks)
     left = sized.selectExpr(*group, f"{member} AS a", f"pmod(xxhash64({member}), blocks) AS block")
     right = sized.selectExpr(*group, f"{member} AS b", "explode(sequence(0, blocks - 1)) AS block")
-    met = _on_all_tasks(left, *group, "block").join(right, [*group, "block"]).where("a < b")
+    met = on_all_tasks(left, *group, "block").join(right, [*group, "block"]).where("a < b")
     return met.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
@@ -123,7 +119,7 @@ def hop_counts(members: DataFrame, group: Sequence[str], member: str) -> DataFra
         pairs_at += [counts[hops] for hops in span]
 
         frontier = found.where(f"hops = {depth}").selectExpr("origin", f"node AS {member}")
-        frontier = _on_all_tasks(frontier, "origin")
+        frontier = on_all_tasks(frontier, "origin")
         if pairs_at[0] > _PAIRS_PER_MEMBERSHIP_IF_THIN * memberships:
             entered = frontier.join(members, member).select("origin", *group).distinct()
             reached = entered.join(members, list(group))

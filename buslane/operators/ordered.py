@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from buslane.functions.arrays import with_insertion_point
@@ -33,6 +33,10 @@ _PROBES_PER_HEAVY_KEY = 200
 _SEED = 7
 
 
+def heavy_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HEAVY_KEY_ROWS_SETTING, str(HEAVY_KEY_ROWS)))
+
+
 class _Step(NamedTuple):
     """A window function in three parts: within a slice, a slice in brief, and across slices."""
 
@@ -170,9 +174,8 @@ def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
 
 def _find_cuts(rows: DataFrame, keys: list[str]) -> dict[tuple, list[tuple]]:
     """For each heavy key, the ascending places in its order after which a new slice starts."""
-    conf = rows.sparkSession.conf
-    least = int(conf.get(HEAVY_KEY_ROWS_SETTING, str(HEAVY_KEY_ROWS)))
-    tasks = int(conf.get("spark.sql.shuffle.partitions"))
+    least = heavy_key_rows(rows.sparkSession)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     # The two greatest counts of a rollup are those of all rows and of the heaviest key.
     probed = min(1.0, _PROBES_PER_HEAVY_KEY / least)

@@ -11,6 +11,7 @@ from buslane.analytics.reports import with_plausible_speed
 from buslane.functions import geo
 from buslane.functions.clock import DAY_S, HOUR_S, MINUTE_S, SECOND_MS, floor_to, from_epoch_millis
 from buslane.lake import BatchId, LakeTable, TableSpec
+from buslane.operators.joins import salted_join
 from buslane.operators.spans import condense, merge_spans
 from buslane.runtime import cached, materialize
 from buslane.streaming import live
@@ -134,7 +135,7 @@ def _close_pairs(reports: DataFrame) -> DataFrame:
         F.expr("struct(record_id, lat, lon, event_time, is_new) AS leader"),
     )
     return (
-        followers.join(leaders, ["leadingvehicleid", "cube", "slot"])
+        salted_join(followers, leaders, ["leadingvehicleid", "cube", "slot"])
         .where(f"(is_new OR leader.is_new) AND abs(event_time - leader.event_time) <= {CLOSE_MS}")
         .withColumn("distance_m", geo.distance_m("leader"))
         .where(f"distance_m <= {CLOSE_M}")

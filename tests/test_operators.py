@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from buslane.functions.arrays import with_insertion_point
 from buslane.operators import graph
+from buslane.operators.joins import salted_join
 from buslane.operators.keyed import keep_greatest
 from buslane.operators.ordered import HEAVY_KEY_ROWS_SETTING, KeyOrder
 from buslane.operators.percentiles import exact_percentiles
@@ -85,6 +86,38 @@ def test_key_order_plans_thousands_of_slices_for_a_large_cluster(spark):
     assert summed.agg(F.count_if(F.expr("steps = id"))).first()[0] == 60_000
 
 
+def test_the_plan_for_a_heavy_key_does_not_grow_with_the_steps(spark):
+    spark.conf.set(HEAVY_KEY_ROWS_SETTING, 5)
+    rows = spark.range(600).selectExpr("if(id % 3 = 0, -1, id) AS k", "id")
+    order = KeyOrder(rows, ["k"], ["id"])
+    assert order.heavy_keys == [(-1,)]
+    for step in range(3):
+        rows = order.with_running_sum(rows, f"sum_{step}", F.col("id"))
+        assert rows._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+
+
+@pytest.mark.parametrize("heavy_key_rows", [5, 10_000])
+def test_salted_join_equals_the_plain_one_with_nulls_and_copies(spark, heavy_key_rows):
+    spark.conf.set(HEAVY_KEY_ROWS_SETTING, heavy_key_rows)
+    records = [(k, n % 20) for k, size in {0: 60, 1: 2, 2: 9, None: 9}.items() for n in range(size)]
+    others = [(0, "a"), (0, "a"), (0, None), (1, "b"), (3, "c"), (None, "d")]
+    rows = local_frame(spark, records, "k int, n int")
+    joined = salted_join(rows, local_frame(spark, others, "k int, v string"), ["k"])
+    expected = [(k, n, v) for k, n in records for other, v in others if k == other is not None]
+    assert Counter(map(tuple, joined.collect())) == Counter(expected)
+
+
+def test_salted_join_spreads_a_key_with_a_third_of_the_rows(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    spark.conf.set(HEAVY_KEY_ROWS_SETTING, 100)
+    rows = spark.range(30_000, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
+    partners = spark.range(10).selectExpr("0 * id AS k", "id AS partner")
+    tasks = salted_join(rows, partners, ["k"]).groupBy(F.spark_partition_id()).count()
+    met = [row["count"] for row in tasks.collect()]
+    assert sum(met) == 100_000
+    assert max(met) < sum(met) / 3
+
+
 def test_insertion_points(spark):
     cases = [(list(range(0, 2 * size, 2)), value) for size in range(9) for value in range(-1, 17)]
     rows = local_frame(spark, cases, "sorted array<int>, value int")
