@@ -48,17 +48,17 @@ class Change:
         keys = in_few_tasks(keys, self._incoming.total())
         reached = self._lists.with_reach(self._base, keys)
         doubtful = []
-        for *file, near, sure in self._lists.near_or_small(reached, keys).collect():
+        for *file, near, sure in self._lists.near_or_small(reached, self._incoming).collect():
             (doubtful if near and not sure else self.replaced).append(DataFile(*file))
         if sum(file.rows for file in doubtful) > self._spec.rows_per_file:
             paths = self._data.paths_of(self.match(self._data.scan(doubtful), keys, "left_semi"))
             doubtful = [file for file in doubtful if file.path in paths]
         self.replaced += doubtful
 
-    def absorb_small_files(self, rows: DataFrame) -> None:
+    def absorb_small_files(self) -> None:
+        """Pick the small files of the partitions that the expected rows go to."""
         entries = self._lists.of(self._base).withColumn("near", F.lit(False))
-        rows = in_few_tasks(rows, self._incoming.total())
-        self.replaced = fetch(self._lists.near_or_small(entries, rows))
+        self.replaced = fetch(self._lists.near_or_small(entries, self._incoming))
 
     def match(self, stored: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
         """A semi or anti join with the expected rows on the key, in which null equals null."""

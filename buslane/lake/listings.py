@@ -5,7 +5,7 @@ Jobs filter and join it like any other table, and fetch only the entries that th
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,6 +56,7 @@ class Listings:
     def __init__(self, folder: Folder, spec: TableSpec, partition_type: str) -> None:
         self._folder = folder
         self._spec = spec
+        self._partition_type = partition_type
         self._own: dict[str, OwnFolder] = {}
         self.schema = (
             f"path string, partition {partition_type}, rows bigint, low bigint, high bigint, "
@@ -108,15 +109,18 @@ class Listings:
             )
         )
 
-    def near_or_small(self, entries: DataFrame, rows: DataFrame) -> DataFrame:
-        """The ``near`` files, and small ones to fold into a write of rows to their partition.
+    def near_or_small(
+        self, entries: DataFrame, incoming: Mapping[PartitionValue, int]
+    ) -> DataFrame:
+        """The ``near`` files, and small ones to fold into a write of so many rows per partition.
 
         A file is taken if it is no larger than what is being written. A row is therefore rewritten
         only when its file doubles, and a steady stream leaves a logarithmic number of small files.
         """
         limit = self._spec.rows_per_file
-        touched = rows.selectExpr(f"{self._spec.partition_by or 'int(NULL)'} AS touched")
-        sizes = touched.groupBy("touched").agg(F.expr("count(*) AS incoming")).hint("merge")
+        schema = f"touched {self._partition_type}, incoming bigint"
+        counts = local_frame(self._folder.spark, incoming.items(), schema)
+        sizes = in_few_tasks(counts, len(incoming)).hint("merge")
         in_turn = Window.partitionBy("partition").orderBy(F.desc("near"), "rows", "path")
         fits = F.expr(f"near OR rows <= least(writing, {limit} - writing)")
         return (

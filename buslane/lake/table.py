@@ -74,7 +74,7 @@ class LakeTable:
         """The files that can hold a cluster value within ``margin`` of one in the given rows."""
         current = self.log.readable()
         if not current.files:
-            return self.read(-1)
+            return self._data.scan([]).selectExpr(*self.columns)
         return self._rows_of(self._lists.with_reach(current, rows, margin).where("near"))
 
     def read_from(self, low: int) -> DataFrame:
@@ -126,7 +126,7 @@ class LakeTable:
         with nullcontext() if rows.is_cached else _staged(rows):
             if not change.expect(rows):
                 return None
-            change.absorb_small_files(rows)
+            change.absorb_small_files()
             both = change.stamp(rows).unionByName(change.stored_rows())
             return self._finish(change, change.distribute(both))
 

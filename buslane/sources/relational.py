@@ -84,8 +84,13 @@ class SourceTable:
 
     def last_record_id(self) -> int:
         """The greatest key. Keys only rise, so after an append only its rows need a look."""
-        last_append = self.journal.files().agg(F.max("newest_version")).first()[0]
-        newest = self.read() if last_append is None else self.journal.changes(last_append - 1)
+        if self.journal.log.readable().files:
+            last_append = self.journal.files().agg(F.max("newest_version")).first()[0]
+            newest = self.journal.changes(last_append - 1)
+        elif self._existing is not None:
+            newest = self._existing
+        else:
+            return 0
         return newest.agg(F.coalesce(F.max("record_id"), F.lit(0))).first()[0]
 
     def append(self, rows: DataFrame) -> None:
