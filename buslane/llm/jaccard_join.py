@@ -33,8 +33,8 @@ from buslane.llm import shared_keys
 from buslane.llm.arrays import offsets_of, ranges
 from buslane.llm.corpus import doc_id, identified, stage
 from buslane.llm.overlap_join import OVERLAP, cheapest_boundary, link_tile
-from buslane.llm.parcels import home
-from buslane.llm.tasks import flat, lists, text_bytes
+from buslane.llm.parcels import home, unpack, unpack_ids
+from buslane.llm.tasks import lists, text_bytes
 from buslane.llm.words import Words, ngram_hashes
 from buslane.operators.graph import connected_components
 from buslane.runtime import broadcast_if_small, temporary_stages
@@ -141,13 +141,14 @@ def _contenders(shingles: shared_keys.SharedKeys, share: Fraction) -> DataFrame:
 
 def _gather_sets(share: Fraction, documents: pa.Table, parcels: pa.Table) -> pa.Table:
     doc_ids, sizes = documents["doc_id"].to_numpy(), documents["size"].to_numpy()
-    owners = pd.Index(doc_ids).get_indexer(flat(parcels, "doc_ids"))
+    owners = pd.Index(doc_ids).get_indexer(unpack_ids(parcels))
     shared = np.bincount(owners, minlength=len(doc_ids))
     needed = -(-sizes * share.numerator // share.denominator)
     contending = (shared >= needed) & (sizes > 0)
 
     chosen = np.flatnonzero(contending[owners])
-    elements, counts = flat(parcels, "keys")[chosen], flat(parcels, "counts")[chosen]
+    elements = unpack(parcels, "keys", np.int64)[chosen]
+    counts = unpack(parcels, "counts", np.int32)[chosen]
     order = np.lexsort((elements, counts, owners[chosen]))
     elements, running_counts = elements[order], offsets_of(counts[order])
     doc_ids, sizes, shared, needed = (a[contending] for a in (doc_ids, sizes, shared, needed))

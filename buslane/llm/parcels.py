@@ -1,7 +1,9 @@
-"""Shuffling billions of tiny records as parcels: one row of arrays per chunk and bucket.
+"""Shuffling billions of tiny records as parcels: one row per chunk and bucket.
 
-A row per shingle or suffix would cost more in row overhead than the record itself. The number of
-buckets follows the amount of data, so the group that a task receives is of bounded size.
+A row per shingle or suffix would cost more in row overhead than the record itself. A parcel holds
+each field as one string of bytes, which Spark copies whole where it would convert an array element
+by element. The number of buckets follows the amount of data, so the group that a task receives is
+of bounded size.
 """
 
 from __future__ import annotations
@@ -9,11 +11,16 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from buslane.llm.arrays import mix, run_bounds, run_heads
-from buslane.llm.tasks import Columns, lists
+from buslane.llm.tasks import Columns, binaries
+
+# The type of a field of document ids: each is its distance from ``least``, in ``width`` bytes.
+IDS = "struct<least long, width byte, distances binary>"
 
 # The modulus and the multiplier of Park and Miller's generator, which SQL can apply as well.
 _MODULUS = 2**31 - 1
@@ -40,10 +47,48 @@ def home(homes: int) -> Column:
     return (scattered % homes).cast("int").alias("bucket")
 
 
-def deal(buckets: np.ndarray, **fields: np.ndarray) -> Columns:
-    """One row per ``bucket``, with an array per field that keeps the records in their order."""
+def deal(buckets: np.ndarray, doc_ids: np.ndarray, **fields: np.ndarray) -> Columns:
+    """One row per ``bucket``, with the ``doc_ids`` and the fields of its records in their order."""
     narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
     bounds = run_bounds(run_heads(narrow[order]))
-    parcels = {name: lists(values[order], bounds) for name, values in fields.items()}
-    return {"bucket": buckets[order[bounds[:-1]]], **parcels}
+    parcels = {name: binaries(values[order], bounds) for name, values in fields.items()}
+    ids = pack_ids(doc_ids[order], bounds)
+    return {"bucket": buckets[order[bounds[:-1]]], "doc_ids": ids, **parcels}
+
+
+def pack_ids(doc_ids: np.ndarray, bounds: np.ndarray) -> pa.StructArray:
+    """A column of type ``IDS`` whose rows are the stretches of ``doc_ids`` between the bounds."""
+    least = doc_ids.min() if len(doc_ids) else 0
+    distances = (doc_ids - least).view(np.uint64)
+    distances = distances.astype(np.min_scalar_type(distances.max(initial=0)))
+    rows = len(bounds) - 1
+    header = np.full(rows, least, np.int64), np.full(rows, distances.itemsize, np.int8)
+    parts = [*header, binaries(distances, bounds)]
+    return pa.StructArray.from_arrays(parts, ["least", "width", "distances"])
+
+
+def unpack_ids(parcels: pa.Table, column: str = "doc_ids") -> np.ndarray:
+    """The ids in a column of type ``IDS``, parcel after parcel."""
+    least, widths, distances = parcels[column].combine_chunks().flatten()
+    widths = widths.to_numpy()
+    counts = pc.binary_length(distances).to_numpy() // widths
+    doc_ids = np.empty(counts.sum(), np.uint64)
+    for width in np.unique(widths):
+        alike = widths == width
+        doc_ids[alike.repeat(counts)] = _contents(distances.filter(alike), f"u{width}")
+    return doc_ids.view(np.int64) + least.to_numpy().repeat(counts)
+
+
+def unpack(parcels: pa.Table, column: str, dtype: type) -> np.ndarray:
+    """The values of a field, parcel after parcel, in the type in which they were sent."""
+    return _contents(parcels[column].combine_chunks(), dtype)
+
+
+def _contents(strings: pa.BinaryArray, dtype: type | str) -> np.ndarray:
+    if not pc.sum(pc.binary_length(strings)).as_py():
+        return np.empty(0, dtype)
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[strings.offset, strings.offset + len(strings)]]
+    return np.frombuffer(data[start:end], dtype)

@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buslane.llm.arrays import offsets_of, run_bounds, run_heads
+from buslane.llm.arrays import GOLDEN, offsets_of, run_bounds, run_heads
 from buslane.llm.corpus import stage
-from buslane.llm.parcels import bucket_count, bucket_of, deal, home_of
-from buslane.llm.tasks import Columns, chunks, flat, map_chunks
+from buslane.llm.parcels import IDS, bucket_count, bucket_of, deal, home_of, unpack, unpack_ids
+from buslane.llm.tasks import Columns, chunks, map_chunks
 
 # A key is common if it is in this many documents and makes up at least one part in
 # MAX_COMMON_KEYS of all keys. The second condition bounds the table that tasks are sent.
@@ -31,6 +31,7 @@ MAX_COMMON_KEYS = 2_000_000
 
 KEYS_PER_BUCKET = 1_000_000
 _SEND_BYTES = 6 << 20
+_FLAG_BITS = 20
 
 # Gives the number of keys of each text in a chunk, and their 64-bit hashes, text after text.
 KeysOf = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
@@ -42,7 +43,8 @@ class SharedKeys:
 
     ``parcels`` has the ``doc_ids``, ``keys`` and ``counts`` of the shared keys, by the document's
     ``bucket`` among ``homes``. A count is the number of documents with the key; for the keys in
-    the index of ``common`` it is a lower bound, the same for all documents.
+    the index of ``common`` it is a lower bound, the same for all documents. Keys are sent as 64-bit
+    integers and counts as 32-bit ones.
     """
 
     sizes: DataFrame
@@ -62,33 +64,70 @@ def find(texts: DataFrame, keys_of: KeysOf, common_from: int = COMMON_FROM) -> S
     def send(ids: list[int], chunk: list[bytes]) -> Columns:
         counts, keys = _distinct_keys(chunk, keys_of)
         doc_ids = np.repeat(np.array(ids, np.int64), counts)
-        salts = np.where(common.index.get_indexer(keys) >= 0, doc_ids, 0)
-        return deal(bucket_of(keys + salts, buckets), doc_ids=doc_ids, keys=keys)
+        dealt, (salted, _) = bucket_of(keys, buckets), look_up(keys, common.index)
+        dealt[salted] = bucket_of(keys[salted] + doc_ids[salted], buckets)
+        return deal(dealt, doc_ids, keys=keys)
 
     def answer(parcels: pa.Table) -> pa.Table:
-        doc_ids, keys = flat(parcels, "doc_ids"), flat(parcels, "keys")
-        codes, distinct = pd.factorize(keys)
-        known = common.reindex(distinct, fill_value=0).to_numpy()
-        counts = np.where(known > 0, known, np.bincount(codes))[codes]
+        keys = unpack(parcels, "keys", np.int64)
+        counts, (salted, entries) = _occurrences(keys), look_up(keys, common.index)
+        counts[salted] = np.minimum(common.to_numpy()[entries], np.iinfo(np.int32).max)
         shared = np.flatnonzero(counts > 1)
-        fields = {"doc_ids": doc_ids[shared], "keys": keys[shared], "counts": counts[shared]}
-        return pa.table(deal(home_of(doc_ids[shared], buckets), **fields))
+        doc_ids = unpack_ids(parcels)[shared]
+        homes = home_of(doc_ids, buckets)
+        return pa.table(deal(homes, doc_ids, keys=keys[shared], counts=counts[shared]))
 
-    sent_schema = "bucket int, doc_ids array<long>, keys array<long>"
+    sent_schema = f"bucket int, doc_ids {IDS}, keys binary"
     sent = map_chunks(texts, send, sent_schema, _SEND_BYTES)
-    answers = sent.groupBy("bucket").applyInArrow(answer, f"{sent_schema}, counts array<long>")
+    answers = sent.groupBy("bucket").applyInArrow(answer, f"{sent_schema}, counts binary")
     return SharedKeys(sizes, stage(answers), buckets, common)
 
 
+def look_up(keys: np.ndarray, index: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys that an index has, and their entries there.
+
+    A table of flags rules out most other keys first, for a fraction of the cost of a search.
+    """
+
+    def slots(values: np.ndarray) -> np.ndarray:
+        return (values.view(np.uint64) * GOLDEN >> np.uint64(64 - _FLAG_BITS)).view(np.int64)
+
+    flags = np.zeros(1 << _FLAG_BITS, bool)
+    flags[slots(index.to_numpy(np.int64))] = True
+    places = np.flatnonzero(flags[slots(keys)])
+    entries = index.get_indexer(keys[places])
+    return places[entries >= 0], entries[entries >= 0]
+
+
+def _occurrences(keys: np.ndarray) -> np.ndarray:
+    """How often each key occurs. Only those that sort next to a similar one need counting."""
+    # With its place in the low bits of each key, a plain sort does the work of an argsort.
+    place_mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys.view(np.uint64) * GOLDEN
+    tagged &= ~place_mask
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    similar = np.zeros(len(keys) + 1, bool)
+    similar[1:-1] = tagged[1:] ^ tagged[:-1] <= place_mask
+    places = (tagged[similar[1:] | similar[:-1]] & place_mask).view(np.int64)
+    codes, _ = pd.factorize(keys[places])
+    counts = np.ones(len(keys), np.int32)
+    counts[places] = np.bincount(codes)[codes]
+    return counts
+
+
 def _distinct_keys(texts: list[bytes], keys_of: KeysOf) -> tuple[np.ndarray, np.ndarray]:
-    counts, keys = map(np.concatenate, zip(*map(keys_of, chunks(texts))))
-    keys, offsets = keys.view(np.int64), offsets_of(counts)
-    for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
-        keys[start:end].sort()
-    new = run_heads(keys)
-    new[offsets[:-1][counts > 0]] = True
-    places = np.flatnonzero(new)
-    return np.diff(np.searchsorted(places, offsets)), keys[places]
+    def distinct(chunk: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        counts, keys = keys_of(chunk)
+        keys, offsets = keys.view(np.int64), offsets_of(counts)
+        for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
+            keys[start:end].sort()
+        new = run_heads(keys)
+        new[offsets[:-1][counts > 0]] = True
+        places = np.flatnonzero(new)
+        return np.diff(np.searchsorted(places, offsets)), keys[places]
+
+    return tuple(map(np.concatenate, zip(*map(distinct, chunks(texts)))))
 
 
 def _tally_chunks(texts: DataFrame, keys_of: KeysOf) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The suffix array is built by a merge sort that knows common prefixes. Each task sorts the suffixes
 of a chunk of text and front-codes them as one run per bucket. Spark exchanges the runs, and each
-bucket merges its own with a loser tree, which also yields the longest common prefixes. Neighbours
-in that order then show which windows occur in several documents.
+bucket merges its own into a part of the array, with the longest common prefixes. Neighbours in
+that order then show which windows occur in several documents.
 
 Shipping every suffix would move some forty times the corpus. Two reductions avoid that, and
 neither changes the result:
@@ -34,13 +34,22 @@ from buslane.llm import shared_keys
 from buslane.llm.anchors import Anchors, find_anchors, seed_length
 from buslane.llm.arrays import merge_intervals, offsets_of, owners_of, ranges, run_bounds, run_heads
 from buslane.llm.corpus import doc_id, identified, stage
-from buslane.llm.parcels import bucket_count, bucket_of, deal, home, home_of
+from buslane.llm.parcels import (
+    IDS,
+    bucket_count,
+    bucket_of,
+    deal,
+    home,
+    home_of,
+    pack_ids,
+    unpack,
+    unpack_ids,
+)
 from buslane.llm.suffix_runs import common_prefixes, decode_run, merge_runs, sorting_order, within
 from buslane.llm.tasks import (
     Columns,
     binaries,
     chunks,
-    flat,
     lists,
     map_chunks,
     table_of,
@@ -54,19 +63,19 @@ MAX_LENGTH = 10_000
 
 # The most text in one passage, in the chunk that gives one set of runs, and in one bucket.
 _PASSAGE_BYTES = 1 << 16
-_RUN_BYTES = 3 << 19
-_BUCKET_BYTES = 2 << 20
+_RUN_BYTES = 3 << 20
+_BUCKET_BYTES = 4 << 20
 
 _PASSAGES = "doc_id long, start int, bytes binary"
-_REPEATS = "bucket int, doc_ids array<long>, starts array<int>, ends array<int>"
+_REPEATS = f"bucket int, doc_ids {IDS}, starts binary, ends binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start int, end int>>, kept binary"
 
 # A run, and the repeats that its chunk settled by itself. The bytes of a suffix that follow its
 # shared prefix are in ``tails``, and the ``reach`` bytes before it, backwards, in ``contexts``.
 # It occurs at ``uses`` places of the document that is its owner.
 _RUNS = (
-    f"{_REPEATS}, shared array<short>, lengths array<short>, tails binary, reach array<short>, "
-    "contexts binary, owners array<long>, uses array<int>, places array<int>"
+    f"{_REPEATS}, shared binary, lengths binary, tails binary, reach binary, contexts binary, "
+    f"owners {IDS}, uses binary, places binary"
 )
 
 
@@ -136,7 +145,7 @@ def _anchored_parts(
 
 def _passages(length: int, texts: pa.Table, parcels: pa.Table) -> pa.Table:
     """The stretches of text that consist of the windows whose seed is shared."""
-    shared = pd.Index(pd.unique(flat(parcels, "keys")))
+    shared = pd.Index(pd.unique(unpack(parcels, "keys", np.int64)))
     passages = []
     documents = zip(values_of(texts["doc_id"]), values_of(texts["text"]))
     for parts, anchors in _anchored_parts(documents, length):
@@ -165,8 +174,8 @@ class _Suffixes(NamedTuple):
     doc_ids: np.ndarray
     places: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> _Suffixes:
-        return _Suffixes(*(column[chosen] for column in self))
+    def take(self, chosen: np.ndarray) -> _Suffixes:
+        return _Suffixes(*(column.take(chosen, axis=0) for column in self))
 
     def sort_keys(self) -> np.ndarray:
         def spelled(numbers: np.ndarray, size: int) -> np.ndarray:
@@ -207,10 +216,10 @@ def _sorted_runs(length: int, buckets: int, common: pd.Index, *passages: list) -
     suffixes = _suffixes(length, buckets, common, list(zip(*passages)))
     keys = suffixes.sort_keys()
     order = sorting_order(keys)
-    is_new = common_prefixes(keys[order]) < keys.shape[1]
+    is_new = common_prefixes(keys.take(order, axis=0)) < keys.shape[1]
 
     # Of equal suffixes, those of the least document are sent. The others are known to repeat it.
-    sent, group = suffixes.where(order[is_new]), np.cumsum(is_new) - 1
+    sent, group = suffixes.take(order[is_new]), np.cumsum(is_new) - 1
     is_later = suffixes.doc_ids[order] > sent.doc_ids[group]
     later, uses = order[is_later], np.bincount(group[~is_later]).astype(np.int32)
 
@@ -222,48 +231,42 @@ def _sorted_runs(length: int, buckets: int, common: pd.Index, *passages: list) -
     later_bounds = np.searchsorted(group[is_later], bounds)
     return {
         "bucket": sent.buckets[bounds[:-1]],
-        "doc_ids": lists(suffixes.doc_ids[later], later_bounds),
-        "starts": lists(suffixes.places[later] - suffixes.reach[later], later_bounds),
-        "ends": lists(suffixes.places[later] + suffixes.lengths[later], later_bounds),
-        "shared": lists(shared, bounds),
-        "lengths": lists(sent.lengths, bounds),
+        "doc_ids": pack_ids(suffixes.doc_ids[later], later_bounds),
+        "starts": binaries(suffixes.places[later] - suffixes.reach[later], later_bounds),
+        "ends": binaries(suffixes.places[later] + suffixes.lengths[later], later_bounds),
+        "shared": binaries(shared, bounds),
+        "lengths": binaries(sent.lengths, bounds),
         "tails": binaries(tails, offsets_of(np.maximum(sent.lengths - shared, 0))[bounds]),
-        "reach": lists(sent.reach, bounds),
+        "reach": binaries(sent.reach, bounds),
         "contexts": binaries(contexts, offsets_of(sent.reach)[bounds]),
-        "owners": lists(sent.doc_ids, bounds),
-        "uses": lists(uses, bounds),
-        "places": lists(suffixes.places[order[~is_later]], offsets_of(uses)[bounds]),
+        "owners": pack_ids(sent.doc_ids, bounds),
+        "uses": binaries(uses, bounds),
+        "places": binaries(suffixes.places[order[~is_later]], offsets_of(uses)[bounds]),
     }
 
 
 def _merged_repeats(length: int, homes: int, runs: pa.Table) -> pa.Table:
     """Merge the runs of a bucket, and send the bytes that are found to repeat to their homes."""
-    lengths, reach, owners, uses = (flat(runs, n) for n in ("lengths", "reach", "owners", "uses"))
-    bounds = offsets_of(runs["shared"].combine_chunks().value_lengths().to_numpy()).tolist()
-    shared, sizes = flat(runs, "shared").tolist(), lengths.tolist()
-    decoded = [
-        decode_run(shared[start:end], sizes[start:end], tails, length, start)
-        for start, end, tails in zip(bounds, bounds[1:], values_of(runs["tails"]))
-    ]
-    order, common = merge_runs(decoded, length)
+    shared, lengths, reach = (unpack(runs, n, np.int16) for n in ("shared", "lengths", "reach"))
+    owners, uses = unpack_ids(runs, "owners"), unpack(runs, "uses", np.int32)
+    tails = unpack(runs, "tails", np.uint8).data
+    order, common = merge_runs([decode_run(shared, lengths, tails, length)], length)
 
     width = length - seed_length(length) + 1
     contexts = np.zeros((len(reach), width), np.uint8)
-    contexts[within(0, reach, width)] = np.frombuffer(b"".join(values_of(runs["contexts"])), "u1")
+    contexts[within(0, reach, width)] = unpack(runs, "contexts", np.uint8)
     nearest, farthest = _repeated_offsets(
-        length, common, lengths[order], contexts[order], reach[order], owners[order]
+        length, common, lengths[order], contexts.take(order, axis=0), reach[order], owners[order]
     )
 
     found = np.flatnonzero(farthest >= 0)
     suffixes = order[found]
-    places = flat(runs, "places")[ranges(offsets_of(uses)[suffixes], uses[suffixes])]
+    places = unpack(runs, "places", np.int32)[ranges(offsets_of(uses)[suffixes], uses[suffixes])]
     found = found.repeat(uses[suffixes])
-    doc_ids = np.append(flat(runs, "doc_ids"), owners[order[found]])
-    starts = np.append(flat(runs, "starts"), places - farthest[found])
-    ends = np.append(flat(runs, "ends"), places - nearest[found] + length)
-    by_id = np.argsort(doc_ids)
-    fields = {"doc_ids": doc_ids[by_id], "starts": starts[by_id], "ends": ends[by_id]}
-    return pa.table(deal(home_of(doc_ids[by_id], homes), **fields))
+    doc_ids = np.append(unpack_ids(runs), owners[order[found]])
+    starts = np.append(unpack(runs, "starts", np.int32), places - farthest[found])
+    ends = np.append(unpack(runs, "ends", np.int32), places - nearest[found] + length)
+    return pa.table(deal(home_of(doc_ids, homes), doc_ids, starts=starts, ends=ends))
 
 
 def _repeated_offsets(
@@ -273,9 +276,35 @@ def _repeated_offsets(
     contexts: np.ndarray,
     reach: np.ndarray,
     owners: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
+) -> np.ndarray:
     """How far before each sorted suffix its nearest and farthest repeated windows start, or -1.
 
+    Neighbours that are equal, context and all, are copies, and all but the least document's repeat
+    whole. One stands for them in the comparison of single windows, if another suffix has its seed.
+    """
+    is_new = (common < length) | run_heads(lengths) | run_heads(reach)
+    is_new |= common_prefixes(contexts) < contexts.shape[1]
+    firsts, group = np.flatnonzero(is_new), np.cumsum(is_new) - 1
+    least = np.minimum.reduceat(owners, firsts)
+
+    same_seed = np.append(common[firsts] >= seed_length(length), False)
+    contested = np.flatnonzero(same_seed[:-1] | same_seed[1:])
+    columns = (column[firsts[contested]] for column in (common, lengths, contexts, reach))
+    offsets = np.full((2, len(firsts)), -1, np.int32)
+    offsets[:, contested] = _compare_windows(length, *columns, least[contested])
+    return np.where(owners > least[group], [length - lengths, reach], offsets.take(group, axis=1))
+
+
+def _compare_windows(
+    length: int,
+    common: np.ndarray,
+    lengths: np.ndarray,
+    contexts: np.ndarray,
+    reach: np.ndarray,
+    owners: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of the nearest and farthest repeated windows, found offset by offset.
+
     Two windows that start ``offset`` bytes before their suffixes are equal if the suffixes agree
     on ``length - offset`` bytes and the contexts on ``offset``. All windows of a suffix overlap,
     so the two outermost of the repeated ones tell what they cover together.
@@ -302,8 +331,9 @@ def _without_repeats(texts: pa.Table, repeats: pa.Table) -> pa.Table:
     doc_ids = texts["doc_id"].to_numpy()
     sizes = np.fromiter(map(len, values_of(texts["text"])), np.int64, len(texts))
     offsets = offsets_of(sizes + 1)
-    shifts = offsets[pd.Index(doc_ids).get_indexer(flat(repeats, "doc_ids"))]
-    starts, ends = merge_intervals(flat(repeats, "starts") + shifts, flat(repeats, "ends") + shifts)
+    shifts = offsets[pd.Index(doc_ids).get_indexer(unpack_ids(repeats))]
+    starts, ends = (unpack(repeats, name, np.int32) + shifts for name in ("starts", "ends"))
+    starts, ends = merge_intervals(starts, ends)
     bounds = np.searchsorted(starts, offsets)
     shifts = offsets[:-1].repeat(np.diff(bounds))
     starts, ends = (starts - shifts).astype(np.int32), (ends - shifts).astype(np.int32)

@@ -7,11 +7,21 @@ shares with the one before it, and its remaining bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-_EXHAUSTED = (-1, 0, -1)
+# So many suffixes are decoded at a time, which keeps them in the processor's cache.
+_ROWS_PER_STEP = 1024
+
+
+class Run(NamedTuple):
+    """Decoded suffixes, and the numbers by which the merged order names them."""
+
+    rows: np.ndarray
+    numbers: np.ndarray
 
 
 def sorting_order(rows: np.ndarray) -> np.ndarray:
@@ -29,70 +39,39 @@ def common_prefixes(rows: np.ndarray) -> np.ndarray:
 
 def within(starts: np.ndarray | int, ends: np.ndarray, width: int) -> np.ndarray:
     """Which cells of a matrix lie from the start up to the end of their row."""
-    columns = np.arange(width, dtype=np.int16)
-    starts, ends = (np.asarray(edges, np.int16).reshape(-1, 1) for edges in (starts, ends))
-    return (columns >= starts) & (columns < ends)
+    before = sliding_window_view(np.arange(2 * width) < width, width)[::-1]
+    return before[ends] > before[starts]
 
 
 def decode_run(
     shared: Sequence[int], lengths: Sequence[int], tails: bytes, width: int, first: int = 0
-) -> Iterator[tuple[int, int, int]]:
-    """Each suffix of a front-coded run: its shared prefix, its bytes as an integer, its number."""
-    value, cursor = 0, 0
-    for number, (prefix, length) in enumerate(zip(shared, lengths), first):
-        if prefix < width:
-            dropped = 8 * (width - prefix)
-            value = value >> dropped << dropped
-        if prefix < length:
-            start, cursor = cursor, cursor + length - prefix
-            value |= int.from_bytes(tails[start:cursor]) << 8 * (width - length)
-        yield prefix, value, number
-
-
-def merge_runs(
-    runs: Sequence[Iterator[tuple[int, int, int]]], width: int
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Run:
+    """The suffixes of a front-coded run, numbered from ``first``.
+
+    The first suffix of a run shares nothing, so runs laid end to end can be decoded in one call.
+    """
+    shared, lengths = np.asarray(shared, np.int16), np.asarray(lengths, np.int16)
+    rows = np.zeros((len(shared), width), np.uint8)
+    rows[within(shared, lengths, width)] = np.frombuffer(tails, np.uint8)
+
+    # A shared byte is that of the last suffix that spelled out its column. With the suffix's number
+    # written above each such byte, a running maximum carries it down.
+    for start in range(0, len(rows), _ROWS_PER_STEP):
+        step = slice(max(start - 1, 0), start + _ROWS_PER_STEP)
+        numbers = np.arange(len(rows[step]), dtype=np.int32)[:, None]
+        spelled = (numbers << 8 | rows[step]) * within(shared[step], width, width)
+        spelled[0] = rows[step.start]
+        rows[step] = np.maximum.accumulate(spelled, axis=0)
+    return Run(rows, np.arange(first, first + len(rows)))
+
+
+def merge_runs(runs: Sequence[Run], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge decoded runs into a suffix array and its array of longest common prefixes.
 
-    This is a tournament in which each node keeps the loser of its match, together with the length
-    of the prefix that the loser shares with the winner. When the champion leaves, the next suffix
-    of its run meets the losers on the champion's path, and all of them know their common prefix
-    with that same champion. Whoever shares more of it is smaller, which takes no look at the
-    bytes. Only on a tie are bytes compared, and then only those after the known prefix.
+    The stable sort of strings is a merge sort that finds the sorted stretches of its input and
+    merges those, so no step is taken in Python for a run or for a suffix.
     """
-    leaves = 1 << max(len(runs) - 1, 0).bit_length()
-    runs = [*runs, *[iter(())] * (leaves - len(runs))]
-    prefixes, values, numbers = map(list, zip(*(next(run, _EXHAUSTED) for run in runs)))
-    after = [(1 << 8 * (width - known)) - 1 for known in range(width + 1)]
-    losers: list[int | None] = [None] * leaves
-
-    def climb(rising: int) -> int | None:
-        """Play a run's suffix up the tree. It waits at a node that no other has reached yet."""
-        known, node = prefixes[rising], (leaves + rising) >> 1
-        while node:
-            rival = losers[node]
-            if rival is None:
-                losers[node], prefixes[rising] = rising, known
-                return None
-            rival_known = prefixes[rival]
-            if rival_known > known:
-                losers[node], prefixes[rising] = rising, known
-                rising, known = rival, rival_known
-            elif rival_known == known and 0 <= known < width:
-                own, other = values[rising] & after[known], values[rival] & after[known]
-                if other < own:
-                    losers[node], rising, rival = rising, rival, rising
-                prefixes[rival] = width - (((own ^ other).bit_length() + 7) >> 3)
-            node >>= 1
-        prefixes[rising] = known
-        return rising
-
-    for run in range(leaves):
-        champion = climb(run)
-    order, common = [], []
-    while prefixes[champion] >= 0:
-        order.append(numbers[champion])
-        common.append(prefixes[champion])
-        prefixes[champion], values[champion], numbers[champion] = next(runs[champion], _EXHAUSTED)
-        champion = climb(champion)
-    return np.array(order, np.int64), np.array(common, np.int16)
+    nothing = Run(np.empty((0, width), np.uint8), np.empty(0, np.int64))
+    rows, numbers = map(np.concatenate, zip(nothing, *runs))
+    order = sorting_order(rows)
+    return numbers[order], common_prefixes(rows.take(order, axis=0)).astype(np.int16)

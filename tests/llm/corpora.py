@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import cProfile
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -101,3 +102,10 @@ def edit_distance(one: str, other: str) -> int:
             changed = before[place] + (letter != expected)
             row.append(min(changed, before[place + 1] + 1, row[place] + 1))
     return row[-1]
+
+
+def calls_made(work: Callable, *arguments: object) -> int:
+    """How many functions the interpreter calls for some work: a cost that no clock disturbs."""
+    profile = cProfile.Profile()
+    profile.runcall(work, *arguments)
+    return sum(entry.callcount for entry in profile.getstats())

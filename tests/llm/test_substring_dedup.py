@@ -5,11 +5,13 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from buslane.llm import substring_dedup, suffix_runs
+from buslane.llm import parcels, substring_dedup, suffix_runs
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose
 
@@ -69,3 +71,29 @@ def test_other_lengths_and_common_seeds_give_exact_results(spark, length, common
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     result = substring_dedup.dedup_substrings(frame(spark, texts.items()), length, common_from)
     assert by_id(result) == deduplicated_by_hand(texts, length)
+
+
+def test_merging_a_bucket_takes_no_python_step_per_run_or_suffix():
+    def calls_to_merge(chunks: int) -> int:
+        texts = [f"{prose(n, 80)} {prose(-1, 20)}".encode() for n in range(chunks)]
+        runs = [
+            pa.table(substring_dedup._sorted_runs(50, 1, pd.Index([0]), [doc_id], [0], [text]))
+            for doc_id, text in enumerate(texts)
+        ]
+        return corpora.calls_made(substring_dedup._merged_repeats, 50, 1, pa.concat_tables(runs))
+
+    assert calls_to_merge(400) < 2 * calls_to_merge(20)
+
+
+def test_a_long_run_is_decoded_whole():
+    run = [f"{n // 3:04d}".encode() for n in range(5000)]
+    assert [bytes(row) for row in front_coded(run, 4, 0).rows] == run
+
+
+def test_parcels_keep_ids_of_any_spread():
+    groups = [[7, 9], [], [-300, 300], [2**40, 2**40 + 70_000], [2**63 - 1, -(2**63), 0], [5]]
+    ids = [np.array(group, np.int64) for group in groups]
+    dealt = [parcels.deal(np.zeros(len(some), np.int32), some, keys=~some) for some in ids]
+    bucket = pa.concat_tables(map(pa.table, dealt))
+    assert parcels.unpack_ids(bucket).tolist() == sum(groups, [])
+    assert (~parcels.unpack(bucket.slice(1), "keys", np.int64)).tolist() == sum(groups[1:], [])
