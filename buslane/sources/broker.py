@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buslane.functions.clock import from_epoch_millis
-from buslane.runtime import writer
+from buslane.runtime import session_settings, writer
 from buslane.schemas import MESSAGE_SCHEMA
 from buslane.sources.folder import Bookmark, Folder
 from buslane.sources.parquet import stream_landed
 
 START_POSITIONS = ("earliest", "latest")
 
+# A task keeps a file open per topic. Otherwise it would hold all its messages to sort by topic.
+_OPEN_TOPICS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -92,7 +95,8 @@ class FolderBroker:
     """Topics as Parquet files under ``<address>/topic=<name>``.
 
     A key always maps to the same partition and offsets rise with the position, with gaps. Order
-    is thus a property of the rows, and publishing needs no shuffle however busy one key is.
+    is thus a property of the rows, and messages go straight to their files, without a shuffle or a
+    sort, however many there are and however busy one key is.
     """
 
     address: str
@@ -135,8 +139,8 @@ class FolderBroker:
                 "msg_time_type": F.lit(0),
             }
         )
-        in_order = placed.sortWithinPartitions("topic", "msg_offset")
-        writer(in_order).parquet(self.address, mode="append", partitionBy="topic")
+        with session_settings(messages.sparkSession, _OPEN_TOPICS):
+            writer(placed).parquet(self.address, mode="append", partitionBy="topic")
 
 
 def _mark_as_read(backlog: DataFrame, checkpoint: str) -> None:

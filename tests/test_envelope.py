@@ -164,6 +164,21 @@ def test_a_records_messages_keep_their_order_across_publications(spark, tmp_path
     assert len({partition for _, partition, _ in found}) == 1
 
 
+def test_publishing_writes_messages_as_they_come_and_orders_them_by_offset(spark, tmp_path):
+    messages = spark.range(100, numPartitions=1).selectExpr(
+        "concat('t', id % 2) AS topic",
+        "binary('key') AS msg_key",
+        "binary(string(id)) AS msg_value",
+        "localtimestamp() AS msg_time",
+        "1000 + id * 37 % 100 AS position",
+    )
+    broker = FolderBroker(str(tmp_path))
+    broker.publish(messages)
+    for topic in (0, 1):
+        stored = spark.read.parquet(broker.topic_path(f"t{topic}")).collect()
+        assert [row.msg_offset for row in stored] == [n * 37 % 100 for n in range(topic, 100, 2)]
+
+
 def test_applying_a_diff_gives_the_new_snapshot(spark):
     tables = rough_tables()
     old, new = (frame(spark, name, tables[name]) for name in ("bus_status_backup", "bus_status"))
