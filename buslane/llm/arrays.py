@@ -39,6 +39,11 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable argsort of numbers from 0 up to 2**31, by one plain sort, which is much faster."""
+    return np.sort(values.astype(np.int64) << 32 | np.arange(len(values))) & (2**32 - 1)
+
+
 def run_heads(values: np.ndarray) -> np.ndarray:
     """Which values differ from the one before them. The first always does."""
     heads = np.ones(len(values), bool)

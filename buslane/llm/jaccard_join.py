@@ -30,9 +30,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buslane.llm import shared_keys
-from buslane.llm.arrays import offsets_of, ranges
+from buslane.llm.arrays import offsets_of, ranges, stable_order
 from buslane.llm.corpus import doc_id, identified, stage
-from buslane.llm.overlap_join import OVERLAP, cheapest_boundary, link_tile
+from buslane.llm.overlap_join import ENTRIES_PER_STEP, OVERLAP, cheapest_boundary, link_tile
 from buslane.llm.parcels import home, unpack, unpack_ids
 from buslane.llm.tasks import lists, text_bytes
 from buslane.llm.words import Words, ngram_hashes
@@ -149,7 +149,9 @@ def _gather_sets(share: Fraction, documents: pa.Table, parcels: pa.Table) -> pa.
     chosen = np.flatnonzero(contending[owners])
     elements = unpack(parcels, "keys", np.int64)[chosen]
     counts = unpack(parcels, "counts", np.int32)[chosen]
-    order = np.lexsort((elements, counts, owners[chosen]))
+    order = np.argsort(elements)
+    for leading in (counts, owners[chosen]):
+        order = order[stable_order(leading[order])]
     elements, running_counts = elements[order], offsets_of(counts[order])
     doc_ids, sizes, shared, needed = (a[contending] for a in (doc_ids, sizes, shared, needed))
     bounds, prefix_sizes = offsets_of(shared), shared - needed + OVERLAP
@@ -177,7 +179,8 @@ def _gather_sets(share: Fraction, documents: pa.Table, parcels: pa.Table) -> pa.
 def _with_subsets(sets: DataFrame, boundary: int | None) -> DataFrame:
     """Add each set's ``prefix``, whether it is ``light``, and a light one's hashed ``subsets``."""
     if boundary is None:
-        costs = sets.groupBy("prefix_size").agg(F.count("*"), F.sum(F.col("scans").cast("double")))
+        steps = F.sum(F.col("scans").cast("double")) / ENTRIES_PER_STEP
+        costs = sets.groupBy("prefix_size").agg(F.count("*"), steps)
         columns = costs.toArrow().sort_by("prefix_size").columns
         boundary = cheapest_boundary(*(column.to_numpy() for column in columns))
 
@@ -196,11 +199,12 @@ def _followings(sets: DataFrame) -> DataFrame:
     A light set is in its elements' lists only to be found, so such a list needs a heavy set too.
     """
 
-    def postings(column: str, searching: Column) -> DataFrame:
+    def postings(owners: DataFrame, column: str, searching: Column) -> DataFrame:
         key = F.explode(column).alias("key")
-        return sets.select("set_id", "size", searching.alias("searching"), key)
+        return owners.select("set_id", "size", searching.alias("searching"), key)
 
-    keys = postings("prefix", ~F.col("light")).unionByName(postings("subsets", F.lit(True)))
+    subsets = postings(sets.where("light"), "subsets", F.lit(True))
+    keys = postings(sets, "prefix", ~F.col("light")).unionByName(subsets)
 
     # The leaders are written out first. That leaves a plain join, in which Spark splits a hot key.
     useful = (F.count("*") > 1) & F.bool_or("searching")

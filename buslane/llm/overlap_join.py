@@ -8,70 +8,38 @@ instead and counts how often it meets each other set, light or heavy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from buslane.llm.arrays import offsets_of, owners_of, ranges
+from buslane.llm.arrays import owners_of
 from buslane.llm.tasks import flat
 
 OVERLAP = 2
 
-# A subset is a row that is shuffled twice, which takes microseconds, and an entry of a list is an
-# array element that takes nanoseconds. One subset costs about as much as this many entries.
-_SUBSET_COST = 1000
+# Costs are counted in steps. A subset is a row that is shuffled twice, which takes several, whereas
+# lists are scanned in bulk, many entries to a step.
+_SUBSET_COST = 8
+ENTRIES_PER_STEP = 125
+
+# A list is long if it holds more than one in so many members of its tile.
+_LONG_LIST_SHARE = 24
+_LISTS_PER_PRODUCT = 2048
 
 
 def cheapest_boundary(sizes: np.ndarray, sets: np.ndarray, scans: np.ndarray) -> int:
     """The prefix size up to which sets should be light.
 
     For each prefix size, ascending, ``sets`` counts the sets that have it, and ``scans`` the
-    entries of the inverted lists that they would scan if they were heavy.
+    steps that they would take to scan their inverted lists if they were heavy.
     """
     subsets = sets * sizes.astype(float) * (sizes - 1) / 2
     extra_cost = np.cumsum(_SUBSET_COST * subsets - scans)
     return int(np.append(0, sizes)[np.append(0, extra_cost).argmin()])
 
 
-class _InvertedLists:
-    """For the array column of a tile, the members that have each value."""
-
-    def __init__(self, tile: pa.Table, column: str) -> None:
-        counts = tile[column].combine_chunks().value_lengths().to_numpy()
-        self._values, _ = pd.factorize(flat(tile, column))
-        self._own = offsets_of(counts)
-        self._members = owners_of(counts)[np.argsort(self._values)]
-        self._lengths = np.bincount(self._values)
-        self._starts = offsets_of(self._lengths)
-
-    def meetings(self, member: int) -> np.ndarray:
-        """How many values each member of the tile shares with this one."""
-        values = self._values[self._own[member] : self._own[member + 1]]
-        met = self._members[ranges(self._starts[values], self._lengths[values])]
-        return np.bincount(met, minlength=len(self._own) - 1)
-
-
-class _BitSets:
-    """The members' elements as rows of bits. An element of a single member needs no bit."""
-
-    def __init__(self, tile: pa.Table) -> None:
-        members = owners_of(tile["elements"].combine_chunks().value_lengths().to_numpy())
-        elements, _ = pd.factorize(flat(tile, "elements"))
-        is_shared = np.bincount(elements) > 1
-        needed = is_shared[elements]
-        words, bits = np.divmod(np.cumsum(is_shared)[elements[needed]], 64)
-        self._rows = np.zeros((len(tile), is_shared.sum() // 64 + 1), np.uint64)
-        np.bitwise_or.at(self._rows, (members[needed], words), 1 << bits.astype(np.uint64))
-
-    def intersections(self, member: int, others: np.ndarray) -> np.ndarray:
-        words = np.flatnonzero(self._rows[member])
-        both = self._rows[others[:, None], words] & self._rows[member, words]
-        return np.bitwise_count(both).sum(axis=1, dtype=np.int64)
-
-
 def link_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
     """Each linked ``set_id`` of a tile, with its ``links`` there and the least set they lead to.
 
@@ -79,41 +47,76 @@ def link_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
     never returned, so the result has at most as many rows as the tile.
     """
     set_ids, sizes, weights = (tile[name].to_numpy() for name in ("set_id", "size", "weight"))
-    sets = _BitSets(tile)
-    roots, links = set_ids.copy(), np.zeros(len(tile), np.int64)
-    for member, others in _candidates(tile):
-        shared = sets.intersections(member, others)
-        union = sizes[member] + sizes[others] - shared
-        linked = others[shared * threshold.denominator >= union * threshold.numerator]
-        if len(linked):
-            links[member] += weights[linked].sum()
-            links[linked] += weights[member]
-            joined = np.unique(roots[np.append(linked, member)])
-            roots[np.isin(roots, joined[1:])] = joined[0]
+    linked = _candidates(tile)
+    if linked.any():
+        shared = _meetings(tile, "elements").astype(np.int64)
+        union = sizes[:, None] + sizes - shared
+        linked &= shared * threshold.denominator >= union * threshold.numerator
+        linked |= linked.T
+    roots, links = _least_reachable(linked, set_ids), linked @ weights
     found = links > 0
     return pa.table({"set_id": set_ids[found], "root": roots[found], "links": links[found]})
 
 
-def _candidates(tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    """Each pair whose prefixes overlap enough and which is this tile's to judge, once.
+def _candidates(tile: pa.Table) -> np.ndarray:
+    """Above the diagonal, the pairs whose prefixes overlap enough and that this tile is to judge.
 
     A tile of two blocks judges only the pairs between them. A pair that also meets under an
     ``earlier`` leader is judged there.
     """
+    open_to = np.triu(_meetings(tile, "earlier") == 0, 1)
+    if tile["low_block"][0] != tile["high_block"][0]:
+        blocks = tile["block"].to_numpy()
+        open_to &= blocks[:, None] != blocks
     is_light = tile["light"].to_numpy()
-    blocks, places = tile["block"].to_numpy(), np.arange(len(tile))
-    between_blocks = tile["low_block"][0] != tile["high_block"][0]
-    prefixes, earlier = _InvertedLists(tile, "prefix"), _InvertedLists(tile, "earlier")
-    subsets = _InvertedLists(tile, "subsets") if is_light.any() else None
-    for member in range(len(tile)):
-        open_to = earlier.meetings(member) == 0
-        if between_blocks:
-            open_to &= blocks != blocks[member]
-        if is_light[member]:
-            open_to &= places > member
-            lists, needed = subsets, 1
-        else:
-            open_to &= is_light | (places > member)
-            lists, needed = prefixes, OVERLAP
-        if open_to.any():
-            yield member, np.flatnonzero(open_to & (lists.meetings(member) >= needed))
+    light = open_to & is_light[:, None] & is_light
+    heavy = open_to & ~light
+    if light.any():
+        light &= _meetings(tile, "subsets") > 0
+    if heavy.any():
+        heavy &= _meetings(tile, "prefix") >= OVERLAP
+    return light | heavy
+
+
+def _meetings(tile: pa.Table, column: str) -> np.ndarray:
+    """Above the diagonal, in how many inverted lists of an array column two members meet.
+
+    Short lists are walked entry by entry. Near copies are all in the same long lists, where that
+    would cost a step per pair and list, so those are counted as a product of matrices.
+    """
+    met = np.zeros((len(tile), len(tile)), np.int32)
+    members = owners_of(tile[column].combine_chunks().value_lengths().to_numpy())
+    if not len(members):
+        return met
+    values, _ = pd.factorize(flat(tile, column))
+    lengths = np.bincount(values)
+    is_long = lengths > max(1, len(tile) // _LONG_LIST_SHARE)
+
+    in_long = is_long[values]
+    holds = np.zeros((len(tile), is_long.sum()), bool)
+    holds[members[in_long], np.cumsum(is_long)[values[in_long]] - 1] = True
+    for start in range(0, holds.shape[1], _LISTS_PER_PRODUCT):
+        part = holds[:, start : start + _LISTS_PER_PRODUCT].astype(np.float32)
+        met += (part @ part.T).astype(np.int32)
+
+    in_short = (~is_long & (lengths > 1))[values]
+    entries = np.sort(values[in_short] * len(tile) + members[in_short])
+    values, members = np.divmod(np.append(entries, -1), len(tile))
+    walking, distance = np.arange(len(entries)), 1
+    while len(walking := walking[values[walking] == values[walking + distance]]):
+        pairs = members[walking] * len(tile) + members[walking + distance]
+        np.add.at(met.reshape(-1), pairs, np.int32(1))
+        distance += 1
+    return met
+
+
+def _least_reachable(linked: np.ndarray, set_ids: np.ndarray) -> np.ndarray:
+    """For each member, the least id in its connected component of a matrix of links."""
+    roots, waiting = set_ids.copy(), linked.any(axis=1)
+    while waiting.any():
+        least = set_ids[waiting].min()
+        frontier = set_ids == least
+        while frontier.any():
+            roots[frontier], waiting[frontier] = least, False
+            frontier = linked[frontier].any(axis=0) & waiting
+    return roots

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from buslane.llm import jaccard_join, overlap_join
@@ -58,3 +59,27 @@ def test_sets_are_light_only_where_their_lists_cost_more_than_their_subsets():
     assert overlap_join.cheapest_boundary(sizes, sets, 2.0 * sizes * sets) == 0
     assert overlap_join.cheapest_boundary(sizes, sets, 100.0 * sizes * sets) == 5
     assert overlap_join.cheapest_boundary(sizes, sets, 1e6 * sizes * sets) == 400
+
+
+def tile_of_near_copies(count: int) -> tuple[list[set[int]], pa.Table]:
+    draw = random.Random(count)
+    sets = [{*draw.sample(range(60), 55), *draw.sample(range(60, 900), 4)} for _ in range(count)]
+    seat = {"weight": 2, "light": False, "block": 0, "low_block": 0, "high_block": 0}
+    rows = [
+        {"set_id": n, "size": 59, "elements": [*own], "prefix": [*own], "earlier": [n], **seat}
+        for n, own in enumerate(sets)
+    ]
+    return sets, pa.Table.from_pylist(rows)
+
+
+def test_a_tile_of_near_copies_is_linked_exactly_without_a_step_per_set():
+    share, (sets, tile) = Similarity().share, tile_of_near_copies(400)
+    links = Counter()
+    for (one, first), (other, second) in combinations(enumerate(sets), 2):
+        if 4 * len(first & second) >= 3 * len(first | second):
+            links.update({one: 2, other: 2})
+    found = overlap_join.link_tile(share, tile).to_pydict()
+    assert dict(zip(found["set_id"], found["links"])) == links
+
+    for_few = corpora.calls_made(overlap_join.link_tile, share, tile_of_near_copies(40)[1])
+    assert corpora.calls_made(overlap_join.link_tile, share, tile) < 2 * for_few
