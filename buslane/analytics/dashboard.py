@@ -11,6 +11,7 @@ from buslane.functions.geo import CELL
 from buslane.lake import TableSpec
 from buslane.operators.grains import by_grains
 from buslane.operators.keyed import keep_greatest
+from buslane.runtime import broadcast_if_small, materialize
 
 EXTRACT_GRAINS = {
     "total": (),
@@ -46,6 +47,17 @@ def latest_positions(reports: DataFrame) -> DataFrame:
     return keep_greatest(reports, ["id"], ["event_time", "record_id"])
 
 
+def at_last_times(reports: DataFrame) -> DataFrame:
+    """The reports of each vehicle's last time, the only ones that can be its latest.
+
+    Spark sorts whole rows to compare them, so on a long history this extra pass saves much time.
+    """
+    by_vehicle = reports.groupBy(F.col("id").alias("_id"))
+    last_times = materialize(by_vehicle.agg(F.max("event_time").alias("_last_time")))
+    is_last = F.expr("id <=> _id AND event_time <=> _last_time")
+    return reports.join(broadcast_if_small(last_times), is_last, "left_semi")
+
+
 def speed_over_time(reports: DataFrame, bucket_s: int = 5 * MINUTE_S) -> DataFrame:
     """Reports, distinct vehicles and mean speed per route and time bucket."""
     return (

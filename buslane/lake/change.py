@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,19 @@ from pyspark.sql import functions as F
 from buslane.lake.commits import BatchId, Commit, PartitionFigures
 from buslane.lake.data_files import CREATED, WRITTEN, DataFiles
 from buslane.lake.listings import DataFile, Listings, fetch, has_path_in, in_few_tasks, is_among
-from buslane.runtime import broadcast_if_small
+from buslane.lake.spec import Conflict
+from buslane.runtime import broadcast_if_small, cached, fits_broadcast
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Copying files apart from the shuffle pays for its extra jobs from this many rows on.
+_MIN_ROWS_TO_COPY = 250_000
+
+# A file under half the target size is copied, and so not merged, only if it has this many rows and
+# at least one in so many of those that its partition has in the commit.
+_MIN_COPIED_FILE_ROWS = 5_000
+_COPIED_FILES_PER_PARTITION = 32
+
 
 class Change:
     """Builds on one commit. Its own can only be published while that one is still current."""
@@ -32,6 +42,9 @@ class Change:
         self._version = base.version + 1
         self._incoming: Counter = Counter()
         self._offered: Counter = Counter()
+        self._near: set[DataFile] = set()
+        self._copied: set[DataFile] = set()
+        self._untouched: DataFrame | None = None
         self.replaced: list[DataFile] = []
 
     def expect(self, rows: DataFrame, offered: str = "1") -> bool:
@@ -50,6 +63,8 @@ class Change:
         doubtful = []
         for *file, near, sure in self._lists.near_or_small(reached, self._incoming).collect():
             (doubtful if near and not sure else self.replaced).append(DataFile(*file))
+            if near:
+                self._near.add(DataFile(*file))
         if sum(file.rows for file in doubtful) > self._spec.rows_per_file:
             paths = self._data.paths_of(self.match(self._data.scan(doubtful), keys, "left_semi"))
             doubtful = [file for file in doubtful if file.path in paths]
@@ -60,16 +75,45 @@ class Change:
         entries = self._lists.of(self._base).withColumn("near", F.lit(False))
         self.replaced = fetch(self._lists.near_or_small(entries, self._incoming))
 
-    def match(self, stored: DataFrame, incoming: DataFrame, how: str) -> DataFrame:
-        """A semi or anti join with the expected rows on the key, in which null equals null."""
+    def match(
+        self, stored: DataFrame, incoming: DataFrame, how: str, count: int | None = None
+    ) -> DataFrame:
+        """A semi or anti join on the key, in which null equals null.
+
+        ``incoming`` has the expected rows, unless another ``count`` is given.
+        """
         key = self._spec.key
         keys = incoming.selectExpr(*[f"{name} AS _key_{name}" for name in key])
         same = F.expr(" AND ".join(f"{name} <=> _key_{name}" for name in key))
-        return stored.join(broadcast_if_small(keys, len(key) * self._incoming.total()), same, how)
+        count = self._incoming.total() if count is None else count
+        return stored.join(broadcast_if_small(keys, len(key) * count), same, how)
 
     def stored_rows(self) -> DataFrame:
-        """The rows of the replaced files. Those that are not written again are gone."""
-        return self._data.scan(self.replaced)
+        """The rows of replaced files that are not copied. Those not written again are gone."""
+        return self._data.scan([file for file in self.replaced if file not in self._copied])
+
+    @contextmanager
+    def rows_to_settle(self, incoming: DataFrame) -> Iterator[DataFrame]:
+        """The stored rows that have to be shuffled with the expected ones.
+
+        A few scattered updates touch every file of a table. Large files then give up only the rows
+        with those keys. ``write`` copies the rest from file to file, in the order that they have.
+        Where the last commit wins, a row that is given up is sure to lose and needs no values.
+        """
+        if large := self._worth_copying():
+            spec, stored = self._spec, self._data.scan(large)
+            in_range = incoming.where(F.expr(spec.cluster_value).between(*self._base.bounds))
+            keys = stored.select(*spec.key, CREATED, WRITTEN)
+            with cached(self.match(keys, in_range, "left_semi", in_range.count())) as found:
+                count = found.count()
+                if fits_broadcast(found.sparkSession, len(spec.key) * count):
+                    self._copied = set(large)
+                    self._untouched = self.match(stored, found, "left_anti", count)
+                    whole = self.match(stored, found, "left_semi", count)
+                    contested = whole if spec.conflict is Conflict.NEWEST_WINS else found
+                    yield self.stored_rows().unionByName(contested, allowMissingColumns=True)
+                    return
+        yield self.stored_rows()
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Mark rows as first written by this commit."""
@@ -78,15 +122,14 @@ class Change:
 
     def distribute(self, rows: DataFrame, then: Transform = lambda rows: rows) -> DataFrame:
         """Shuffle rows for writing. ``then`` can group by a local key without another shuffle."""
-        sizes = self._incoming.copy()
-        for file in self.replaced:
-            sizes[file.partition] += file.rows
-        return reduce(DataFrame.unionByName, map(then, self._data.distribute(rows, sizes)))
+        return reduce(DataFrame.unionByName, map(then, self._data.distribute(rows, self._sizes())))
 
     def write(self, distributed: DataFrame) -> Commit | None:
         """Write the rows and the new file list. There is no commit if nothing would change."""
         base, version = self._base, self._version
         entries = self._data.write(distributed, version)
+        if self._copied:
+            entries = entries.unionByName(self._data.copy(self._untouched, version))
         if len(self.replaced) < base.files:
             gone = has_path_in([file.path for file in self.replaced])
             entries = entries.unionByName(self._lists.read(base.listing).where(~gone))
@@ -111,3 +154,21 @@ class Change:
             return None
         state = {"listing": listing, "files": files, "bounds": bounds}
         return base.then(self._operation, self._batch, figures=list(figures.values()), **state)
+
+    def _sizes(self) -> Counter:
+        """The rows that each partition has to shuffle."""
+        sizes = self._incoming.copy()
+        for file in self.replaced:
+            if file not in self._copied:
+                sizes[file.partition] += file.rows
+        return sizes
+
+    def _worth_copying(self) -> list[DataFile]:
+        sizes = self._sizes()
+
+        def is_large(file: DataFile) -> bool:
+            share = sizes[file.partition] / _COPIED_FILES_PER_PARTITION
+            return file.rows >= max(_MIN_COPIED_FILE_ROWS, min(share, self._spec.rows_per_file / 2))
+
+        large = [file for file in self.replaced if file in self._near and is_large(file)]
+        return large if sum(file.rows for file in large) >= _MIN_ROWS_TO_COPY else []

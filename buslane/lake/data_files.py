@@ -33,6 +33,13 @@ _FEW_LARGE_PARTITIONS = 64
 # Spark would start one task per path to look up more than 32 of them.
 _PATHS_TO_LIST_DIRECTLY = 256
 
+# Each file is read whole by a task of its own, which writes without sorting by partition first.
+_FILE_TO_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
+
 
 class DataFiles:
     """A table's data folder. Which of its files are current is up to the commits."""
@@ -123,11 +130,19 @@ class DataFiles:
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Write distributed rows to a new folder, and list the files as they ended up."""
-        target = self._folder.new_child(f"write=v{version}")
-        self._own[target.name] = target
         rows = rows.to(self.schema)
         if self._sort_order:
             rows = rows.sortWithinPartitions(*self._sort_order)
+        return self._store(rows, version)
+
+    def copy(self, scanned: DataFrame, version: int) -> DataFrame:
+        """As ``write``, for rows that come straight from ``scan``. Each file gets one successor."""
+        with session_settings(self._spark, _FILE_TO_FILE):
+            return self._store(scanned.to(self.schema), version)
+
+    def _store(self, rows: DataFrame, version: int) -> DataFrame:
+        target = self._folder.new_child(f"write=v{version}")
+        self._own[target.name] = target
         limited = writer(rows).option("maxRecordsPerFile", 2 * self.spec.rows_per_file)
         limited.parquet(target.path, partitionBy=self.spec.partition_by)
 

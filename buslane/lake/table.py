@@ -158,12 +158,14 @@ class LakeTable:
         if self.log.has_applied(batch) or not change.expect(newest, _OFFERED):
             return None
         change.replace_files_holding(newest)
-        incoming, stored = change.stamp(newest), change.stored_rows()
-        # Stored rows are shuffled only once, for the write. Where a key's rows share a partition,
+        incoming = change.stamp(newest)
+        # Stored rows are shuffled at most once, for the write. If a key's rows share a partition,
         # that also brings them together; elsewhere the contested rows are settled beforehand.
         if self.spec.keys_are_local:
-            both = incoming.unionByName(stored)
-            return self._finish(change, change.distribute(both, then=self._winners))
+            with change.rows_to_settle(newest) as stored:
+                both = incoming.unionByName(stored)
+                return self._finish(change, change.distribute(both, then=self._winners))
+        stored = change.stored_rows()
         contested = incoming.unionByName(change.match(stored, newest, "left_semi"))
         with _staged(self._winners(contested)) as settled:
             both = settled.unionByName(change.match(stored, newest, "left_anti"))

@@ -112,10 +112,13 @@ def broadcast_if_small(rows: DataFrame, values: int | None = None) -> DataFrame:
 
     A larger table is returned unmarked and gets a shuffle join, where Spark splits skewed keys.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_VALUES_SETTING, str(BROADCAST_VALUES)))
     if values is None:
         values = rows.count() * len(rows.columns)
-    return F.broadcast(rows) if values <= limit else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, values) else rows
+
+
+def fits_broadcast(spark: SparkSession, values: int) -> bool:
+    return values <= int(spark.conf.get(BROADCAST_VALUES_SETTING, str(BROADCAST_VALUES)))
 
 
 def local_frame(

@@ -10,6 +10,7 @@ from buslane.cdc.apply import read_reports
 from buslane.cdc.envelope import to_source_types
 from buslane.functions.clock import DAY_S, SECOND_MS
 from buslane.lake import LakeTable
+from buslane.runtime import temporary_stages
 from buslane.sources import parquet
 
 # The serving table's columns, in order.
@@ -66,13 +67,16 @@ def follow(table: LakeTable, view: str = SERVING_VIEW) -> str:
 
 def refresh_dashboard(table: LakeTable, path: str) -> dict[str, DataFrame]:
     """Write the dashboard's three tables from one commit of the lake into a new folder."""
-    reports = to_source_types(read_reports(table))
-    figures = {
-        "route_summary": dashboard.route_summary(reports),
-        "latest_positions": dashboard.latest_positions(reports.where("id IS NOT NULL")),
-        "speed_over_time": dashboard.speed_over_time(reports),
-    }
-    return {name: parquet.save(rows, f"{path}/{name}") for name, rows in figures.items()}
+    stored = read_reports(table)
+    reports = to_source_types(stored)
+    with temporary_stages():
+        latest = dashboard.latest_positions(dashboard.at_last_times(stored.where("id IS NOT NULL")))
+        figures = {
+            "route_summary": dashboard.route_summary(reports),
+            "latest_positions": to_source_types(latest),
+            "speed_over_time": dashboard.speed_over_time(reports),
+        }
+        return {name: parquet.save(rows, f"{path}/{name}") for name, rows in figures.items()}
 
 
 def daily_route_figures(spark: SparkSession, view: str = SERVING_VIEW) -> DataFrame:

@@ -12,9 +12,10 @@ from buslane import serving
 from buslane.cdc import apply, capture, envelope, history
 from buslane.lake import BatchId, Conflict, Consumer, ExpiredCommitError, LakeTable, TableSpec
 from buslane.lake.commits import CommitLog
+from buslane.lake.data_files import DataFiles
 from buslane.plans.dashboard import dashboard_rollup_extract
 from buslane.plans.lake import lake_previous_version, lake_small_file_compaction
-from buslane.runtime import local_frame
+from buslane.runtime import BROADCAST_VALUES_SETTING, local_frame
 from buslane.sources.folder import Folder
 from tests.builders import envelope as wrapped
 from tests.builders import frame, image, inserts, message, report, write_archive
@@ -356,3 +357,33 @@ def test_history_is_the_same_whether_the_log_is_merged_whole_in_parts_or_again(s
             history.merge_history(table, changes.where(f"log_pos < {end}"))
     assert rows_of(stepwise.read()) == rows_of(whole.read())
     assert history.merge_history(stepwise, changes) is None
+
+
+@pytest.mark.parametrize(
+    ("conflict", "broadcast_values", "expected_shuffle", "late_rows_stored"),
+    [
+        (Conflict.LAST_COMMIT_WINS, 100, 7, [(100, 1, 4, 2, False)]),
+        (Conflict.NEWEST_WINS, 100, 7, []),
+        (Conflict.NEWEST_WINS, 5, 300_004, []),
+    ],
+)
+def test_scattered_updates_shuffle_only_their_rows_while_their_keys_are_few(
+    spark, new_table, monkeypatch, conflict, broadcast_values, expected_shuffle, late_rows_stored
+):
+    spark.conf.set(BROADCAST_VALUES_SETTING, broadcast_values)
+    table = new_table(conflict=conflict)
+    columns = "id AS record_id", "nullif(id % 3, 0) AS routeid", "5L AS event_time", "0 AS kph"
+    table.append(spark.range(300_000).selectExpr(*columns))
+    shuffled, distribute = [], DataFiles.distribute
+
+    def counting(files, moved, sizes):
+        shuffled.append(moved.count())
+        return distribute(files, moved, sizes)
+
+    monkeypatch.setattr(DataFiles, "distribute", counting)
+    upsert(table, (3, None, 6, 1), (100, 1, 4, 2), (200_000, 2, 5, 3), (7, 2, 1, 4))
+    assert shuffled == [expected_shuffle]
+    changed = [(3, None, 6, 1, False), (7, 2, 1, 4, True), (200_000, 2, 5, 3, False)]
+    assert sorted(rows_of(table.changes(since=0))) == sorted(changed + late_rows_stored)
+    totals = table.read().selectExpr("count(*)", "sum(record_id)", "sum(kph)")
+    assert rows_of(totals) == [(300_001, sum(range(300_000)) + 7, 8 + 2 * len(late_rows_stored))]
